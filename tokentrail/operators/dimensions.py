@@ -49,9 +49,11 @@ class Dimension:
         return member.isNotNull() if self.limit is None else F.length(member) <= self.limit
 
 
-SERVING_ADDRESSES = Dimension("address", "serving_addresses", (BUYER,), IDENTIFIER_LIMIT, True)
-SERVING_MARKETS = Dimension("market", "serving_markets", (MARKET,), NAME_LIMIT, True)
-SERVING_ACTIONS = Dimension("action", "serving_actions", (ACTION,), NAME_LIMIT, True)
+SERVING_MARKETS = Dimension("market", "serving_markets", (MARKET,), NAME_LIMIT, loose=True)
+SERVING_ACTIONS = Dimension("action", "serving_actions", (ACTION,), NAME_LIMIT, loose=True)
+SERVING_ADDRESSES = Dimension(
+    "address", "serving_addresses", (BUYER,), IDENTIFIER_LIMIT, loose=True
+)
 LOOKUPS = (SERVING_MARKETS, SERVING_ACTIONS, SERVING_ADDRESSES)
 
 STAR_TIMES = Dimension("time", "time_dim", (TIME,))
@@ -85,7 +87,8 @@ def absent_members(matched: DataFrame, dimension: Dimension) -> DataFrame:
     """The unmatched members, once each: in the earliest file's spelling, then the smallest."""
     absent = matched.where(F.col("member_id").isNull())
     if dimension.loose:
-        absent = first_per_key(absent, [loosely(F.col("member"))], ["file_name", "member"])
+        keyed = absent.withColumn("key", dimension.key(F.col("member")))
+        absent = first_per_key(keyed, ["key"], ["file_name", "member"])
     return absent.select("member")
 
 

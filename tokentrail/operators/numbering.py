@@ -21,7 +21,8 @@ def number_rows(rows: DataFrame, order: list[str], id_column: str, after: int =
     partition = F.shiftright("_slot", INDEX_BITS).cast("int")
     index = F.col("_slot").bitwiseAND((1 << INDEX_BITS) - 1)
 
-    sizes = dict(placed.groupBy(partition).count().collect())
-    earlier_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    first_ids = F.lit(list(accumulate(earlier_sizes, initial=after + 1)))
-    return placed.select((F.get(first_ids, partition) + index).alias(id_column), *rows.columns)
+    earlier = range(placed.rdd.getNumPartitions() - 1)
+    sizes = dict(placed.groupBy(partition).count().collect()) if earlier else {}
+    first_ids = list(accumulate((sizes.get(number, 0) for number in earlier), initial=after + 1))
+    new_id = F.get(F.lit(first_ids), partition) + index
+    return placed.select(new_id.alias(id_column), *rows.columns)

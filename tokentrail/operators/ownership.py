@@ -7,19 +7,20 @@ from tokentrail.functions.text import empty_to_null, parse_token
 from tokentrail.functions.times import parse_time, seconds_between
 from tokentrail.operators.cleaning import with_parsed
 from tokentrail.operators.joins import join_aggregate
-from tokentrail.operators.sequence import Neighbour, Running, along, previous
-from tokentrail.session import materialize
+from tokentrail.operators.sequence import Measure, along, previous
+from tokentrail.session import materialize, stage
 
 SALE_ORDER = ["sold_at", "transaction_id"]
-EVENT_FIELDS = ["token_id", "sold_at", "buyer"]
+EVENT_ORDER = ["sold_at", "buyer"]
+EVENT_FIELDS = ["token_id", *EVENT_ORDER]
 
 
-def along_token(trades: DataFrame, **measures: Neighbour | Running) -> DataFrame:
+def along_token(trades: DataFrame, **measures: Measure) -> DataFrame:
     """Stored sales with measures taken along each token's history."""
     return along(trades, ["token_id"], SALE_ORDER, **measures)
 
 
-def with_sellers(trades: DataFrame, **measures: Neighbour | Running) -> DataFrame:
+def with_sellers(trades: DataFrame, **measures: Measure) -> DataFrame:
     """Stored sales with what each inherits from the token's previous sale.
 
     Adds `seller_id`, `previous_price`, `previous_at`, `profit` and `held_seconds`, which are null
@@ -40,12 +41,12 @@ def with_sellers(trades: DataFrame, **measures: Neighbour | Running) -> DataFram
     )
 
 
-def resales(trades: DataFrame, **measures: Neighbour | Running) -> DataFrame:
+def resales(trades: DataFrame, **measures: Measure) -> DataFrame:
     """`with_sellers` without each token's first sale."""
     return with_sellers(trades, **measures).where(F.col("seller_id").isNotNull())
 
 
-def handovers(trades: DataFrame, **measures: Neighbour | Running) -> DataFrame:
+def handovers(trades: DataFrame, **measures: Measure) -> DataFrame:
     """The resales in which the token went to another wallet."""
     return with_sellers(trades, **measures).where(F.col("seller_id") != F.col("buyer_id"))
 
@@ -71,14 +72,23 @@ def ownership_events(raw: DataFrame) -> DataFrame:
     ).dropna(subset=["token_id", "sold_at"])
 
 
+def token_spans(sales: DataFrame) -> DataFrame:
+    """(`token_id`, `first_at`, `last_at`) of `sales`, staged so that a join knows its size.
+
+    When it is small, all history is filtered by it where it is read, without a shuffle.
+    """
+    bounds = F.min("sold_at").alias("first_at"), F.max("sold_at").alias("last_at")
+    return stage(sales.groupBy("token_id").agg(*bounds))
+
+
 def history_of(sales: DataFrame, events: DataFrame) -> DataFrame:
     """The events of the tokens that occur in `sales`."""
-    return join_aggregate(events, sales.select("token_id").distinct(), ["token_id"], "left_semi")
+    return events.join(token_spans(sales), "token_id", "left_semi")
 
 
-def events_around(sales: DataFrame, history: DataFrame) -> DataFrame:
-    """All that is needed to find the sellers of `sales`: their own events and their history."""
-    return sales.select(*EVENT_FIELDS).unionByName(history_of(sales, history))
+def with_history(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """The events that `sales` are, together with those of `history`."""
+    return sales.select(*EVENT_FIELDS).unionByName(history)
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -86,10 +96,26 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.select(*EVENT_FIELDS).distinct()
 
 
+def events_around(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """The `distinct_events` that can decide who sold in `sales`.
+
+    Of all that happened to a token before its first sale here, only the last event matters. Each
+    task reduces those years to one row, so what is shuffled follows the batch, not the history.
+    """
+    event = F.struct(*EVENT_ORDER)
+    return (
+        with_history(sales, history)
+        .join(token_spans(sales), "token_id")
+        .where(F.col("sold_at") <= F.col("last_at"))
+        .groupBy("token_id", F.when(F.col("sold_at") >= F.col("first_at"), event))
+        .agg(F.max(event).alias("event"))
+        .select("token_id", "event.*")
+    )
+
+
 def ownership_chain(events: DataFrame) -> DataFrame:
-    """Each distinct event with its `seller`. Events in one second are ordered by buyer."""
-    distinct = materialize(distinct_events(events))
-    return along(distinct, ["token_id"], ["sold_at", "buyer"], seller=previous("buyer"))
+    """Distinct events, each with its `seller`. Events in one second are ordered by buyer."""
+    return along(materialize(events), ["token_id"], EVENT_ORDER, seller=previous("buyer"))
 
 
 def attach_sellers(sales: DataFrame, chain: DataFrame) -> DataFrame:

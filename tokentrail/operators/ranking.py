@@ -1,12 +1,15 @@
 """The best rows of each group."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def ranked(rows: DataFrame, groups: list[str], order: list[Column | str]) -> DataFrame:
     """Add `place`, from 1 within each group. Use it on aggregates; `top` takes any input."""
-    return rows.withColumn("place", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    window = Window.partitionBy(*groups).orderBy(*order)
+    return rows.withColumn("place", F.row_number().over(window))
 
 
 def top(rows: DataFrame, groups: list[str], order: list[Column | str], count: int) -> DataFrame:
@@ -17,15 +20,19 @@ def top(rows: DataFrame, groups: list[str], order: list[Column | str], count: in
     return ranked(rows, groups, order).where(F.col("place") <= count)
 
 
-def first_per_key(rows: DataFrame, key: list[Column | str], order: list[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """The row of each key that sorts first. It is an aggregate, so copies collapse map-side."""
-    return _one_per_key(rows, key, F.min_by(F.struct(*rows.columns), F.struct(*order)))
+    return _one_per_key(rows, key, order, F.min)
 
 
-def last_per_key(rows: DataFrame, key: list[Column | str], order: list[str]) -> DataFrame:
+def last_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """The row of each key that sorts last."""
-    return _one_per_key(rows, key, F.max_by(F.struct(*rows.columns), F.struct(*order)))
+    return _one_per_key(rows, key, order, F.max)
 
 
-def _one_per_key(rows: DataFrame, key: list[Column | str], choice: Column) -> DataFrame:
-    return rows.groupBy(*key).agg(choice.alias("_chosen")).select("_chosen.*")
+def _one_per_key(
+    rows: DataFrame, key: list[str], order: list[str], choose: Callable[[Column], Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*key, *order)]
+    chosen = rows.groupBy(*key).agg(choose(F.struct(*order, *others)).alias("_chosen"))
+    return chosen.select(*(name if name in key else f"_chosen.{name}" for name in rows.columns))

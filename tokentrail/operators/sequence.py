@@ -3,11 +3,11 @@
 `Window.partitionBy("token_id")` sends a token's whole history to one task, and a single token can
 hold a third of all sales. `along` gives the same answers with the work spread evenly:
 
-1. A sample of fixed size picks cut points inside the keys that are larger than one slice. It only
-   decides where rows are processed, never what the result is.
-2. The window runs within each (key, slice), which is the only shuffle of the rows themselves.
-3. Each slice of a cut key is reduced to one summary row. A window over those few summaries gives
-   what the slice inherits from its neighbours, and that is broadcast back.
+1. A sample of fixed size picks rows at which to cut the keys that are larger than one slice. It
+   only decides where rows are processed, never what the result is.
+2. Each slice gets a stand-in row that speaks for the rest of its key. To look one row back, that is
+   simply the row at the cut. Anything else takes one more scan, which sums up every slice.
+3. An ordinary window runs within each (key, slice). This is the only shuffle of the rows.
 """
 
 from __future__ import annotations
@@ -15,168 +15,171 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICES_PER_PARTITION = 4
-MIN_SLICES = 32
-# Bounds both broadcasts: there are at most this many cut points, and two summaries for each.
+# Inputs of up to this many rows are not worth sampling: one task sorts them in an instant.
+UNCUT_ROWS_SETTING = "spark.tokentrail.window.uncutRows"
+UNCUT_ROWS = 100_000
+
+SLICES_PER_PARTITION = 8
+MIN_SLICES = 64
+# Bounds the cut rows, which are collected and broadcast.
 MAX_SLICES = 100_000
 SAMPLED_PER_SLICE = 32
 
 
 @dataclass(frozen=True)
-class Neighbour:
-    """A value of the adjacent row."""
-
-    value: Column
-    backward: bool = False
-
-    def summary(self, place: Column) -> Column:
-        return (F.min_by if self.backward else F.max_by)(self.value, place)
-
-    def before(self, value: Column, window: WindowSpec) -> Column:
-        return F.lag(value).over(window)
-
-    def result(self, window: WindowSpec, inherited: Column) -> Column:
-        opens_slice = F.row_number().over(window) == 1
-        return F.when(opens_slice, inherited).otherwise(self.before(self.value, window))
-
+class Measure:
+    """What a row learns from those before it, or with `backward` from those after it.
 
-@dataclass(frozen=True)
-class Running:
-    """An aggregate of all rows that come earlier; `combine` joins two partial results."""
+    That is the `aggregate` of their `value`, or without one the `value` of the nearest. If there is
+    a `start`, it is added, and no rows count as zero.
+    """
 
     value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    aggregate: Callable[[Column], Column] | None = None
+    start: int | None = None
     backward: bool = False
 
-    def summary(self, place: Column) -> Column:
-        return self.aggregate(self.value)
-
-    def before(self, value: Column, window: WindowSpec) -> Column:
+    def summary(self, value: Column, place: Column) -> Column:
+        """The one value that can stand for a run of rows."""
+        if self.aggregate is not None:
+            return self.aggregate(value)
+        return (F.min_by if self.backward else F.max_by)(value, place)
+
+    def beyond(self, value: Column, keys: list[str], order: list[str]) -> Column:
+        """The `summary` of all that lies before, or after, each row."""
+        window = Window.partitionBy(*keys)
+        if self.aggregate is None:
+            return (F.lead if self.backward else F.lag)(value).over(window.orderBy(*order))
+        # Spark takes quadratic time for a frame that ends at the last row, so the order is turned.
+        window = window.orderBy(*map(F.desc if self.backward else F.asc, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    def result(self, window: WindowSpec, inherited: Column) -> Column:
-        return self.combine(self.before(self.value, window), inherited)
+    def result(self, value: Column, keys: list[str], order: list[str]) -> Column:
+        found = self.beyond(value, keys, order)
+        return found if self.start is None else F.zeroifnull(found) + self.start
 
 
-def previous(name: str) -> Neighbour:
+def previous(name: str) -> Measure:
     """Column `name` of the row just before; null on a key's first row."""
-    return Neighbour(F.col(name))
+    return Measure(F.col(name))
 
 
-def following(name: str) -> Neighbour:
+def following(name: str) -> Measure:
     """Column `name` of the row just after; null on a key's last row."""
-    return Neighbour(F.col(name), backward=True)
-
+    return Measure(F.col(name), backward=True)
 
-def _add(within: Column, inherited: Column) -> Column:
-    return F.zeroifnull(within) + F.zeroifnull(inherited)
 
-
-def position(from_end: bool = False) -> Running:
+def position(from_end: bool = False) -> Measure:
     """The row's number within its key, from 1."""
-    return Running(F.lit(1), F.sum, lambda *counts: _add(*counts) + 1, backward=from_end)
+    return Measure(F.lit(1), F.sum, start=1, backward=from_end)
 
 
-def earlier_sum(value: Column) -> Running:
+def earlier_sum(value: Column) -> Measure:
     """The sum of `value` over all earlier rows; 0 on a key's first row."""
-    return Running(value, F.sum, _add)
+    return Measure(value, F.sum, start=0)
 
 
-def earlier_max(name: str) -> Running:
+def earlier_max(name: str) -> Measure:
     """The largest value of column `name` in any earlier row; null on a key's first row."""
-    return Running(F.col(name), F.max, F.greatest)
+    return Measure(F.col(name), F.max)
 
 
-def along(
-    rows: DataFrame, keys: list[str], order: list[str], **measures: Neighbour | Running
-) -> DataFrame:
+def along(rows: DataFrame, keys: list[str], order: list[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, taken along each key's rows in ascending `order`, nulls first.
 
     `order` must tell all rows of a key apart. `rows` is scanned several times, so materialize it
     first unless it is a plain table scan.
     """
-    cuts = _cut_points(rows, keys, order)
+    valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
+    cuts = _choose_cuts(valued, keys, order, list(measures))
     if cuts is None:
-        return rows.withColumns(
-            {
-                name: measure.result(_window(keys, order, measure.backward), F.lit(None))
-                for name, measure in measures.items()
-            }
-        )
+        return _measured(valued, keys, order, measures)
+
+    sliced = cuts.slice(valued, keys, order)
+    if any(measure.aggregate or measure.backward for measure in measures.values()):
+        stand_ins = _summarized_stand_ins(sliced, keys, order, measures)
+    else:
+        stand_ins = cuts.as_stand_ins(keys)
+    # `_side` sorts a slice's stand-ins before (-1) or after (1) its own rows.
+    framed = sliced.withColumn("_side", F.lit(0)).unionByName(stand_ins, allowMissingColumns=True)
+    return (
+        _measured(framed, [*keys, "_slice"], ["_side", *order], measures)
+        .where(F.col("_side") == 0)
+        .select(*valued.columns)
+    )
+
 
+def _measured(
+    rows: DataFrame, keys: list[str], order: list[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """Replace each measure's column of values by its results."""
+    return rows.withColumns(
+        {name: measure.result(F.col(name), keys, order) for name, measure in measures.items()}
+    )
+
+
+def _summarized_stand_ins(
+    sliced: DataFrame, keys: list[str], order: list[str], measures: dict[str, Measure]
+) -> DataFrame:
+    """Two stand-ins per slice of a cut key, with what the key's other slices amount to."""
     place = F.struct(*order)
-    slice_keys = [*keys, "_slice"]
-    sliced = cuts.assign(rows, keys, place)
     summaries = (
         sliced.where(F.col("_cuts").isNotNull())
-        .groupBy(*slice_keys)
-        .agg(*(measure.summary(place).alias(name) for name, measure in measures.items()))
+        .groupBy(*keys, "_slice")
+        .agg(*(each.summary(F.col(name), place).alias(name) for name, each in measures.items()))
     )
-    inherited = F.struct(
-        *(
-            measure.before(F.col(name), _window(keys, ["_slice"], measure.backward)).alias(name)
-            for name, measure in measures.items()
-        )
-    )
-    results = {
-        name: measure.result(
-            _window(slice_keys, order, measure.backward), F.col("_inherited")[name]
-        )
-        for name, measure in measures.items()
-    }
-    inheritance = summaries.select(*slice_keys, inherited.alias("_inherited"))
-    return (
-        sliced.join(F.broadcast(inheritance), slice_keys, "left")
-        .withColumns(results)
-        .select(*rows.columns, *measures)
-    )
-
-
-def _window(keys: list[str], order: list[str], backward: bool) -> WindowSpec:
-    direction = F.desc if backward else F.asc
-    return Window.partitionBy(*keys).orderBy(*map(direction, order))
+    others = {name: each.beyond(F.col(name), keys, ["_slice"]) for name, each in measures.items()}
+    return summaries.withColumns(others).withColumn("_side", F.explode(F.lit([-1, 1])))
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """One row per large key, with the sorted places at which its next slice begins."""
+    """One row per large key; `_cuts` lists the rows that end its slices, as `place` and `values`."""
 
-    points: DataFrame
-    longest: int
+    per_key: DataFrame
+    most_per_key: int
 
-    def assign(self, rows: DataFrame, keys: list[str], place: Column) -> DataFrame:
-        """Add `_slice`, the number of the key's cut points that the row has reached."""
-        sliced = rows.join(F.broadcast(self.points), keys, "left").withColumn("_slice", F.lit(0))
-        reached = F.col("_slice")
+    def slice(self, rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+        """Add `_slice`, the number of the key's cuts that lie before the row."""
+        places = self.per_key.withColumn("_cuts", F.col("_cuts.place"))
+        sliced = rows.join(F.broadcast(places), keys, "left").withColumn("_slice", F.lit(0))
         # An unrolled binary search stays in generated code, where the array is never copied.
-        for bit in reversed(range(self.longest.bit_length())):
-            further = reached + (1 << bit)
-            sliced = sliced.withColumn(
-                "_slice", F.when(F.get("_cuts", further - 1) <= place, further).otherwise(reached)
-            )
+        for bit in reversed(range(self.most_per_key.bit_length())):
+            further = F.col("_slice") + (1 << bit)
+            passed = F.get("_cuts", further - 1) < F.struct(*order)
+            sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
         return sliced
 
+    def as_stand_ins(self, keys: list[str]) -> DataFrame:
+        """The row that ends each slice, placed before the next one."""
+        cut_rows = self.per_key.select(*keys, F.posexplode("_cuts.values").alias("_ended", "_row"))
+        next_slice = (F.col("_ended") + 1).alias("_slice")
+        return cut_rows.select(*keys, next_slice, F.lit(-1).alias("_side"), "_row.*")
+
 
-def _cut_points(rows: DataFrame, keys: list[str], order: list[str]) -> _Cuts | None:
-    """Where to cut the keys that are larger than a slice, or None if there is no such key."""
+def _choose_cuts(
+    rows: DataFrame, keys: list[str], order: list[str], values: list[str]
+) -> _Cuts | None:
+    """Where to cut the keys that are larger than a slice, or None if there is no need to."""
     spark = rows.sparkSession
+    row_count = rows.count()
+    if row_count <= int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS))):
+        return None
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(max(partitions * SLICES_PER_PARTITION, MIN_SLICES), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLED_PER_SLICE / max(rows.count(), 1))
-    points = (
-        rows.select(*keys, F.struct(*order).alias("_place"))
-        .sample(fraction, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_place")))
+    cut = F.struct(F.struct(*order).alias("place"), F.struct(*values).alias("values"))
+    per_key = (
+        rows.sample(min(1.0, slices * SAMPLED_PER_SLICE / row_count), seed=0)
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % SAMPLED_PER_SLICE == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(cut)).alias("_cuts"))
     )
-    # Fixing the points here makes every task, and every retry of one, cut at the same places.
-    fixed = points.toArrow()
+    # Fixing the cuts here makes every task, and every retry of one, cut at the same places.
+    fixed = per_key.toArrow()
     if not fixed.num_rows:
         return None
-    return _Cuts(spark.createDataFrame(fixed, points.schema), max(map(len, fixed["_cuts"])))
+    return _Cuts(spark.createDataFrame(fixed, per_key.schema), max(map(len, fixed["_cuts"])))

@@ -8,34 +8,47 @@ from pyspark.sql import functions as F
 
 from tokentrail.operators.dimensions import Dimension, absent_members, match_members, members_in
 from tokentrail.operators.numbering import number_rows
-from tokentrail.schemas import TABLE_SCHEMAS
-from tokentrail.session import materialize, run_together
+from tokentrail.schemas import id_column
+from tokentrail.session import materialize, run_together, stage
 from tokentrail.sources.tables import Store
 
 
 def last_id(store: Store, name: str) -> int:
     """The id after which the table's new rows are numbered; 0 if it is empty."""
-    id_column = TABLE_SCHEMAS[name].split()[0]
-    return store.highest(name, id_column).first()[0] or 0
+    return store.highest(name, id_column(name)).first()[0] or 0
 
 
-def extend(store: Store, dimension: Dimension, sales: DataFrame) -> DataFrame:
-    """Append the members that `sales` use and the table lacks, numbered after its highest id.
+def assign_ids(
+    store: Store, dimension: Dimension, sales: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """Give each member that `sales` use its stored id, or else one after the highest stored.
 
-    Returns (`member`, `member_id`) for every spelling in `sales`. Sales then join a map of their
-    own size, by exact text, rather than the whole table under a collation.
+    Returns (`member`, `member_id`, `is_new`) for every spelling in `sales`, and the rows that the
+    table lacks, if any. Sales can then join a map of their own size, by exact text, rather than the
+    whole table under a collation; Spark broadcasts that map when it is small enough.
     """
     stored = store.read(dimension.table)
     matched = materialize(match_members(members_in(sales, dimension), stored, dimension))
-    known = matched.where(F.col("member_id").isNotNull()).select("member", "member_id")
-    unknown = matched.where(F.col("member_id").isNull()).select("member")
+    ids = matched.select("member", "member_id", F.isnull("member_id").alias("is_new"))
+    unknown = ids.where("is_new").drop("member_id")
     if unknown.isEmpty():
-        return known
+        return stage(ids), None
 
     absent = absent_members(matched, dimension)
     added = number_rows(absent, ["member"], "member_id", last_id(store, dimension.table))
-    store.append(dimension.table, added.toDF(*stored.columns))
-    return known.unionByName(match_members(unknown, added, dimension) if dimension.loose else added)
+    if dimension.loose:
+        new_ids = match_members(unknown, added, dimension)
+    else:
+        new_ids = added.withColumn("is_new", F.lit(True))
+    return stage(ids.where(~F.col("is_new")).unionByName(new_ids)), added.toDF(*stored.columns)
+
+
+def extend(store: Store, dimension: Dimension, sales: DataFrame) -> DataFrame:
+    """Append the members that `sales` use and the table lacks; returns `assign_ids`' map."""
+    ids, added = assign_ids(store, dimension, sales)
+    if added is not None:
+        store.append(dimension.table, added)
+    return ids
 
 
 def extend_all(

@@ -12,14 +12,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.functions.text import loosely
 from tokentrail.functions.times import batch_name, parse_time
 from tokentrail.operators.cleaning import SERVING, clean
 from tokentrail.operators.constraints import STORED_SALE_KEY, serving_rules, split_unfit
-from tokentrail.operators.dimensions import LOOKUPS, Reader, decode, encode
+from tokentrail.operators.dimensions import (
+    LOOKUPS,
+    SERVING_ACTIONS,
+    SERVING_ADDRESSES,
+    SERVING_MARKETS,
+    Reader,
+    decode,
+    encode,
+)
 from tokentrail.operators.numbering import number_rows
 from tokentrail.operators.ranking import first_per_key
-from tokentrail.plans.members import extend_all, last_id
+from tokentrail.plans.members import assign_ids, extend_all, last_id
 from tokentrail.session import materialize, run_together
 from tokentrail.sources.listings import extract_sales
 from tokentrail.sources.raw_csv import CHRONOLOGICAL, LandingFolder
@@ -66,17 +73,40 @@ def newer_than_mark(raw: DataFrame, mark: DataFrame) -> DataFrame:
 
 
 def unstored_sales(sales: DataFrame, store: Store) -> DataFrame:
-    """One copy of each sale that the store lacks. A sale is a hash, token, time and buyer."""
-    buyer = loosely(F.col("buyer"))
-    key = ["transaction_hash", "token_id", "sold_at", buyer]
-    addresses = store.read("serving_addresses").toDF("buyer_id", "address")
-    stored = within_span(store.read(TRADES), sales, "sold_at")
-    return (
-        first_per_key(sales, key, COPY_PREFERENCE)
-        .join(addresses, buyer == loosely(F.col("address")), "left")
-        .join(stored.select(*STORED_SALE_KEY).distinct(), STORED_SALE_KEY, "left_anti")
-        .select(*sales.columns)
+    """One copy of each sale that the store lacks, with its `buyer_id` and whether that `is_new`.
+
+    A sale is a hash, token, time and buyer. Buyers get their ids first, so the slow comparison
+    that ignores case and accents runs once per spelling rather than once per row.
+    """
+    wallets, _ = assign_ids(store, SERVING_ADDRESSES, sales)
+    identified = sales.join(wallets.toDF("buyer", "buyer_id", "is_new"), "buyer")
+    stored = within_span(store.read(TRADES), sales, "sold_at").select(*STORED_SALE_KEY).distinct()
+    copies = first_per_key(identified, STORED_SALE_KEY, COPY_PREFERENCE)
+    return copies.join(stored, STORED_SALE_KEY, "left_anti")
+
+
+def _append_new_buyers(sales: DataFrame, store: Store) -> None:
+    """Store the new buyers of `unstored_sales`, spelled as the earliest file has them."""
+    spellings = sales.where("is_new").select("buyer_id", "file_name", "buyer")
+    if not spellings.isEmpty():
+        chosen = first_per_key(spellings, ["buyer_id"], ["file_name", "buyer"])
+        store.append(SERVING_ADDRESSES.table, chosen.drop("file_name").toDF("address_id", "address"))
+
+
+def _append_fit_sales(fit: DataFrame, store: Store) -> None:
+    unstored = unstored_sales(fit, store)
+    sales = number_rows(unstored, CHRONOLOGICAL, "transaction_id", last_id(store, TRADES))
+    if sales.isEmpty():
+        log.info("The serving store already holds every sale of this load")
+        return
+    ids, _ = run_together(
+        store.spark,
+        [
+            lambda: extend_all(store, (SERVING_MARKETS, SERVING_ACTIONS), sales),
+            lambda: _append_new_buyers(sales, store),
+        ],
     )
+    store.append(TRADES, in_table_shape(encode(sales, ids), TRADES))
 
 
 def append_sales(cleaned: DataFrame, store: Store, output_dir: str) -> None:
@@ -86,20 +116,13 @@ def append_sales(cleaned: DataFrame, store: Store, output_dir: str) -> None:
     `cleaned` is read several times and should be materialized.
     """
     fit, unfit = split_unfit(cleaned, serving_rules())
-    sales, _ = run_together(
+    run_together(
         store.spark,
         [
-            lambda: materialize(unstored_sales(fit, store)),
+            lambda: _append_fit_sales(fit, store),
             lambda: quarantine(unfit, f"{output_dir}/{SERVING_QUARANTINE}"),
         ],
     )
-    if sales.isEmpty():
-        log.info("The serving store already holds every sale of this load")
-        return
-
-    encoded = encode(sales.drop("file_name"), extend_all(store, LOOKUPS, sales))
-    numbered = number_rows(encoded, CHRONOLOGICAL, "transaction_id", last_id(store, TRADES))
-    store.append(TRADES, in_table_shape(numbered, TRADES))
 
 
 def backfill_serving(raw: DataFrame, store: Store, output_dir: str) -> None:

@@ -19,16 +19,18 @@ from tokentrail.operators.dimensions import (
     DIMENSIONS,
     SELLER,
     STAR_ADDRESSES,
+    STAR_TIMES,
     Reader,
     decode,
     encode,
 )
 from tokentrail.operators.ownership import (
     attach_sellers,
+    distinct_events,
     events_around,
-    history_of,
     ownership_chain,
     ownership_events,
+    token_spans,
 )
 from tokentrail.operators.ranking import first_per_key
 from tokentrail.plans.members import extend_all
@@ -65,13 +67,25 @@ def infer_sellers(raw: DataFrame, history: DataFrame | None = None) -> DataFrame
     """
     sales = clean(raw, WAREHOUSE)
     if history is None:
-        return attach_sellers(sales, ownership_chain(ownership_events(raw)))
-    sales = materialize(sales)
-    return attach_sellers(sales, ownership_chain(events_around(sales, ownership_events(history))))
-
-
-def one_per_fact(sales: DataFrame) -> DataFrame:
-    return first_per_key(sales, FACT_KEY, COPY_PREFERENCE)
+        events = distinct_events(ownership_events(raw))
+    else:
+        sales = materialize(sales)
+        events = events_around(sales, ownership_events(history))
+    return attach_sellers(sales, ownership_chain(events))
+
+
+def _append_fit_facts(fit: DataFrame, star: Store) -> None:
+    ids = extend_all(star, DIMENSIONS, fit)
+    copies = encode(fit, ids).select(*FACT_ID_KEY, "seller_id", *COPY_PREFERENCE)
+    stored = within_span(star.read(FACTS), ids[STAR_TIMES], "time_id", "member_id")
+    unstored = first_per_key(copies, FACT_ID_KEY, COPY_PREFERENCE).join(
+        stored, FACT_ID_KEY, "left_anti"
+    )
+    facts = materialize(project_fact(unstored))
+    if facts.isEmpty():
+        log.info("The warehouse already holds every fact of this load")
+        return
+    star.append(FACTS, facts.sortWithinPartitions("time_id"))
 
 
 def append_facts(sales: DataFrame, star: Store, output_dir: str) -> None:
@@ -80,21 +94,13 @@ def append_facts(sales: DataFrame, star: Store, output_dir: str) -> None:
     Sales that would break the tables' constraints go to the quarantine with their reason.
     """
     fit, unfit = split_unfit(materialize(sales), warehouse_rules())
-    chosen, _ = run_together(
+    run_together(
         star.spark,
         [
-            lambda: materialize(one_per_fact(fit)),
+            lambda: _append_fit_facts(fit, star),
             lambda: quarantine(unfit, f"{output_dir}/{WAREHOUSE_QUARANTINE}"),
         ],
     )
-    facts = materialize(project_fact(encode(chosen, extend_all(star, DIMENSIONS, chosen))))
-    stored = within_span(star.read(FACTS), facts, "time_id")
-    if not stored.isEmpty():
-        facts = materialize(project_fact(facts.join(stored, FACT_ID_KEY, "left_anti")))
-    if facts.isEmpty():
-        log.info("The warehouse already holds every fact of this load")
-        return
-    star.append(FACTS, facts.sortWithinPartitions("time_id"))
 
 
 def load_warehouse(
@@ -122,13 +128,17 @@ def rebuild_warehouse(raw: DataFrame, star: Store, output_dir: str) -> None:
 def repair_sellers(star: ParquetStore, arrived: DataFrame, history: DataFrame) -> DataFrame:
     """Correct the stored facts whose seller is changed by late rows among the `arrived` ones.
 
-    `history` holds the raw rows of all files. Only tokens with a late row are inferred again.
-    Returns the id key and the `old_seller` of each corrected fact.
+    `history` holds the raw rows of all files. Only the facts that follow a late row of their own
+    token are inferred again. Returns the id key and the `old_seller` of each corrected fact.
     """
     latest_stored = star.read("time_dim").agg(F.max("sold_at")).scalar()
     late = ownership_events(arrived).where(F.col("sold_at") <= latest_stored)
-    exposed = decode(history_of(late, star.read(FACTS)), DIMENSIONS, star.read)
-    facts = materialize(exposed.drop("seller_id").withColumnRenamed("seller", "old_seller"))
+    facts = materialize(
+        decode(star.read(FACTS).join(token_spans(late), "token_id"), DIMENSIONS, star.read)
+        .where(F.col("sold_at") >= F.col("first_at"))
+        .drop("seller_id", "first_at", "last_at")
+        .withColumnRenamed("seller", "old_seller")
+    )
 
     chain = ownership_chain(events_around(facts, ownership_events(history)))
     seller = F.col("seller")

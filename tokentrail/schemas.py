@@ -66,3 +66,8 @@ TABLE_SCHEMAS = {
         "action_id bigint, price double, transaction_hash string"
     ),
 }
+
+
+def id_column(table: str) -> str:
+    """The first column of a stored table, which holds its ids."""
+    return TABLE_SCHEMAS[table].split()[0]

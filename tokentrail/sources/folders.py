@@ -1,8 +1,8 @@
 """Folders on any file system Spark can write to, and publishing into them all or nothing.
 
 Spark writes into a hidden staging folder and the result is renamed into place, so a job that dies
-midway leaves nothing that readers can see. Nothing is ever deleted: what gets replaced is kept
-under `_replaced`, for the storage's retention rules to deal with. Each folder has one writer at a
+midway leaves nothing that readers can see. Nothing is ever deleted: an entry that gets replaced is
+kept under `_replaced/<time>-<id>`, from where it can be restored. Each folder has one writer at a
 time.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -21,15 +22,22 @@ READY = "_ready"
 REPLACED = "_replaced"
 
 
+def _new_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 class Folder:
     """A folder on the Hadoop file system that `path` belongs to; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = prepare(spark)
         self.path = str(path).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = self._hadoop_class("Path")
         self._files = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _hadoop_class(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _entry(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
@@ -40,12 +48,14 @@ class Folder:
         if not self._files.mkdirs(self._entry(name)):
             raise OSError(f"Could not create {self.path}/{name}")
 
-    def names(self, within: str = "") -> list[str]:
-        """The entries that Spark would read, sorted; none if the folder does not exist."""
+    def names(self, within: str = "", matching: str = "*") -> list[str]:
+        """The entries that match a glob and are not hidden, sorted; none if there is no folder."""
         if not self.exists(within):
             return []
-        listed = (status.getPath().getName() for status in self._files.listStatus(self._entry(within)))
-        return sorted(name for name in listed if not name.startswith(("_", ".")))
+        wanted = self._hadoop_class("GlobFilter")(matching)
+        entries = self._files.listStatus(self._entry(within), wanted)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._entry(name), self._entry(new_name)):
@@ -56,13 +66,13 @@ class Folder:
 
     def new_staging(self) -> str:
         """The name of an unused hidden folder to write into."""
-        return f"{STAGING}/{uuid.uuid4().hex}"
+        return f"{STAGING}/{_new_name()}"
 
-    def retire(self, names: list[str]) -> None:
-        """Take entries out of readers' sight, keeping them under `_replaced`."""
+    def set_aside(self, names: list[str]) -> None:
+        """Make room for new versions of entries, keeping the present ones under `_replaced`."""
         if not names:
             return
-        archive = f"{REPLACED}/{uuid.uuid4().hex}"
+        archive = f"{REPLACED}/{_new_name()}"
         self.create(archive)
         for name in names:
             self.rename(name, f"{archive}/{name}")
@@ -74,15 +84,16 @@ class Folder:
         staging = self.new_staging()
         self.create(staging)
         yield f"{self.path}/{staging}"
-        self.create(READY)
-        self.rename(staging, f"{READY}/{uuid.uuid4().hex}")
+        # This one rename decides that the publication happens, whatever fails after it.
+        self.rename(staging, READY)
         self.finish_publishing()
 
     def finish_publishing(self) -> None:
         """Move a completely written publication into place, also one that a dead job left."""
-        for publication in self.names(READY):
-            ready = f"{READY}/{publication}"
-            for name in self.names(ready):
-                self.retire([name] if self.exists(name) else [])
-                self.rename(f"{ready}/{name}", name)
-            self.rename(ready, self.new_staging())
+        if not self.exists(READY):
+            return
+        names = self.names(READY)
+        self.set_aside([name for name in names if self.exists(name)])
+        for name in names:
+            self.rename(f"{READY}/{name}", name)
+        self.rename(READY, self.new_staging())

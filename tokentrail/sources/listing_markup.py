@@ -1,9 +1,13 @@
-"""Reading one listing page. Spark's XPath functions reject HTML that is not XML, hence Python."""
+"""Reading one listing page. Spark's XPath functions reject HTML that is not XML, hence Python.
 
-from __future__ import annotations
+No tree is built: a page is split once into tags and the texts between them, and an element is a
+range of those. Most tags recur verbatim in every row, so each is only read once.
+"""
 
+import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
+from typing import NamedTuple
 
 # Where a sale's values are: the table's id, then the cell (from 1) and CSS selector of each value.
 TABLE_ID = "datatable"
@@ -18,107 +22,118 @@ BUYER = (8, ".js-clipboard")
 BUYER_ATTRIBUTE = "data-clipboard-text"
 LABEL = (10, "a .hash-tag.text-truncate span")
 
-# HTML elements that never have content, and those whose content is not shown.
+# HTML elements that never have content, and those that tables are made of.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN_TAGS = frozenset(("script", "style"))
-# Table parts by depth. Opening one ends those as deep or deeper, whose end tags are optional.
-TABLE_DEPTH = {"table": 0, "caption": 1, "colgroup": 1, "thead": 1, "tbody": 1, "tfoot": 1}
-TABLE_DEPTH |= {"tr": 2, "td": 3, "th": 3}
-CONTENT_DEPTH = 4
-
-
-class Element:
-    """An element whose descendants and text are slices of the page's two flat lists."""
-
-    __slots__ = ("tag", "attributes", "parent", "children", "start", "end", "text_start", "text_end")
-
-    def __init__(self, tag: str, attributes: list, parent: Element | None, page: Page) -> None:
-        self.tag, self.parent, self.children = tag, parent, []
-        self.attributes = dict(reversed(attributes))
-        self.start, self.text_start = len(page.elements) + 1, len(page.texts)
-        self.end = self.text_end = None
-
-    def matches(self, step: str) -> bool:
-        tag, *classes = step.split(".")
-        if tag and tag != self.tag:
-            return False
-        return set(classes) <= set((self.attributes.get("class") or "").split())
-
-
-class Page(HTMLParser):
-    """A page's elements and text in document order."""
+TABLE_TAGS = frozenset("table caption colgroup thead tbody tfoot tr td th".split())
+
+# Comments, scripts and styles are matched whole, so nothing inside them counts.
+MARKUP = re.compile(
+    r"""(<(?: (?:script|style)(?=[\s/>]) .*? (?:</(?:script|style)\s*>|\Z)
+            | /?[a-z] (?:[^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')?)*+ >?
+            | !--.*?(?:-->|\Z)
+            | [!?/][^>]*+>? ))""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+TAG_NAME = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+
+
+class Tag(NamedTuple):
+    name: str
+    is_end: bool
+    attributes: dict[str, str]
+    # What a selector can ask for: the name, and each class after a dot.
+    traits: frozenset[str]
+
+
+def read_tag(markup: str) -> Tag | None:
+    """The start or end tag that `markup` is; None for comments, scripts and the like."""
+    named = TAG_NAME.match(markup)
+    if named is None:
+        return None
+    name, attributes = named[2].lower(), {}
+    for key, *value in ATTRIBUTE.findall(markup, named.end()):
+        attributes.setdefault(key.lower(), unescape("".join(value)))
+    classes = [f".{word}" for word in attributes.get("class", "").split()]
+    return Tag(name, bool(named[1]), attributes, frozenset([name, *classes]))
+
+
+# Each selector as the traits of the wanted element's ancestors, outermost first, and its own.
+STEPS = {
+    selector: [frozenset(re.findall(r"\.?[^.]+", step)) for step in selector.split()]
+    for _, selector in (HASH, TIME, ACTION, PRICE, MARKET, BUYER, LABEL)
+}
+
+
+class Page:
+    """A page's tags and texts. An element is the range from its start tag up to its end tag."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
-        self.elements: list[Element] = []
-        self.texts: list[str] = []
-        self.open = [Element("", [], None, self)]
-        self.feed(html)
-        self.close()
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if depth := TABLE_DEPTH.get(tag):
-            for index in reversed(range(len(self.open))):
-                if TABLE_DEPTH.get(self.open[index].tag, CONTENT_DEPTH) < depth:
-                    self._end_from(index + 1)
-                    break
-        element = Element(tag, attrs, self.open[-1], self)
-        self.open[-1].children.append(element)
-        self.elements.append(element)
-        self.open.append(element)
-        if tag in VOID_TAGS:
-            self._end_from(len(self.open) - 1)
-
-    handle_startendtag = handle_starttag
-
-    def handle_endtag(self, tag: str) -> None:
-        depth = TABLE_DEPTH.get(tag, CONTENT_DEPTH)
-        for index in reversed(range(1, len(self.open))):
-            if self.open[index].tag == tag:
-                self._end_from(index)
-                return
-            if TABLE_DEPTH.get(self.open[index].tag, CONTENT_DEPTH) < depth:
-                return
-
-    def handle_data(self, data: str) -> None:
-        if self.open[-1].tag not in HIDDEN_TAGS:
-            self.texts.append(data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip `<![...>` as browsers do; the base class raises on the ones it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def _end_from(self, index: int) -> None:
-        for element in self.open[index:]:
-            element.end, element.text_end = len(self.elements), len(self.texts)
-        del self.open[index:]
-
-    def text(self, element: Element | None) -> str | None:
-        return element and "".join(self.texts[element.text_start : element.text_end])
-
-    def select(self, cells: list[Element], place: tuple[int, str]) -> Iterator[Element]:
+        pieces = MARKUP.split(html)
+        known = {markup: read_tag(markup) for markup in set(pieces[1::2])}
+        self.tags = [known[markup] for markup in pieces[1::2]]
+        self.text_after = pieces[2::2]
+
+    def text(self, element: range) -> str:
+        return "".join(map(unescape, self.text_after[element.start : element.stop]))
+
+    def body_rows(self) -> Iterator[list[range]]:
+        """The cells of each body row of the sales table. End tags are optional."""
+        cells, cell_start, in_body = None, None, True
+        for index, tag in self._table_parts():
+            if cell_start is not None:
+                cells.append(range(cell_start, index))
+                cell_start = None
+            if tag.name in ("td", "th"):
+                cell_start = None if tag.is_end or cells is None else index
+                continue
+            if cells is not None:
+                yield cells
+            if tag.name != "tr":
+                in_body = tag.is_end or tag.name not in ("thead", "tfoot")
+            cells = [] if tag.name == "tr" and in_body and not tag.is_end else None
+
+    def _table_parts(self) -> Iterator[tuple[int, Tag]]:
+        """The sales table's own structural tags, without those of tables nested in its cells."""
+        depth = 0
+        for index, tag in enumerate(self.tags):
+            if tag is None or tag.name not in TABLE_TAGS:
+                continue
+            if tag.name == "table" and not tag.is_end:
+                depth += bool(depth or tag.attributes.get("id") == TABLE_ID)
+            elif depth:
+                if depth == 1:
+                    yield index, tag
+                depth -= tag.name == "table"
+        yield len(self.tags), read_tag("</table>")
+
+    def select(self, cells: list[range], place: tuple[int, str]) -> list[range]:
         """The elements of a cell that match a descendant selector; without one, the cell."""
-        cell, steps = cells[place[0] - 1], place[1].split()
+        cell, steps = cells[place[0] - 1], STEPS[place[1]]
         if not steps:
-            yield cell
-            return
-        for element in self.elements[cell.start : cell.end]:
-            if element.matches(steps[-1]):
-                wanted, ancestor = steps[:-1], element.parent
-                while wanted and ancestor is not cell:
-                    if ancestor.matches(wanted[-1]):
-                        wanted.pop()
-                    ancestor = ancestor.parent
-                if not wanted:
-                    yield element
-
-    def body_rows(self) -> Iterator[list[Element]]:
-        """The cells of each body row of the sales table."""
-        for row in self.elements:
-            if row.tag == "tr":
-                table = row.parent.parent if row.parent.tag == "tbody" else row.parent
-                if table.tag == "table" and table.attributes.get("id") == TABLE_ID:
-                    yield [cell for cell in row.children if cell.tag in ("td", "th")]
+            return [cell]
+        # Per open element: its name, where it starts and how many ancestor steps are met inside.
+        names, starts, met = [], [], [0]
+        ends = {}
+        for index in cell[1:]:
+            tag = self.tags[index]
+            if tag is None:
+                continue
+            if not tag.is_end:
+                matches, is_last = steps[met[-1]] <= tag.traits, met[-1] == len(steps) - 1
+                if matches and is_last:
+                    ends[index] = index if tag.name in VOID_TAGS else cell.stop
+                if tag.name not in VOID_TAGS:
+                    names.append(tag.name)
+                    starts.append(index)
+                    met.append(met[-1] + (matches and not is_last))
+            elif tag.name in names:
+                closed = None
+                while closed != tag.name:
+                    closed, start, _ = names.pop(), starts.pop(), met.pop()
+                    if start in ends:
+                        ends[start] = index
+        return [range(start, end) for start, end in ends.items()]
 
 
 def listed_sales(html: str) -> Iterator[tuple]:
@@ -128,7 +143,9 @@ def listed_sales(html: str) -> Iterator[tuple]:
         if len(cells) < CELL_COUNT:
             continue
         places = (HASH, TIME, ACTION, PRICE, MARKET, BUYER_CELL)
-        texts = (page.text(next(page.select(cells, place), None)) for place in places)
-        buyers = (element.attributes.get(BUYER_ATTRIBUTE) for element in page.select(cells, BUYER))
+        found = [page.select(cells, place) for place in places]
+        texts = [page.text(elements[0]) if elements else None for elements in found]
+        wallets = (page.tags[element.start] for element in page.select(cells, BUYER))
+        buyers = (tag.attributes.get(BUYER_ATTRIBUTE) for tag in wallets)
         labels = (text for text in map(page.text, page.select(cells, LABEL)) if "#" in text)
         yield row_no, *texts, next(buyers, None), next(labels, None)

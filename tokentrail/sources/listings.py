@@ -2,10 +2,11 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tokentrail.functions.text import empty_to_null, token_from_label
 from tokentrail.schemas import RAW_FIELDS
@@ -18,10 +19,10 @@ cloudpickle.register_pickle_by_value(listing_markup)
 
 HTTP_OK = 200
 NO_BUYER = r"(?U)\A\s*-\s*\z"
-ROW_SCHEMA = (
-    "page_id bigint, crawl_id bigint, row_no int, transaction_hash string, time_text string, "
-    "action_name string, price_text string, market_name string, buyer_text string, buyer string, "
-    "label string"
+TEXT_COLUMNS = [*RAW_FIELDS[:5], "buyer_text", "buyer", "label"]
+ROW_SCHEMA = pa.schema(
+    {"page_id": pa.int64(), "crawl_id": pa.int64(), "row_no": pa.int32()}
+    | dict.fromkeys(TEXT_COLUMNS, pa.string())
 )
 
 
@@ -32,18 +33,18 @@ def is_good_fetch() -> Column:
 def table_rows(pages: DataFrame) -> DataFrame:
     """Every full row of the sales table on the pages that were fetched successfully."""
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [
-                (page_id, crawl_id, *sale)
-                for page_id, crawl_id, html in batch.itertuples(index=False)
-                for sale in listed_sales(html)
+                (page["page_id"], page["crawl_id"], *sale)
+                for page in batch.to_pylist()
+                for sale in listed_sales(page["html"])
             ]
             if rows:
-                yield pd.DataFrame(rows)
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema=ROW_SCHEMA)
 
     fetched = pages.where(is_good_fetch()).select("page_id", "crawl_id", "html")
-    return spread(fetched).mapInPandas(parse, ROW_SCHEMA)
+    return spread(fetched).mapInArrow(parse, from_arrow_schema(ROW_SCHEMA))
 
 
 def drop_buyerless(rows: DataFrame) -> DataFrame:

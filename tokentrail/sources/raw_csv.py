@@ -82,7 +82,7 @@ class LandingFolder:
 
     def batches(self) -> list[str]:
         """The names of the complete batches, oldest first."""
-        return [name for name in self.folder.names() if name == batch_of(name)]
+        return self.folder.names(matching="*_????????_??????.csv")
 
     def has(self, batch: str) -> bool:
         return self.folder.exists(batch)
@@ -143,7 +143,8 @@ class LandingFolder:
         staged = {name.partition("=")[2]: name for name in self.folder.names(staging)}
         if misnamed := [batch for batch in staged if batch != batch_of(batch)]:
             raise ValueError(f"Batch names must end in _<YYYYMMDD_HHMMSS>.csv: {misnamed}")
-        self.folder.retire([name for name in self.folder.names() if batch_of(name) in staged])
+        if staged:
+            self.folder.set_aside(self.folder.names(matching=files_of_batches(staged)))
 
         arrived = 0
         for batch, subfolder in staged.items():

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
+from functools import cache, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,14 @@ from tokentrail.sources.folders import Folder
 PART = "part"
 
 
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 def read_parquet(spark: SparkSession, schema: str | StructType, *paths: str) -> DataFrame:
     """The columns of `schema`, without any that Spark derives from other folder names."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = _parsed(schema) if isinstance(schema, str) else schema
     return prepare(spark).read.schema(schema).parquet(*paths).select(*schema.names)
 
 
@@ -37,18 +42,20 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def in_table_shape(rows: DataFrame, name: str) -> DataFrame:
     """Just the columns of the known table `name`, in its order and types."""
-    return rows.to(StructType.fromDDL(TABLE_SCHEMAS[name]))
+    return rows.to(_parsed(TABLE_SCHEMAS[name]))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of `rows` ahead of heavy parsing, if they lie in too few files."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+def spread(scanned: DataFrame) -> DataFrame:
+    """Give every core a share of a table ahead of heavy parsing, if it is too small to split."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= cores else scanned
 
 
-def within_span(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+def within_span(
+    stored: DataFrame, batch: DataFrame, column: str, batch_column: str | None = None
+) -> DataFrame:
     """The stored rows inside the batch's range of `column`, so that the scan skips the others."""
-    lowest, highest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    lowest, highest = (batch.agg(end(batch_column or column)).scalar() for end in (F.min, F.max))
     return stored.where((F.col(column) >= lowest) & (F.col(column) <= highest))
 
 
@@ -107,7 +114,9 @@ class Table:
         """Add `rows`. With a `label` they are added only once, however often they are delivered."""
         label = label or f"load-{len(self.folder.names()):08d}"
         if not self.has_part(label):
-            self.write_parts({label: rows})
+            staging = self.folder.new_staging()
+            rows.write.parquet(f"{self.folder.path}/{staging}")
+            self.folder.rename(staging, f"{PART}={label}")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace what `replace` wrote before; of a partitioned table, the partitions in `rows`."""

@@ -24,9 +24,9 @@ from tokentrail.operators.joins import union_all
 from tokentrail.operators.numbering import number_rows
 from tokentrail.operators.ownership import (
     distinct_events,
-    events_around,
     history_of,
     ownership_events,
+    with_history,
 )
 from tokentrail.plans import warehouse
 from tokentrail.plans.members import extend, last_id
@@ -78,8 +78,8 @@ def history_for_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_plus_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest batch's own ownership events together with those tokens' history."""
-    raw = _raw(spark, data_dir)
-    return events_around(clean(_latest_batch(raw), WAREHOUSE), ownership_events(raw))
+    sales = clean(_latest_batch(_raw(spark, data_dir)), WAREHOUSE)
+    return with_history(sales, history_for_batch(spark, data_dir))
 
 
 def dedupe_ownership(spark: SparkSession, data_dir: str) -> DataFrame:

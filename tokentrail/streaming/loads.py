@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tokentrail.operators.cleaning import WAREHOUSE, clean
-from tokentrail.operators.ownership import attach_sellers, ownership_chain, ownership_events
+from tokentrail.operators.ownership import (
+    attach_sellers,
+    distinct_events,
+    ownership_chain,
+    ownership_events,
+)
 from tokentrail.plans.serving import backfill_serving
 from tokentrail.plans.warehouse import append_facts
 from tokentrail.session import materialize, stage
@@ -22,7 +27,7 @@ def _warehouse_sink(feed: Feed, output_dir: str, star: Store) -> DataStreamWrite
     # Catching up on a backlog reads the history once, not once per micro-batch.
     @lru_cache(maxsize=1)
     def chain_of(_landed: tuple[str, ...]) -> DataFrame:
-        chain = ownership_chain(ownership_events(feed.landing.read()))
+        chain = ownership_chain(distinct_events(ownership_events(feed.landing.read())))
         return stage(chain.sortWithinPartitions("sold_at"))
 
     def load(raw: DataFrame, _names: list[str]) -> None:
