@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.operators.graph import (
-    both_directions,
-    connected_components,
-    nearest_source,
-    page_rank,
-)
+from tokentrail.operators.graph import both_directions, connected_components, nearest_source
 from tokentrail.operators.joins import join_aggregate
 from tokentrail.operators.ownership import handovers
+from tokentrail.operators.page_rank import page_rank
 from tokentrail.session import materialize, stage
 
 PAIR = ["wallet_a", "wallet_b"]

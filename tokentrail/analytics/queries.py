@@ -8,7 +8,7 @@ from tokentrail.analytics import network, prices, sketches, tokens, wallets, was
 from tokentrail.operators.intervals import ALL_CODES, Codes, Intervals
 from tokentrail.reports.queries import STORE_AS_OF
 from tokentrail.session import work_folder
-from tokentrail.sources.metadata import current_metadata, current_traits
+from tokentrail.sources.metadata import current_metadata, current_traits, read_payloads
 from tokentrail.sources.tables import Table, read_table, read_tables
 
 
@@ -34,13 +34,13 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rarity_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how prices differ between rare and common tokens."""
-    metadata = current_metadata(read_table(spark, data_dir, "token_payloads"))
+    metadata = current_metadata(read_payloads(spark, data_dir))
     return prices.rarity_price_bands(_trades(spark, data_dir), metadata)
 
 
 def trait_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more than the going price tokens with each trait sell for."""
-    traits = current_traits(read_table(spark, data_dir, "token_payloads"))
+    traits = current_traits(read_payloads(spark, data_dir))
     return prices.trait_premiums(_trades(spark, data_dir), traits)
 
 
@@ -76,7 +76,7 @@ def holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's traits and how common they are."""
-    return tokens.trait_frequencies(current_traits(read_table(spark, data_dir, "token_payloads")))
+    return tokens.trait_frequencies(current_traits(read_payloads(spark, data_dir)))
 
 
 def wallet_profit(spark: SparkSession, data_dir: str) -> DataFrame:

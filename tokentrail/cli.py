@@ -191,6 +191,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables, which it leaves unchanged."""
     given = {"as_of": args.as_of, "codes": args.codes, "token_id": args.token_id}
     chosen = {name: value for name, value in given.items() if value is not None}
+    if unknown := chosen.keys() - inspect.signature(QUERIES[args.name]).parameters.keys():
+        raise SystemExit(f"{args.name} does not take {', '.join(sorted(unknown))}")
     result = QUERIES[args.name](spark, args.input, **chosen)
     if args.save_to:
         result.write.parquet(args.save_to)

@@ -10,10 +10,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.session import materialize
+from tokentrail.session import materialize, stage
 from tokentrail.sources.folders import Folder
 from tokentrail.sources.metadata import current_profiles
 
+NUMBERS = ["ranked", "log_rank", "record"]
 TERM_BUCKETS = 512
 RIDGE_PENALTY = 0.01
 # The market's current level is taken from this many of the latest days with sales.
@@ -41,44 +42,46 @@ def _features(sales: DataFrame, tokens: DataFrame, own_premium: Column | None =
     )
 
 
-def train(sales: DataFrame, payloads: DataFrame, path: str) -> bool:
-    """Fit the model to `sales`, all priced above zero, and save it; False if there are none."""
-    logs = sales.select(
-        "token_id",
-        "market_id",
-        "action_id",
-        F.to_date("sold_at").alias("sale_day"),
-        F.log("price").alias("log_price"),
+def _day_levels(sales: DataFrame) -> DataFrame:
+    """The median log price and the number of sales: one row per calendar day."""
+    return sales.groupBy(F.to_date("sold_at").alias("sale_day")).agg(
+        F.percentile_approx(F.log("price"), 0.5).alias("level"), F.count("*").alias("sales")
     )
-    # One row per calendar day.
-    days = materialize(
-        logs.groupBy("sale_day").agg(
-            F.percentile_approx("log_price", 0.5).alias("level"), F.count("*").alias("sales")
-        )
+
+
+def _token_table(examples: DataFrame, payloads: DataFrame) -> DataFrame:
+    """What the model knows of each token: its traits and rarity and the premiums it fetched."""
+    records = examples.groupBy("token_id").agg(
+        F.sum("premium").alias("premium_sum"), F.count("*").alias("sale_count")
     )
+    terms = F.transform("traits", lambda each: F.concat_ws("=", each.trait_type, each.trait_value))
+    profiles = current_profiles(payloads).select("token_id", "rarity_rank", terms.alias("terms"))
+    return records.join(profiles, "token_id", "full")
+
+
+def train(sales: DataFrame, payloads: DataFrame, path: str) -> bool:
+    """Fit the model to `sales`, all priced above zero, and save it; False if there are none."""
+    days = materialize(_day_levels(sales))
     latest = days.orderBy(F.desc("sale_day")).limit(LEVEL_DAYS)
     level = latest.agg(F.percentile("level", 0.5, F.col("sales"))).first()[0]
     if level is None:
         return False
 
-    premium = F.col("log_price") - F.col("level")
+    premium = F.log("price") - F.col("level")
     limited = F.greatest(F.least(premium, F.lit(PREMIUM_LIMIT)), F.lit(-PREMIUM_LIMIT))
-    examples = logs.join(F.broadcast(days), "sale_day").withColumn("premium", limited)
-    records = examples.groupBy("token_id").agg(
-        F.sum("premium").alias("premium_sum"), F.count("*").alias("sale_count")
-    )
-    terms = F.transform("traits", lambda trait: F.concat_ws("=", trait.trait_type, trait.trait_value))
-    profiles = current_profiles(payloads).select("token_id", "rarity_rank", terms.alias("terms"))
-    tokens = materialize(records.join(profiles, "token_id", "full"))
+    same_day = F.to_date("sold_at") == F.col("sale_day")
+    examples = sales.join(F.broadcast(days), same_day).withColumn("premium", limited)
+    tokens = stage(_token_table(examples, payloads))
+    training = _features(examples, tokens, F.col("premium")).select("terms", *NUMBERS, "premium")
 
     price = f"exp({level!r}D + greatest(least(prediction, {PREMIUM_LIMIT}), -{PREMIUM_LIMIT}))"
     stages = [
         HashingTF(inputCol="terms", outputCol="hashed", numFeatures=TERM_BUCKETS, binary=True),
-        VectorAssembler(inputCols=["hashed", "ranked", "log_rank", "record"], outputCol="features"),
+        VectorAssembler(inputCols=["hashed", *NUMBERS], outputCol="features"),
         LinearRegression(labelCol="premium", regParam=RIDGE_PENALTY, solver="normal"),
         SQLTransformer(statement=f"SELECT *, {price} AS predicted_price FROM __THIS__"),
     ]
-    model = Pipeline(stages=stages).fit(_features(examples, tokens, F.col("premium")))
+    model = Pipeline(stages=stages).fit(materialize(training))
     with Folder(sales.sparkSession, path).publishing() as staging:
         model.save(f"{staging}/regression")
         tokens.write.parquet(f"{staging}/tokens")

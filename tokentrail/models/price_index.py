@@ -4,7 +4,7 @@ Comparing only sales of the same token keeps the mix of rare and common tokens o
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,6 @@ from tokentrail.functions.times import month_of
 from tokentrail.operators.ownership import resales
 
 BASE_VALUE = 100
-INDEX_SCHEMA = "sale_month date, pair_count bigint, index_value double"
 
 
 def repeat_sales_index(trades: DataFrame) -> DataFrame:
@@ -30,15 +29,15 @@ def repeat_sales_index(trades: DataFrame) -> DataFrame:
             F.sum(F.log("price") - F.log("previous_price")).alias("growth"),
         )
         .where(F.col("earlier") != F.col("later"))
-        .toPandas()
+        .toArrow()
     )
-    index = trades.sparkSession.createDataFrame(_solve(links) if len(links) else [], INDEX_SCHEMA)
-    return index.replace(float("nan"), None, "index_value")
+    return trades.sparkSession.createDataFrame(_solve(links))
 
 
-def _solve(links: pd.DataFrame) -> pd.DataFrame:
-    months, ends = np.unique(links[["earlier", "later"]].to_numpy(), return_inverse=True)
-    earlier, later = ends.reshape(-1, 2).T
+def _solve(links: pa.Table) -> pa.Table:
+    """Solve the normal equations, whose matrix is the Laplacian of the graph of months."""
+    months, ends = np.unique([links["earlier"], links["later"]], return_inverse=True)
+    earlier, later = ends.reshape(2, -1)
     pairs, growth = np.zeros((2, len(months), len(months)))
     pairs[earlier, later] = pairs[later, earlier] = links["pairs"]
     growth[earlier, later] = links["growth"]
@@ -50,12 +49,12 @@ def _solve(links: pd.DataFrame) -> pd.DataFrame:
     free = np.flatnonzero(connected)[1:]
     laplacian = np.diag(pairs.sum(axis=0)) - pairs
     net_growth = growth.sum(axis=0) - growth.sum(axis=1)
-    levels = np.where(connected, 0.0, np.nan)
+    levels = np.zeros(len(months))
     levels[free] = np.linalg.solve(laplacian[np.ix_(free, free)], net_growth[free])
-    return pd.DataFrame(
+    return pa.table(
         {
-            "sale_month": months,
+            "sale_month": pa.array(months, pa.date32()),
             "pair_count": pairs.sum(axis=0).astype("int64"),
-            "index_value": BASE_VALUE * np.exp(levels),
+            "index_value": pa.array(BASE_VALUE * np.exp(levels), mask=~connected),
         }
     )

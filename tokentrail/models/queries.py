@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tokentrail.functions.times import as_utc, seconds_between
 from tokentrail.models import fair_price, flips, forecast, price_index, segments
 from tokentrail.session import materialize, work_folder
+from tokentrail.sources.metadata import read_payloads
 from tokentrail.sources.tables import read_table, read_tables
 
 # The default times from which each model predicts; it learns only from what was known by then.
@@ -26,7 +27,7 @@ def price_model(spark: SparkSession, data_dir: str, as_of: datetime = PRICE_FROM
     sales = read_table(spark, data_dir, "serving_trades").where(F.col("price") > 0)
     known = F.col("sold_at") < as_utc(as_of)
     path = work_folder(spark, "price-model")
-    if fair_price.train(sales.where(known), read_table(spark, data_dir, "token_payloads"), path):
+    if fair_price.train(sales.where(known), read_payloads(spark, data_dir), path):
         priced = fair_price.predict(sales.where(~known), path)
     else:
         priced = sales.withColumn("predicted_price", F.lit(0.0)).limit(0)

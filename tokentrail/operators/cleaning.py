@@ -42,6 +42,17 @@ class Profile:
     def is_excluded(self) -> Column:
         return is_excluded(F.col("price_text"), self.exact_zero)
 
+    def outcome(self, price: str) -> Column:
+        """The first reason to reject a row of `parse_fields`, or "kept"."""
+        return (
+            F.when(self.is_incomplete(), "missing_field")
+            .when(self.is_excluded(), "excluded_price")
+            .when(F.isnull("sold_at"), "bad_time")
+            .when(F.isnull("token_id") & ("token_text" in self.required), "bad_token")
+            .when(F.isnull(price), "no_amount")
+            .otherwise(KEPT)
+        )
+
 
 SERVING = Profile("serving", ("price_text", "buyer"), lambda text: to_cents(usd_lenient(text)))
 WAREHOUSE = Profile("warehouse", tuple(RAW_FIELDS), usd_strict)
@@ -58,26 +69,19 @@ def with_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:
     return rows.drop(*parsed).select("*", F.inline(F.array(fields)))
 
 
-def assess(raw: DataFrame, profile: Profile) -> DataFrame:
-    """Every raw row, unchanged, with its parsed `sold_at`, `token_id`, `price` and an `outcome`.
-
-    The outcome is the first reason to reject the row, or "kept".
-    """
-    parsed = with_parsed(
+def parse_fields(raw: DataFrame, **prices: Profile) -> DataFrame:
+    """Add `sold_at`, `token_id` and, under each given name, the price as that profile reads it."""
+    return with_parsed(
         raw,
         sold_at=parse_time(F.col("time_text")),
         token_id=parse_token(F.col("token_text")),
-        price=profile.read_price(F.col("price_text")),
+        **{name: profile.read_price(F.col("price_text")) for name, profile in prices.items()},
     )
-    outcome = (
-        F.when(profile.is_incomplete(), "missing_field")
-        .when(profile.is_excluded(), "excluded_price")
-        .when(F.col("sold_at").isNull(), "bad_time")
-        .when(F.col("token_id").isNull() & ("token_text" in profile.required), "bad_token")
-        .when(F.col("price").isNull(), "no_amount")
-        .otherwise(KEPT)
-    )
-    return parsed.withColumn("outcome", outcome)
+
+
+def assess(raw: DataFrame, profile: Profile) -> DataFrame:
+    """Every raw row, unchanged, with its parsed `sold_at`, `token_id`, `price` and `outcome`."""
+    return parse_fields(raw, price=profile).withColumn("outcome", profile.outcome("price"))
 
 
 def clean(raw: DataFrame, profile: Profile) -> DataFrame:

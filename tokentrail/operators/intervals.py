@@ -35,18 +35,22 @@ class Intervals:
         days = INTERVAL_DAYS[code]
         return None if days is None else as_utc(self.as_of) - timedelta(days=days)
 
+    def contains(self, code: int) -> Column:
+        """Whether a sale lies in an interval; the bound is a literal, so scans can skip."""
+        start = self.start(code)
+        return F.lit(True) if start is None else F.col("sold_at") >= F.lit(start)
+
     def restrict(self, sales: DataFrame) -> DataFrame:
-        """The sales inside the widest interval; the bound is a literal, so scans can skip."""
-        start = self.start(self.codes[-1])
-        return sales if start is None else sales.where(F.col("sold_at") >= F.lit(start))
+        """The sales inside the widest interval."""
+        return sales.where(self.contains(self.codes[-1]))
 
     def expand(self, sales: DataFrame) -> DataFrame:
         """Each sale once per interval that it lies in, with that `interval_code`."""
         # The intervals are nested, so a sale lies in its narrowest one and in all that are wider.
         covering = F.lit([self.codes[-1]])
         for index in reversed(range(len(self.codes) - 1)):
-            inside = F.col("sold_at") >= F.lit(self.start(self.codes[index]))
-            covering = F.when(inside, F.lit(list(self.codes[index:]))).otherwise(covering)
+            this_and_wider = F.lit(list(self.codes[index:]))
+            covering = F.when(self.contains(self.codes[index]), this_and_wider).otherwise(covering)
         return self.restrict(sales).withColumn("interval_code", F.explode(covering))
 
     def table(self, spark: SparkSession) -> DataFrame:

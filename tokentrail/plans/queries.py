@@ -30,6 +30,7 @@ from tokentrail.plans.warehouse import FACT_VALUES, FACTS
 from tokentrail.schemas import DIMENSION_TABLES, FACT_ID_KEY, FACT_KEY, SERVING_TABLES, STAR_TABLES
 from tokentrail.session import materialize, run_together, work_folder
 from tokentrail.sources.jdbc import JdbcStore, configured_url
+from tokentrail.sources.metadata import read_payloads
 from tokentrail.sources.tables import ParquetStore, read_table
 
 NIGHTLY_START = time(1, tzinfo=UTC)
@@ -163,7 +164,7 @@ def upsert_token_metadata(
     spark: SparkSession, data_dir: str, built_at: datetime = FIRST_METADATA_BUILD
 ) -> DataFrame:
     """Build the token table from the fetches before `built_at`, merge in the rest and return it."""
-    payloads = read_table(spark, data_dir, "token_payloads")
+    payloads = read_payloads(spark, data_dir)
     path = work_folder(spark, "tokens")
     early = F.col("fetched_at") < as_utc(built_at)
     derived.upsert_token_metadata(payloads.where(early), path)

@@ -1,48 +1,60 @@
 """Audits of the cleaning rules: what they reject, where they disagree and what repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.operators.cleaning import KEPT, PROFILES, SERVING, assess, clean
+from tokentrail.operators.cleaning import KEPT, PROFILES, SERVING, clean, parse_fields
 from tokentrail.operators.constraints import any_null, serving_rules
 from tokentrail.schemas import FACT_KEY
+from tokentrail.session import materialize
 from tokentrail.sources.tables import quarantine
 
 
-def judge(raw: DataFrame) -> DataFrame:
-    """Every raw row with `sold_at` and, per profile, `<profile>` (outcome) and `<profile>_price`."""
-    for profile in PROFILES:
-        kept_price = F.when(F.col("outcome") == KEPT, F.col("price"))
-        raw = (
-            assess(raw, profile)
-            .withColumn(f"{profile.name}_price", kept_price)
-            .withColumnRenamed("outcome", profile.name)
-        )
-    return raw
+def assess_by_both(raw: DataFrame) -> DataFrame:
+    """Every raw row, parsed, with each profile's `<name>_price` and its outcome as `<name>`."""
+    prices = {f"{profile.name}_price": profile for profile in PROFILES}
+    outcomes = {profile.name: profile.outcome(price) for price, profile in prices.items()}
+    return parse_fields(raw, **prices).withColumns(outcomes)
 
 
 def reject_reasons(raw: DataFrame, quarantine_path: str) -> DataFrame:
     """Rows per profile, file and outcome. Each rejected row is quarantined with its reason."""
     names = [profile.name for profile in PROFILES]
-    outcomes = judge(raw).unpivot(raw.columns, names, "profile", "outcome")
-    rejected = outcomes.where(F.col("outcome") != KEPT).withColumnRenamed("outcome", "reason")
+    outcomes = assess_by_both(raw).unpivot(raw.columns, names, "profile", "reason")
+    rejected = materialize(outcomes.where(F.col("reason") != KEPT))
     quarantine(rejected, quarantine_path)
-    return outcomes.groupBy("profile", "file_name", "outcome").agg(F.count("*").alias("row_count"))
+
+    # Whatever was not rejected was kept, which saves parsing every row a second time.
+    every_row = raw.groupBy("file_name").count().withColumn("profile", F.explode(F.lit(names)))
+    reasons = rejected.groupBy("profile", "file_name", F.col("reason").alias("outcome")).count()
+    deductions = reasons.drop("outcome").withColumn("count", -F.col("count"))
+    return (
+        every_row.unionByName(deductions)
+        .withColumn("outcome", F.lit(KEPT))
+        .unionByName(reasons)
+        .groupBy("profile", "file_name", "outcome")
+        .agg(F.sum("count").alias("row_count"))
+        .where(F.col("row_count") > 0)
+    )
 
 
 def reconcile_profiles(raw: DataFrame) -> DataFrame:
     """Per day of sale: the rows that both profiles keep or only one does, and each one's volume."""
     serving, warehouse = F.col("serving") == KEPT, F.col("warehouse") == KEPT
+
+    def volume(kept: Column, price: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(kept, F.col(price)))).cast("double")
+
     return (
-        judge(raw)
+        assess_by_both(raw)
         .where(serving | warehouse)
         .groupBy(F.to_date("sold_at").alias("sale_day"))
         .agg(
             F.count_if(serving & warehouse).alias("both_rows"),
             F.count_if(serving & ~warehouse).alias("serving_only_rows"),
             F.count_if(~serving & warehouse).alias("warehouse_only_rows"),
-            F.zeroifnull(F.sum("serving_price")).cast("double").alias("serving_volume"),
-            F.zeroifnull(F.sum("warehouse_price")).alias("warehouse_volume"),
+            volume(serving, "serving_price").alias("serving_volume"),
+            volume(warehouse, "warehouse_price").alias("warehouse_volume"),
         )
     )
 

@@ -1,6 +1,7 @@
 """Totals and extracts that business dashboards read from the warehouse star."""
 
 from functools import partial
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from tokentrail.operators.joins import union_all
 from tokentrail.session import materialize, run_together
 from tokentrail.sources.folders import Folder
 
+CUBE = ("sale_month", "market_name", "action_name")
+
 
 def _dated_facts(read: Reader) -> DataFrame:
     """Facts with their time, market and action. Wallets stay ids: facts use one id per address."""
@@ -32,16 +35,35 @@ def _totals() -> list[Column]:
 
 
 def star_totals(read: Reader) -> DataFrame:
-    """Totals by month, market and action with every subtotal; null stands for "all"."""
+    """Totals by month, market and action with every subtotal; null stands for "all".
+
+    A cube with three distinct counts would copy every fact 32 times. Instead each buyer, seller and
+    token is first reduced to one row per month, market and action, and only those are rolled up.
+    """
+    parties = ["buyer", "seller", "token"]
+    roles = F.posexplode(F.array(*(f"{party}_id" for party in parties))).alias("role", "id")
+    subsets = (subset for size in range(len(CUBE) + 1) for subset in combinations(CUBE, size))
+    sums = [F.sum(name).alias(name) for name in ("fact_count", "total_volume")]
+    # Every fact has exactly one buyer, so the buyers' rows add up to the totals.
+    is_buyer = F.col("role") == parties.index("buyer")
+    facts, volume = (F.sum(F.when(is_buyer, F.col(name))) for name in ("fact_count", "total_volume"))
     return (
         _dated_facts(read)
-        .cube("sale_month", "market_name", "action_name")
+        .select(*CUBE, "price", roles)
+        .where(F.col("id").isNotNull())
+        .groupBy(*CUBE, "role", "id")
+        .agg(*_totals())
+        .groupingSets([[*subset, "role", "id"] for subset in subsets], *CUBE, "role", "id")
+        .agg(*sums)
+        .groupBy(*CUBE)
         .agg(
-            *_totals(),
-            F.avg("price").alias("average_price"),
-            F.count_distinct("buyer_id").alias("buyer_count"),
-            F.count_distinct("seller_id").alias("seller_count"),
-            F.count_distinct("token_id").alias("token_count"),
+            facts.alias("fact_count"),
+            volume.alias("total_volume"),
+            (volume / facts).alias("average_price"),
+            *(
+                F.count_if(F.col("role") == role).alias(f"{party}_count")
+                for role, party in enumerate(parties)
+            ),
         )
     )
 

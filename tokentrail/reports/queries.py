@@ -15,7 +15,7 @@ from tokentrail.reports import dashboard, documents, history, markets, resales,
 from tokentrail.reports.documents import as_doubles
 from tokentrail.schemas import DIMENSION_TABLES
 from tokentrail.session import work_folder
-from tokentrail.sources.metadata import current_metadata, with_artwork
+from tokentrail.sources.metadata import as_cards, current_metadata, read_payloads, with_artwork
 from tokentrail.sources.tables import read_table, read_tables
 
 # The default reference times for the stored sales and for the raw files.
@@ -24,10 +24,6 @@ RAW_AS_OF = datetime(2025, 2, 20, tzinfo=UTC)
 FEATURED_TOKEN = 42
 
 
-def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_metadata(read_table(spark, data_dir, "token_payloads"))
-
-
 def period_summary(
     spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF, codes: Codes = ALL_CODES
 ) -> DataFrame:
@@ -42,7 +38,7 @@ def summary_cards(
     """The period summary as display text, with the image and rarity of the highest sale."""
     trades = read_table(spark, data_dir, "serving_trades")
     cards = summary.for_display(summary.period_summary(trades, Intervals(as_of, codes)))
-    return with_artwork(cards, _tokens(spark, data_dir))
+    return as_cards(cards, read_table(spark, data_dir, "token_payloads"))
 
 
 def rolling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +103,8 @@ def resale_cards(
     spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF, codes: Codes = ALL_CODES
 ) -> DataFrame:
     """The top resales with each token's image and rarity."""
-    return with_artwork(top_resales(spark, data_dir, as_of, codes), _tokens(spark, data_dir))
+    payloads = read_table(spark, data_dir, "token_payloads")
+    return as_cards(top_resales(spark, data_dir, as_of, codes), payloads)
 
 
 def raw_top_resales(
@@ -143,7 +140,8 @@ def publish_token_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every token's history as JSON pages; returns their index, with image and rarity."""
     folder = work_folder(spark, "pages")
     documents.publish_token_pages(partial(read_table, spark, data_dir), folder)
-    return with_artwork(documents.token_page_index(spark, folder), _tokens(spark, data_dir))
+    tokens = current_metadata(read_payloads(spark, data_dir))
+    return with_artwork(documents.token_page_index(spark, folder), tokens)
 
 
 def star_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The single resales that made the most money. A token may appear twice, and losses qualify."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ UNLOADED_ORDER = ["sold_at", "transaction_hash", "token_id", "buyer", "price"]
 
 
 def _best(sold: DataFrame, tie_order: list[str], intervals: Intervals, count: int) -> DataFrame:
-    best = top(intervals.expand(sold), ["interval_code"], [F.desc("profit"), *tie_order], count)
+    return top(intervals.expand(sold), ["interval_code"], [F.desc("profit"), *tie_order], count)
+
+
+def _as_report(best: DataFrame) -> DataFrame:
     return best.select(
         "interval_code",
         "place",
@@ -29,9 +34,17 @@ def _best(sold: DataFrame, tie_order: list[str], intervals: Intervals, count: in
 def top_resales(
     trades: DataFrame, addresses: DataFrame, intervals: Intervals, count: int = BEST_RESALES
 ) -> DataFrame:
-    """The most profitable stored resales of each interval, and who sold."""
-    sold = resales(trades).join(addresses.toDF("seller_id", "seller"), "seller_id")
-    return _best(sold, ["transaction_id"], intervals, count)
+    """The most profitable stored resales of each interval, and who sold.
+
+    Only the winners are joined to their addresses. If one of them has none, which no load allows,
+    the resales with a known seller compete again.
+    """
+    sold, sellers = resales(trades), addresses.toDF("seller_id", "seller")
+    best_of = partial(_best, tie_order=["transaction_id"], intervals=intervals, count=count)
+    report = materialize(_as_report(best_of(sold).join(sellers, "seller_id", "left")))
+    if report.where(F.isnull("seller")).isEmpty():
+        return report
+    return _as_report(best_of(sold.join(sellers, "seller_id")))
 
 
 def raw_top_resales(raw: DataFrame, intervals: Intervals, count: int = BEST_RESALES) -> DataFrame:
@@ -56,4 +69,4 @@ def raw_top_resales(raw: DataFrame, intervals: Intervals, count: int = BEST_RESA
         .withColumn("profit", F.col("price") - paid)
         .where(F.col("seller").isNotNull())
     )
-    return _best(sold, [*UNLOADED_ORDER, "copy_no"], intervals, count)
+    return _as_report(_best(sold, [*UNLOADED_ORDER, "copy_no"], intervals, count))

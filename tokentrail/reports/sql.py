@@ -49,12 +49,18 @@ PERIOD_SUMMARY = f"""
 """
 
 SUMMARY_CARDS = f"""
-    SELECT interval_code, {whole_dollars("total_volume")} AS volume_text,
+    WITH summary AS (
+        SELECT interval_code, {SUMMARY_FIGURES},
+               coalesce(sum(price), 0) AS exact_volume, coalesce(max(price), 0) AS exact_highest
+        FROM {STORE_INTERVALS} LEFT JOIN {TRADES} ON sold_at >= starts_at
+        GROUP BY interval_code
+    )
+    SELECT interval_code, {whole_dollars("exact_volume")} AS volume_text,
            {whole_dollars("average_price")} AS average_text,
            format('{{:,}}', transaction_count) AS count_text,
-           {whole_dollars("highest_price")} AS highest_text,
+           {whole_dollars("exact_highest")} AS highest_text,
            highest_price_token_id AS token_id, {ARTWORK}
-    FROM ({PERIOD_SUMMARY})
+    FROM summary
     LEFT JOIN {CURRENT_FETCHES} AS token ON token.token_id::VARCHAR = highest_price_token_id
 """
 

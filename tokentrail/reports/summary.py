@@ -13,13 +13,13 @@ from tokentrail.operators.intervals import Intervals
 ROLLING_DAYS = (7, 30, 365)
 
 
-def _totals() -> list[Column]:
+def _totals(counted: Column) -> list[Column]:
     # Flipping the id's bits reverses its order, so the earlier sale wins a tie on price.
     sale = F.struct("price", F.bitwise_not("transaction_id").alias("seniority"), "token_id")
     return [
-        F.sum("price").alias("total_volume"),
-        F.count("*").alias("transaction_count"),
-        F.max(sale).alias("highest"),
+        F.sum(F.when(counted, F.col("price"))).alias("total_volume"),
+        F.count_if(counted).alias("transaction_count"),
+        F.max(F.when(counted, sale)).alias("highest"),
     ]
 
 
@@ -38,16 +38,21 @@ def _figures() -> list[Column]:
 
 def period_summary(trades: DataFrame, intervals: Intervals) -> DataFrame:
     """One row per interval, empty ones included, from a single pass over the sales."""
-    totals = intervals.expand(trades).groupBy("interval_code").agg(*_totals())
-    every_interval = intervals.table(trades.sparkSession)
-    return every_interval.join(F.broadcast(totals), "interval_code", "left").select(
-        "interval_code", *_figures()
+    totals = (
+        F.struct(F.lit(code).alias("interval_code"), *_totals(intervals.contains(code)))
+        for code in intervals.codes
+    )
+    return (
+        intervals.restrict(trades)
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals"))
+        .select("interval_code", *_figures())
     )
 
 
 def rolling_summary(trades: DataFrame, lengths: Sequence[int] = ROLLING_DAYS) -> DataFrame:
     """The summary as it stood at the end of every day, for trailing windows of whole days."""
-    days = trades.groupBy(F.to_date("sold_at").alias("sale_day")).agg(*_totals())
+    days = trades.groupBy(F.to_date("sold_at").alias("sale_day")).agg(*_totals(F.lit(True)))
     return (
         trailing_windows(days, "sale_day", lengths)
         .groupBy("end_day", "window_days")

@@ -22,7 +22,8 @@ READY = "_ready"
 REPLACED = "_replaced"
 
 
-def _new_name() -> str:
+def unique_name() -> str:
+    """A name that no other write has; later ones sort higher."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
@@ -66,13 +67,13 @@ class Folder:
 
     def new_staging(self) -> str:
         """The name of an unused hidden folder to write into."""
-        return f"{STAGING}/{_new_name()}"
+        return f"{STAGING}/{unique_name()}"
 
     def set_aside(self, names: list[str]) -> None:
         """Make room for new versions of entries, keeping the present ones under `_replaced`."""
         if not names:
             return
-        archive = f"{REPLACED}/{_new_name()}"
+        archive = f"{REPLACED}/{unique_name()}"
         self.create(archive)
         for name in names:
             self.rename(name, f"{archive}/{name}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -36,11 +37,7 @@ def configured_url(spark: SparkSession) -> str:
 
 
 class JdbcStore:
-    """A `Store` behind a JDBC URL, read and written over up to `connections` connections.
-
-    Each task commits its own rows, so a failed append can leave some behind. The loads skip stored
-    rows by key, so running the same load again, with the same run stamp, completes it.
-    """
+    """A `Store` behind a JDBC URL, read and written over up to `connections` connections."""
 
     def __init__(
         self,
@@ -51,13 +48,15 @@ class JdbcStore:
     ) -> None:
         self.spark = prepare(spark)
         self.connections = connections
+        self.url = url
+        self.properties = properties or {}
         batching = {"fetchsize": ROWS_PER_ROUND_TRIP, "batchsize": ROWS_PER_ROUND_TRIP}
-        self.options = batching | (properties or {}) | {"url": url}
+        self.options = batching | self.properties | {"url": url}
 
     def create(self, names: list[str]) -> None:
         """Create those of the tables that the database lacks."""
         for name in names:
-            self.append(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]).limit(0))
+            self._write(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]).limit(0))
 
     def read(self, name: str) -> DataFrame:
         """The table, fetched in parallel ranges of its first column."""
@@ -78,6 +77,30 @@ class JdbcStore:
         return self._end(name, column, ascending=False).agg(F.max(column).alias(column))
 
     def append(self, name: str, rows: DataFrame) -> None:
+        """Add distinct rows, all or none.
+
+        Each task commits on its own, and one that is retried can commit twice. So the tasks fill a
+        table made for this append, and a single statement copies each of its rows once.
+        """
+        staging = f"staging_{uuid.uuid4().hex[:16]}"
+        self._write(staging, rows.limit(0))
+        with self._connection() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            columns = ", ".join(f"{quote}{column}{quote}" for column in rows.columns)
+            execute = connection.createStatement().executeUpdate
+            try:
+                self._write(staging, rows)
+                execute(f"INSERT INTO {name} ({columns}) SELECT DISTINCT {columns} FROM {staging}")
+            finally:
+                execute(f"DROP TABLE {staging}")
+
+    def _connection(self) -> closing:
+        """A plain JDBC connection, for the statements that Spark's writer cannot send."""
+        settings = self.spark._jvm.java.util.Properties()
+        settings.putAll(self.properties)
+        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings))
+
+    def _write(self, name: str, rows: DataFrame) -> None:
         texts = (field.name for field in rows.schema if isinstance(field.dataType, StringType))
         options = self.options | {"dbtable": name, "numPartitions": str(self.connections)}
         if text_types := ", ".join(f"{column} {TEXT_TYPE}" for column in texts):

@@ -1,6 +1,6 @@
 """Images, rarity and traits out of stored replies of the token metadata service."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokentrail.functions.display import rarity_label
@@ -9,20 +9,26 @@ from tokentrail.functions.text import empty_to_null, ipfs_to_https
 from tokentrail.operators.cleaning import with_parsed
 from tokentrail.operators.joins import join_aggregate
 from tokentrail.operators.ranking import last_per_key
+from tokentrail.session import materialize
 from tokentrail.sources.listings import HTTP_OK
-from tokentrail.sources.tables import spread
+from tokentrail.sources.tables import read_table, spread
 
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 TOKEN_COLUMNS = ["token_id", "fetch_id", "fetched_at", "image_url", "rarity_rank"]
 
 
+def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored replies, ready to be parsed on all cores."""
+    return spread(read_table(spark, folder, "token_payloads"))
+
+
 def found_fetches(payloads: DataFrame) -> DataFrame:
     """The successful fetches whose reply names a token; a broken reply is dropped, never fatal.
 
     `token_id` is the token that was asked for and `stated_token` the reply's own text for it. The
     reply's `metadata` string holds a second document, whose image is preferred.
     """
-    replies = spread(payloads.where(F.col("http_status") == HTTP_OK))
+    replies = payloads.where(F.col("http_status") == HTTP_OK)
     reply, embedded = F.col("reply"), F.col("embedded")
     parsed = with_parsed(
         with_parsed(replies, reply=parse_document(F.col("payload"))),
@@ -85,3 +91,11 @@ def with_artwork(report: DataFrame, tokens: DataFrame) -> DataFrame:
     return join_aggregate(report, artwork, ["token_id"], "left").select(
         *report.columns, "image_url", rarity_label(F.col("rarity_rank")).alias("rarity_text")
     )
+
+
+def as_cards(report: DataFrame, payloads: DataFrame) -> DataFrame:
+    """`with_artwork` for a top-k report: only the replies about its few tokens are parsed."""
+    report = materialize(report)
+    shown = report.select(F.col("token_id").try_cast("bigint").alias("requested_token"))
+    replies = payloads.join(F.broadcast(shown), "requested_token", "left_semi")
+    return with_artwork(report, current_metadata(replies))

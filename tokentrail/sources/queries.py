@@ -8,7 +8,7 @@ from tokentrail.schemas import RAW_FIELDS
 from tokentrail.session import work_folder
 from tokentrail.sources import inbox
 from tokentrail.sources.listings import extract_sales
-from tokentrail.sources.metadata import found_fetches
+from tokentrail.sources.metadata import found_fetches, read_payloads
 from tokentrail.sources.raw_csv import LandingFolder
 from tokentrail.sources.tables import read_table, spread
 
@@ -34,6 +34,6 @@ def land_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token id, image URL and rarity rank of every reply that found its token."""
-    return found_fetches(read_table(spark, data_dir, "token_payloads")).select(
+    return found_fetches(read_payloads(spark, data_dir)).select(
         "fetch_id", F.col("stated_token").alias("token_id"), "image_url", "rarity_rank"
     )

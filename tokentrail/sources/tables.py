@@ -14,7 +14,7 @@ from tokentrail.operators.joins import join_aggregate
 from tokentrail.operators.ranking import last_per_key
 from tokentrail.schemas import TABLE_SCHEMAS
 from tokentrail.session import materialize, prepare, run_together
-from tokentrail.sources.folders import Folder
+from tokentrail.sources.folders import Folder, unique_name
 
 # The folder level that holds the writes of a table without a partition column.
 PART = "part"
@@ -112,7 +112,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`. With a `label` they are added only once, however often they are delivered."""
-        label = label or f"load-{len(self.folder.names()):08d}"
+        label = label or f"load-{unique_name()}"
         if not self.has_part(label):
             staging = self.folder.new_staging()
             rows.write.parquet(f"{self.folder.path}/{staging}")

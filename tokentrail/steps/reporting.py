@@ -13,7 +13,7 @@ from tokentrail.plans.serving import flat_trades
 from tokentrail.reports import history, queries, traders
 from tokentrail.reports.documents import as_doubles, paginate
 from tokentrail.reports.queries import FEATURED_TOKEN, STORE_AS_OF
-from tokentrail.sources.metadata import current_metadata, found_fetches, with_artwork
+from tokentrail.sources.metadata import current_metadata, found_fetches, read_payloads, with_artwork
 from tokentrail.sources.tables import read_table, read_tables
 
 
@@ -105,13 +105,13 @@ def empty_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ipfs_to_https(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each found reply's image as stated, beside the URL that browsers can load."""
-    fetches = found_fetches(read_table(spark, data_dir, "token_payloads"))
+    fetches = found_fetches(read_payloads(spark, data_dir))
     return fetches.select("fetch_id", "stated_image", "image_url")
 
 
 def enrich_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored sale with its token's current image and rarity."""
-    tokens = current_metadata(read_table(spark, data_dir, "token_payloads"))
+    tokens = current_metadata(read_payloads(spark, data_dir))
     return with_artwork(_trades(spark, data_dir).select("transaction_id", "token_id"), tokens)
 
 

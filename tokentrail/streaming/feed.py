@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tokentrail.functions.times import DAY_SECONDS, batch_time, seconds_between
@@ -22,25 +23,35 @@ def is_timely() -> Column:
     return delay.between(0, ALLOWED_DELAY_SECONDS - 1)
 
 
-def distinct_timely(sales: DataFrame, fields: list[str]) -> DataFrame:
-    """The `fields` of a stream's timely sales, once each, in state that expires.
+def first_seen(sales: DataFrame, fields: list[str]) -> DataFrame:
+    """The `fields` of a stream's timely sales, each combination only in its first micro-batch.
 
-    Files arrive in stamp order and no timely sale is ahead of its stamp, so the watermark never
-    overtakes a timely sale.
+    `dropDuplicates` would send a pile of copies to one task; an aggregate collapses them before the
+    shuffle. Its state expires: files arrive in stamp order and no timely sale is ahead of its
+    stamp, so the watermark never overtakes one that is still to come.
     """
-    timely = sales.where(is_timely()).select(*fields)
-    return timely.withWatermark("sold_at", f"{ALLOWED_DELAY_SECONDS} seconds").dropDuplicates()
-
-
-def on_changes(rows: DataFrame, mode: str, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """A sink that hands each micro-batch that has rows to `apply`, computed exactly once."""
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch = materialize(batch)
-        if not batch.isEmpty():
-            apply(batch)
-
-    return rows.writeStream.outputMode(mode).foreachBatch(handle)
+    # In a stream this is the micro-batch's time, which stays the same when the batch is replayed.
+    seen_at = F.current_timestamp().alias("seen_at")
+    return (
+        sales.where(is_timely())
+        .select(*fields, seen_at)
+        .withWatermark("sold_at", f"{ALLOWED_DELAY_SECONDS} seconds")
+        .groupBy(*fields)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_first"))
+        .where("is_first")
+        .drop("is_first")
+    )
+
+
+def on_changes(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A sink that hands `apply` the changed rows, computed once, and the micro-batch's number."""
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed)
+        if not changed.isEmpty():
+            apply(changed, batch_id)
+
+    return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 
 @dataclass(frozen=True)

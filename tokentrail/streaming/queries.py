@@ -13,7 +13,7 @@ from tokentrail.plans.sandbox import changes_by, land_history, sales_appended_by
 from tokentrail.plans.warehouse import FACT_VALUES, decoded_facts
 from tokentrail.schemas import DIMENSION_TABLES, SERVING_TABLES, STAR_TABLES
 from tokentrail.session import materialize, work_folder
-from tokentrail.sources.metadata import current_metadata
+from tokentrail.sources.metadata import current_metadata, read_payloads
 from tokentrail.sources.tables import ParquetStore, read_table, read_tables
 from tokentrail.streaming import loads, owners, signals, totals
 from tokentrail.streaming.feed import Feed
@@ -83,6 +83,6 @@ def stream_buying_sprees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving sales priced far from their token's last stored price, with image and rarity."""
-    trades, payloads = read_tables(spark, data_dir, "serving_trades", "token_payloads")
-    tokens = materialize(current_metadata(payloads))
+    trades = read_table(spark, data_dir, "serving_trades")
+    tokens = materialize(current_metadata(read_payloads(spark, data_dir)))
     return _replay(spark, data_dir, signals.price_alerts, trades, tokens)

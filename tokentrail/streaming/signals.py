@@ -8,7 +8,7 @@ from tokentrail.operators.cleaning import SERVING, WAREHOUSE, clean
 from tokentrail.operators.ownership import EVENT_FIELDS, SALE_ORDER
 from tokentrail.session import materialize, stage
 from tokentrail.sources.tables import Table, read_parquet
-from tokentrail.streaming.feed import ALLOWED_DELAY_SECONDS, Feed, distinct_timely
+from tokentrail.streaming.feed import ALLOWED_DELAY_SECONDS, Feed, first_seen, on_changes
 
 SPREE_GAP_SECONDS = 1800
 SPREE_PURCHASES = 3
@@ -57,9 +57,8 @@ def buying_sprees(feed: Feed, output_dir: str) -> DataFrame:
     is_spree = F.col("purchase_count") >= SPREE_PURCHASES
 
     def advance(purchases: DataFrame, batch_id: int) -> None:
-        purchases = materialize(purchases)
         settled_part = f"settled-{batch_id}"
-        if purchases.isEmpty() or table.has_part(settled_part):
+        if table.has_part(settled_part):
             return
         runs = materialize(extend_runs(table.read_part("open"), purchases))
         idle = seconds_between("last_at", runs.agg(F.max("last_at")).scalar())
@@ -68,7 +67,7 @@ def buying_sprees(feed: Feed, output_dir: str) -> DataFrame:
             {"open": runs.where(~settled), settled_part: runs.where(settled & is_spree)}
         )
 
-    feed.run(sprees=distinct_timely(sales, EVENT_FIELDS).writeStream.foreachBatch(advance))
+    feed.run(sprees=on_changes(first_seen(sales, EVENT_FIELDS), advance))
     return table.read().where(is_spree)
 
 

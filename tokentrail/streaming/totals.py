@@ -1,4 +1,6 @@
-"""Running totals. Spark's state holds the sums and each sink overwrites by key, so replays are safe."""
+"""Running totals. Each sink can be given a micro-batch twice without counting it twice."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,36 +11,53 @@ from tokentrail.operators.ranking import top
 from tokentrail.reports.traders import LEADERS
 from tokentrail.schemas import SALE_FIELDS, VOLUME
 from tokentrail.session import materialize
-from tokentrail.sources.tables import Table
-from tokentrail.streaming.feed import Feed, distinct_timely, is_timely, on_changes
+from tokentrail.sources.tables import Table, within_span
+from tokentrail.streaming.feed import Feed, first_seen, is_timely, on_changes
 
+HOURLY_SCHEMA = (
+    "hour_start timestamp, market_name string, sale_count bigint, total_volume double, "
+    "highest_price double, batch_id bigint, sale_month date"
+)
 
-def hourly_markets(feed: Feed, output_dir: str) -> DataFrame:
-    """Keep hourly totals per market of the distinct timely sales; the others go to a side table."""
-    sales = clean(feed.rows(), WAREHOUSE)
-    totals = (
-        distinct_timely(sales, SALE_FIELDS)
-        .groupBy(F.window("sold_at", "1 hour"), "market_name")
+
+def add_to_hours(table: Table, sales: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's sales to the hourly totals, unless some hour already bears its number."""
+    if not table.read().where(F.col("batch_id") == batch_id).isEmpty():
+        return
+    additions = sales.select(
+        F.date_trunc("hour", "sold_at").alias("hour_start"),
+        "market_name",
+        F.lit(1).alias("sale_count"),
+        F.col("price").alias("total_volume"),
+        F.col("price").alias("highest_price"),
+        F.lit(batch_id).alias("batch_id"),
+        month_of("sold_at").alias("sale_month"),
+    )
+    table.replace(
+        within_span(table.read(), additions, "sale_month")
+        .unionByName(additions)
+        .groupBy("sale_month", "hour_start", "market_name")
         .agg(
-            F.count("*").alias("sale_count"),
-            F.sum("price").alias("total_volume"),
-            F.max("price").alias("highest_price"),
+            *(F.sum(name).alias(name) for name in ("sale_count", "total_volume")),
+            *(F.max(name).alias(name) for name in ("highest_price", "batch_id")),
         )
-        .select(F.col("window.start").alias("hour_start"), "*")
-        .drop("window")
-        .withColumn("sale_month", month_of("hour_start"))
     )
-    table = Table(sales.sparkSession, f"{output_dir}/hourly_markets", totals.schema, "sale_month")
-    key = ["hour_start", "market_name"]
+
+
+def hourly_markets(feed: Feed, output_dir: str) -> DataFrame:
+    """Keep hourly totals per market of the distinct timely sales; the others go to a side table."""
+    sales = clean(feed.rows(), WAREHOUSE)
+    table = Table(sales.sparkSession, f"{output_dir}/hourly_markets", HOURLY_SCHEMA, "sale_month")
     feed.run(
-        hourly_markets=on_changes(totals, "update", lambda changed: table.upsert(changed, key)),
+        hourly_markets=on_changes(first_seen(sales, SALE_FIELDS), partial(add_to_hours, table)),
         untimely=sales.where(~is_timely()).writeStream.option("path", f"{output_dir}/untimely"),
     )
-    return table.read().drop("sale_month")
+    return table.read().drop("batch_id", "sale_month")
 
 
 def trailing_week(feed: Feed, output_dir: str) -> DataFrame:
     """Keep the summary of the seven days from every midnight; no sale is ever too late for it."""
+    average = F.col("total_volume").cast("double") / F.col("transaction_count")
     # Without a watermark the state grows by one window a day.
     totals = (
         clean(feed.rows(), SERVING)
@@ -53,13 +72,12 @@ def trailing_week(feed: Feed, output_dir: str) -> DataFrame:
             F.col("window.end").alias("window_end"),
             "transaction_count",
             "total_volume",
-            (F.col("total_volume").cast("double") / F.col("transaction_count")).alias("average_price"),
+            average.alias("average_price"),
             "highest_price",
         )
     )
     table = Table(totals.sparkSession, f"{output_dir}/trailing_week", totals.schema)
-    key = ["window_start"]
-    feed.run(trailing_week=on_changes(totals, "update", lambda changed: table.upsert(changed, key)))
+    feed.run(trailing_week=on_changes(totals, lambda rows, _: table.upsert(rows, ["window_start"])))
     return table.read()
 
 
