@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB statements over the same folder of tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -53,3 +55,11 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     expected = connect(data_dir).sql(statement)
     assert frame.columns == expected.columns
     assert_same_rows(rows_of(frame), expected.fetchall())
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run `frame` and return the physical plan that adaptive execution ended with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]

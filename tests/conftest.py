@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_tables, write_tables
+from tokentrail.operators.sequence import UNCUT_ROWS_SETTING
 from tokentrail.session import build_session
 
 
@@ -12,9 +13,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "tokentrail-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            UNCUT_ROWS_SETTING: "100",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -42,3 +46,18 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for key, value in changes.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
