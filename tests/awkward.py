@@ -38,7 +38,8 @@ ODD_TIMES = [
     *(" 2024-12-22 1:02:03 ", "2024-12-22T01:02:03", "0000-01-01 00:00:00", "1969-12-31 23:59:59"),
 ]
 ODD_TOKENS = ["007", " 42 ", "4 2", "-1", "+1", "1.0", "42\n", "９", "9" * 18, "9" * 19]
-DELAYS = [-1, 0, 1, 1799, 1800, 1801, 3600, 3601, 5400, 7200, 604_799, 604_800, 2_000_000, 5_000_000]
+DELAYS = [-1, 0, 1, 1799, 1800, 1801, 3600, 3601, 5400, 7200]
+DELAYS += [604_799, 604_800, 2_000_000, 5_000_000]
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -103,7 +104,10 @@ def _payload(rng: random.Random, token: int) -> str | None:
     entries = [{"trait_type": rng.choice(["Fur", "Hat", "", 3]), "value": rng.choice(values)}]
     entries += [{"trait_type": "Fur", "value": "Red"}] * rng.randint(0, 2) + ["x", None, {}]
     images = ["ipfs://a/ipfs://b", "IPFS://a", "https://x/ipfs://a", "", None, 5, {"url": "a"}]
-    document = {"image": rng.choice(images), "attributes": rng.choice([entries] * 6 + [{}, "x", None])}
+    document = {
+        "image": rng.choice(images),
+        "attributes": rng.choice([entries] * 6 + [{}, "x", None]),
+    }
     inner = json.dumps(document)
     reply = {
         "token_id": rng.choice([str(token)] * 8 + ["", None, token, "other"]),
@@ -129,7 +133,9 @@ def _csv_text(rng: random.Random, number: int) -> str | None:
 
 def write_awkward_tables(folder: Path, seed: int) -> str:
     rng = random.Random(seed)
-    wallets = {3 * number + 1: wallet for number, wallet in enumerate(WALLETS[3:9] + WALLETS[12:15])}
+    stored_wallets = WALLETS[3:9] + WALLETS[12:15]
+    wallets = {3 * number + 1: wallet for number, wallet in enumerate(stored_wallets)}
+    statuses = [200] * 8 + [404, None]
     trades = _serving_trades(rng, list(wallets))
     pages = []
     for page_id in range(14):
@@ -148,7 +154,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         ],
         listing_pages=pages,
         token_payloads=[
-            (number, token, rng.choice(fetched), rng.choice([200] * 8 + [404, None]), _payload(rng, token))
+            (number, token, rng.choice(fetched), rng.choice(statuses), _payload(rng, token))
             for number, token in enumerate(tokens)
         ],
         serving_trades=trades,

@@ -69,13 +69,15 @@ def listing_row(hash, time, action, price, market, buyer, token) -> str:
         f'<img src="m.svg"><span>{market}</span>',
         wallet,
         "1",
-        f'<a><div class="hash-tag text-truncate"><span>Set</span><span>No #{token}</span></div></a>',
+        '<a><div class="hash-tag text-truncate">'
+        f"<span>Set</span><span>No #{token}</span></div></a>",
     ]
     return "<tr>" + "".join(f"<td>{cell}</td>" for cell in cells) + "</tr>"
 
 
 def listing_page(rows: list[str]) -> str:
-    return f'<html><table id="datatable"><thead><tr><th></th></tr></thead><tbody>{"".join(rows)}</tbody></table>'
+    head = "<thead><tr><th></th></tr></thead>"
+    return f'<html><table id="datatable">{head}<tbody>{"".join(rows)}</tbody></table>'
 
 
 def page_row(page_id: int, html: str | None, status: int | None = 200, crawl=1, number=1) -> tuple:

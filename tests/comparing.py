@@ -44,7 +44,7 @@ def _same(actual, expected) -> bool:
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    """Equal as multisets; only doubles may differ, and only by the order in which they were summed."""
+    """Equal as multisets; only doubles may differ, and only by the order of their summing."""
     pairs = zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=False)
     for got, wanted in pairs:
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"

@@ -37,7 +37,8 @@ def comparisons(request, spark):
     def compare(name, data_dir):
         assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

@@ -34,12 +34,17 @@ def test_two_days_of_operation(spark, run, tmp_path):
     run("load-warehouse --raw @out/raw-data --warehouse @star --output @out --day 2025-01-02")
     stores = "--store @store --warehouse @star"
     run(f"nightly-run --input @crawl {stores} --output @out --run-at 2025-01-03T01:00")
+    run(f"compact {stores}")
+    run(f"audit {stores}")
+    run(f"reconcile-stores {stores} --save-to @gaps")
     run("publish --store @store --output @site --as-of 2025-01-03 --codes 0")
     run("query top_resales --input @store --codes 3 --save-to @best")
 
     facts = decoded_facts(ParquetStore(spark, tmp_path / "star").read)
     assert dict(rows_of(facts.select("buyer", "seller"))) == {"ann": None, "bob": "ann"}
     assert rows_of(spark.read.parquet(f"{tmp_path}/best")) == [(3, 1, "1", 75.0, "ann")]
+    gaps = spark.read.parquet(f"{tmp_path}/gaps").drop("sale_day")
+    assert rows_of(gaps) == [(1, 0, 0, 0)] * 2
     assert published_reports(spark, f"{tmp_path}/site").where("record_count > 0").count() == 4
 
 

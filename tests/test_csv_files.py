@@ -1,4 +1,4 @@
-"""Landing raw batches and admitting outside files. The corrupted texts are made up for the tests."""
+"""Landing raw batches and admitting outside files. All corrupted texts are made up."""
 
 import csv
 import io
@@ -82,7 +82,8 @@ def test_the_cleaned_archive_is_in_time_order_across_its_files(spark, settings,
     times = [f"2025-01-01 {hour:02d}:{minute:02d}:00" for hour in range(9) for minute in range(9)]
     raw = frame(spark, [raw_row(time) for time in random.Random(0).sample(times, 81)], "raw_trades")
     LandingFolder(spark, tmp_path, rows_per_file=7).archive_cleaned(clean(raw, SERVING), batch(2))
-    files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(tmp_path.glob("*.csv"))]
+    texts = (path.read_text() for path in sorted(tmp_path.glob("*.csv")))
+    files = [list(csv.reader(text.splitlines())) for text in texts]
     assert all(records[0] == HEADERS for records in files)
     assert [record[1] for records in files for record in records[1:]] == times
 

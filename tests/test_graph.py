@@ -64,7 +64,8 @@ def test_page_rank_with_cycles_a_chain_sinks_and_loners(spark):
 def test_wallet_influence_is_the_exact_page_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     database = connect(data_dir)
-    wallets = [row[0] for row in database.sql("SELECT DISTINCT buyer_id FROM serving_trades").fetchall()]
+    buyers = database.sql("SELECT DISTINCT buyer_id FROM serving_trades").fetchall()
+    wallets = [wallet for (wallet,) in buyers]
     votes = database.sql(f"SELECT buyer_id, seller_id, 1 FROM {HANDOVERS}").fetchall()
     scores = dict(rows_of(wallet_influence(spark, data_dir)))
     assert scores == pytest.approx(solved_page_rank(wallets, votes), rel=1e-9)

@@ -151,7 +151,8 @@ def test_loading_day_by_day_finds_sellers_in_uncleaned_history(store, tmp_path):
     )
 
     def load(day: int) -> bool:
-        return warehouse.load_warehouse(landing.folder.path, store, store.folder, date(2025, 1, day))
+        raw_dir = landing.folder.path
+        return warehouse.load_warehouse(raw_dir, store, store.folder, date(2025, 1, day))
 
     assert not load(2)
     assert [path.name for path in tmp_path.iterdir()] == ["raw"]

@@ -63,7 +63,7 @@ def test_the_price_index_is_the_least_squares_fit(spark, data_dir):
     """
     pairs = connect(data_dir).sql(statement).fetchall()
     months = sorted({each for pair in pairs for each in pair[:2]})
-    design = np.array([[(each == pair[1]) - (each == pair[0]) for each in months] for pair in pairs])
+    design = np.array([[(each == to) - (each == of) for each in months] for of, to, _ in pairs])
     levels = np.linalg.lstsq(design[:, 1:], [pair[2] for pair in pairs], rcond=None)[0]
 
     index = run(queries.repeat_sales_index, spark, data_dir, "sale_month")
@@ -184,7 +184,8 @@ def test_forecasts_stand_beside_the_true_counts_and_the_baseline(spark, data_dir
 def test_forecasts_rival_the_baseline_without_seeing_their_days(spark, sample_dir, tmp_path):
     days = run(queries.market_activity_forecast, spark, sample_dir, "marketplace", "sale_day")
     error, baseline_error = (
-        (days[name] - days.actual_count).abs().sum() for name in ("forecast_count", "baseline_count")
+        (guess - days.actual_count).abs().sum()
+        for guess in (days.forecast_count, days.baseline_count)
     )
     assert error <= 1.25 * baseline_error
 

@@ -72,10 +72,18 @@ def test_trailing_windows_cover_empty_days(spark):
     days = frame(spark, [(date(2024, 2, 28), 1), (date(2024, 3, 2), 10)], "day date, sales int")
     assert [sales for _, sales in sorted(rows_of(fill_gaps(days, "day")))] == [1, None, None, 10]
     totals = defaultdict(list)
-    windows = trailing_windows(days, "day", [2, 4]).groupBy("window_days", "end_day")
-    for length, _, total in sorted(rows_of(windows.agg(F.sum("sales")))):
+    for _, length, total in sorted(rows_of(trailing_windows(days, "day", [1, 2, 4], sales=F.sum))):
         totals[length].append(total)
-    assert totals == {2: [1, 1, None, 10], 4: [1, 1, 1, 11]}
+    assert totals == {1: [1, None, None, 10], 2: [1, 1, None, 10], 4: [1, 1, 1, 11]}
+
+
+def test_trailing_windows_of_any_length(spark):
+    sales = [2**offset for offset in range(25)]
+    rows = [(date(2024, 1, offset + 1), count) for offset, count in enumerate(sales)]
+    days, lengths = frame(spark, rows, "day date, sales int"), range(1, 31)
+    assert sorted(rows_of(trailing_windows(days, "day", lengths, sales=F.sum))) == [
+        (day, length, sum(sales[: day.day][-length:])) for day, _ in rows for length in lengths
+    ]
 
 
 def test_intervals_include_their_start_and_have_no_end(spark):

@@ -24,7 +24,7 @@ LEDGER = [
     # A loss, and a second sale of the token in the same second.
     trade(5, "2024-12-18", token=2, buyer=B, price=300),
     trade(6, "2024-12-18", token=2, buyer=D, price=500, market=3),
-    # After the reference time, and as dear as sale 4.
+    # After `as_of`, and as dear as sale 4.
     trade(7, "2024-12-22", token=3, buyer=D, price=900, market=2),
 ]
 ALL_TIME = Intervals(at("2024-12-21"), (3,))

@@ -26,7 +26,10 @@ MEASURES = {
     "position": (position, lambda before, after: len(before) + 1),
     "from_end": (lambda: position(from_end=True), lambda before, after: len(after) + 1),
     "sum": (lambda: earlier_sum(F.col("value")), lambda before, after: sum(filter(None, before))),
-    "max": (lambda: earlier_max("value"), lambda before, _: max(filter(None, before), default=None)),
+    "max": (
+        lambda: earlier_max("value"),
+        lambda before, after: max(filter(None, before), default=None),
+    ),
 }
 
 

@@ -83,6 +83,17 @@ def test_an_update_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
     assert list(tmp_path.glob("part=b/*")) == untouched
 
 
+def test_compaction_keeps_the_rows_and_the_labels(spark, tmp_path):
+    table = Table(spark, tmp_path, SCHEMA)
+    rows = [(3, "c", 1), (1, "a", 1), (2, "b", 1)]
+    for row in rows:
+        table.append(frame(spark, [row], SCHEMA), label=row[1])
+    table.compact(["id"])
+    table.append(frame(spark, rows[:1], SCHEMA), label="c")
+    assert len(table.read().inputFiles()) == 1
+    assert rows_of(table.read()) == sorted(rows)
+
+
 def test_a_rerun_does_not_fill_the_quarantine_again(spark, tmp_path):
     schema = "file_name string, reason string"
     first = [("a", None), ("a", None), ("b", "bad")]

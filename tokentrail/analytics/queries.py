@@ -79,6 +79,11 @@ def token_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.trait_frequencies(current_traits(read_payloads(spark, data_dir)))
 
 
+def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each token's image and rarity, with the time during which it was current."""
+    return tokens.metadata_history(read_payloads(spark, data_dir))
+
+
 def wallet_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wallet's spending, proceeds, realised profit and current holdings."""
     tables = read_tables(spark, data_dir, "serving_trades", "serving_addresses")

@@ -36,16 +36,16 @@ def daily_buyer_sketches(trades: DataFrame) -> DataFrame:
 
 def active_buyers(sketches: DataFrame, lengths: Sequence[int] = ACTIVE_DAYS) -> DataFrame:
     """Estimated distinct buyers in the trailing windows of every day, from the daily sketches."""
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("buyers", allowDifferentLgConfigK=False))
-    windows = trailing_windows(sketches, "sale_day", lengths)
-    return windows.groupBy("end_day", "window_days").agg(estimate.alias("buyer_estimate"))
+    windows = trailing_windows(sketches, "sale_day", lengths, buyers=F.hll_union_agg)
+    return windows.withColumn("buyer_estimate", F.hll_sketch_estimate("buyers")).drop("buyers")
 
 
 def price_quantiles(trades: DataFrame, markets: DataFrame, intervals: Intervals) -> DataFrame:
     """Approximate quantiles per interval and market; each is a price that was really paid."""
     groups = ["interval_code", "market_id"]
     rough = F.col("price").cast("double")
-    quantiles = F.percentile_approx(rough, [percent / 100 for percent in PERCENTS], QUANTILE_ACCURACY)
+    shares = [percent / 100 for percent in PERCENTS]
+    quantiles = F.percentile_approx(rough, shares, QUANTILE_ACCURACY)
     estimates = (
         intervals.expand(trades)
         .groupBy(*groups)
@@ -55,7 +55,11 @@ def price_quantiles(trades: DataFrame, markets: DataFrame, intervals: Intervals)
     # The sketch works on doubles, so a price too large for one is looked up again. File statistics
     # let this second scan skip nearly everything.
     huge = trades.where(~F.col("price").between(-EXACT_DOUBLE_LIMIT, EXACT_DOUBLE_LIMIT))
-    exact = intervals.expand(huge).groupBy(*groups, rough.alias("rough")).agg(F.min("price").alias("price"))
+    exact = (
+        intervals.expand(huge)
+        .groupBy(*groups, rough.alias("rough"))
+        .agg(F.min("price").alias("price"))
+    )
     return named(estimates.join(exact, [*groups, "rough"], "left"), markets).select(
         "interval_code",
         "marketplace",

@@ -2,7 +2,7 @@
 
 from tokentrail.operators.sql import CHAINED_TRADES, PARSED_ROWS, TRADES, month
 from tokentrail.reports.sql import DAYS
-from tokentrail.sources.sql import CURRENT_FETCHES, CURRENT_TRAITS
+from tokentrail.sources.sql import CURRENT_FETCHES, CURRENT_TRAITS, FOUND_FETCHES
 
 SALE_MONTH = f"{month('sold_at')} AS sale_month"
 HANDOVERS = f"(FROM {CHAINED_TRADES} WHERE seller_id <> buyer_id)"
@@ -126,6 +126,17 @@ TOKEN_TRAITS = f"""
     FROM {CURRENT_TRAITS}
 """
 
+METADATA_HISTORY = f"""
+    SELECT token_id, row_number() OVER history AS version_no, fetched_at AS valid_from,
+           lead(fetched_at) OVER history AS valid_to, image_url, rarity_rank
+    FROM (
+        FROM {FOUND_FETCHES}
+        QUALIFY (image_url, rarity_rank) IS DISTINCT FROM
+            lag((image_url, rarity_rank)) OVER (PARTITION BY token_id ORDER BY fetched_at, fetch_id)
+    )
+    WINDOW history AS (PARTITION BY token_id ORDER BY fetched_at, fetch_id)
+"""
+
 WALLET_PROFIT = f"""
     SELECT buyer_id AS wallet_id, address, sum(price)::DECIMAL(30, 2) AS spent,
            coalesce(sum(resold_for), 0)::DECIMAL(30, 2) AS proceeds,

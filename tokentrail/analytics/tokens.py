@@ -7,8 +7,9 @@ from tokentrail.functions.times import DAY_SECONDS, HOUR_SECONDS, month_of
 from tokentrail.operators.joins import join_aggregate
 from tokentrail.operators.medians import exact_median
 from tokentrail.operators.ownership import SALE_ORDER, along_token, handovers, resales, with_sellers
-from tokentrail.operators.sequence import earlier_max, following, position, previous
+from tokentrail.operators.sequence import along, earlier_max, following, position, previous
 from tokentrail.session import materialize
+from tokentrail.sources.metadata import FETCH_ORDER, found_fetches
 
 # Holding times, each with its exclusive upper bound in seconds; anything else is "longer".
 HOLD_BANDS = {
@@ -108,3 +109,21 @@ def trait_frequencies(traits: DataFrame) -> DataFrame:
         .withColumn("trait_share", F.col("token_count") / tokens)
     )
     return join_aggregate(traits, frequencies, trait)
+
+
+def metadata_history(payloads: DataFrame) -> DataFrame:
+    """Each version of a token's image and rarity, from the fetch that first showed it to the next.
+
+    Ranks drift between fetches; this tells which one buyers saw at the time of a sale.
+    """
+    shown = F.struct("image_url", "rarity_rank").alias("shown")
+    fetches = materialize(found_fetches(payloads).select("token_id", *FETCH_ORDER, shown))
+    compared = along(fetches, ["token_id"], FETCH_ORDER, before=previous("shown"))
+    is_change = ~F.col("shown").eqNullSafe(F.col("before"))
+    changes = materialize(compared.where(is_change).drop("before"))
+    versions = along(
+        changes, ["token_id"], FETCH_ORDER, version_no=position(), valid_to=following("fetched_at")
+    )
+    return versions.select(
+        "token_id", "version_no", F.col("fetched_at").alias("valid_from"), "valid_to", "shown.*"
+    )

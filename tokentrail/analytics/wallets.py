@@ -20,6 +20,7 @@ def wallet_profit(trades: DataFrame, addresses: DataFrame) -> DataFrame:
         return F.zeroifnull(F.sum(F.when(side, F.col(amount))))
 
     # A purchase is either resold once or still held, so holdings follow from the two sides.
+    held_cost = total(bought, "price") - total(sold, "previous_price")
     totals = (
         with_sellers(trades)
         .select("price", "previous_price", "profit", parties)
@@ -31,7 +32,7 @@ def wallet_profit(trades: DataFrame, addresses: DataFrame) -> DataFrame:
             total(sold, "profit").alias("realised_profit"),
             F.count_if(sold).alias("resale_count"),
             (F.count_if(bought) - F.count_if(sold)).alias("tokens_held"),
-            (total(bought, "price") - total(sold, "previous_price")).cast(VOLUME).alias("held_cost"),
+            held_cost.cast(VOLUME).alias("held_cost"),
         )
     )
     return totals.join(addresses.toDF("wallet_id", "address"), "wallet_id", "left").select(

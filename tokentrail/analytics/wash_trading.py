@@ -41,7 +41,8 @@ def _returns(handed_over: DataFrame, within_seconds: int) -> DataFrame:
         given_up_place=previous("place"),
     )
     away = seconds_between("given_up_at", "sold_at")
-    return linked.where((F.col("wallet_id") == F.col("buyer_id")) & (away <= within_seconds)).select(
+    is_purchase = F.col("wallet_id") == F.col("buyer_id")
+    return linked.where(is_purchase & (away <= within_seconds)).select(
         "transaction_id",
         "token_id",
         "buyer_id",
@@ -70,7 +71,8 @@ def wash_trade_scores(trades: DataFrame) -> DataFrame:
     The signals count as independent evidence. The score ranks sales for review; it is not a
     calibrated probability.
     """
-    sales = materialize(with_sellers(trades, place=position()).select(*SALE_COLUMNS, "held_seconds"))
+    chained = with_sellers(trades, place=position())
+    sales = materialize(chained.select(*SALE_COLUMNS, "held_seconds"))
     changed_hands = F.col("seller_id") != F.col("buyer_id")
     handed_over = sales.where(changed_hands)
 
@@ -85,8 +87,9 @@ def wash_trade_scores(trades: DataFrame) -> DataFrame:
         operator.mul,
         (F.when(F.col(name), 1 - weight).otherwise(1.0) for name, weight in SIGNAL_WEIGHTS.items()),
     )
+    compared = with_pair(with_day_median(sales, trades))
     return (
-        join_aggregate(with_pair(with_day_median(sales, trades)), mutual, [*PAIR, "token_id"], "left")
+        join_aggregate(compared, mutual, [*PAIR, "token_id"], "left")
         .join(legs, "transaction_id", "left")
         .withColumns(
             {

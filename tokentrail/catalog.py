@@ -14,12 +14,13 @@ from tokentrail.sources import queries as sources
 from tokentrail.steps import ingest, loading, reporting
 from tokentrail.streaming import queries as streaming
 
-MODULES = (reports, analytics, models, sources, quality, plans, streaming, ingest, loading, reporting)
+JOBS = (reports, analytics, models, sources, quality, plans, streaming)
+STEPS = (ingest, loading, reporting)
 
 # Each takes a session and a folder of tables; some take more, with defaults.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in MODULES
+    for module in JOBS + STEPS
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

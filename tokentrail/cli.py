@@ -8,11 +8,14 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tokentrail.catalog import QUERIES
+from tokentrail.operators.constraints import audit_serving, audit_star, require_sound
 from tokentrail.operators.intervals import ALL_CODES, Intervals
+from tokentrail.operators.joins import union_all
 from tokentrail.plans import derived, nightly, serving, warehouse
+from tokentrail.quality import stores
 from tokentrail.reports import dashboard, documents
 from tokentrail.schemas import SERVING_TABLES, STAR_TABLES
 from tokentrail.session import build_session
@@ -75,6 +78,13 @@ def _feed(spark: SparkSession, args: Namespace) -> tuple[Feed, str]:
     return Feed(landing, checkpoints, args.files_per_batch, args.poll_every), args.output
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save_to:
+        result.write.parquet(args.save_to)
+    else:
+        result.show(truncate=False)
+
+
 def admit(spark: SparkSession, args: Namespace) -> None:
     """Land the good records of outside CSV files and quarantine the rest."""
     records = scan_inbox(spark, args.inbox, f"{args.output}/quarantine/inbox")
@@ -89,7 +99,8 @@ def load_serving(spark: SparkSession, args: Namespace) -> None:
 
 def backfill_serving(spark: SparkSession, args: Namespace) -> None:
     """Merge all landed files into the serving store, late sales included."""
-    serving.backfill_serving(LandingFolder(spark, args.raw).read(), _store(spark, args), args.output)
+    raw = LandingFolder(spark, args.raw).read()
+    serving.backfill_serving(raw, _store(spark, args), args.output)
 
 
 def load_warehouse(spark: SparkSession, args: Namespace) -> None:
@@ -113,8 +124,26 @@ def repair_sellers(spark: SparkSession, args: Namespace) -> None:
 def nightly_run(spark: SparkSession, args: Namespace) -> None:
     """Run the serving load and then the warehouse load, and show a count per stage."""
     pages = read_table(spark, args.input, "listing_pages")
-    stores = _store(spark, args), _star(spark, args)
-    nightly.nightly_run(pages, *stores, args.output, args.run_at or datetime.now(UTC)).show()
+    store, star = _store(spark, args), _star(spark, args)
+    nightly.nightly_run(pages, store, star, args.output, args.run_at or datetime.now(UTC)).show()
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Verify the keys and checks of both stores, and fail if any is broken."""
+    findings = audit_serving(_store(spark, args).read), audit_star(_star(spark, args).read)
+    require_sound(union_all(findings))
+
+
+def reconcile_stores(spark: SparkSession, args: Namespace) -> None:
+    """Compare the serving store with the warehouse sale by sale, and count the gaps per day."""
+    _deliver(stores.reconcile_stores(_store(spark, args).read, _star(spark, args).read), args)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of both Parquet stores, while nothing else reads or writes them."""
+    for folder, tables in ((args.store, SERVING_TABLES), (args.warehouse, STAR_TABLES)):
+        for name in tables:
+            ParquetStore(spark, folder).compact(name)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -193,11 +222,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
     chosen = {name: value for name, value in given.items() if value is not None}
     if unknown := chosen.keys() - inspect.signature(QUERIES[args.name]).parameters.keys():
         raise SystemExit(f"{args.name} does not take {', '.join(sorted(unknown))}")
-    result = QUERIES[args.name](spark, args.input, **chosen)
-    if args.save_to:
-        result.write.parquet(args.save_to)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[args.name](spark, args.input, **chosen), args)
 
 
 COMMANDS = {
@@ -208,6 +233,9 @@ COMMANDS = {
     rebuild_warehouse: "--raw --warehouse --output",
     repair_sellers: "--raw --warehouse --day --last-day",
     nightly_run: "--input --store --warehouse --output --run-at",
+    audit: "--store --warehouse",
+    reconcile_stores: "--store --warehouse --save-to",
+    compact: "--store --warehouse",
     publish: "--store --output --as-of --codes",
     refresh_extracts: "--warehouse --output",
     export_flat_trades: "--store --output --month",

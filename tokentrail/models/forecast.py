@@ -44,7 +44,8 @@ def _fit(history: DataFrame, first_day: date) -> DataFrame:
     def over_the_week(value: Column) -> Column:
         return F.sum(value).over(Window.partitionBy("market_id"))
 
-    level = over_the_week(F.col("weighted_sales")) / over_the_week(F.col("weight") * F.col("factor"))
+    exposure = over_the_week(F.col("weight") * F.col("factor"))
+    level = over_the_week(F.col("weighted_sales")) / exposure
     return weekdays.select(
         "market_id",
         "weekday",

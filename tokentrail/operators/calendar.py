@@ -4,7 +4,7 @@ These take tables already reduced to one row per hour, day or month. Their size
 span covered, not the number of sales.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,17 +30,39 @@ def carried_forward(value: Column | str, period: str) -> Column:
     return F.last(value, ignorenulls=True).over(so_far)
 
 
-def trailing_windows(days: DataFrame, day: str, lengths: Sequence[int]) -> DataFrame:
-    """Repeat each day's row for every (`end_day`, `window_days`) whose window covers that day.
+def trailing_windows(
+    days: DataFrame, day: str, lengths: Sequence[int], **merges: Callable[[str], Column]
+) -> DataFrame:
+    """One (`end_day`, `window_days`) row per length and day, from the first of `days` to the last.
 
-    Windows end on each day from the first to the last of `days`. A day without a row contributes
-    a row of nulls, so grouping by the two columns also yields the empty windows.
+    Each column named in `merges` is combined over the window's days by the given aggregate.
+
+    The calendar is cut into blocks as long as the window, so a window is the tail of one block and
+    the head of the next. Both are running aggregates, and a year costs no more than a week.
     """
-    every_day = fill_gaps(days, day)
-    last_day = every_day.agg(F.max(day)).scalar()
-    last_end = F.least(F.date_add(day, F.col("window_days") - 1), last_day)
+    length, number = F.col("window_days"), F.col("_day_no")
+    every_day = (
+        fill_gaps(days, day)
+        .withColumn("window_days", F.explode(F.lit(list(lengths))))
+        .withColumn("_day_no", F.row_number().over(Window.partitionBy(length).orderBy(day)) - 1)
+    )
+    block = Window.partitionBy(length, F.floor(number / length))
+
+    def running(order: Column, end_day: Column) -> DataFrame:
+        so_far = block.orderBy(order)
+        merged = {
+            name: F.when(F.count(name).over(so_far) > 0, merge(name).over(so_far))
+            for name, merge in merges.items()
+        }
+        return every_day.withColumns(merged | {"end_day": end_day})
+
+    heads = running(F.asc(day), F.col(day))
+    tails = running(F.desc(day), F.date_add(day, length - 1)).where(F.pmod(number, length) > 0)
+    totals = (merge(name).alias(name) for name, merge in merges.items())
     return (
-        every_day.withColumn("window_days", F.explode(F.lit(list(lengths))))
-        .withColumn("end_day", F.sequence(day, last_end))
-        .withColumn("end_day", F.explode("end_day"))
+        heads.unionByName(tails)
+        .groupBy("end_day", "window_days")
+        .agg(F.max(day).alias("_reach"), *totals)
+        .where(F.col("_reach") == F.col("end_day"))
+        .drop("_reach")
     )

@@ -78,7 +78,9 @@ def _findings(table: str, counts: Iterable[DataFrame]) -> DataFrame:
     return union_all(counts).select(F.lit(table).alias("table_name"), "rule", "violations")
 
 
-def _foreign_keys(rows: DataFrame, dimensions: Iterable[Dimension], read: Reader) -> list[DataFrame]:
+def _foreign_keys(
+    rows: DataFrame, dimensions: Iterable[Dimension], read: Reader
+) -> list[DataFrame]:
     return [
         count_dangling(rows, role.id_column, read(dimension.table))
         for dimension in dimensions

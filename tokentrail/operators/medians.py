@@ -8,7 +8,7 @@ the distinct values inside it.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokentrail.session import materialize
+from tokentrail.session import stage
 
 # The sketch's rank error is at most 1 / ACCURACY, so the margin always encloses the middle.
 ACCURACY = 20_000
@@ -22,7 +22,7 @@ def exact_median(rows: DataFrame, groups: list[str], amount: str, name: str) ->
     """
     values = rows.select(*groups, F.col(amount).alias("_value")).dropna()
     rough = F.col("_value").cast("double")
-    brackets = materialize(
+    brackets = stage(
         values.groupBy(*groups).agg(
             F.count("*").alias("_size"),
             F.percentile_approx(rough, [0.5 - MARGIN, 0.5 + MARGIN], ACCURACY).alias("_bracket"),

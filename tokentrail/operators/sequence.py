@@ -137,7 +137,7 @@ def _summarized_stand_ins(
 
 @dataclass(frozen=True)
 class _Cuts:
-    """One row per large key; `_cuts` lists the rows that end its slices, as `place` and `values`."""
+    """One row per large key; `_cuts` lists the `place` and `values` at which its slices end."""
 
     per_key: DataFrame
     most_per_key: int

@@ -96,7 +96,8 @@ def events(raw: str) -> str:
 
 def chain(raw: str) -> str:
     return f"""(
-        SELECT *, lag(buyer) OVER (PARTITION BY token_id ORDER BY sold_at, buyer NULLS FIRST) AS seller
+        SELECT *,
+               lag(buyer) OVER (PARTITION BY token_id ORDER BY sold_at, buyer NULLS FIRST) AS seller
         FROM (SELECT DISTINCT * FROM {events(raw)})
     )"""
 

@@ -23,6 +23,7 @@ from tokentrail.plans.sandbox import (
     changes_by,
     land_history,
     landing_times,
+    load_both,
     sales_appended_by,
     working_copy,
 )
@@ -71,7 +72,8 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily warehouse load for the latest day with files; returns the facts with their ids."""
     star = working_copy(spark, data_dir, DIMENSION_TABLES)
     landing = land_history(spark, data_dir, star.folder)
-    warehouse.load_warehouse(landing.folder.path, star, star.folder, landing_times(landing)[-1].date())
+    day = landing_times(landing)[-1].date()
+    warehouse.load_warehouse(landing.folder.path, star, star.folder, day)
     return warehouse.decoded_facts(star.read)
 
 
@@ -114,7 +116,7 @@ def infer_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_sellers(
     spark: SparkSession, data_dir: str, built_at: datetime = FIRST_STAR_BUILD
 ) -> DataFrame:
-    """Build a star from the files before `built_at`; return the sellers that later files correct."""
+    """Build a star from the files before `built_at`; return the sellers that later ones correct."""
     raw = read_table(spark, data_dir, "raw_trades")
     early = F.col("file_name") < batch_name(built_at)
     star = build_star(raw.where(early))
@@ -186,6 +188,14 @@ def export_flat_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.export_flat_trades(read, work_folder(spark, "flat-trades"))
 
 
+def compact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the serving store, rewrite its sales in time order and return them, decoded."""
+    store = working_copy(spark, data_dir, SERVING_TABLES)
+    serving.backfill_serving(read_table(spark, data_dir, "raw_trades"), store, store.folder)
+    store.compact(serving.TRADES)
+    return serving.flat_trades(store.read)
+
+
 def load_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the backfill and the warehouse load against a SQL database; describe its nine tables.
 
@@ -201,12 +211,5 @@ def load_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run_together(spark, [partial(seed, name) for name in SERVING_TABLES + DIMENSION_TABLES])
     raw = read_table(spark, data_dir, "raw_trades")
-    output_dir = work_folder(spark, "database-load")
-    run_together(
-        spark,
-        [
-            lambda: serving.backfill_serving(raw, database, output_dir),
-            lambda: warehouse.append_facts(warehouse.infer_sellers(raw), database, output_dir),
-        ],
-    )
+    load_both(raw, database, work_folder(spark, "database-load"))
     return changes_by(database, SERVING_TABLES + STAR_TABLES, data_dir)

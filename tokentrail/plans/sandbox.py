@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tokentrail.operators.joins import union_all
 from tokentrail.plans.drills import table_changes
 from tokentrail.plans.members import last_id
-from tokentrail.plans.serving import RAW_FOLDER, flat_trades
+from tokentrail.plans.serving import RAW_FOLDER, backfill_serving, flat_trades
 from tokentrail.plans.warehouse import FACTS, append_facts, infer_sellers
 from tokentrail.schemas import FACT_ID_KEY, SERVING_TABLES
-from tokentrail.session import work_folder
+from tokentrail.session import run_together, work_folder
 from tokentrail.sources.raw_csv import LandingFolder, stamp_of
 from tokentrail.sources.tables import ParquetStore, Store, read_table
 
@@ -43,6 +43,17 @@ def build_star(raw: DataFrame, star: ParquetStore | None = None) -> ParquetStore
     return star
 
 
+def load_both(raw: DataFrame, store: Store, output_dir: str) -> None:
+    """Load raw rows into the serving tables and the star of one store, side by side."""
+    run_together(
+        store.spark,
+        [
+            lambda: backfill_serving(raw, store, output_dir),
+            lambda: append_facts(infer_sellers(raw), store, output_dir),
+        ],
+    )
+
+
 def sales_appended_by(
     spark: SparkSession, data_dir: str, load: Callable[[ParquetStore], object]
 ) -> DataFrame:

@@ -90,7 +90,8 @@ def _append_new_buyers(sales: DataFrame, store: Store) -> None:
     spellings = sales.where("is_new").select("buyer_id", "file_name", "buyer")
     if not spellings.isEmpty():
         chosen = first_per_key(spellings, ["buyer_id"], ["file_name", "buyer"])
-        store.append(SERVING_ADDRESSES.table, chosen.drop("file_name").toDF("address_id", "address"))
+        addresses = chosen.drop("file_name").toDF("address_id", "address")
+        store.append(SERVING_ADDRESSES.table, addresses)
 
 
 def _append_fit_sales(fit: DataFrame, store: Store) -> None:

@@ -77,7 +77,8 @@ def appended_sales(raw: str) -> str:
 
 
 def sales_with_sellers(batch: str, history: str) -> str:
-    return f"(FROM {cleaned(batch, 'warehouse')} JOIN {chain(history)} USING (token_id, sold_at, buyer))"
+    sales = cleaned(batch, "warehouse")
+    return f"(FROM {sales} JOIN {chain(history)} USING (token_id, sold_at, buyer))"
 
 
 def facts(batch: str, history: str) -> str:
@@ -133,7 +134,8 @@ def with_ids(sales: str, extended: bool) -> str:
 def _grown(table: str, given: str, added: str) -> str:
     return f"""
         SELECT '{table}' AS table_name, count(*) + {given} AS row_count,
-               count(*) + {given} AS distinct_keys, count(*) AS added_rows, 0::BIGINT AS changed_rows
+               count(*) + {given} AS distinct_keys, count(*) AS added_rows,
+               0::BIGINT AS changed_rows
         FROM {added}
     """
 
@@ -201,7 +203,8 @@ UPSERT_LOOKUPS = " UNION ALL ".join(
     FROM {table}
     UNION ALL
     SELECT '{label}', min({column}), NULL,
-           row_number() OVER (ORDER BY min({column})) + (SELECT coalesce(max({key}), 0) FROM {table})
+           row_number() OVER (ORDER BY min({column}))
+           + (SELECT coalesce(max({key}), 0) FROM {table})
     FROM {SERVING_ROWS}
     WHERE length({column}) <= {limit}
       AND {loose(column)} NOT IN (SELECT {loose(member)} FROM {table})
@@ -240,3 +243,7 @@ EXPORT_FLAT_TRADES = f"""
     JOIN serving_markets USING (market_id)
     JOIN serving_actions USING (action_id)
 """
+
+COMPACT_SALES = f"""
+    SELECT * EXCLUDE (sale_month) FROM ({EXPORT_FLAT_TRADES}) UNION ALL ({BACKFILL_SERVING})
+"""

@@ -76,12 +76,14 @@ def infer_sellers(raw: DataFrame, history: DataFrame | None = None) -> DataFrame
 
 def _append_fit_facts(fit: DataFrame, star: Store) -> None:
     ids = extend_all(star, DIMENSIONS, fit)
-    copies = encode(fit, ids).select(*FACT_ID_KEY, "seller_id", *COPY_PREFERENCE)
-    stored = within_span(star.read(FACTS), ids[STAR_TIMES], "time_id", "member_id")
-    unstored = first_per_key(copies, FACT_ID_KEY, COPY_PREFERENCE).join(
-        stored, FACT_ID_KEY, "left_anti"
-    )
-    facts = materialize(project_fact(unstored))
+    encoded = encode(first_per_key(fit, FACT_KEY, COPY_PREFERENCE), ids)
+    # Only a fact at a time that was stored before can itself be stored.
+    old_times = ids[STAR_TIMES].where(~F.col("is_new")).select(F.col("member_id").alias("time_id"))
+    stored = within_span(star.read(FACTS), old_times, "time_id")
+    if not stored.isEmpty():
+        candidates = stored.join(old_times, "time_id", "left_semi")
+        encoded = encoded.join(candidates, FACT_ID_KEY, "left_anti")
+    facts = materialize(project_fact(encoded))
     if facts.isEmpty():
         log.info("The warehouse already holds every fact of this load")
         return

@@ -9,11 +9,14 @@ from tokentrail.operators.cleaning import SERVING, WAREHOUSE, clean
 from tokentrail.operators.constraints import audit_dimension, audit_serving
 from tokentrail.operators.dimensions import DIMENSIONS
 from tokentrail.operators.joins import union_all
+from tokentrail.plans.sandbox import load_both, working_copy
 from tokentrail.plans.serving import CLEANED_FOLDER, cleaned_batch_name
-from tokentrail.quality import arrivals, rows
+from tokentrail.quality import arrivals, rows, stores
+from tokentrail.schemas import DIMENSION_TABLES, SERVING_TABLES
 from tokentrail.session import materialize, work_folder
+from tokentrail.sources.metadata import read_payloads
 from tokentrail.sources.raw_csv import LandingFolder
-from tokentrail.sources.tables import read_table, read_tables
+from tokentrail.sources.tables import read_table, read_tables, spread
 
 
 def clean_serving(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for each inbox file before it is loaded."""
-    return arrivals.validate_csv_files(read_table(spark, data_dir, "inbox_files"))
+    return arrivals.validate_csv_files(spread(read_table(spark, data_dir, "inbox_files")))
 
 
 def batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +83,16 @@ def batch_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """File by file, the sales that loading only rows after the latest known time would lose."""
     return arrivals.late_sales_audit(*read_tables(spark, data_dir, "raw_trades", "serving_trades"))
+
+
+def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw rows into copies of both stores and compare those sale by sale, per day."""
+    store = working_copy(spark, data_dir, SERVING_TABLES + DIMENSION_TABLES)
+    load_both(read_table(spark, data_dir, "raw_trades"), store, store.folder)
+    return stores.reconcile_stores(store.read, store.read)
+
+
+def stale_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sold tokens whose metadata is missing or older than their latest sale."""
+    trades = read_table(spark, data_dir, "serving_trades")
+    return stores.stale_metadata(trades, read_payloads(spark, data_dir))

@@ -9,9 +9,10 @@ from tokentrail.operators.sql import (
     cleaned,
     loose,
     parsed,
+    utc,
 )
-from tokentrail.plans.sql import DIMENSIONS, FACT_KEY, LOOKUPS
-from tokentrail.sources.sql import FIELDS, INBOX_FILES, INBOX_RECORDS, LISTED_SALES
+from tokentrail.plans.sql import ALL_FACTS, COMPACT_SALES, DIMENSIONS, FACT_KEY, LOOKUPS
+from tokentrail.sources.sql import CURRENT_FETCHES, FIELDS, INBOX_FILES, INBOX_RECORDS, LISTED_SALES
 
 CLEAN_SERVING = f"SELECT * FROM {SERVING_ROWS}"
 
@@ -170,7 +171,7 @@ LATE_SALES_AUDIT = f"""
     WITH sales AS MATERIALIZED {SERVING_ROWS}, seen AS MATERIALIZED (
         SELECT file_name, transaction_hash, token_id, sold_at FROM sales
         UNION ALL SELECT '', transaction_hash, token_id, sold_at FROM {TRADES}
-    ), judged AS (
+    ), marked AS (
         SELECT *, (SELECT max(sold_at) FROM seen WHERE seen.file_name < sale.file_name) AS mark_at,
                NOT EXISTS (
                    FROM seen WHERE seen.file_name < sale.file_name AND seen.sold_at = sale.sold_at
@@ -185,5 +186,39 @@ LATE_SALES_AUDIT = f"""
            count(*) FILTER (sold_at <= mark_at AND unseen) AS lost_rows,
            coalesce(sum(price) FILTER (sold_at <= mark_at AND unseen), 0)::DECIMAL(30, 2)
                AS lost_volume
-    FROM judged GROUP BY ALL
+    FROM marked GROUP BY ALL
+"""
+
+
+def _lowest_prices(sales: str) -> str:
+    return f"""(
+        SELECT transaction_hash, token_id, sold_at, lower(buyer) AS buyer, min(price) AS price
+        FROM {sales} GROUP BY ALL
+    )"""
+
+
+RECONCILE_STORES = f"""
+    SELECT sold_at::DATE AS sale_day, count(served.price + fact.price) AS in_both,
+           count(*) FILTER (fact.price IS NULL) AS serving_only,
+           count(*) FILTER (served.price IS NULL) AS warehouse_only,
+           count(*) FILTER (abs(served.price - fact.price) > 0.006) AS price_differs
+    FROM {_lowest_prices(f"({COMPACT_SALES})")} AS served
+    FULL JOIN {_lowest_prices(ALL_FACTS)} AS fact USING (transaction_hash, token_id, sold_at, buyer)
+    GROUP BY ALL
+"""
+
+STALE_METADATA = f"""
+    WITH sold AS (
+        SELECT token_id, count(*) AS sale_count, max(sold_at) AS last_sold_at
+        FROM {TRADES} GROUP BY ALL
+    ), tried AS (
+        SELECT requested_token AS token_id, max({utc("fetched_at")}) AS last_tried_at
+        FROM token_payloads GROUP BY ALL
+    )
+    SELECT sold.*, last_tried_at, fetched_at AS last_found_at,
+           CASE WHEN last_tried_at IS NULL THEN 'never_requested'
+                WHEN fetched_at IS NULL THEN 'never_found'
+                ELSE 'sold_since' END AS reason
+    FROM sold LEFT JOIN tried USING (token_id) LEFT JOIN {CURRENT_FETCHES} USING (token_id)
+    WHERE fetched_at IS NULL OR fetched_at < last_sold_at
 """

@@ -46,7 +46,8 @@ def star_totals(read: Reader) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("fact_count", "total_volume")]
     # Every fact has exactly one buyer, so the buyers' rows add up to the totals.
     is_buyer = F.col("role") == parties.index("buyer")
-    facts, volume = (F.sum(F.when(is_buyer, F.col(name))) for name in ("fact_count", "total_volume"))
+    facts = F.sum(F.when(is_buyer, F.col("fact_count")))
+    volume = F.sum(F.when(is_buyer, F.col("total_volume")))
     return (
         _dated_facts(read)
         .select(*CUBE, "price", roles)

@@ -18,7 +18,7 @@ from tokentrail.session import work_folder
 from tokentrail.sources.metadata import as_cards, current_metadata, read_payloads, with_artwork
 from tokentrail.sources.tables import read_table, read_tables
 
-# The default reference times for the stored sales and for the raw files.
+# The default `as_of` for the stored sales and for the raw files.
 STORE_AS_OF = datetime(2024, 12, 21, tzinfo=UTC)
 RAW_AS_OF = datetime(2025, 2, 20, tzinfo=UTC)
 FEATURED_TOKEN = 42

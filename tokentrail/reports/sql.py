@@ -22,7 +22,8 @@ SUMMARY_FIGURES = f"""
     coalesce(max(price), 0)::DOUBLE AS highest_price
 """
 DAYS = f"""(
-    SELECT unnest(generate_series(min(sold_at)::DATE, max(sold_at)::DATE, INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(generate_series(min(sold_at)::DATE, max(sold_at)::DATE, INTERVAL 1 DAY))::DATE
+        AS day
     FROM {TRADES}
 )"""
 LABEL = "left(address, 6) || '...' || right(address, 4)"
@@ -135,7 +136,8 @@ MONTHLY_MARKET_TREND = f"""
     )
     SELECT this.*,
            this.total_volume / nullif(sum(this.total_volume) OVER whole, 0) AS volume_share,
-           row_number() OVER (whole ORDER BY this.total_volume DESC, this.marketplace)::INT AS place,
+           row_number() OVER (
+               whole ORDER BY this.total_volume DESC, this.marketplace)::INT AS place,
            (this.total_volume - earlier.total_volume) / earlier.total_volume AS growth
     FROM months AS this
     LEFT JOIN months AS earlier
@@ -180,7 +182,8 @@ RAW_TOP_RESALES = f"""
         FROM numbered WINDOW history AS (PARTITION BY token_id ORDER BY sale_no)
     )
     SELECT interval_code,
-           row_number() OVER (PARTITION BY interval_code ORDER BY profit DESC, sale_no)::INT AS place,
+           row_number() OVER (
+               PARTITION BY interval_code ORDER BY profit DESC, sale_no)::INT AS place,
            token_id::VARCHAR AS token_id, profit::DOUBLE AS total_profit, seller
     FROM resold JOIN {intervals("2025-02-20")} ON sold_at >= starts_at
     WHERE seller IS NOT NULL QUALIFY place <= 5

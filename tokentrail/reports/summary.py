@@ -53,16 +53,10 @@ def period_summary(trades: DataFrame, intervals: Intervals) -> DataFrame:
 def rolling_summary(trades: DataFrame, lengths: Sequence[int] = ROLLING_DAYS) -> DataFrame:
     """The summary as it stood at the end of every day, for trailing windows of whole days."""
     days = trades.groupBy(F.to_date("sold_at").alias("sale_day")).agg(*_totals(F.lit(True)))
-    return (
-        trailing_windows(days, "sale_day", lengths)
-        .groupBy("end_day", "window_days")
-        .agg(
-            F.sum("total_volume").alias("total_volume"),
-            F.sum("transaction_count").alias("transaction_count"),
-            F.max("highest").alias("highest"),
-        )
-        .select("end_day", "window_days", *_figures())
+    windows = trailing_windows(
+        days, "sale_day", lengths, total_volume=F.sum, transaction_count=F.sum, highest=F.max
     )
+    return windows.select("end_day", "window_days", *_figures())
 
 
 def for_display(summary: DataFrame) -> DataFrame:

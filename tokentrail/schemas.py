@@ -39,6 +39,9 @@ STAR_TABLES = [*DIMENSION_TABLES, "transactions_fact"]
 FACT_ID_KEY = ["time_id", "buyer_id", "token_id", "market_id", "action_id"]
 FACT_KEY = ["sold_at", "buyer", "token_id", "market_name", "action_name"]
 
+# Reports and loads filter the two large tables by time, so their files are kept in that order.
+FILE_ORDER = {"serving_trades": ["sold_at", "transaction_id"], "transactions_fact": FACT_ID_KEY}
+
 TABLE_SCHEMAS = {
     "raw_trades": f"file_name string, {RAW_SCHEMA}",
     "inbox_files": "file_name string, csv_text string",

@@ -51,13 +51,14 @@ def split_records(files: DataFrame) -> DataFrame:
     file_fault = F.when(text.isNull() | text.rlike(NO_RECORD), "empty").when(
         ~text.rlike(HEADER_LINE), "bad_header"
     )
-    records = F.when(F.col("fault").isNull(), F.regexp_extract_all(body, F.lit(RECORD), 1))
+    records = F.regexp_extract_all(body, F.lit(RECORD), 1)
+    pieces = F.when(F.col("fault").isNull(), records).otherwise(F.array(text))
     record_fault = F.when(F.col("record").isNull(), "no_rows").when(
         ~F.col("record").rlike(WELL_FORMED), "malformed"
     )
     return (
         files.withColumn("fault", file_fault)
-        .select("file_name", F.explode_outer(records.otherwise(F.array(text))).alias("record"), "fault")
+        .select("file_name", F.explode_outer(pieces).alias("record"), "fault")
         .withColumn("fault", F.coalesce("fault", record_fault))
     )
 

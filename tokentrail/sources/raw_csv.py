@@ -69,7 +69,7 @@ def under_headers(rows: DataFrame, fields: list[str]) -> DataFrame:
 def chronological(sales: DataFrame) -> DataFrame:
     """Cleaned sales in time order."""
     # The last key lets the range partitioner split a pile of identical copies over several tasks.
-    return sales.orderBy(*CHRONOLOGICAL, F.spark_partition_id())
+    return sales.orderBy(*CHRONOLOGICAL, F.monotonically_increasing_id())
 
 
 class LandingFolder:

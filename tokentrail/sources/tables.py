@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tokentrail.operators.joins import join_aggregate
 from tokentrail.operators.ranking import last_per_key
-from tokentrail.schemas import TABLE_SCHEMAS
+from tokentrail.schemas import FILE_ORDER, TABLE_SCHEMAS, id_column
 from tokentrail.session import materialize, prepare, run_together
 from tokentrail.sources.folders import Folder, unique_name
 
@@ -51,11 +51,9 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= cores else scanned
 
 
-def within_span(
-    stored: DataFrame, batch: DataFrame, column: str, batch_column: str | None = None
-) -> DataFrame:
+def within_span(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows inside the batch's range of `column`, so that the scan skips the others."""
-    lowest, highest = (batch.agg(end(batch_column or column)).scalar() for end in (F.min, F.max))
+    lowest, highest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
     return stored.where((F.col(column) >= lowest) & (F.col(column) <= highest))
 
 
@@ -129,7 +127,7 @@ class Table:
             balanced.write.partitionBy(self.partition_by).mode("append").parquet(staging)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Insert `rows`, overwriting those with the same key; only their partitions are rewritten."""
+        """Insert `rows` in place of those with the same key, rewriting only their partitions."""
         rows = materialize(rows)
         stored = self.read()
         if self.partition_by is not None:
@@ -140,7 +138,7 @@ class Table:
         self.replace(rows.unionByName(stored.join(rows, key, "left_anti")))
 
     def update(self, rows: DataFrame, key: list[str]) -> None:
-        """Overwrite appended rows that have the same key, rewriting only the parts that hold one."""
+        """Overwrite appended rows that have the same key, rewriting only the parts with one."""
         schema = StructType([*self.read().schema, StructField(PART, StringType())])
         parts = Table(self.folder.spark, self.folder.path, schema, partition_by=PART)
         placed = rows.join(parts.read().select(*key, PART), key)
@@ -150,9 +148,21 @@ class Table:
         """Merge `rows` in, leaving each key the stored or new row that sorts last by `order`."""
         self.replace(last_per_key(self.read().unionByName(rows), key, order))
 
+    def compact(self, order: list[str]) -> None:
+        """Rewrite all appended parts as one whose files follow `order`.
+
+        The old parts stay as empty folders, so a label that was appended once is still known.
+        """
+        names = self.folder.names()
+        with self.folder.publishing() as staging:
+            self.read().orderBy(*order).write.parquet(f"{staging}/{PART}=load-{unique_name()}")
+            emptied = Folder(self.folder.spark, staging)
+            for name in names:
+                emptied.create(name)
+
 
 def quarantine(rows: DataFrame, path: str) -> None:
-    """Keep rejected rows for inspection. Those that an earlier run put there are not added again."""
+    """Keep rejected rows for inspection, except those that an earlier run has put there."""
     table = Table(rows.sparkSession, path, rows.schema)
     if not table.is_unwritten():
         known = within_span(table.read(), rows, "file_name").distinct()
@@ -186,7 +196,7 @@ class ParquetStore:
     def copy_of(
         cls, spark: SparkSession, source: str, folder: str, names: Iterable[str]
     ) -> ParquetStore:
-        """A store in `folder` that starts from the tables in `source`; reopening it copies nothing."""
+        """A store in `folder` that starts from the tables in `source`, which are copied once."""
         store = cls(spark, folder)
 
         def copy(name: str) -> None:
@@ -206,3 +216,7 @@ class ParquetStore:
 
     def append(self, name: str, rows: DataFrame) -> None:
         self.table(name).append(rows)
+
+    def compact(self, name: str) -> None:
+        """Merge the small files that many loads leave, in an order that lets scans skip most."""
+        self.table(name).compact(FILE_ORDER.get(name, [id_column(name)]))

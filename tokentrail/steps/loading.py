@@ -95,7 +95,8 @@ def attach_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every storable wallet that bought or sold in a cleaned sale."""
-    return members_in(warehouse.infer_sellers(_raw(spark, data_dir)), STAR_ADDRESSES).toDF("address")
+    sales = warehouse.infer_sellers(_raw(spark, data_dir))
+    return members_in(sales, STAR_ADDRESSES).toDF("address")
 
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def _trades_and_addresses(spark: SparkSession, data_dir: str) -> list[DataFrame]
     return read_tables(spark, data_dir, "serving_trades", "serving_addresses")
 
 
-def trailing_interval(spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF) -> DataFrame:
+def trailing_interval(
+    spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF
+) -> DataFrame:
     """Each stored sale once per reporting interval that it lies in."""
     sales = Intervals(as_of).expand(_trades(spark, data_dir))
     return sales.select("interval_code", "transaction_id", "sold_at")
@@ -131,9 +133,7 @@ def display_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_json(
-    spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF
-) -> DataFrame:
+def report_json(spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF) -> DataFrame:
     """The JSON documents that answer a lookup of any token's history in any interval."""
     records = history.token_records(*_trades_and_addresses(spark, data_dir))
     pages = paginate(Intervals(as_of).expand(records))

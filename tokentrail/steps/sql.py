@@ -84,7 +84,9 @@ DROP_INCOMPLETE = """
     UNION ALL SELECT 'warehouse', * FROM raw_trades WHERE COLUMNS(*) <> ''
 """
 
-DROP_EXCLUDED_PRICES = "SELECT * FROM raw_trades WHERE NOT regexp_matches(price_text, '0 W?ETH|EDC')"
+DROP_EXCLUDED_PRICES = """
+    SELECT * FROM raw_trades WHERE NOT regexp_matches(price_text, '0 W?ETH|EDC')
+"""
 
 DROP_UNPRICED = " UNION ALL ".join(
     f"""
@@ -95,8 +97,8 @@ DROP_UNPRICED = " UNION ALL ".join(
 )
 
 CLEANED_CSV_SINK = f"""
-    SELECT transaction_hash, sold_at::VARCHAR AS time_text, action_name, price::VARCHAR AS price_text,
-           market_name, buyer, token_id::VARCHAR AS token_text
+    SELECT transaction_hash, sold_at::VARCHAR AS time_text, action_name,
+           price::VARCHAR AS price_text, market_name, buyer, token_id::VARCHAR AS token_text
     FROM {SERVING_ROWS}
 """
 
@@ -175,7 +177,9 @@ SELLER_SELF_JOIN = f"""
     SELECT transaction_id, seller_id, price, tie_size FROM {CHAINED_TRADES} WHERE sale_no > 1
 """
 
-HIGHEST_SALE = f"SELECT interval_code, highest_price_token_id, highest_price FROM ({PERIOD_SUMMARY})"
+HIGHEST_SALE = f"""
+    SELECT interval_code, highest_price_token_id, highest_price FROM ({PERIOD_SUMMARY})
+"""
 
 EMPTY_DEFAULTS = f"""
     SELECT 3 AS interval_code, {SUMMARY_FIGURES} FROM serving_trades

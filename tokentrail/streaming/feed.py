@@ -85,7 +85,7 @@ class Feed:
         """
 
         def handle(leading: DataFrame, _batch_id: int) -> None:
-            names = sorted(row.file_name for row in leading.select("file_name").distinct().collect())
+            names = sorted(row.file_name for row in leading.distinct().collect())
             if names:
                 apply(self.landing.read_batches(names), names)
 

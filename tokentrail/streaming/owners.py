@@ -14,14 +14,15 @@ from tokentrail.session import materialize
 from tokentrail.sources.tables import Table
 from tokentrail.streaming.feed import Feed
 
-OWNER_SCHEMA = "token_id bigint, sold_at timestamp, buyer string"
-SELLER_SCHEMA = f"file_name string, {OWNER_SCHEMA}, seller string, is_late boolean"
+OWNER_SCHEMA = "token_id bigint, owner string, sold_at timestamp"
+EVENT_SCHEMA = "token_id bigint, sold_at timestamp, buyer string"
+SELLER_SCHEMA = f"file_name string, {EVENT_SCHEMA}, seller string, is_late boolean"
 
 
 def current_owners(feed: Feed, output_dir: str) -> DataFrame:
     """Keep a table of each token's owner; a late row never overwrites a newer one."""
     spark = feed.landing.spark
-    owners = Table(spark, f"{output_dir}/owners", "token_id bigint, owner string, sold_at timestamp")
+    owners = Table(spark, f"{output_dir}/owners", OWNER_SCHEMA)
     events = ownership_events(feed.rows()).dropna().withColumnRenamed("buyer", "owner")
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
@@ -55,7 +56,7 @@ def sellers_from_memory(events: DataFrame, owners: DataFrame) -> DataFrame:
 def previous_owners(feed: Feed, output_dir: str) -> DataFrame:
     """Append each arriving sale with its seller to a table, without reading history again."""
     spark = feed.landing.spark
-    owners = Table(spark, f"{output_dir}/last_buyers", OWNER_SCHEMA)
+    owners = Table(spark, f"{output_dir}/last_buyers", EVENT_SCHEMA)
     sellers = Table(spark, f"{output_dir}/sellers", SELLER_SCHEMA)
 
     def advance(raw: DataFrame, names: list[str]) -> None:

@@ -44,7 +44,7 @@ def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both loads following one landing folder, in place of their schedules; describes the tables."""
+    """Both loads following one landing folder, in place of a schedule; describes the tables."""
     store = working_copy(spark, data_dir, SERVING_TABLES + DIMENSION_TABLES)
     _replay(spark, data_dir, loads.load_both, store, store)
     return changes_by(store, SERVING_TABLES + STAR_TABLES, data_dir)

@@ -59,8 +59,8 @@ STREAM_TOP_BUYERS = f"""
 STREAM_BUYING_SPREES = f"""
     WITH purchases AS (SELECT DISTINCT lower(buyer) AS buyer, token_id, sold_at FROM {TIMELY_ROWS}),
     gaps AS (
-        SELECT *, date_diff('second', lag(sold_at) OVER (PARTITION BY buyer ORDER BY sold_at), sold_at)
-            AS gap
+        SELECT *, date_diff(
+            'second', lag(sold_at) OVER (PARTITION BY buyer ORDER BY sold_at), sold_at) AS gap
         FROM purchases
     ), numbered AS (
         SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY buyer ORDER BY sold_at) AS spree
