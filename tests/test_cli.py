@@ -27,12 +27,13 @@ def test_two_days_of_operation(spark, run, tmp_path):
     resale = raw_row("2025-01-02 12:00:00", "bob", price="175.0 USDC")
     (tmp_path / "crawl").mkdir()
     page = page_row(1, listing_page([listing_row(*resale[1:])]))
-    write_tables(tmp_path / "crawl", listing_pages=[page])
+    write_tables(tmp_path / "crawl", listing_pages=[page], serving_addresses=[(7, "ANN")])
 
+    stores = "--store @store --warehouse @star"
+    run(f"import-tables --input @crawl {stores}")
     run("admit --inbox @inbox --raw @out/raw-data --output @out")
     run("backfill-serving --raw @out/raw-data --store @store --output @out")
     run("load-warehouse --raw @out/raw-data --warehouse @star --output @out --day 2025-01-02")
-    stores = "--store @store --warehouse @star"
     run(f"nightly-run --input @crawl {stores} --output @out --run-at 2025-01-03T01:00")
     run(f"compact {stores}")
     run(f"audit {stores}")
@@ -42,7 +43,7 @@ def test_two_days_of_operation(spark, run, tmp_path):
 
     facts = decoded_facts(ParquetStore(spark, tmp_path / "star").read)
     assert dict(rows_of(facts.select("buyer", "seller"))) == {"ann": None, "bob": "ann"}
-    assert rows_of(spark.read.parquet(f"{tmp_path}/best")) == [(3, 1, "1", 75.0, "ann")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/best")) == [(3, 1, "1", 75.0, "ANN")]
     gaps = spark.read.parquet(f"{tmp_path}/gaps").drop("sale_day")
     assert rows_of(gaps) == [(1, 0, 0, 0)] * 2
     assert published_reports(spark, f"{tmp_path}/site").where("record_count > 0").count() == 4

@@ -112,3 +112,18 @@ def test_distinct_estimates_hold_for_a_million_buyers(spark):
 
     weeks = sorted(rows_of(sketches.active_buyers(sketches.daily_buyer_sketches(trades), [7])))
     assert [row[2] for row in weeks] == pytest.approx([600_000, 10**6], rel=0.05)
+
+
+def test_neither_repeats_nor_order_change_an_estimate(spark):
+    trades = spark.range(0, 60_000, 1, 1).selectExpr(
+        "id % 40000 AS buyer_id",
+        "id div 30000 AS market_id",
+        "timestamp_seconds(86400 * market_id) AS sold_at",
+    )
+    markets = frame(spark, [(0, "a"), (1, "b")], "serving_markets")
+
+    def estimates(sales) -> list[tuple]:
+        active = sketches.active_buyers(sketches.daily_buyer_sketches(sales))
+        return sorted(rows_of(active)) + rows_of(sketches.market_overlap(sales, markets))
+
+    assert estimates(trades.union(trades).repartition(5)) == estimates(trades)

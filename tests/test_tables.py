@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import frame
-from tests.comparing import rows_of
+from tests.builders import at, frame
+from tests.comparing import executed_plan, rows_of
 from tokentrail.session import materialize, run_together, shared_folder, stage
 from tokentrail.sources.folders import READY, Folder
 from tokentrail.sources.jdbc import JdbcStore, configured_url
-from tokentrail.sources.tables import Table, quarantine
+from tokentrail.sources.tables import Table, quarantine, within_span
 
 SCHEMA = "id int, value string, month int"
 CLUSTER = SimpleNamespace(
@@ -37,6 +37,13 @@ def test_a_labelled_append_happens_once(spark, tmp_path):
     assert [value for _, value, _ in content(table)] == ["None", "None", "first"]
 
 
+def test_a_plain_parquet_folder_is_not_appended_to(spark, tmp_path):
+    rows = frame(spark, [(1, "old", 1)], SCHEMA)
+    rows.write.parquet(str(tmp_path / "plain"))
+    with pytest.raises(ValueError, match="plain Parquet table"):
+        Table(spark, tmp_path / "plain", SCHEMA).append(rows)
+
+
 def test_the_highest_value_may_be_in_any_part(spark, tmp_path):
     table = Table(spark, tmp_path, SCHEMA)
     highest = [table.highest("id").first()[0]]
@@ -115,6 +122,19 @@ def test_a_database_append_is_whole_and_takes_retried_rows_once(spark):
     assert rows_of(database.highest("serving_markets", "market_id")) == [(900,)]
 
 
+def test_bounds_and_time_ranges_are_left_to_the_database(spark):
+    database = JdbcStore(spark, configured_url(spark))
+    database.create(["time_dim"])
+    times = [(day, at(f"2025-01-0{day}")) for day in range(1, 6)]
+    database.append("time_dim", frame(spark, times, "time_dim"))
+    assert 'MAX("sold_at")' in executed_plan(database.highest("time_dim", "sold_at"))
+
+    batch = frame(spark, [times[1], times[3]], "time_dim")
+    nearby = within_span(database.read("time_dim"), batch, "sold_at")
+    assert "GreaterThanOrEqual(sold_at," in executed_plan(nearby)
+    assert sorted(rows_of(nearby)) == times[1:4]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))

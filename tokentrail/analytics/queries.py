@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tokentrail.analytics import network, prices, sketches, tokens, wallets, wash_trading
+from tokentrail.defaults import STORE_AS_OF
 from tokentrail.operators.intervals import ALL_CODES, Codes, Intervals
-from tokentrail.reports.queries import STORE_AS_OF
 from tokentrail.session import work_folder
 from tokentrail.sources.metadata import current_metadata, current_traits, read_payloads
 from tokentrail.sources.tables import Table, read_table, read_tables

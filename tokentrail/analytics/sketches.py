@@ -37,7 +37,9 @@ def daily_buyer_sketches(trades: DataFrame) -> DataFrame:
 def active_buyers(sketches: DataFrame, lengths: Sequence[int] = ACTIVE_DAYS) -> DataFrame:
     """Estimated distinct buyers in the trailing windows of every day, from the daily sketches."""
     windows = trailing_windows(sketches, "sale_day", lengths, buyers=F.hll_union_agg)
-    return windows.withColumn("buyer_estimate", F.hll_sketch_estimate("buyers")).drop("buyers")
+    # A sketch's estimate depends on the order of its input until it has been merged with another.
+    estimate = F.hll_sketch_estimate(F.hll_union("buyers", "buyers"))
+    return windows.select("end_day", "window_days", estimate.alias("buyer_estimate"))
 
 
 def price_quantiles(trades: DataFrame, markets: DataFrame, intervals: Intervals) -> DataFrame:

@@ -19,6 +19,8 @@ from tokentrail.quality import stores
 from tokentrail.reports import dashboard, documents
 from tokentrail.schemas import SERVING_TABLES, STAR_TABLES
 from tokentrail.session import build_session
+from tokentrail.sources import tables
+from tokentrail.sources.folders import Folder
 from tokentrail.sources.inbox import scan_inbox
 from tokentrail.sources.jdbc import JdbcStore
 from tokentrail.sources.metadata import current_metadata
@@ -52,11 +54,11 @@ OPTIONS = {
 FEED = "--raw --output --files-per-batch --poll-every"
 
 
-def _open(spark: SparkSession, location: str, tables: list[str]) -> Store:
+def _open(spark: SparkSession, location: str, names: list[str]) -> Store:
     if not location.startswith("jdbc:"):
         return ParquetStore(spark, location)
     database = JdbcStore(spark, location)
-    database.create(tables)
+    database.create(names)
     return database
 
 
@@ -85,6 +87,14 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def import_tables(spark: SparkSession, args: Namespace) -> None:
+    """Start both stores from the tables that the input folder has."""
+    present = Folder(spark, args.input).names()
+    for store, names in ((_store(spark, args), SERVING_TABLES), (_star(spark, args), STAR_TABLES)):
+        given = [name for name in names if f"{name}.parquet" in present]
+        tables.import_tables(store, args.input, given)
+
+
 def admit(spark: SparkSession, args: Namespace) -> None:
     """Land the good records of outside CSV files and quarantine the rest."""
     records = scan_inbox(spark, args.inbox, f"{args.output}/quarantine/inbox")
@@ -141,8 +151,8 @@ def reconcile_stores(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of both Parquet stores, while nothing else reads or writes them."""
-    for folder, tables in ((args.store, SERVING_TABLES), (args.warehouse, STAR_TABLES)):
-        for name in tables:
+    for folder, names in ((args.store, SERVING_TABLES), (args.warehouse, STAR_TABLES)):
+        for name in names:
             ParquetStore(spark, folder).compact(name)
 
 
@@ -226,6 +236,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS = {
+    import_tables: "--input --store --warehouse",
     admit: "--inbox --raw --output",
     load_serving: "--input --store --output --run-at",
     backfill_serving: "--raw --store --output",

@@ -1,21 +1,17 @@
 """The models, trained and applied on a folder of tables."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokentrail.defaults import FLIPS_FROM, FORECAST_FROM, PRICE_FROM
 from tokentrail.functions.times import as_utc, seconds_between
 from tokentrail.models import fair_price, flips, forecast, price_index, segments
 from tokentrail.session import materialize, work_folder
 from tokentrail.sources.metadata import read_payloads
 from tokentrail.sources.tables import read_table, read_tables
 
-# The default times from which each model predicts; it learns only from what was known by then.
-PRICE_FROM = datetime(2024, 11, 21, tzinfo=UTC)
-FLIPS_FROM = datetime(2024, 9, 1, tzinfo=UTC)
-FORECAST_FROM = date(2024, 12, 7)
-
 
 def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly price index fitted to resales of the same token."""

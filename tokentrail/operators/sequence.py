@@ -18,9 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Inputs of up to this many rows are not worth sampling: one task sorts them in an instant.
+# Inputs of up to this many rows are left uncut; by default, those smaller than the sample itself.
 UNCUT_ROWS_SETTING = "spark.tokentrail.window.uncutRows"
-UNCUT_ROWS = 100_000
+UNCUT_ROWS = 2000
 
 SLICES_PER_PARTITION = 8
 MIN_SLICES = 64

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokentrail.defaults import FIRST_METADATA_BUILD, FIRST_STAR_BUILD
 from tokentrail.functions.times import as_utc, batch_name
 from tokentrail.operators.cleaning import SERVING, clean
 from tokentrail.operators.dimensions import DIMENSIONS, LOOKUPS, Dimension
@@ -29,14 +30,12 @@ from tokentrail.plans.sandbox import (
 )
 from tokentrail.plans.warehouse import FACT_VALUES, FACTS
 from tokentrail.schemas import DIMENSION_TABLES, FACT_ID_KEY, FACT_KEY, SERVING_TABLES, STAR_TABLES
-from tokentrail.session import materialize, run_together, work_folder
+from tokentrail.session import materialize, work_folder
 from tokentrail.sources.jdbc import JdbcStore, configured_url
 from tokentrail.sources.metadata import read_payloads
-from tokentrail.sources.tables import ParquetStore, read_table
+from tokentrail.sources.tables import ParquetStore, import_tables, read_table
 
 NIGHTLY_START = time(1, tzinfo=UTC)
-FIRST_METADATA_BUILD = datetime(2024, 12, 21, tzinfo=UTC)
-FIRST_STAR_BUILD = datetime(2025, 2, 1, tzinfo=UTC)
 
 
 def load_serving(spark: SparkSession, data_dir: str, run_at: datetime | None = None) -> DataFrame:
@@ -204,12 +203,7 @@ def load_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     database = JdbcStore(spark, configured_url(spark))
     database.create(SERVING_TABLES + STAR_TABLES)
-
-    def seed(name: str) -> None:
-        if database.read(name).isEmpty():
-            database.append(name, read_table(spark, data_dir, name))
-
-    run_together(spark, [partial(seed, name) for name in SERVING_TABLES + DIMENSION_TABLES])
+    import_tables(database, data_dir, SERVING_TABLES + DIMENSION_TABLES)
     raw = read_table(spark, data_dir, "raw_trades")
     load_both(raw, database, work_folder(spark, "database-load"))
     return changes_by(database, SERVING_TABLES + STAR_TABLES, data_dir)

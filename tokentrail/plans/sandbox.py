@@ -16,12 +16,14 @@ from tokentrail.plans.warehouse import FACTS, append_facts, infer_sellers
 from tokentrail.schemas import FACT_ID_KEY, SERVING_TABLES
 from tokentrail.session import run_together, work_folder
 from tokentrail.sources.raw_csv import LandingFolder, stamp_of
-from tokentrail.sources.tables import ParquetStore, Store, read_table
+from tokentrail.sources.tables import ParquetStore, Store, import_tables, read_table
 
 
 def working_copy(spark: SparkSession, data_dir: str, tables: list[str]) -> ParquetStore:
     """A store in a new work folder that starts from the named tables of `data_dir`."""
-    return ParquetStore.copy_of(spark, data_dir, work_folder(spark, "store"), tables)
+    store = ParquetStore(spark, work_folder(spark, "store"))
+    import_tables(store, data_dir, tables)
+    return store
 
 
 def land_history(spark: SparkSession, data_dir: str, output_dir: str) -> LandingFolder:

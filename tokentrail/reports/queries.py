@@ -4,11 +4,12 @@
 are the last 7, 30 and 365 days, and 3 is all time.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tokentrail.defaults import FEATURED_TOKEN, RAW_AS_OF, STORE_AS_OF
 from tokentrail.operators.intervals import ALL_CODES, Codes, Intervals
 from tokentrail.plans.sandbox import build_star, working_copy
 from tokentrail.reports import dashboard, documents, history, markets, resales, summary, traders
@@ -18,11 +19,6 @@ from tokentrail.session import work_folder
 from tokentrail.sources.metadata import as_cards, current_metadata, read_payloads, with_artwork
 from tokentrail.sources.tables import read_table, read_tables
 
-# The default `as_of` for the stored sales and for the raw files.
-STORE_AS_OF = datetime(2024, 12, 21, tzinfo=UTC)
-RAW_AS_OF = datetime(2025, 2, 20, tzinfo=UTC)
-FEATURED_TOKEN = 42
-
 
 def period_summary(
     spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF, codes: Codes = ALL_CODES

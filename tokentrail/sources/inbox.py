@@ -1,16 +1,19 @@
 """CSV files from outside, which are checked record by record before they may land.
 
 Spark's CSV reader fails the whole job on one wrong header and silently accepts a quote that is
-never closed. So these files are read as text and split by regular expressions, in the JVM.
+never closed. So these files are read as text and split into records by a regular expression, and
+only the well-formed records are parsed as CSV.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokentrail.functions.text import empty_to_null
 from tokentrail.functions.times import batch_time
-from tokentrail.schemas import RAW_FIELDS, RAW_HEADERS
+from tokentrail.operators.cleaning import with_parsed
+from tokentrail.schemas import RAW_FIELDS, RAW_HEADERS, RAW_SCHEMA
 from tokentrail.session import materialize, prepare
+from tokentrail.sources.raw_csv import QUOTING
 from tokentrail.sources.tables import quarantine
 
 # The record grammar. Every repetition is possessive, so matching takes linear time.
@@ -63,19 +66,12 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _unquoted(field: Column) -> Column:
-    pieces = rf'(?s)\A"({QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(field, pieces, 1), F.lit('""'), F.lit('"'))
-    opened = F.concat(inside, F.regexp_extract(field, pieces, 2))
-    return empty_to_null(F.when(field.startswith('"'), opened).otherwise(field))
-
-
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the seven raw fields to the rows of `split_records`; all are null after a fault."""
-    terminated = F.when(F.col("fault").isNull(), F.concat("record", F.lit(",")))
-    fields = F.regexp_extract_all(terminated, F.lit(rf"\G({CLOSED_FIELD}),"), 1)
-    columns = {name: _unquoted(F.get("_fields", index)) for index, name in enumerate(RAW_FIELDS)}
-    return records.withColumn("_fields", fields).withColumns(columns).drop("_fields")
+    good = F.when(F.col("fault").isNull(), F.col("record"))
+    parsed = with_parsed(records, _fields=F.from_csv(good, RAW_SCHEMA, QUOTING))
+    fields = {name: empty_to_null(F.col("_fields")[name]) for name in RAW_FIELDS}
+    return parsed.withColumns(fields).drop("_fields")
 
 
 def scan_inbox(spark: SparkSession, folder: str, quarantine_path: str) -> DataFrame:

@@ -7,13 +7,14 @@ import uuid
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
-from tokentrail.schemas import IDENTIFIER_LIMIT, TABLE_SCHEMAS
+from tokentrail.schemas import IDENTIFIER_LIMIT, TABLE_SCHEMAS, id_column
 from tokentrail.session import prepare
+from tokentrail.sources.tables import in_table_shape
 
-URL_SETTING = "spark.tokentrail.jdbc.url"
+SETTINGS = "spark.tokentrail.jdbc"
+URL_SETTING = f"{SETTINGS}.url"
 ROWS_PER_ROUND_TRIP = "10000"
 # Some databases count UTF-16 units, of which a character can take two.
 TEXT_TYPE = f"varchar({2 * IDENTIFIER_LIMIT})"
@@ -36,6 +37,12 @@ def configured_url(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
 
 
+def configured_login(spark: SparkSession) -> dict[str, str]:
+    """The session's `spark.tokentrail.jdbc.user` and `.password`, which keep them out of URLs."""
+    login = {key: spark.conf.get(f"{SETTINGS}.{key}", None) for key in ("user", "password")}
+    return {key: value for key, value in login.items() if value is not None}
+
+
 class JdbcStore:
     """A `Store` behind a JDBC URL, read and written over up to `connections` connections."""
 
@@ -49,7 +56,7 @@ class JdbcStore:
         self.spark = prepare(spark)
         self.connections = connections
         self.url = url
-        self.properties = properties or {}
+        self.properties = configured_login(spark) | (properties or {})
         batching = {"fetchsize": ROWS_PER_ROUND_TRIP, "batchsize": ROWS_PER_ROUND_TRIP}
         self.options = batching | self.properties | {"url": url}
 
@@ -59,22 +66,23 @@ class JdbcStore:
             self._write(name, self.spark.createDataFrame([], TABLE_SCHEMAS[name]).limit(0))
 
     def read(self, name: str) -> DataFrame:
-        """The table, fetched in parallel ranges of its first column."""
-        schema = StructType.fromDDL(TABLE_SCHEMAS[name])
-        column = schema.names[0]
-        lowest, highest = (self._end(name, column, up).first() for up in (True, False))
+        """The table, fetched in parallel ranges of its ids."""
         reader = self._reader(name)
+        lowest, highest = self._bounds(name, id_column(name)).first()
         if lowest is not None:
             reader = reader.options(
-                partitionColumn=column,
-                lowerBound=lowest[0],
-                upperBound=highest[0],
+                partitionColumn=id_column(name),
+                lowerBound=lowest,
+                upperBound=highest,
                 numPartitions=self.connections,
             )
-        return reader.load().to(schema)
+        return in_table_shape(reader.load(), name)
+
+    def is_empty(self, name: str) -> bool:
+        return self.highest(name, id_column(name)).first()[0] is None
 
     def highest(self, name: str, column: str) -> DataFrame:
-        return self._end(name, column, ascending=False).agg(F.max(column).alias(column))
+        return self._bounds(name, column).toDF("lowest", column).drop("lowest")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add distinct rows, all or none.
@@ -84,21 +92,21 @@ class JdbcStore:
         """
         staging = f"staging_{uuid.uuid4().hex[:16]}"
         self._write(staging, rows.limit(0))
-        with self._connection() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            columns = ", ".join(f"{quote}{column}{quote}" for column in rows.columns)
-            execute = connection.createStatement().executeUpdate
-            try:
-                self._write(staging, rows)
-                execute(f"INSERT INTO {name} ({columns}) SELECT DISTINCT {columns} FROM {staging}")
-            finally:
-                execute(f"DROP TABLE {staging}")
-
-    def _connection(self) -> closing:
-        """A plain JDBC connection, for the statements that Spark's writer cannot send."""
-        settings = self.spark._jvm.java.util.Properties()
-        settings.putAll(self.properties)
-        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, settings))
+        try:
+            self._write(staging, rows)
+            fields = ", ".join(map(self._quoted, rows.columns))
+            self._execute(f"INSERT INTO {name} ({fields}) SELECT DISTINCT {fields} FROM {staging}")
+        finally:
+            self._execute(f"DROP TABLE {staging}")
+
+    def _reader(self, table: str) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self.options, dbtable=table)
+
+    def _bounds(self, name: str, column: str) -> DataFrame:
+        """One row with the column's lowest and highest value, which the database works out."""
+        column = self._quoted(column)
+        query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}"
+        return self._reader(f"({query}) bounds").load()
 
     def _write(self, name: str, rows: DataFrame) -> None:
         texts = (field.name for field in rows.schema if isinstance(field.dataType, StringType))
@@ -107,10 +115,14 @@ class JdbcStore:
             options["createTableColumnTypes"] = text_types
         rows.write.format("jdbc").options(**options).mode("append").save()
 
-    def _end(self, name: str, column: str, ascending: bool) -> DataFrame:
-        # Spark hands a sorted limit to the database, which answers it without sending the table.
-        values = self._reader(name).load().select(column)
-        return values.orderBy(column, ascending=ascending).limit(1)
-
-    def _reader(self, name: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self.options, dbtable=name)
+    def _quoted(self, column: str) -> str:
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(column)
+
+    def _execute(self, statement: str) -> None:
+        """Send a statement that Spark's writer cannot, over a connection of its own."""
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        login.putAll(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.createStatement().executeUpdate(statement)

@@ -20,16 +20,19 @@ from tokentrail.schemas import RAW_FIELDS, RAW_HEADERS, SALE_FIELDS
 from tokentrail.sources.folders import Folder
 
 CSV_SCHEMA = ", ".join(f"`{header}` string" for header in RAW_HEADERS.values())
-DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
+# A quote inside a field is doubled, and a backslash is an ordinary character.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+DIALECT = QUOTING | {"header": True, "encoding": "UTF-8"}
 # Checking the header makes a file with other columns fail the job instead of loading wrong values.
 READ_OPTIONS = DIALECT | {"multiLine": True, "enforceSchema": False}
-# Files with quoted line breaks cannot be split for reading, so they are kept small instead.
 WRITE_OPTIONS = DIALECT | {
     "quoteAll": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": TIME_FORMAT,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
+# Files with quoted line breaks cannot be split for reading, so they are kept small instead.
 ROWS_PER_FILE = 1_000_000
 
 ALL_FILES = "transactions_*.csv"
@@ -49,9 +52,9 @@ def stamp_of(batch: str) -> datetime:
     return datetime.strptime(stamp, "%Y%m%d_%H%M%S").replace(tzinfo=UTC)
 
 
-def files_of_batches(batches: Iterable[str]) -> str:
-    """A pattern for all files of the named batches."""
-    return "{" + ",".join(batch.removesuffix(".csv") for batch in batches) + "}*.csv"
+def any_stem(batches: Iterable[str]) -> str:
+    """A glob for how the files of the named batches begin."""
+    return "{" + ",".join(batch.removesuffix(".csv") for batch in batches) + "}"
 
 
 def project_raw(headed: DataFrame, file_name: Column) -> DataFrame:
@@ -67,7 +70,7 @@ def under_headers(rows: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def chronological(sales: DataFrame) -> DataFrame:
-    """Cleaned sales in time order."""
+    """Cleaned sales in time order. They should come straight from files or a checkpoint."""
     # The last key lets the range partitioner split a pile of identical copies over several tasks.
     return sales.orderBy(*CHRONOLOGICAL, F.monotonically_increasing_id())
 
@@ -94,7 +97,7 @@ class LandingFolder:
         return self._with_batch(reader.csv(paths))
 
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
-        return self.read(files_of_batches(batches))
+        return self.read(f"{any_stem(batches)}*.csv")
 
     def read_days(self, first: date, last: date) -> DataFrame:
         """The rows of the files stamped from `first` to `last`, both inclusive."""
@@ -144,7 +147,7 @@ class LandingFolder:
         if misnamed := [batch for batch in staged if batch != batch_of(batch)]:
             raise ValueError(f"Batch names must end in _<YYYYMMDD_HHMMSS>.csv: {misnamed}")
         if staged:
-            self.folder.set_aside(self.folder.names(matching=files_of_batches(staged)))
+            self.folder.set_aside(self.folder.names(matching=f"{any_stem(staged)}*.csv"))
 
         arrived = 0
         for batch, subfolder in staged.items():

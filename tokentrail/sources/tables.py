@@ -53,7 +53,9 @@ def spread(scanned: DataFrame) -> DataFrame:
 
 def within_span(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows inside the batch's range of `column`, so that the scan skips the others."""
-    lowest, highest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    # Only literals reach a database. As text, times escape Python's zones and calendar.
+    bounds = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(stored.schema[column].dataType) for bound in bounds)
     return stored.where((F.col(column) >= lowest) & (F.col(column) <= highest))
 
 
@@ -110,6 +112,7 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`. With a `label` they are added only once, however often they are delivered."""
+        self._require_parts()
         label = label or f"load-{unique_name()}"
         if not self.has_part(label):
             staging = self.folder.new_staging()
@@ -153,6 +156,7 @@ class Table:
 
         The old parts stay as empty folders, so a label that was appended once is still known.
         """
+        self._require_parts()
         names = self.folder.names()
         with self.folder.publishing() as staging:
             self.read().orderBy(*order).write.parquet(f"{staging}/{PART}=load-{unique_name()}")
@@ -160,6 +164,11 @@ class Table:
             for name in names:
                 emptied.create(name)
 
+    def _require_parts(self) -> None:
+        # Spark would stop reading loose files as soon as a partition folder lay beside them.
+        if self.folder.names(matching="*.parquet"):
+            raise ValueError(f"{self.folder.path} is a plain Parquet table; import it into a store")
+
 
 def quarantine(rows: DataFrame, path: str) -> None:
     """Keep rejected rows for inspection, except those that an earlier run has put there."""
@@ -178,6 +187,9 @@ class Store(Protocol):
     def read(self, name: str) -> DataFrame:
         """The table's rows; none if it was never written."""
 
+    def is_empty(self, name: str) -> bool:
+        """Whether the table has no rows."""
+
     def highest(self, name: str, column: str) -> DataFrame:
         """One row with the column's highest value, or null, found without reading the table."""
 
@@ -192,25 +204,16 @@ class ParquetStore:
         self.spark = spark
         self.folder = str(folder)
 
-    @classmethod
-    def copy_of(
-        cls, spark: SparkSession, source: str, folder: str, names: Iterable[str]
-    ) -> ParquetStore:
-        """A store in `folder` that starts from the tables in `source`, which are copied once."""
-        store = cls(spark, folder)
-
-        def copy(name: str) -> None:
-            store.table(name).append(read_table(spark, source, name), label="copied")
-
-        run_together(spark, [partial(copy, name) for name in names])
-        return store
-
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name])
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def is_empty(self, name: str) -> bool:
+        table = self.table(name)
+        return table.is_unwritten() or table.read().isEmpty()
+
     def highest(self, name: str, column: str) -> DataFrame:
         return self.table(name).highest(column)
 
@@ -220,3 +223,13 @@ class ParquetStore:
     def compact(self, name: str) -> None:
         """Merge the small files that many loads leave, in an order that lets scans skip most."""
         self.table(name).compact(FILE_ORDER.get(name, [id_column(name)]))
+
+
+def import_tables(store: Store, folder: str, names: Iterable[str]) -> None:
+    """Fill those of the store's named tables that are still empty from the ones in `folder`."""
+
+    def copy(name: str) -> None:
+        if store.is_empty(name):
+            store.append(name, read_table(store.spark, folder, name))
+
+    run_together(store.spark, [partial(copy, name) for name in names])

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokentrail.defaults import STORE_AS_OF
 from tokentrail.functions.times import batch_time
 from tokentrail.operators.cleaning import SERVING, WAREHOUSE, clean
 from tokentrail.operators.constraints import audit_serving, audit_star
@@ -31,7 +32,6 @@ from tokentrail.operators.ownership import (
 from tokentrail.plans import warehouse
 from tokentrail.plans.members import extend, last_id
 from tokentrail.plans.sandbox import build_star, working_copy
-from tokentrail.reports.queries import STORE_AS_OF
 from tokentrail.schemas import DIMENSION_TABLES
 from tokentrail.session import materialize, work_folder
 from tokentrail.sources.tables import ParquetStore, read_table

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokentrail.defaults import FEATURED_TOKEN, STORE_AS_OF
 from tokentrail.functions import display
 from tokentrail.operators.intervals import Intervals
 from tokentrail.operators.ownership import resales, with_sellers, with_tie_size
 from tokentrail.plans.serving import flat_trades
 from tokentrail.reports import history, queries, traders
 from tokentrail.reports.documents import as_doubles, paginate
-from tokentrail.reports.queries import FEATURED_TOKEN, STORE_AS_OF
 from tokentrail.sources.metadata import current_metadata, found_fetches, read_payloads, with_artwork
 from tokentrail.sources.tables import read_table, read_tables
 

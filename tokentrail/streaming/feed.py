@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tokentrail.functions.times import DAY_SECONDS, batch_time, seconds_between
 from tokentrail.session import materialize
-from tokentrail.sources.raw_csv import LandingFolder
+from tokentrail.sources.raw_csv import LandingFolder, any_stem
 
 # A sale is timely if it happened less than this long before its file was stamped.
 ALLOWED_DELAY_SECONDS = 7 * DAY_SECONDS
@@ -71,8 +71,8 @@ class Feed:
     def _stems(self) -> str:
         if self.through is None:
             return ANY_BATCH
-        names = {self.through, *(name for name in self.landing.batches() if name < self.through)}
-        return "{" + ",".join(name.removesuffix(".csv") for name in sorted(names)) + "}"
+        earlier = (name for name in self.landing.batches() if name < self.through)
+        return any_stem([*earlier, self.through])
 
     def rows(self) -> DataFrame:
         """The raw rows. A landed batch of several files may be spread over micro-batches."""
@@ -81,16 +81,18 @@ class Feed:
     def on_whole_batches(self, apply: Callable[[DataFrame, list[str]], None]) -> DataStreamWriter:
         """A sink that hands `apply` the raw rows and the names of complete landed batches.
 
-        Only each batch's unnumbered file is watched; it appears after the batch's other files.
+        Only each batch's unnumbered file is watched. It appears after the numbered ones, whose rows
+        are then added to its own.
         """
 
         def handle(leading: DataFrame, _batch_id: int) -> None:
-            names = sorted(row.file_name for row in leading.distinct().collect())
-            if names:
-                apply(self.landing.read_batches(names), names)
+            leading = materialize(leading)
+            batches = leading.select("file_name").distinct().collect()
+            if names := sorted(batch.file_name for batch in batches):
+                apply(leading.unionByName(self.landing.read(f"{any_stem(names)}_*.csv")), names)
 
         leading_files = self.landing.watch(f"{self._stems()}.csv", self.files_per_batch)
-        return leading_files.select("file_name").writeStream.foreachBatch(handle)
+        return leading_files.writeStream.foreachBatch(handle)
 
     def run(self, **sinks: DataStreamWriter) -> None:
         """Run the named sinks side by side until they end; if one fails, stop all and raise."""
