@@ -1,33 +1,70 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import write_awkward_tables, write_tables
+from tests.comparing import assert_matches_sql
+from tests.statements import STATEMENTS
+from tokentrail.catalog import QUERIES
 from tokentrail.operators.sequence import UNCUT_ROWS_SETTING
 from tokentrail.session import build_session
 
+# The tests run thousands of tiny jobs, where optimizing compilation and checksum files only cost.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+
+def is_comparison(item) -> bool:
+    return item.get_closest_marker("sql_comparison") is not None
+
+
+def pytest_collection_modifyitems(items):
+    """The comparisons are worked off in the background, so their results are asked for last."""
+    items.sort(key=is_comparison)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "tokentrail-tests",
-        {
-            "spark.master": "local[*,2]",
-            "spark.driver.memory": "6g",
-            # For thousands of tiny jobs, the JVM's optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.shuffle.partitions": "8",
-            UNCUT_ROWS_SETTING: "100",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        },
-    )
+    settings = {
+        # A failed task is tried once more, as it would be on a cluster.
+        "spark.master": "local[*,2]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        UNCUT_ROWS_SETTING: "100",
+    }
+    session = build_session("tokentrail-tests", QUICK_START | settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request, spark):
+    """The selected SQL comparisons, started a few at a time because each leaves most cores idle."""
+    own_session = spark.newSession()
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](own_session, data_dir), STATEMENTS[name], data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if is_comparison(item)]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -1,54 +1,11 @@
 """Every query whose result SQL can state, compared with DuckDB on three folders of tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-
 import pytest
 
-from tests.comparing import assert_matches_sql
-from tokentrail.catalog import QUERIES
-
-PACKAGES = ("plans", "reports", "sources", "quality", "analytics", "streaming", "steps")
-# Queries that must give the same rows as another one.
-SAME_RESULT = {
-    "stream_load_warehouse": "REBUILD_WAREHOUSE",
-    "stream_ingest": "GROWTH_OF_BOTH_STORES",
-    "load_external_database": "GROWTH_OF_BOTH_STORES",
-    "raw_csv_sink": "NEWER_THAN_MARK",
-    "chronological": "CLEAN_SERVING",
-    "table_append": "TABLE_SCAN",
-}
-CONSTANTS = {
-    name: value
-    for package in PACKAGES
-    for name, value in vars(import_module(f"tokentrail.{package}.sql")).items()
-}
-STATEMENTS = {
-    name: CONSTANTS[constant]
-    for name in QUERIES
-    if (constant := SAME_RESULT.get(name, name.upper())) in CONSTANTS
-}
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """The selected comparisons, run a few at a time because each leaves most cores idle."""
-
-    def compare(name, data_dir):
-        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
-
-    items = request.session.items
-    selected = [item.callspec.params for item in items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            compare, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+from tests.statements import STATEMENTS
 
 
+@pytest.mark.sql_comparison
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(comparisons, name, tables):

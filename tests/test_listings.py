@@ -74,9 +74,9 @@ def test_values_in_irregular_markup(old, new, expected):
 
 @pytest.mark.parametrize("junk", ["<a b=", '<a b="', "<", "<!--", "<script>", "<b>", "</b>", "&"])
 def test_junk_takes_linear_time(junk):
-    started = time.process_time()
+    started = time.thread_time()
     list(listed_sales(listing_page([ROW.replace("Bazaar", junk * 100_000)])))
-    assert time.process_time() - started < 5
+    assert time.thread_time() - started < 5
 
 
 def test_skipped_rows_keep_their_number_and_failed_pages_give_nothing(spark):

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from pathlib import Path
+from threading import current_thread, main_thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,7 +53,8 @@ def trial(landing, tmp_path, monkeypatch):
                 deaths.append(batch_id)
                 raise OSError("died before the commit")
 
-        return for_each_batch(writer, handle_and_die)
+        in_this_test = current_thread() is main_thread()
+        return for_each_batch(writer, handle_and_die if in_this_test else handle)
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", dying_once)
     return Trial(Feed(landing, f"{tmp_path}/checkpoints", files_per_batch=3), tmp_path)

@@ -66,16 +66,24 @@ def recover_round_prices(raw: DataFrame) -> DataFrame:
 
 def dedupe_sales(raw: DataFrame) -> DataFrame:
     """One row per sale however often it was scraped, with how far the copies disagree."""
-    sales = clean(raw, SERVING).dropna(subset=["transaction_hash", "token_id"])
-    first_copy = F.min(F.struct("file_name", "price"))
-    return sales.groupBy(
-        "transaction_hash", "token_id", "sold_at", F.lower("buyer").alias("buyer")
-    ).agg(
-        first_copy["file_name"].alias("first_file"),
-        first_copy["price"].alias("price"),
-        F.count("*").alias("copy_count"),
-        F.count_distinct("file_name").alias("file_count"),
-        F.count_distinct("price").alias("price_count"),
+    sale = ["transaction_hash", "token_id", "sold_at", "buyer"]
+    per_file = F.isnotnull("file_name")
+    first_copy = F.min(F.when(per_file, F.struct("file_name", "lowest")))
+    # One row per file of a sale and one per price, which are then counted.
+    return (
+        clean(raw, SERVING)
+        .dropna(subset=["transaction_hash", "token_id"])
+        .withColumn("buyer", F.lower("buyer"))
+        .groupingSets([[*sale, "file_name"], [*sale, "price"]], *sale, "file_name", "price")
+        .agg(F.count("*").alias("copies"), F.min("price").alias("lowest"))
+        .groupBy(*sale)
+        .agg(
+            first_copy["file_name"].alias("first_file"),
+            first_copy["lowest"].alias("price"),
+            F.sum(F.when(per_file, F.col("copies"))).alias("copy_count"),
+            F.count("file_name").alias("file_count"),
+            F.count("price").alias("price_count"),
+        )
     )
 
 
