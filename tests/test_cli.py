@@ -34,7 +34,7 @@ def test_two_days_of_operation(spark, run, tmp_path):
     run("admit --inbox @inbox --raw @out/raw-data --output @out")
     run("backfill-serving --raw @out/raw-data --store @store --output @out")
     run("load-warehouse --raw @out/raw-data --warehouse @star --output @out --day 2025-01-02")
-    run(f"nightly-run --input @crawl {stores} --output @out --run-at 2025-01-03T01:00")
+    run(f"nightly-run --input @crawl {stores} --output @out --run-at 2025-01-03 --index-history")
     run(f"compact {stores}")
     run(f"audit {stores}")
     run(f"reconcile-stores {stores} --save-to @gaps")

@@ -13,6 +13,7 @@ from tokentrail.operators.constraints import audit_serving, audit_star, require_
 from tokentrail.operators.ownership import events_around, ownership_events
 from tokentrail.plans import derived, serving, warehouse
 from tokentrail.plans.drills import LoadStopped, StoppingStore
+from tokentrail.plans.history import HISTORY_FOLDER, indexed_history
 from tokentrail.plans.nightly import nightly_run
 from tokentrail.schemas import SERVING_TABLES, STAR_TABLES
 from tokentrail.sources.raw_csv import LandingFolder
@@ -173,6 +174,21 @@ def test_old_history_is_reduced_to_its_last_event(store):
     assert sorted(row.buyer for row in events.collect()) == [f"owner {n}" for n in range(14, 18)]
 
 
+def test_indexed_history_parses_only_new_and_relanded_batches(store, tmp_path):
+    landing = LandingFolder(store.spark, tmp_path / "raw")
+
+    def buyers_after(*rows) -> list[str]:
+        landing.land(raw(store, *rows))
+        return sorted(row.buyer for row in indexed_history(landing, store.folder).collect())
+
+    assert buyers_after() == []
+    assert buyers_after(raw_row(file=batch(1)), raw_row(buyer="bob")) == ["ann", "bob"]
+    (first_file,) = tmp_path.glob(f"{HISTORY_FOLDER}/file_name={batch(1)}/*.parquet")
+    later = raw_row(buyer="cy"), raw_row(buyer="dee", file=batch(3))
+    assert buyers_after(*later) == ["ann", "cy", "dee"]
+    assert first_file.exists()
+
+
 def test_a_late_sale_is_repaired_once(store):
     early = raw(store, raw_row("2024-12-01 00:00:00"), raw_row("2024-12-03 00:00:00", "bob"))
     late = raw(store, raw_row("2024-12-02 00:00:00", "between", file=batch(5)))

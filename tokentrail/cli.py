@@ -47,6 +47,7 @@ OPTIONS = {
     "--last-day": DAY | {"help": "last UTC day of the files to take (default: --day)"},
     "--month": DAY | {"help": "any day of the one month to export (default: all months)"},
     "--codes": {"type": int, "nargs": "+", "help": "0, 1, 2: last 7, 30, 365 days; 3: all time"},
+    "--index-history": {"action": "store_true", "help": "keep ownership history as a table"},
     "--token-id": {"help": "a token id from 0 to 9999"},
     "--files-per-batch": {"type": int, "help": "largest number of files in a micro-batch"},
     "--poll-every": {"help": 'keep running and look for files this often, such as "1 minute"'},
@@ -115,7 +116,8 @@ def backfill_serving(spark: SparkSession, args: Namespace) -> None:
 
 def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Load the landed files of a day, or of a range of days, into the warehouse."""
-    warehouse.load_warehouse(args.raw, _star(spark, args), args.output, *_days(args))
+    star = _star(spark, args)
+    warehouse.load_warehouse(args.raw, star, args.output, *_days(args), args.index_history)
 
 
 def rebuild_warehouse(spark: SparkSession, args: Namespace) -> None:
@@ -135,7 +137,8 @@ def nightly_run(spark: SparkSession, args: Namespace) -> None:
     """Run the serving load and then the warehouse load, and show a count per stage."""
     pages = read_table(spark, args.input, "listing_pages")
     store, star = _store(spark, args), _star(spark, args)
-    nightly.nightly_run(pages, store, star, args.output, args.run_at or datetime.now(UTC)).show()
+    run_at = args.run_at or datetime.now(UTC)
+    nightly.nightly_run(pages, store, star, args.output, run_at, args.index_history).show()
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -240,10 +243,10 @@ COMMANDS = {
     admit: "--inbox --raw --output",
     load_serving: "--input --store --output --run-at",
     backfill_serving: "--raw --store --output",
-    load_warehouse: "--raw --warehouse --output --day --last-day",
+    load_warehouse: "--raw --warehouse --output --day --last-day --index-history",
     rebuild_warehouse: "--raw --warehouse --output",
     repair_sellers: "--raw --warehouse --day --last-day",
-    nightly_run: "--input --store --warehouse --output --run-at",
+    nightly_run: "--input --store --warehouse --output --run-at --index-history",
     audit: "--store --warehouse",
     reconcile_stores: "--store --warehouse --save-to",
     compact: "--store --warehouse",

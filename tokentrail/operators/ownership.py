@@ -13,6 +13,7 @@ from tokentrail.session import materialize, stage
 SALE_ORDER = ["sold_at", "transaction_id"]
 EVENT_ORDER = ["sold_at", "buyer"]
 EVENT_FIELDS = ["token_id", *EVENT_ORDER]
+EVENT_SCHEMA = "token_id bigint, sold_at timestamp, buyer string"
 
 
 def along_token(trades: DataFrame, **measures: Measure) -> DataFrame:
@@ -59,16 +60,17 @@ def with_tie_size(sales: DataFrame, trades: DataFrame) -> DataFrame:
     return join_aggregate(sales, ties, moment, "left").fillna({"tie_size": 1})
 
 
-def ownership_events(raw: DataFrame) -> DataFrame:
+def ownership_events(raw: DataFrame, *carried: str) -> DataFrame:
     """Who got which token when, from uncleaned rows: a free transfer changes the owner too.
 
-    A row without a buyer hands the token to an unknown owner, which is null.
+    A row without a buyer hands the token to an unknown owner, which is null. The `carried` columns
+    of `raw` are kept.
     """
     parsed = with_parsed(
         raw, token_id=parse_token(F.col("token_text")), sold_at=parse_time(F.col("time_text"))
     )
     return parsed.select(
-        "token_id", "sold_at", empty_to_null(F.col("buyer")).alias("buyer")
+        "token_id", "sold_at", empty_to_null(F.col("buyer")).alias("buyer"), *carried
     ).dropna(subset=["token_id", "sold_at"])
 
 

@@ -35,16 +35,21 @@ def retry_once(load: Callable[[], bool]) -> bool:
 
 
 def nightly_run(
-    pages: DataFrame, serving: Store, star: Store, output_dir: str, run_at: datetime
+    pages: DataFrame,
+    serving: Store,
+    star: Store,
+    output_dir: str,
+    run_at: datetime,
+    index_history: bool = False,
 ) -> DataFrame:
     """Run both loads and return (`stage`, `row_count`), counted from what they wrote."""
     spark = serving.spark
     raw_dir = f"{output_dir}/{RAW_FOLDER}"
-    batch = batch_name(run_at)
+    batch, day = batch_name(run_at), as_utc(run_at).date()
     sales_before, facts_before = serving.read("serving_trades").count(), star.read(FACTS).count()
 
     if retry_once(lambda: load_serving(pages, serving, output_dir, run_at)):
-        retry_once(lambda: load_warehouse(raw_dir, star, output_dir, as_utc(run_at).date()))
+        retry_once(lambda: load_warehouse(raw_dir, star, output_dir, day, day, index_history))
 
     def set_aside(folder: str) -> DataFrame:
         rows = Table(spark, f"{output_dir}/{folder}", "file_name string").read()

@@ -33,6 +33,7 @@ from tokentrail.operators.ownership import (
     token_spans,
 )
 from tokentrail.operators.ranking import first_per_key
+from tokentrail.plans.history import indexed_history
 from tokentrail.plans.members import extend_all
 from tokentrail.schemas import FACT_ID_KEY, FACT_KEY
 from tokentrail.session import materialize, run_together
@@ -63,14 +64,14 @@ def project_fact(encoded: DataFrame) -> DataFrame:
 def infer_sellers(raw: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """The cleaned sales of `raw`, each with the token's previous buyer as `seller`.
 
-    `history` holds the raw rows of all files; leave it out when `raw` is all there is.
+    `history` holds the ownership events of all files; leave it out when `raw` is all there is.
     """
     sales = clean(raw, WAREHOUSE)
     if history is None:
         events = distinct_events(ownership_events(raw))
     else:
         sales = materialize(sales)
-        events = events_around(sales, ownership_events(history))
+        events = events_around(sales, history)
     return attach_sellers(sales, ownership_chain(events))
 
 
@@ -106,10 +107,16 @@ def append_facts(sales: DataFrame, star: Store, output_dir: str) -> None:
 
 
 def load_warehouse(
-    raw_dir: str, star: Store, output_dir: str, first_day: date, last_day: date | None = None
+    raw_dir: str,
+    star: Store,
+    output_dir: str,
+    first_day: date,
+    last_day: date | None = None,
+    index_history: bool = False,
 ) -> bool:
     """The daily load: the files of one UTC day, or of a range of days, with all files as history.
 
+    With `index_history`, each file is parsed once instead of every day; see `indexed_history`.
     Returns False, having written nothing, if those days have no rows.
     """
     landing = LandingFolder(star.spark, raw_dir)
@@ -117,7 +124,11 @@ def load_warehouse(
     if batch.isEmpty():
         log.info("No raw rows from %s to %s", first_day, last_day or first_day)
         return False
-    append_facts(infer_sellers(batch, landing.read()), star, output_dir)
+    if index_history:
+        history = indexed_history(landing, output_dir)
+    else:
+        history = ownership_events(landing.read())
+    append_facts(infer_sellers(batch, history), star, output_dir)
     return True
 
 

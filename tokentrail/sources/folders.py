@@ -49,14 +49,22 @@ class Folder:
         if not self._files.mkdirs(self._entry(name)):
             raise OSError(f"Could not create {self.path}/{name}")
 
-    def names(self, within: str = "", matching: str = "*") -> list[str]:
-        """The entries that match a glob and are not hidden, sorted; none if there is no folder."""
+    def _listed(self, within: str, matching: str) -> dict:
         if not self.exists(within):
-            return []
+            return {}
         wanted = self._hadoop_class("GlobFilter")(matching)
         entries = self._files.listStatus(self._entry(within), wanted)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        named = ((entry.getPath().getName(), entry) for entry in entries)
+        return {name: entry for name, entry in named if not name.startswith(("_", "."))}
+
+    def names(self, within: str = "", matching: str = "*") -> list[str]:
+        """The entries that match a glob and are not hidden, sorted; none if there is no folder."""
+        return sorted(self._listed(within, matching))
+
+    def modified_times(self, matching: str = "*") -> dict[str, int]:
+        """When each of the `names` was last changed, in epoch milliseconds."""
+        entries = self._listed("", matching)
+        return {name: entry.getModificationTime() for name, entry in entries.items()}
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._entry(name), self._entry(new_name)):

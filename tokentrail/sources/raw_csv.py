@@ -36,6 +36,7 @@ WRITE_OPTIONS = DIALECT | {
 ROWS_PER_FILE = 1_000_000
 
 ALL_FILES = "transactions_*.csv"
+FIRST_FILES = "*_????????_??????.csv"
 BATCH_STEM = rf"^.*?{STAMP_PATTERN}"
 CHRONOLOGICAL = ["sold_at", "transaction_hash", "token_id", "buyer"]
 
@@ -85,7 +86,7 @@ class LandingFolder:
 
     def batches(self) -> list[str]:
         """The names of the complete batches, oldest first."""
-        return self.folder.names(matching="*_????????_??????.csv")
+        return self.folder.names(matching=FIRST_FILES)
 
     def has(self, batch: str) -> bool:
         return self.folder.exists(batch)

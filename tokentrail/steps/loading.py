@@ -90,7 +90,8 @@ def dedupe_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest day's cleaned sales with the sellers that all history gives them."""
     raw = _raw(spark, data_dir)
-    return warehouse.infer_sellers(_latest_batch(raw), raw).select(*warehouse.FACT_VALUES)
+    sales = warehouse.infer_sellers(_latest_batch(raw), ownership_events(raw))
+    return sales.select(*warehouse.FACT_VALUES)
 
 
 def all_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

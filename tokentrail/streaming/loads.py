@@ -1,21 +1,12 @@
 """The serving and warehouse loads as streams, which miss no day and load no file twice."""
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tokentrail.operators.cleaning import WAREHOUSE, clean
-from tokentrail.operators.ownership import (
-    attach_sellers,
-    distinct_events,
-    ownership_chain,
-    ownership_events,
-)
+from tokentrail.plans.history import indexed_history
 from tokentrail.plans.serving import backfill_serving
-from tokentrail.plans.warehouse import append_facts
-from tokentrail.session import materialize, stage
-from tokentrail.sources.tables import Store, within_span
+from tokentrail.plans.warehouse import append_facts, infer_sellers
+from tokentrail.sources.tables import Store
 from tokentrail.streaming.feed import Feed
 
 
@@ -24,16 +15,9 @@ def _serving_sink(feed: Feed, output_dir: str, store: Store) -> DataStreamWriter
 
 
 def _warehouse_sink(feed: Feed, output_dir: str, star: Store) -> DataStreamWriter:
-    # Catching up on a backlog reads the history once, not once per micro-batch.
-    @lru_cache(maxsize=1)
-    def chain_of(_landed: tuple[str, ...]) -> DataFrame:
-        chain = ownership_chain(distinct_events(ownership_events(feed.landing.read())))
-        return stage(chain.sortWithinPartitions("sold_at"))
-
     def load(raw: DataFrame, _names: list[str]) -> None:
-        sales = materialize(clean(raw, WAREHOUSE))
-        chain = within_span(chain_of(tuple(feed.landing.batches())), sales, "sold_at")
-        append_facts(attach_sellers(sales, chain), star, output_dir)
+        history = indexed_history(feed.landing, output_dir)
+        append_facts(infer_sellers(raw, history), star, output_dir)
 
     return feed.on_whole_batches(load)
 

@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail.operators.cleaning import WAREHOUSE, clean
-from tokentrail.operators.ownership import EVENT_FIELDS, EVENT_ORDER, history_of, ownership_events
+from tokentrail.operators.ownership import (
+    EVENT_FIELDS,
+    EVENT_ORDER,
+    EVENT_SCHEMA,
+    history_of,
+    ownership_events,
+)
 from tokentrail.operators.sequence import along, earlier_max
 from tokentrail.session import materialize
 from tokentrail.sources.tables import Table
 from tokentrail.streaming.feed import Feed
 
 OWNER_SCHEMA = "token_id bigint, owner string, sold_at timestamp"
-EVENT_SCHEMA = "token_id bigint, sold_at timestamp, buyer string"
 SELLER_SCHEMA = f"file_name string, {EVENT_SCHEMA}, seller string, is_late boolean"
 
 
