@@ -44,14 +44,18 @@ class Intervals:
         """The sales inside the widest interval."""
         return sales.where(self.contains(self.codes[-1]))
 
-    def expand(self, sales: DataFrame) -> DataFrame:
-        """Each sale once per interval that it lies in, with that `interval_code`."""
+    def covering(self) -> Column:
+        """The codes of the intervals in which a sale of `restrict` lies, narrowest first."""
         # The intervals are nested, so a sale lies in its narrowest one and in all that are wider.
-        covering = F.lit([self.codes[-1]])
+        codes = F.lit([self.codes[-1]])
         for index in reversed(range(len(self.codes) - 1)):
             this_and_wider = F.lit(list(self.codes[index:]))
-            covering = F.when(self.contains(self.codes[index]), this_and_wider).otherwise(covering)
-        return self.restrict(sales).withColumn("interval_code", F.explode(covering))
+            codes = F.when(self.contains(self.codes[index]), this_and_wider).otherwise(codes)
+        return codes
+
+    def expand(self, sales: DataFrame) -> DataFrame:
+        """Each sale once per interval that it lies in, with that `interval_code`."""
+        return self.restrict(sales).withColumn("interval_code", F.explode(self.covering()))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per `interval_code`, for reports that show empty intervals too."""

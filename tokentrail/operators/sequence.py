@@ -146,11 +146,12 @@ class _Cuts:
         """Add `_slice`, the number of the key's cuts that lie before the row."""
         places = self.per_key.withColumn("_cuts", F.col("_cuts.place"))
         sliced = rows.join(F.broadcast(places), keys, "left").withColumn("_slice", F.lit(0))
+        place, reached = F.struct(*order), F.col("_slice")
         # An unrolled binary search stays in generated code, where the array is never copied.
         for bit in reversed(range(self.most_per_key.bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            passed = F.get("_cuts", further - 1) < F.struct(*order)
-            sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+            further = reached + (1 << bit)
+            passed = F.get("_cuts", further - 1) < place
+            sliced = sliced.withColumn("_slice", F.when(passed, further).otherwise(reached))
         return sliced
 
     def as_stand_ins(self, keys: list[str]) -> DataFrame:

@@ -18,7 +18,12 @@ UNLOADED_ORDER = ["sold_at", "transaction_hash", "token_id", "buyer", "price"]
 
 
 def _best(sold: DataFrame, tie_order: list[str], intervals: Intervals, count: int) -> DataFrame:
-    return top(intervals.expand(sold), ["interval_code"], [F.desc("profit"), *tie_order], count)
+    # Doubles sort much faster than decimals, which are then only needed to settle ties.
+    order = [F.col("profit").cast("double").desc(), F.desc("profit"), *tie_order]
+    # Only the best of their narrowest interval can also win a wider one.
+    sold = intervals.restrict(sold).withColumn("narrowest", intervals.covering()[0])
+    contenders = top(sold, ["narrowest"], order, count)
+    return top(intervals.expand(contenders), ["interval_code"], order, count)
 
 
 def _as_report(best: DataFrame) -> DataFrame:
