@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail.functions.text import loosely
-from tokentrail.operators.ranking import first_per_key
 from tokentrail.schemas import IDENTIFIER_LIMIT, NAME_LIMIT
 
 # Gives the rows of a stored table by its name.
@@ -64,15 +63,10 @@ DIMENSIONS = (STAR_MARKETS, STAR_ACTIONS, STAR_TIMES, STAR_ADDRESSES)
 
 
 def members_in(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each storable `member` that `sales` use in any role, once per exact spelling.
-
-    A loose dimension has to choose among spellings, so each comes with its first `file_name`.
-    """
+    """Each storable `member` that `sales` use in any role, once per exact spelling."""
     values = F.array(*(role.value_column for role in dimension.roles))
-    uses = sales.withColumn("member", F.explode(values)).where(dimension.fits(F.col("member")))
-    if dimension.loose:
-        return uses.groupBy("member").agg(F.min("file_name").alias("file_name"))
-    return uses.select("member").distinct()
+    uses = sales.select(F.explode(values).alias("member"))
+    return uses.where(dimension.fits(F.col("member"))).distinct()
 
 
 def match_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -80,15 +74,14 @@ def match_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -
     known = stored.toDF("member_id", "stored_member")
     same = dimension.key(F.col("member")) == dimension.key(F.col("stored_member"))
     matched = members.join(known, same, "left")
-    return matched.groupBy(*members.columns).agg(F.min("member_id").alias("member_id"))
+    return matched.groupBy("member").agg(F.min("member_id").alias("member_id"))
 
 
 def absent_members(matched: DataFrame, dimension: Dimension) -> DataFrame:
-    """The unmatched members, once each: in the earliest file's spelling, then the smallest."""
+    """The unmatched members, once each and in their smallest spelling."""
     absent = matched.where(F.col("member_id").isNull())
     if dimension.loose:
-        keyed = absent.withColumn("key", dimension.key(F.col("member")))
-        absent = first_per_key(keyed, ["key"], ["file_name", "member"])
+        absent = absent.groupBy(loosely(F.col("member"))).agg(F.min("member").alias("member"))
     return absent.select("member")
 
 

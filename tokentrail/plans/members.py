@@ -1,59 +1,88 @@
 """Extending stored lookups and dimensions. Stored rows and ids never change."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.operators.dimensions import Dimension, absent_members, match_members, members_in
+from tokentrail.operators.dimensions import (
+    Dimension,
+    absent_members,
+    encode,
+    match_members,
+    members_in,
+)
 from tokentrail.operators.numbering import number_rows
 from tokentrail.schemas import id_column
 from tokentrail.session import materialize, run_together, stage
 from tokentrail.sources.tables import Store
 
 
+@dataclass(frozen=True)
+class Assignment:
+    """The ids of the members that a batch uses in one table.
+
+    `ids` has (`member`, `member_id`) for every spelling in the batch. Sales join it by exact text
+    rather than the whole table under a collation, and Spark broadcasts it when it is small enough.
+    Ids above `last_stored` are new; `added` has their rows, if there are any.
+    """
+
+    dimension: Dimension
+    ids: DataFrame
+    last_stored: int
+    added: DataFrame | None = None
+
+
+Assignments = dict[Dimension, Assignment]
+
+
 def last_id(store: Store, name: str) -> int:
     """The id after which the table's new rows are numbered; 0 if it is empty."""
     return store.highest(name, id_column(name)).first()[0] or 0
 
 
-def assign_ids(
-    store: Store, dimension: Dimension, sales: DataFrame
-) -> tuple[DataFrame, DataFrame | None]:
-    """Give each member that `sales` use its stored id, or else one after the highest stored.
-
-    Returns (`member`, `member_id`, `is_new`) for every spelling in `sales`, and the rows that the
-    table lacks, if any. Sales can then join a map of their own size, by exact text, rather than the
-    whole table under a collation; Spark broadcasts that map when it is small enough.
-    """
+def _assign(store: Store, dimension: Dimension, sales: DataFrame) -> Assignment:
     stored = store.read(dimension.table)
-    matched = materialize(match_members(members_in(sales, dimension), stored, dimension))
-    ids = matched.select("member", "member_id", F.isnull("member_id").alias("is_new"))
-    unknown = ids.where("is_new").drop("member_id")
+    matched, last_stored = run_together(
+        store.spark,
+        [
+            lambda: materialize(match_members(members_in(sales, dimension), stored, dimension)),
+            lambda: last_id(store, dimension.table),
+        ],
+    )
+    unknown = matched.where(F.isnull("member_id")).select("member")
     if unknown.isEmpty():
-        return stage(ids), None
-
-    absent = absent_members(matched, dimension)
-    added = number_rows(absent, ["member"], "member_id", last_id(store, dimension.table))
-    if dimension.loose:
-        new_ids = match_members(unknown, added, dimension)
-    else:
-        new_ids = added.withColumn("is_new", F.lit(True))
-    return stage(ids.where(~F.col("is_new")).unionByName(new_ids)), added.toDF(*stored.columns)
-
-
-def extend(store: Store, dimension: Dimension, sales: DataFrame) -> DataFrame:
-    """Append the members that `sales` use and the table lacks; returns `assign_ids`' map."""
-    ids, added = assign_ids(store, dimension, sales)
-    if added is not None:
-        store.append(dimension.table, added)
-    return ids
-
-
-def extend_all(
-    store: Store, dimensions: Sequence[Dimension], sales: DataFrame
-) -> dict[Dimension, DataFrame]:
-    """`extend` for several tables at once. `sales` is read once per table."""
-    tasks = [partial(extend, store, dimension, sales) for dimension in dimensions]
-    return dict(zip(dimensions, run_together(store.spark, tasks), strict=True))
+        return Assignment(dimension, stage(matched), last_stored)
+
+    added = number_rows(absent_members(matched, dimension), ["member"], "member_id", last_stored)
+    new_ids = match_members(unknown, added, dimension) if dimension.loose else added
+    ids = stage(matched.where(F.isnotnull("member_id")).unionByName(new_ids))
+    return Assignment(dimension, ids, last_stored, added.toDF(*stored.columns))
+
+
+def assign_ids(store: Store, dimensions: Sequence[Dimension], sales: DataFrame) -> Assignments:
+    """Give each member that `sales` use its stored id or a new one, without changing the store.
+
+    `sales` is read once per table.
+    """
+    tasks = [partial(_assign, store, dimension, sales) for dimension in dimensions]
+    return {each.dimension: each for each in run_together(store.spark, tasks)}
+
+
+def extend(store: Store, dimensions: Sequence[Dimension], sales: DataFrame) -> Assignments:
+    """`assign_ids`, and append the new members to their tables."""
+    assignments = assign_ids(store, dimensions, sales)
+    appends = [
+        partial(store.append, dimension.table, each.added)
+        for dimension, each in assignments.items()
+        if each.added is not None
+    ]
+    run_together(store.spark, appends)
+    return assignments
+
+
+def with_ids(sales: DataFrame, assignments: Assignments) -> DataFrame:
+    """Add the assigned id of each of the sales' members."""
+    return encode(sales, {dimension: each.ids for dimension, each in assignments.items()})

@@ -18,7 +18,7 @@ from tokentrail.operators.cleaning import SERVING, clean
 from tokentrail.operators.dimensions import DIMENSIONS, LOOKUPS, Dimension
 from tokentrail.operators.joins import union_all
 from tokentrail.plans import derived, drills, nightly, serving, warehouse
-from tokentrail.plans.members import extend_all
+from tokentrail.plans.members import extend
 from tokentrail.plans.sandbox import (
     build_star,
     changes_by,
@@ -131,9 +131,7 @@ def upsert_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the raw rows' unseen names to the serving lookups; returns every member of the three."""
     store = working_copy(spark, data_dir, [lookup.table for lookup in LOOKUPS])
     sales = clean(read_table(spark, data_dir, "raw_trades"), SERVING)
-    # As one batch, so that a new name takes its smallest spelling whichever file that is in.
-    names = sales.select("market_name", "action_name", "buyer", F.lit("").alias("file_name"))
-    extend_all(store, LOOKUPS, materialize(names))
+    extend(store, LOOKUPS, materialize(sales.select("market_name", "action_name", "buyer")))
 
     def members(lookup: Dimension) -> DataFrame:
         given = read_table(spark, data_dir, lookup.table).toDF("stored_id", "member")
@@ -149,7 +147,7 @@ def upsert_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the raw rows' unseen members to the warehouse dimensions; returns the new members."""
     star = working_copy(spark, data_dir, DIMENSION_TABLES)
     sales = infer_sellers(spark, data_dir).drop("transaction_hash", "price", "token_id")
-    extend_all(star, DIMENSIONS, materialize(sales))
+    extend(star, DIMENSIONS, materialize(sales))
 
     def added(dimension: Dimension) -> DataFrame:
         given = read_table(spark, data_dir, dimension.table).toDF("member_id", "member")

@@ -20,13 +20,13 @@ from tokentrail.operators.dimensions import (
     SERVING_ACTIONS,
     SERVING_ADDRESSES,
     SERVING_MARKETS,
+    Dimension,
     Reader,
     decode,
-    encode,
 )
 from tokentrail.operators.numbering import number_rows
 from tokentrail.operators.ranking import first_per_key
-from tokentrail.plans.members import assign_ids, extend_all, last_id
+from tokentrail.plans.members import Assignment, Assignments, assign_ids, last_id, with_ids
 from tokentrail.session import materialize, run_together
 from tokentrail.sources.listings import extract_sales
 from tokentrail.sources.raw_csv import CHRONOLOGICAL, LandingFolder
@@ -72,58 +72,61 @@ def newer_than_mark(raw: DataFrame, mark: DataFrame) -> DataFrame:
     return raw.where(parse_time(F.col("time_text")) > bound)
 
 
-def unstored_sales(sales: DataFrame, store: Store) -> DataFrame:
-    """One copy of each sale that the store lacks, with its `buyer_id` and whether that `is_new`.
-
-    A sale is a hash, token, time and buyer. Buyers get their ids first, so the slow comparison
-    that ignores case and accents runs once per spelling rather than once per row.
-    """
-    wallets, _ = assign_ids(store, SERVING_ADDRESSES, sales)
-    identified = sales.join(wallets.toDF("buyer", "buyer_id", "is_new"), "buyer")
-    stored = within_span(store.read(TRADES), sales, "sold_at").select(*STORED_SALE_KEY).distinct()
-    copies = first_per_key(identified, STORED_SALE_KEY, COPY_PREFERENCE)
-    return copies.join(stored, STORED_SALE_KEY, "left_anti")
+def _append_new_names(store: Store, assignment: Assignment, sales: DataFrame) -> None:
+    """Store the new names of `sales`, which carry their ids, as the earliest file spells them."""
+    if assignment.added is None:
+        return
+    table, (role,) = assignment.dimension.table, assignment.dimension.roles
+    preference = ["file_name", role.value_column]
+    uses = sales.where(F.col(role.id_column) > assignment.last_stored)
+    names = first_per_key(uses.select(role.id_column, *preference), [role.id_column], preference)
+    store.append(table, names.drop("file_name").toDF(*assignment.added.columns))
 
 
-def _append_new_buyers(sales: DataFrame, store: Store) -> None:
-    """Store the new buyers of `unstored_sales`, spelled as the earliest file has them."""
-    spellings = sales.where("is_new").select("buyer_id", "file_name", "buyer")
-    if not spellings.isEmpty():
-        chosen = first_per_key(spellings, ["buyer_id"], ["file_name", "buyer"])
-        addresses = chosen.drop("file_name").toDF("address_id", "address")
-        store.append(SERVING_ADDRESSES.table, addresses)
+def _extend_lookup(store: Store, lookup: Dimension, sales: DataFrame) -> Assignments:
+    assignments = assign_ids(store, [lookup], sales)
+    _append_new_names(store, assignments[lookup], with_ids(sales, assignments))
+    return assignments
 
 
-def _append_fit_sales(fit: DataFrame, store: Store) -> None:
-    unstored = unstored_sales(fit, store)
-    sales = number_rows(unstored, CHRONOLOGICAL, "transaction_id", last_id(store, TRADES))
-    if sales.isEmpty():
-        log.info("The serving store already holds every sale of this load")
-        return
-    ids, _ = run_together(
+def _append_unstored(sales: DataFrame, buyers: Assignment, store: Store) -> None:
+    """Append sales that are not stored yet, after every name that they refer to."""
+    numbered, markets, actions, _ = run_together(
         store.spark,
         [
-            lambda: extend_all(store, (SERVING_MARKETS, SERVING_ACTIONS), sales),
-            lambda: _append_new_buyers(sales, store),
+            lambda: number_rows(sales, CHRONOLOGICAL, "transaction_id", last_id(store, TRADES)),
+            lambda: _extend_lookup(store, SERVING_MARKETS, sales),
+            lambda: _extend_lookup(store, SERVING_ACTIONS, sales),
+            lambda: _append_new_names(store, buyers, sales),
         ],
     )
-    store.append(TRADES, in_table_shape(encode(sales, ids), TRADES))
+    store.append(TRADES, in_table_shape(with_ids(numbered, markets | actions), TRADES))
 
 
 def append_sales(cleaned: DataFrame, store: Store, output_dir: str) -> None:
-    """Append the cleaned sales that the store lacks, with ids rising in time order.
+    """Append one copy of each cleaned sale that the store lacks, with ids rising in time order.
+
+    A sale is a hash, token, time and buyer. Buyers get their ids before copies are compared, so the
+    slow match that ignores case and accents runs once per spelling rather than once per row.
 
     Sales that would break the tables' constraints go to the quarantine with their reason.
     `cleaned` is read several times and should be materialized.
     """
     fit, unfit = split_unfit(cleaned, serving_rules())
-    run_together(
+    buyers, stored, _ = run_together(
         store.spark,
         [
-            lambda: _append_fit_sales(fit, store),
+            lambda: assign_ids(store, [SERVING_ADDRESSES], fit),
+            lambda: within_span(store.read(TRADES), fit, "sold_at").select(*STORED_SALE_KEY),
             lambda: quarantine(unfit, f"{output_dir}/{SERVING_QUARANTINE}"),
         ],
     )
+    chosen = first_per_key(with_ids(fit, buyers), STORED_SALE_KEY, COPY_PREFERENCE)
+    sales = materialize(chosen.join(stored.distinct(), STORED_SALE_KEY, "left_anti"))
+    if sales.isEmpty():
+        log.info("The serving store already holds every sale of this load")
+        return
+    _append_unstored(sales, buyers[SERVING_ADDRESSES], store)
 
 
 def backfill_serving(raw: DataFrame, store: Store, output_dir: str) -> None:

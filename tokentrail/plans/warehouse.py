@@ -22,7 +22,6 @@ from tokentrail.operators.dimensions import (
     STAR_TIMES,
     Reader,
     decode,
-    encode,
 )
 from tokentrail.operators.ownership import (
     attach_sellers,
@@ -34,7 +33,7 @@ from tokentrail.operators.ownership import (
 )
 from tokentrail.operators.ranking import first_per_key
 from tokentrail.plans.history import indexed_history
-from tokentrail.plans.members import extend_all
+from tokentrail.plans.members import Assignment, extend, with_ids
 from tokentrail.schemas import FACT_ID_KEY, FACT_KEY
 from tokentrail.session import materialize, run_together
 from tokentrail.sources.raw_csv import LandingFolder
@@ -75,20 +74,15 @@ def infer_sellers(raw: DataFrame, history: DataFrame | None = None) -> DataFrame
     return attach_sellers(sales, ownership_chain(events))
 
 
-def _append_fit_facts(fit: DataFrame, star: Store) -> None:
-    ids = extend_all(star, DIMENSIONS, fit)
-    encoded = encode(first_per_key(fit, FACT_KEY, COPY_PREFERENCE), ids)
+def _unstored(facts: DataFrame, star: Store, times: Assignment) -> DataFrame:
+    """The encoded facts whose key the star lacks."""
+    if star.is_empty(FACTS):
+        return facts
     # Only a fact at a time that was stored before can itself be stored.
-    old_times = ids[STAR_TIMES].where(~F.col("is_new")).select(F.col("member_id").alias("time_id"))
+    time_id = F.col("member_id").alias("time_id")
+    old_times = times.ids.select(time_id).where(F.col("time_id") <= times.last_stored)
     stored = within_span(star.read(FACTS), old_times, "time_id")
-    if not stored.isEmpty():
-        candidates = stored.join(old_times, "time_id", "left_semi")
-        encoded = encoded.join(candidates, FACT_ID_KEY, "left_anti")
-    facts = materialize(project_fact(encoded))
-    if facts.isEmpty():
-        log.info("The warehouse already holds every fact of this load")
-        return
-    star.append(FACTS, facts.sortWithinPartitions("time_id"))
+    return facts.join(stored.join(old_times, "time_id", "left_semi"), FACT_ID_KEY, "left_anti")
 
 
 def append_facts(sales: DataFrame, star: Store, output_dir: str) -> None:
@@ -97,13 +91,19 @@ def append_facts(sales: DataFrame, star: Store, output_dir: str) -> None:
     Sales that would break the tables' constraints go to the quarantine with their reason.
     """
     fit, unfit = split_unfit(materialize(sales), warehouse_rules())
-    run_together(
+    assignments, _ = run_together(
         star.spark,
         [
-            lambda: _append_fit_facts(fit, star),
+            lambda: extend(star, DIMENSIONS, fit),
             lambda: quarantine(unfit, f"{output_dir}/{WAREHOUSE_QUARANTINE}"),
         ],
     )
+    chosen = with_ids(first_per_key(fit, FACT_KEY, COPY_PREFERENCE), assignments)
+    facts = materialize(project_fact(_unstored(chosen, star, assignments[STAR_TIMES])))
+    if facts.isEmpty():
+        log.info("The warehouse already holds every fact of this load")
+        return
+    star.append(FACTS, facts.sortWithinPartitions("time_id"))
 
 
 def load_warehouse(
@@ -161,6 +161,6 @@ def repair_sellers(star: ParquetStore, arrived: DataFrame, history: DataFrame) -
         .where(~seller.eqNullSafe(F.col("old_seller")))
     )
     if not changed.isEmpty():
-        ids = extend_all(star, [replace(STAR_ADDRESSES, roles=(SELLER,))], changed)
-        star.table(FACTS).update(project_fact(encode(changed, ids)), FACT_ID_KEY)
+        sellers = extend(star, [replace(STAR_ADDRESSES, roles=(SELLER,))], changed)
+        star.table(FACTS).update(project_fact(with_ids(changed, sellers)), FACT_ID_KEY)
     return changed.select(*FACT_ID_KEY, "old_seller")

@@ -34,7 +34,7 @@ def summary_cards(
     """The period summary as display text, with the image and rarity of the highest sale."""
     trades = read_table(spark, data_dir, "serving_trades")
     cards = summary.for_display(summary.period_summary(trades, Intervals(as_of, codes)))
-    return as_cards(cards, read_table(spark, data_dir, "token_payloads"))
+    return as_cards(cards, read_payloads(spark, data_dir))
 
 
 def rolling_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +99,7 @@ def resale_cards(
     spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF, codes: Codes = ALL_CODES
 ) -> DataFrame:
     """The top resales with each token's image and rarity."""
-    payloads = read_table(spark, data_dir, "token_payloads")
-    return as_cards(top_resales(spark, data_dir, as_of, codes), payloads)
+    return as_cards(top_resales(spark, data_dir, as_of, codes), read_payloads(spark, data_dir))
 
 
 def raw_top_resales(

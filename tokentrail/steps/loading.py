@@ -33,7 +33,7 @@ from tokentrail.plans import warehouse
 from tokentrail.plans.members import extend, last_id
 from tokentrail.plans.sandbox import build_star, working_copy
 from tokentrail.schemas import DIMENSION_TABLES
-from tokentrail.session import materialize, work_folder
+from tokentrail.session import materialize, stage, work_folder
 from tokentrail.sources.tables import ParquetStore, read_table
 
 
@@ -57,7 +57,7 @@ def _matched(sales: DataFrame, data_dir: str, dimension: Dimension) -> DataFrame
 
 
 def _with_stored_ids(sales: DataFrame, data_dir: str, dimensions: Sequence[Dimension]) -> DataFrame:
-    ids = {dimension: materialize(_matched(sales, data_dir, dimension)) for dimension in dimensions}
+    ids = {dimension: stage(_matched(sales, data_dir, dimension)) for dimension in dimensions}
     return encode(sales, ids)
 
 
@@ -122,7 +122,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the address dimension after the raw rows' buyers and sellers are added to it."""
     star = working_copy(spark, data_dir, [STAR_ADDRESSES.table])
-    extend(star, STAR_ADDRESSES, warehouse.infer_sellers(_raw(spark, data_dir)))
+    extend(star, [STAR_ADDRESSES], warehouse.infer_sellers(_raw(spark, data_dir)))
     return star.read(STAR_ADDRESSES.table)
 
 
