@@ -1,7 +1,9 @@
 """The streams give their batch result however files are grouped and whenever a job dies."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from pathlib import Path
+from queue import Queue
 from threading import current_thread, main_thread
 
 import pytest
@@ -125,3 +127,21 @@ def test_sales_that_are_not_timely_go_to_the_side_table(spark, tmp_path):
     assert totals.hourly_markets(feed, str(tmp_path)).count() == 2
     set_aside = spark.read.parquet(f"{tmp_path}/untimely").select("sold_at")
     assert sorted(rows_of(set_aside)) == [(at(time),) for time in untimely]
+
+
+def test_a_polling_job_takes_batches_as_they_land(spark, tmp_path):
+    landing = LandingFolder(spark, tmp_path / "raw", rows_per_file=1)
+    feed = Feed(landing, f"{tmp_path}/checkpoints", poll_every="200 milliseconds")
+    taken = Queue()
+    sink = feed.on_whole_batches(lambda raw, names: taken.put((names, raw.count())))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(feed.run, counts=sink)
+        try:
+            for day in (1, 2):
+                landing.land(frame(spark, [raw_row(file=batch(day))] * 3, "raw_trades"))
+                assert taken.get(timeout=120) == ([batch(day)], 3)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    job.result()

@@ -4,11 +4,13 @@ Every pass is a join and an aggregate, and no node's neighbours are ever gathere
 State is written to shared storage between passes, so plans stay short and survive lost executors.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail.operators.joins import join_aggregate
-from tokentrail.session import stage
+from tokentrail.session import stage, work_folder
 
 
 def _reversed(edges: DataFrame) -> DataFrame:
@@ -53,20 +55,17 @@ def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Of several sources at the same distance, the lowest counts.
     """
     edges = stage(edges.distinct())
-    frontier = stage(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    levels = [frontier]
-    while not frontier.isEmpty():
-        frontier = stage(
+    folder = work_folder(edges.sparkSession, "levels")
+    level = sources.select("node", F.col("node").alias("source"))
+    reader = edges.sparkSession.read.schema(level.schema)
+    for hops in count():
+        level.write.parquet(f"{folder}/hops={hops}")
+        frontier, reached = reader.parquet(f"{folder}/hops={hops}"), reader.parquet(folder)
+        if frontier.isEmpty():
+            return reached.select("node", F.col("hops").cast("int"), "source")
+        level = (
             edges.join(frontier, "node")
             .groupBy(F.col("other").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-            .join(_as_one_scan(levels), "node", "left_anti")
+            .agg(F.min("source").alias("source"))
+            .join(reached, "node", "left_anti")
         )
-        levels.append(frontier)
-    return _as_one_scan(levels)
-
-
-def _as_one_scan(staged: list[DataFrame]) -> DataFrame:
-    """The union of staged tables, as a plan that does not grow with their number."""
-    folders = {file.rpartition("/")[0] for table in staged for file in table.inputFiles()}
-    return staged[0].sparkSession.read.schema(staged[0].schema).parquet(*folders)

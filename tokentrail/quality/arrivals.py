@@ -7,7 +7,7 @@ from tokentrail.functions.times import batch_time, parse_time
 from tokentrail.operators.calendar import fill_gaps
 from tokentrail.operators.cleaning import KEPT, SERVING, WAREHOUSE, assess, clean
 from tokentrail.schemas import RAW_FIELDS, VOLUME
-from tokentrail.session import materialize
+from tokentrail.session import materialize, stage
 from tokentrail.sources.inbox import split_records, with_fields
 from tokentrail.sources.listings import extract_sales, is_good_fetch
 from tokentrail.sources.tables import within_span
@@ -88,7 +88,7 @@ def late_sales_audit(raw: DataFrame, trades: DataFrame) -> DataFrame:
     # This window sees one row per file.
     earlier_files = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     mark = F.greatest(F.max("latest").over(earlier_files), F.col("stored_mark"))
-    marks = materialize(
+    marks = stage(
         sales.groupBy("file_name")
         .agg(F.max("sold_at").alias("latest"))
         .withColumn("stored_mark", trades.agg(F.max("sold_at")).scalar())
