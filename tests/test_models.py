@@ -10,7 +10,7 @@ import pytest
 
 from tests.builders import frame, trade
 from tests.comparing import connect, rows_of
-from tokentrail.models import price_index, queries
+from tokentrail.models import price_index, queries, segments
 from tokentrail.operators.sql import TRADES, month
 
 LABELLED = f"""(
@@ -160,6 +160,12 @@ def test_segments_are_tight_clusters_of_the_wallets_habits(spark, data_dir):
     assert own.sum() <= (points**2).sum() / 2
 
 
+def test_wallets_that_are_all_alike_share_one_segment(spark):
+    sales = [trade(number, "2024-01-05", number, number, 10) for number in range(3)]
+    wallets = segments.wallet_segments(frame(spark, sales, "serving_trades"))
+    assert [row.segment for row in wallets.collect()] == [0, 0, 0]
+
+
 @BOTH_FOLDERS
 def test_forecasts_stand_beside_the_true_counts_and_the_baseline(spark, data_dir):
     statement = f"""

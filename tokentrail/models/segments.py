@@ -33,7 +33,9 @@ def wallet_habits(trades: DataFrame) -> DataFrame:
 def wallet_segments(trades: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """`wallet_habits` with each wallet's `segment`, from 0."""
     habits = materialize(wallet_habits(trades))
-    if habits.isEmpty():
+    # Spark's k-means fails unless at least two points differ.
+    ranges = habits.agg(*(F.max(name) > F.min(name) for name in habits.columns[1:]))
+    if not any(ranges.first()):
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumns(
         {"log_count": F.log1p("purchase_count"), "log_price": F.log1p("mean_price")}

@@ -102,7 +102,7 @@ def events_around(sales: DataFrame, history: DataFrame) -> DataFrame:
     """The `distinct_events` that can decide who sold in `sales`.
 
     Of all that happened to a token before its first sale here, only the last event matters. Each
-    task reduces those years to one row, so what is shuffled follows the batch, not the history.
+    task reduces those years to one row, so only the time span that the sales cover is shuffled.
     """
     event = F.struct(*EVENT_ORDER)
     return (
