@@ -1,11 +1,16 @@
 """The corpus operators with their production settings, on a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokentrail.llm.exact_dedup import find_copies
+from tokentrail.llm.jaccard_join import link_documents
+from tokentrail.llm.language import identify, train_identifier
+from tokentrail.llm.lm_scoring import score_documents
 from tokentrail.llm.mixing import plan_mix
 from tokentrail.llm.packing import cut_pieces, pack
+from tokentrail.llm.personal_data import find_personal_data, train_detector
+from tokentrail.llm.personal_spans import CERTAIN
 from tokentrail.llm.token_files import read_token_files, write_token_files
 from tokentrail.llm.tokenizing import tokenizer_file
 from tokentrail.session import prepare, work_folder
@@ -18,6 +23,49 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/documents.parquet")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is held out, by the checksum of its id; never if it has none."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % folds
+    return remainder.eqNullSafe(fold).alias("held_out")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by a model that has not seen a held-out quarter of them."""
+    docs = read_documents(spark, folder).select("doc_id", _in_fold(2, 4), "text", "lang")
+    return identify(docs, train_identifier(docs.where(~F.col("held_out")))).drop("text", "lang")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts of the standard forms, and all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    certain = F.filter("spans", lambda span: span.certain)
+    return find_personal_data(docs, train_detector(docs)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in CERTAIN),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under models of the corpus without a held-out tenth."""
+    docs = read_documents(spark, folder).select("doc_id", _in_fold(0, 10), "text")
+    return score_documents(docs, docs.where(~F.col("held_out")))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents that share 90% of their three-word shingles."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return link_documents(docs, shingle_words=3, percent=90)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, which of its exact copies stays, and how many there are."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
