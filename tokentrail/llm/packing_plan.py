@@ -67,7 +67,7 @@ def solve_repeats(combined: np.ndarray, histogram: np.ndarray) -> np.ndarray:
             amounts = np.maximum(amounts + steps.min() * (free - amounts), 0)
             staying = np.arange(len(active)) != blocked[steps.argmin()]
             active, amounts, columns = active[staying], amounts[staying], columns[staying]
-    return np.bincount(active, amounts, len(combined))
+    return np.bincount(active, amounts * scale, len(combined))
 
 
 def _draw(classes: list[range], repeats: int, stock: list[int], window: int) -> Iterator[Layout]:
