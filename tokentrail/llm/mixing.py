@@ -118,8 +118,8 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
     shuffled = (
         documents.where((F.col("size") > 0) & (F.col("quota") > 0))
         .select("row", "stream", "size", "quota", "identity", F.explode(epochs).alias("epoch"))
-        .withColumn("draw", F.xxhash64("identity", "epoch", F.lit(seed)))
-        .withColumn("section", F.col("epoch") * lanes + F.pmod("draw", F.lit(lanes)))
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("identity", "epoch", F.lit(seed)), 2))
+        .withColumn("section", F.col("epoch") * lanes + _div("draw", 2**62 // lanes + 1))
     )
     placed = with_total_before(shuffled, "at", F.col("size"), "stream", "section", ["draw", "row"])
     at, block = F.col("at"), F.col("block")

@@ -3,6 +3,7 @@
 Standard forms of addresses and numbers always count. Beyond them, loose generators propose
 overlapping candidates, the trees score each by its format and context, and those above their kind's
 calibrated threshold are chosen, the likeliest first, where they overlap nothing chosen before.
+A candidate may only widen a standard form of its own kind, as for an address with accents.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ FINDING = pa.struct(
     }
 )
 CANDIDATES_PER_CALL = 4096
+# A character belongs to a standard form's kind, by its index, or is one of these.
+FREE, TAKEN = -1, -2
 
 
 class Finding(NamedTuple):
@@ -65,12 +68,13 @@ class Detector:
 
     def find(self, text: str) -> list[Finding]:
         found = [Finding(*span, 1.0, True) for span in certain_spans(text)]
-        covered = np.zeros(len(text), bool)
+        owners = np.full(len(text), FREE, np.int8)
         for finding in found:
-            covered[finding.start : finding.end] = True
+            owners[finding.start : finding.end] = KINDS.index(finding.kind)
         for finding in sorted(self._likely(text), key=lambda it: (-it.score, it.start, -it.end)):
-            if not covered[finding.start : finding.end].any():
-                covered[finding.start : finding.end] = True
+            stretch = owners[finding.start : finding.end]
+            if set(stretch.tolist()) - {KINDS.index(finding.kind)} == {FREE}:
+                stretch[:] = TAKEN
                 found.append(finding)
         return sorted(found, key=lambda it: (KINDS.index(it.kind), it.start))
 

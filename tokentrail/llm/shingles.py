@@ -26,7 +26,7 @@ def shingle_hashes(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray
     """
     words = Words.of(texts)
     distinct, indices = words.distinct()
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_pylist()), np.uint64)
+    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(distinct)), np.uint64)
     # Blanks after each text fill up a short one's shingle.
     blanks = length - 1
     padded = np.insert(hashed[indices], words.text_offsets[1:].repeat(blanks), 0)

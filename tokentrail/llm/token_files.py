@@ -33,6 +33,7 @@ from tokentrail.llm.arrays import Batches, as_binary, run_offsets, text_chunks
 from tokentrail.llm.rows import id_cuts, range_number
 from tokentrail.llm.runtime import map_batches, shuffle_partitions
 from tokentrail.llm.tokenizing import ID, Encoder, encoder_for, share_tokenizer
+from tokentrail.sources.folders import Folder
 
 MAGIC = b"S8B1"
 HEADER = struct.Struct("<4s4I4x")
@@ -99,6 +100,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     empty manifest. The executors must be able to open `folder` with PyArrow.
     """
     spark = docs.sparkSession
+    Folder(spark, folder).create()
     folder, definition = _qualified(spark, folder), share_tokenizer(spark, tokenizer_path)
 
     def write(batches: Batches) -> Batches:
