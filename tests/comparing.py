@@ -9,17 +9,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tokentrail.schemas import TABLE_SCHEMAS
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with one view per table in `data_dir`."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
