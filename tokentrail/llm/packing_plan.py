@@ -15,7 +15,7 @@ import numpy as np
 
 # Lengths are rounded up to this many classes, of which at most `DEPTH` make a combination.
 CLASSES = 256
-DEPTH = 4
+DEPTH = 3
 
 
 class Layout(NamedTuple):
