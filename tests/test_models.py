@@ -10,7 +10,7 @@ import pytest
 
 from tests.builders import frame, trade
 from tests.comparing import connect, rows_of
-from tokentrail.models import price_index, queries, segments
+from tokentrail.models import fair_price, price_index, queries, segments
 from tokentrail.operators.sql import TRADES, month
 
 LABELLED = f"""(
@@ -103,6 +103,22 @@ def test_fair_prices_beat_the_recent_median_without_seeing_the_prices(spark, sam
     assert list(again.predicted_price) == pytest.approx(list(priced.predicted_price), rel=1e-9)
 
 
+def test_a_dear_token_is_priced_in_full_and_wild_prices_move_no_other(spark, tmp_path):
+    def price(token: int, day: int) -> int:
+        is_wild = token in (1, 2, 3) and day == token
+        return 5000 if token == 0 else 10**12 if is_wild else 100
+
+    days = [(token, day) for token in range(20) for day in range(1, 11)]
+    rows = [
+        trade(number, f"2024-01-{day:02}", token, 1, price(token, day))
+        for number, (token, day) in enumerate(days)
+    ]
+    sales, path = frame(spark, rows, "serving_trades"), str(tmp_path)
+    assert fair_price.train(sales, frame(spark, [], "token_payloads"), path)
+    predicted = dict(rows_of(fair_price.predict(sales, path)["token_id", "predicted_price"]))
+    assert predicted == pytest.approx(dict.fromkeys(range(20), 100) | {0: 5000}, rel=0.05)
+
+
 def test_every_later_sale_gets_a_finite_price(spark, awkward_dir):
     priced = run(queries.price_model, spark, awkward_dir, "transaction_id")
     statement = f"SELECT transaction_id FROM {TRADES} WHERE price > 0 AND sold_at >= '2024-11-21'"

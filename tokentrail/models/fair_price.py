@@ -1,35 +1,33 @@
 """A token's fair price: the market's current level times a premium learned for the token.
 
-The premium is a ridge regression of the log price, relative to its day's median, on the token's
-traits and rarity, the market, the action and what the token's other sales fetched.
+The premium, a log price relative to its day's median, has two parts. A ridge regression explains it
+by the token's traits and rarity, the market and the action. The median of what that leaves over in
+the token's own sales is added. Neither is bounded, yet staged and mistyped prices move neither:
+the regression weighs a sale down by its error, and a median ignores a minority.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail.session import materialize, stage
 from tokentrail.sources.folders import Folder
 from tokentrail.sources.metadata import current_profiles
 
-NUMBERS = ["ranked", "log_rank", "record"]
+NUMBERS = ["ranked", "log_rank"]
 TERM_BUCKETS = 512
 RIDGE_PENALTY = 0.01
-# The market's current level is taken from this many of the latest days with sales.
 LEVEL_DAYS = 10
-# Staged and mistyped prices are pulled in to this distance, in logs, from the day's median.
-PREMIUM_LIMIT = 1.5
-# A token's own record counts as if it also had this many sales at exactly the going price.
+# A sale that is off by this much, in logs, has half the weight in the next of the fits.
+ERROR_SCALE = 0.5
+FITS = 3
+# A token's own record counts as if it also had this many sales at exactly the regression's price.
 PRIOR_SALES = 2
 
 
-def _features(sales: DataFrame, tokens: DataFrame, own_premium: Column | None = None) -> DataFrame:
-    """The model's inputs. A training sale passes `own_premium` to be left out of its own record."""
-    premiums, count = F.zeroifnull("premium_sum"), F.zeroifnull("sale_count")
-    if own_premium is not None:
-        premiums, count = premiums - own_premium, count - 1
+def _features(sales: DataFrame, tokens: DataFrame) -> DataFrame:
     context = (F.concat(F.lit(f"{name}:"), F.col(name)) for name in ("market_id", "action_id"))
     is_ranked = F.coalesce(F.col("rarity_rank") > 0, F.lit(False))
     return sales.join(tokens, "token_id", "left").withColumns(
@@ -37,7 +35,6 @@ def _features(sales: DataFrame, tokens: DataFrame, own_premium: Column | None =
             "terms": F.concat(F.array(*context), F.coalesce("terms", F.array())),
             "ranked": is_ranked,
             "log_rank": F.when(is_ranked, F.log("rarity_rank")).otherwise(0.0),
-            "record": premiums / (count + PRIOR_SALES),
         }
     )
 
@@ -49,41 +46,64 @@ def _day_levels(sales: DataFrame) -> DataFrame:
     )
 
 
-def _token_table(examples: DataFrame, payloads: DataFrame) -> DataFrame:
-    """What the model knows of each token: its traits and rarity and the premiums it fetched."""
-    records = examples.groupBy("token_id").agg(
-        F.sum("premium").alias("premium_sum"), F.count("*").alias("sale_count")
-    )
+def _profiles(payloads: DataFrame) -> DataFrame:
     terms = F.transform("traits", lambda each: F.concat_ws("=", each.trait_type, each.trait_value))
-    profiles = current_profiles(payloads).select("token_id", "rarity_rank", terms.alias("terms"))
-    return records.join(profiles, "token_id", "full")
+    return current_profiles(payloads).select("token_id", "rarity_rank", terms.alias("terms"))
+
 
+def _fit_robustly(examples: DataFrame) -> LinearRegressionModel:
+    """Least squares, reweighted for a Cauchy loss and starting from "no premium"."""
+    regression = LinearRegression(
+        labelCol="premium", weightCol="weight", regParam=RIDGE_PENALTY, solver="normal"
+    )
+    weight = 1 / (1 + ((F.col("premium") - F.col("prediction")) / ERROR_SCALE) ** 2)
+    fitted = examples.withColumn("prediction", F.lit(0.0))
+    for _ in range(FITS):
+        model = regression.fit(fitted.select("features", "premium", weight.alias("weight")))
+        fitted = model.transform(examples)
+    return model
+
+
+def _records(fitted: DataFrame) -> DataFrame:
+    """Each token's `record`: the median error of the regression in its sales and the prior ones."""
+    errors = fitted.select("token_id", (F.col("premium") - F.col("prediction")).alias("error"))
+    prior = F.explode(F.lit([0.0] * PRIOR_SALES))
+    middles = F.percentile_approx("error", [0.5, 0.5001])
+    return (
+        errors.union(fitted.select("token_id").distinct().select("token_id", prior))
+        .groupBy("token_id")
+        .agg(((middles[0] + middles[1]) / 2).alias("record"))
+    )
 
-def train(sales: DataFrame, payloads: DataFrame, path: str) -> bool:
-    """Fit the model to `sales`, all priced above zero, and save it; False if there are none."""
+
+def train(sales: DataFrame, payloads: DataFrame, path: str, level_days: int = LEVEL_DAYS) -> bool:
+    """Fit the model to `sales`, all priced above zero, and save it; False if there are none.
+
+    Premiums are learned from all sales. The market's current level is the median of the latest
+    `level_days` days with sales: fewer follow a moving market sooner, and more are steadier.
+    """
     days = materialize(_day_levels(sales))
-    latest = days.orderBy(F.desc("sale_day")).limit(LEVEL_DAYS)
+    latest = days.orderBy(F.desc("sale_day")).limit(level_days)
     level = latest.agg(F.percentile("level", 0.5, F.col("sales"))).first()[0]
     if level is None:
         return False
 
-    premium = F.log("price") - F.col("level")
-    limited = F.greatest(F.least(premium, F.lit(PREMIUM_LIMIT)), F.lit(-PREMIUM_LIMIT))
-    same_day = F.to_date("sold_at") == F.col("sale_day")
-    examples = sales.join(F.broadcast(days), same_day).withColumn("premium", limited)
-    tokens = stage(_token_table(examples, payloads))
-    training = _features(examples, tokens, F.col("premium")).select("terms", *NUMBERS, "premium")
-
-    price = f"exp({level!r}D + greatest(least(prediction, {PREMIUM_LIMIT}), -{PREMIUM_LIMIT}))"
-    stages = [
+    profiles = stage(_profiles(payloads))
+    encoders = [
         HashingTF(inputCol="terms", outputCol="hashed", numFeatures=TERM_BUCKETS, binary=True),
         VectorAssembler(inputCols=["hashed", *NUMBERS], outputCol="features"),
-        LinearRegression(labelCol="premium", regParam=RIDGE_PENALTY, solver="normal"),
-        SQLTransformer(statement=f"SELECT *, {price} AS predicted_price FROM __THIS__"),
     ]
-    model = Pipeline(stages=stages).fit(materialize(training))
+    leveled = sales.join(F.broadcast(days), F.to_date("sold_at") == F.col("sale_day"))
+    encoded = PipelineModel(encoders).transform(_features(leveled, profiles))
+    premium = (F.log("price") - F.col("level")).alias("premium")
+    examples = materialize(encoded.select("token_id", "features", premium))
+    regression = _fit_robustly(examples)
+
+    price = f"exp({level!r}D + prediction + zeroifnull(record))"
+    pricing = SQLTransformer(statement=f"SELECT *, {price} AS predicted_price FROM __THIS__")
+    tokens = _records(regression.transform(examples)).join(profiles, "token_id", "full")
     with Folder(sales.sparkSession, path).publishing() as staging:
-        model.save(f"{staging}/regression")
+        PipelineModel([*encoders, regression, pricing]).save(f"{staging}/regression")
         tokens.write.parquet(f"{staging}/tokens")
     return True
 
