@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 def parse_document(text: Column) -> Column:
     """`text` as a variant; null unless the whole of it is one JSON value."""
-    # The parser stops after the first value. Inside brackets, trailing junk is a syntax error.
-    enclosed = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
-    return field(enclosed, "$[0].document")
+    # The parser stops after the first value, so the text is parsed as the first of two in a list.
+    # Only one whole value leaves the seal second, and no text can forge its own digest.
+    seal = F.md5(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+
+    def unseal(values: Column) -> Column:
+        return F.when(F.try_variant_get(values, "$[1]", "string") == seal, field(values, "$[0]"))
+
+    return F.transform(F.array(sealed), unseal)[0]
 
 
 def field(document: Column, path: str) -> Column:
