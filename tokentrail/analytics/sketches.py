@@ -22,6 +22,7 @@ QUANTILE_ACCURACY = 1000
 # Below this amount a double still holds every cent.
 EXACT_DOUBLE_LIMIT = 10**13
 
+MERGING_TASKS = 512
 # Tracking this many values keeps a count's error far below the gap around the threshold.
 TRACKED_VALUES = 10_000
 HOT_SHARE = 0.0075
@@ -79,13 +80,18 @@ def hot_keys(raw: DataFrame) -> DataFrame:
     }
     # No more values than this can each have the threshold's share.
     candidates = F.lit(int(1 / HOT_SHARE) + 1)
-    frequent = F.call_function("approx_top_k", F.col("member"), candidates, F.lit(TRACKED_VALUES))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("member"), F.lit(TRACKED_VALUES))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_VALUES))
+    frequent = F.call_function("approx_top_k_estimate", merged, candidates)
+    # Each of several tasks merges a share of the sketches before one per kind merges theirs.
     return (
-        raw.withColumns(keys)
-        .unpivot([], list(keys), "kind", "member")
+        raw.withColumns(keys | {"share": F.spark_partition_id() % MERGING_TASKS})
+        .unpivot("share", list(keys), "kind", "member")
         .dropna()
+        .groupBy("kind", "share")
+        .agg(sketch.alias("sketch"), F.count("*").alias("values"))
         .groupBy("kind")
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_count"))
+        .agg(frequent.alias("frequent"), F.sum("values").alias("total_count"))
         .select("kind", F.inline("frequent").alias("member", "count_estimate"), "total_count")
         .where(F.col("count_estimate") >= HOT_SHARE * F.col("total_count"))
     )
