@@ -131,6 +131,20 @@ def _csv_text(rng: random.Random, number: int) -> str | None:
     return (variants + [whole] * 3)[number]
 
 
+def _stored_facts(rng: random.Random, trades: list[tuple]) -> list[tuple]:
+    """Facts over few ids, some stray and some standing twice, that share sales with `trades`."""
+    served = [row for row in trades if row[2] == at("2024-12-21")]
+    return [
+        (
+            *map(rng.choice, ([4, 9, 6, 5, 5, 5, 5, 70], [2, 8, 5, 3, 3, 80], [None, 2, 8, 5, 90])),
+            token,
+            *map(rng.choice, ([3, 4, 5] * 5 + [1], [2] * 15 + [30], [1.5, 2.125, 0.0, 9.0, -1.0])),
+            hash,
+        )
+        for _, hash, _, _, _, token, _, _ in rng.choices(served, k=300)
+    ]
+
+
 def write_awkward_tables(folder: Path, seed: int) -> str:
     rng = random.Random(seed)
     stored_wallets = WALLETS[3:9] + WALLETS[12:15]
@@ -145,6 +159,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         pages.append(page_row(page_id, html, status, page_id // 4, rng.randint(-1, 6)))
     fetched = [at("2024-12-21") + timedelta(days=offset) for offset in (-9, -1, 0, 5)]
     tokens = rng.choices([42] * 5 + [*range(8), 77, 500], k=90)
+    twice = at("2025-02-19 01:00")
     return write_tables(
         folder,
         raw_trades=_raw_trades(rng, trades, wallets),
@@ -161,8 +176,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         serving_addresses=list(wallets.items()),
         serving_markets=[(1, "BAZAAR"), (3, "Cafè"), (9, "市場"), (11, "Unused"), (12, "Rare")],
         serving_actions=[(1, "Bought"), (4, "Bid Won")],
-        time_dim=[(9, at("2025-02-19 01:00")), (4, at("2025-02-19 01:00")), (6, at("2020-01-01"))],
-        addresses_dim=[(8, "0xaaa1"), (2, "0xaaa1"), (5, "0xAAA1"), (7, "unused")],
+        time_dim=[(9, twice), (4, twice), (6, at("2020-01-01")), (5, at("2024-12-21"))],
+        addresses_dim=[(8, "0xaaa1"), (2, "0xaaa1"), (5, "0xAAA1"), (3, "0xAAA3"), (7, "unused")],
         marketplaces_dim=[(5, "Bazaar"), (3, "Bazaar"), (4, "Cafe")],
         actions_dim=[(2, "Bought")],
+        stored_facts=_stored_facts(rng, trades),
     )

@@ -8,8 +8,9 @@ from tests.awkward import write_awkward_tables, write_tables
 from tests.comparing import assert_matches_sql
 from tests.statements import STATEMENTS
 from tokentrail.catalog import QUERIES
-from tokentrail.operators.sequence import UNCUT_ROWS_SETTING
-from tokentrail.session import build_session
+from tokentrail.session import ONE_TASK_SETTING, build_session
+
+SAMPLES = "TEST_DATA_DIR"
 
 # The tests run thousands of tiny jobs, where optimizing compilation and checksum files only cost.
 QUICK_START = {
@@ -38,7 +39,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        UNCUT_ROWS_SETTING: "100",
+        ONE_TASK_SETTING: "100",
     }
     session = build_session("tokentrail-tests", QUICK_START | settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -47,27 +48,30 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def comparisons(request, spark):
+def comparisons(request):
     """The selected SQL comparisons, started a few at a time because each leaves most cores idle."""
-    own_session = spark.newSession()
+    cases = [item.callspec.params for item in request.session.items if is_comparison(item)]
+    own_session = request.getfixturevalue("spark").newSession() if cases else None
 
     def compare(name: str, data_dir: str) -> None:
         assert_matches_sql(QUERIES[name](own_session, data_dir), STATEMENTS[name], data_dir)
 
-    cases = [item.callspec.params for item in request.session.items if is_comparison(item)]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(
             compare, case["name"], request.getfixturevalue(case["tables"])
         )
         for case in cases
+        if case["tables"] != "sample_dir" or SAMPLES in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    if SAMPLES not in os.environ:
+        pytest.skip(f"{SAMPLES} does not name the sample tables")
+    return str(Path(os.environ[SAMPLES], "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -8,5 +8,6 @@ from tests.statements import STATEMENTS
 @pytest.mark.sql_comparison
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(comparisons, name, tables):
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    request.getfixturevalue(tables)
     comparisons[name, tables].result()

@@ -38,7 +38,7 @@ def test_two_days_of_operation(spark, run, tmp_path):
     run(f"compact {stores}")
     run(f"audit {stores}")
     run(f"reconcile-stores {stores} --save-to @gaps")
-    run("publish --store @store --output @site --as-of 2025-01-03 --codes 0")
+    run("publish --store @store --output @site --as-of 2025-01-03 --codes 0 --recent")
     run("query top_resales --input @store --codes 3 --save-to @best")
 
     facts = decoded_facts(ParquetStore(spark, tmp_path / "star").read)
@@ -47,6 +47,8 @@ def test_two_days_of_operation(spark, run, tmp_path):
     gaps = spark.read.parquet(f"{tmp_path}/gaps").drop("sale_day")
     assert rows_of(gaps) == [(1, 0, 0, 0)] * 2
     assert published_reports(spark, f"{tmp_path}/site").where("record_count > 0").count() == 4
+    pages = {path.name for path in tmp_path.glob("site/token_pages*")}
+    assert pages == {"token_pages", "token_pages_0", "token_pages_1", "token_pages_2"}
 
 
 def test_every_query_is_listed_with_its_purpose(run, capsys):
@@ -68,3 +70,26 @@ def test_every_query_is_listed_with_its_purpose(run, capsys):
 def test_mistakes_fail_the_command(run, command, error):
     with pytest.raises(error):
         run(command)
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "publish --store @typo --output @site",
+        "audit --store @typo --warehouse @typo",
+        "compact --store @typo --warehouse @typo",
+        "export-flat-trades --store @site --output @site",
+        "load-warehouse --raw @typo --warehouse @site --output @site",
+        "backfill-serving --raw @typo --store @site --output @site",
+        "sync-warehouse --store @typo --warehouse @site --output @site",
+        "stream-current-owners --raw @typo --output @site",
+    ],
+)
+def test_a_mistyped_input_fails_and_leaves_the_output_alone(run, tmp_path, command):
+    published = tmp_path / "site" / "period_summary" / "part-0.json"
+    published.parent.mkdir(parents=True)
+    published.write_text("{}")
+    before = set(tmp_path.rglob("*"))
+    with pytest.raises(FileNotFoundError):
+        run(command)
+    assert set(tmp_path.rglob("*")) == before

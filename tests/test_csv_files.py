@@ -47,8 +47,8 @@ def test_landing_again_replaces_that_batch_only_and_keeps_the_old_files(spark, t
 
 def test_an_empty_batch_lands_no_file(spark, tmp_path):
     landing = LandingFolder(spark, tmp_path / "raw")
-    assert landing.read().isEmpty()
     assert landing.land(frame(spark, [], "raw_trades")) == []
+    assert landing.read().isEmpty()
     assert not list(tmp_path.rglob("*.csv"))
 
 
@@ -88,7 +88,11 @@ def test_the_cleaned_archive_is_in_time_order_across_its_files(spark, settings,
     assert [record[1] for records in files for record in records[1:]] == times
 
 
-def test_inbox_records_are_read_as_the_csv_module_wrote_them(spark, tmp_path):
+@pytest.mark.parametrize("block_bytes", ["128m", "9k"])
+def test_inbox_records_are_read_as_the_csv_module_wrote_them(
+    spark, settings, tmp_path, block_bytes
+):
+    settings({"spark.sql.files.maxPartitionBytes": block_bytes})
     rng = random.Random(1)
     (tmp_path / "inbox").mkdir()
     expected = []
@@ -104,17 +108,27 @@ def test_inbox_records_are_read_as_the_csv_module_wrote_them(spark, tmp_path):
 
 def test_bad_records_and_refused_files_are_quarantined(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox" / batch(1)).write_text(f'{HEADER}\n1,2\n\n1,2,3,4,5,6,7\n,,,,,,"cut\n')
+    (tmp_path / "inbox" / batch(1)).write_text(f'{HEADER}\n1,2\n\n1,2,3,4,5,6,7\n,,,,,,"cut\nx')
     (tmp_path / "inbox" / batch(2)).write_text("a,b\n1,2\n")
     records = scan_inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "quarantine"))
     assert rows_of(records.select(*RAW_FIELDS)) == [tuple("1234567")]
     assert set(rows_of(spark.read.parquet(str(tmp_path / "quarantine")).drop("part"))) == {
         (batch(1), "1,2", "malformed"),
-        (batch(1), ',,,,,,"cut\n', "malformed"),
-        (batch(2), "a,b\n1,2\n", "bad_header"),
+        (batch(1), ',,,,,,"cut', "malformed"),
+        (batch(1), "x", "continued"),
+        (batch(2), "a,b", "bad_header"),
+        (batch(2), "1,2", "bad_header"),
     }
 
 
+def test_rare_characters_in_unquoted_fields_are_kept(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    fields = ("\x00a", "b\uffffc", "\\", " \u2028", 'd"e', "\x00", "f\rg")
+    (tmp_path / "inbox" / batch(1)).write_bytes(f"{HEADER}\n{','.join(fields)}".encode())
+    records = scan_inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "quarantine"))
+    assert rows_of(records.select(*RAW_FIELDS)) == [fields]
+
+
 def test_file_verdicts(spark):
     sale = 'h,2025-01-01 00:00:00,Bought,"1,000.5 USDC",Bazaar,ann,1'
     verdicts = {
@@ -124,6 +138,7 @@ def test_file_verdicts(spark):
         f"{HEADER},More\n{sale}": ("bad_header", 0, 0, 0),
         f"\n{HEADER}\n\n": ("no_rows", 0, 0, 0),
         f"{HEADER}\n{sale},\n{sale}\n \n": ("damaged", 1, 2, 1),
+        f'{HEADER}\n"a\n\nb",,,,,,\n"never\nclosed\n,,,,,,\n': ("damaged", 1, 1, 0),
         f"{HEADER}\r\n{sale}\r\n,,,,,,\r\n{sale}": ("ok", 3, 0, 2),
     }
     files = frame(spark, [(repr(text), text) for text in verdicts], "inbox_files")

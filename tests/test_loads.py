@@ -24,7 +24,7 @@ RUN_AT = utc("2025-01-09 01:00")
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return ParquetStore(spark, tmp_path)
+    return ParquetStore(spark, tmp_path, writer=True)
 
 
 def raw(store, *rows):
@@ -234,6 +234,25 @@ def test_a_second_failure_fails_the_nightly_run(store):
     assert store.read("transactions_fact").isEmpty()
 
 
+def test_a_night_whose_warehouse_load_failed_is_finished_by_the_next(store):
+    listed = pages(store, raw_row())
+    broken = StoppingStore(store.spark, store.folder, "transactions_fact")
+    with pytest.raises(LoadStopped):
+        nightly_run(listed, store, broken, store.folder, RUN_AT)
+    counts = dict(rows_of(nightly_run(listed, store, store, store.folder, utc("2025-01-11 01:00"))))
+    assert (counts["landed"], counts["facts_appended"], sellers(store)) == (0, 1, {"ann": None})
+
+
+def test_exporting_a_month_that_has_no_sales_any_more_empties_it(store, tmp_path):
+    days = ["2024-11-30 23:59:59", "2024-12-01 00:00:00"]
+    serving.backfill_serving(raw(store, *map(raw_row, days)), store, store.folder)
+    derived.export_flat_trades(store.read, f"{tmp_path}/flat")
+    exported = derived.export_flat_trades(
+        lambda name: store.read(name).limit(0), f"{tmp_path}/flat", month=date(2024, 12, 9)
+    )
+    assert rows_of(exported.select("sale_month")) == [(date(2024, 11, 1),)]
+
+
 def test_derived_tables_take_a_backlog_once(store, tmp_path):
     totals, flat = str(tmp_path / "totals"), str(tmp_path / "flat")
     days = ["2024-11-30 23:59:59", "2024-12-01 00:00:00"]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparing import assert_same_rows, rows_of
 from tokentrail.operators.sequence import (
-    UNCUT_ROWS_SETTING,
     along,
     earlier_max,
     earlier_sum,
@@ -17,6 +16,7 @@ from tokentrail.operators.sequence import (
     position,
     previous,
 )
+from tokentrail.session import ONE_TASK_SETTING
 
 SCHEMA = "key int, moment int, id int, value int"
 # Each measure with its definition, given the values before and after a row.
@@ -73,7 +73,7 @@ def test_results_do_not_depend_on_the_cuts(spark, names, count):
 def test_cutting_does_not_change_the_column_types(spark, settings):
     rows = frame(spark, skewed_rows(500), SCHEMA)
     cut = measured(rows, MEASURES).dtypes
-    settings({UNCUT_ROWS_SETTING: "500"})
+    settings({ONE_TASK_SETTING: "500"})
     assert measured(rows, MEASURES).dtypes == cut
 
 

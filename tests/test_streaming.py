@@ -1,11 +1,13 @@
 """The streams give their batch result however files are grouped and whenever a job dies."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from pathlib import Path
 from queue import Queue
 from threading import current_thread, main_thread
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,9 +40,12 @@ class Trial:
 
 @pytest.fixture(scope="module")
 def landing(spark, awkward_dir, tmp_path_factory):
-    """The awkward raw rows, with each batch in several files."""
+    """The awkward raw rows, with each batch in several files whose times belie their names."""
     folder = LandingFolder(spark, tmp_path_factory.mktemp("landing"), rows_per_file=120)
     folder.land(read_table(spark, awkward_dir, "raw_trades"))
+    for time, name in zip([3, 5, 2, 1, 8, 4, 6, 7], folder.batches(), strict=True):
+        for file in Path(folder.folder.path).glob(name.replace(".", "*.")):
+            os.utime(file, (time, time))
     return folder
 
 
@@ -129,17 +134,66 @@ def test_sales_that_are_not_timely_go_to_the_side_table(spark, tmp_path):
     assert sorted(rows_of(set_aside)) == [(at(time),) for time in untimely]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_files_are_taken_by_name_when_their_times_are_reversed(spark, tmp_path, files_per_batch):
+    feed = Feed(LandingFolder(spark, tmp_path / "raw"), f"{tmp_path}/checkpoints", files_per_batch)
+    days = {1: "ann", 15: "bob", 30: "cy"}
+    rows = [raw_row(f"2025-01-{day:02} 00:00:00", days[day], file=batch(day)) for day in days]
+    feed.landing.land(frame(spark, rows, "raw_trades"))
+    for day in days:
+        os.utime(tmp_path / "raw" / batch(day), (100 - day, 100 - day))
+    sellers = owners.previous_owners(feed, str(tmp_path)).where("NOT is_late")
+    assert dict(rows_of(sellers["buyer", "seller"])) == {"ann": None, "bob": "ann", "cy": "bob"}
+    assert totals.hourly_markets(feed, str(tmp_path)).count() == 3
+
+
+def test_a_batch_that_lands_behind_later_ones_is_counted_or_set_aside(spark, tmp_path):
+    feed = Feed(LandingFolder(spark, tmp_path / "raw"), f"{tmp_path}/checkpoints")
+    for day, buyer in ((30, "bob"), (1, "ann")):
+        row = raw_row(f"2025-01-{day:02} 00:00:00", buyer, file=batch(day))
+        feed.landing.land(frame(spark, [row], "raw_trades"))
+        hours = totals.hourly_markets(feed, str(tmp_path))
+        sellers = owners.previous_owners(feed, str(tmp_path))
+    set_aside = spark.read.parquet(f"{tmp_path}/out_of_order")
+    assert (hours.count(), sellers.count()) == (2, 1)
+    assert rows_of(set_aside.select("buyer")) == [("ann",)]
+
+
+def test_one_sale_changes_one_row_of_state_even_if_it_topples_a_leader(spark, tmp_path):
+    feed = Feed(LandingFolder(spark, tmp_path / "raw"), f"{tmp_path}/checkpoints")
+    stored = [frame(spark, [], name) for name in ("serving_trades", "serving_addresses")]
+
+    def leaders_after(*rows) -> list[str]:
+        feed.landing.land(frame(spark, rows, "raw_trades"))
+        owners.current_owners(feed, str(tmp_path))
+        owners.previous_owners(feed, str(tmp_path))
+        leaders = totals.top_buyers(feed, str(tmp_path), *stored, count=2)
+        return [row.address for row in sorted(leaders.collect())]
+
+    def state_files() -> set[str]:
+        tables = (tmp_path / name for name in ("owners", "last_buyers", "wallet_totals"))
+        return {str(file) for table in tables for file in table.rglob("*.parquet")}
+
+    many = (raw_row(buyer=f"w{n}", token=str(n), price=f"{n}.5 USDC") for n in range(50))
+    assert leaders_after(*many) == ["w49", "w48"]
+    before = state_files()
+    refund = raw_row("2025-01-02 00:00:00", "w49", price="1 ETH ($-40.00)", file=batch(3))
+    assert leaders_after(refund) == ["w48", "w47"]
+    assert sum(pq.read_metadata(file).num_rows for file in state_files() - before) == 2
+
+
 def test_a_polling_job_takes_batches_as_they_land(spark, tmp_path):
     landing = LandingFolder(spark, tmp_path / "raw", rows_per_file=1)
     feed = Feed(landing, f"{tmp_path}/checkpoints", poll_every="200 milliseconds")
     taken = Queue()
-    sink = feed.on_whole_batches(lambda raw, names: taken.put((names, raw.count())))
+    landing.folder.create()
+    sink = feed.in_name_order("counts", lambda raw, label: taken.put((label, raw.count())))
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(feed.run, counts=sink)
+        job = pool.submit(feed.run, **sink)
         try:
             for day in (1, 2):
                 landing.land(frame(spark, [raw_row(file=batch(day))] * 3, "raw_trades"))
-                assert taken.get(timeout=120) == ([batch(day)], 3)
+                assert taken.get(timeout=120) == (batch(day), 3)
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()

@@ -1,5 +1,6 @@
 """Parquet and JDBC tables: writes are all or nothing, and nothing is ever deleted."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame
 from tests.comparing import executed_plan, rows_of
 from tokentrail.session import materialize, run_together, shared_folder, stage
+from tokentrail.sources.change_log import MOST_PARTS, ChangeLog
 from tokentrail.sources.folders import READY, Folder
 from tokentrail.sources.jdbc import JdbcStore, configured_url
 from tokentrail.sources.tables import Table, quarantine, within_span
@@ -75,19 +77,45 @@ def test_a_publication_that_died_between_renames_is_finished(spark, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(OSError, match="gone"):
         patch.setattr(Folder, "rename", dying_rename)
         table.replace(frame(spark, [(1, "new", 1), (2, "new", 2)], SCHEMA))
-    reopened = Table(spark, tmp_path, SCHEMA, partition_by="month")
+    reopened = Table(spark, tmp_path, SCHEMA, partition_by="month").recovered()
     assert content(reopened) == [(1, "new", 1), (2, "new", 2), (3, "old", 3)]
     assert {path.name for path in tmp_path.glob("_replaced/*/*")} == {"month=1", "month=2"}
 
 
-def test_an_update_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
-    table = Table(spark, tmp_path, SCHEMA)
-    table.append(frame(spark, [(1, "old", 1), (2, "old", 1)], SCHEMA), "a")
+def test_a_reader_waits_for_a_publication_and_changes_no_file(spark, tmp_path):
+    writer = Table(spark, tmp_path, SCHEMA)
+    writer.replace(frame(spark, [(1, "old", 1)], SCHEMA))
+    frame(spark, [(1, "new", 1)], SCHEMA).write.parquet(f"{tmp_path}/{READY}/part=current")
+    files = set(tmp_path.rglob("*"))
+    with ThreadPoolExecutor() as pool:
+        reader = pool.submit(lambda: content(Table(spark, tmp_path, SCHEMA)))
+        assert wait([reader], timeout=1).not_done and set(tmp_path.rglob("*")) == files
+        writer.folder.finish_publishing()
+    assert reader.result() == [(1, "new", 1)]
+
+
+def test_an_update_rewrites_only_the_spans_that_it_touches(spark, tmp_path):
+    table = Table(spark, tmp_path, SCHEMA, span="id div 10")
+    table.append(frame(spark, [(1, "old", 1), (2, "old", 1), (11, "old", 1)], SCHEMA), "a")
     table.append(frame(spark, [(3, "old", 1)], SCHEMA), "b")
-    untouched = list(tmp_path.glob("part=b/*"))
+    before = set(tmp_path.glob("part=*/span=*/*.parquet"))
     table.update(frame(spark, [(2, "new", 1), (4, "absent", 1)], SCHEMA), ["id"])
-    assert content(table) == [(1, "old", 1), (2, "new", 1), (3, "old", 1)]
-    assert list(tmp_path.glob("part=b/*")) == untouched
+    assert content(table) == [(1, "old", 1), (2, "new", 1), (3, "old", 1), (11, "old", 1)]
+    gone = before - set(tmp_path.glob("part=*/span=*/*.parquet"))
+    assert {file.parent for file in gone} == {tmp_path / "part=a" / "span=0"}
+
+
+def test_a_change_log_folds_its_small_parts_and_leaves_the_large_one(spark, tmp_path):
+    log = ChangeLog(spark, tmp_path, SCHEMA, ["id"], ["month"])
+    log.merge(spark.range(50_000).selectExpr("int(id) AS id", "'old' AS value", "5 AS month"))
+    (large,) = tmp_path.glob("part=*")
+    for month in range(MOST_PARTS + 1, 0, -1):
+        log.merge(frame(spark, [(month % 2 * month, "new", month)], SCHEMA))
+    assert large.exists() and len(list(tmp_path.glob("part=*"))) < MOST_PARTS
+    assert sorted(rows_of(log.read().where("value = 'new'").select("id", "month"))) == [
+        (0, 12),
+        *((month, month) for month in (7, 9, 11, 13)),
+    ]
 
 
 def test_compaction_keeps_the_rows_and_the_labels(spark, tmp_path):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tokentrail.catalog import QUERIES
 from tokentrail.operators.constraints import audit_serving, audit_star, require_sound
-from tokentrail.operators.intervals import ALL_CODES, Intervals
+from tokentrail.operators.dimensions import Reader
+from tokentrail.operators.intervals import ALL_CODES, RECENT_CODES, Intervals
 from tokentrail.operators.joins import union_all
-from tokentrail.plans import derived, nightly, serving, warehouse
+from tokentrail.plans import derived, maintenance, nightly, serving, warehouse
 from tokentrail.quality import stores
 from tokentrail.reports import dashboard, documents
 from tokentrail.schemas import SERVING_TABLES, STAR_TABLES
@@ -30,6 +31,7 @@ from tokentrail.streaming import loads, owners, signals, totals
 from tokentrail.streaming.feed import Feed
 
 REQUIRED = {"required": True}
+SWITCHED_ON = {"action": BooleanOptionalAction, "default": True}
 TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 DAY = {"type": date.fromisoformat, "metavar": "DAY"}
 OPTIONS = {
@@ -47,7 +49,8 @@ OPTIONS = {
     "--last-day": DAY | {"help": "last UTC day of the files to take (default: --day)"},
     "--month": DAY | {"help": "any day of the one month to export (default: all months)"},
     "--codes": {"type": int, "nargs": "+", "help": "0, 1, 2: last 7, 30, 365 days; 3: all time"},
-    "--index-history": {"action": "store_true", "help": "keep ownership history as a table"},
+    "--index-history": SWITCHED_ON | {"help": "keep ownership history as a table (default)"},
+    "--recent": {"action": "store_true", "help": "also each token's last 7, 30 and 365 days"},
     "--token-id": {"help": "a token id from 0 to 9999"},
     "--files-per-batch": {"type": int, "help": "largest number of files in a micro-batch"},
     "--poll-every": {"help": 'keep running and look for files this often, such as "1 minute"'},
@@ -55,20 +58,36 @@ OPTIONS = {
 FEED = "--raw --output --files-per-batch --poll-every"
 
 
-def _open(spark: SparkSession, location: str, names: list[str]) -> Store:
+def _open(spark: SparkSession, location: str, names: list[str], writer: bool) -> Store:
     if not location.startswith("jdbc:"):
-        return ParquetStore(spark, location)
+        return ParquetStore(spark, location, writer)
     database = JdbcStore(spark, location)
-    database.create(names)
+    if writer:
+        database.create(names)
     return database
 
 
 def _store(spark: SparkSession, args: Namespace) -> Store:
-    return _open(spark, args.store, SERVING_TABLES)
+    """The serving store as a load's target, which need not exist yet."""
+    return _open(spark, args.store, SERVING_TABLES, writer=True)
 
 
 def _star(spark: SparkSession, args: Namespace) -> Store:
-    return _open(spark, args.warehouse, STAR_TABLES)
+    return _open(spark, args.warehouse, STAR_TABLES, writer=True)
+
+
+def _read_store(spark: SparkSession, args: Namespace) -> Reader:
+    """The serving store as an input, whose tables must exist."""
+    return _open(spark, args.store, SERVING_TABLES, writer=False).read
+
+
+def _read_star(spark: SparkSession, args: Namespace) -> Reader:
+    return _open(spark, args.warehouse, STAR_TABLES, writer=False).read
+
+
+def _for_maintenance(spark: SparkSession, folder: str) -> ParquetStore:
+    Folder(spark, folder).require()
+    return ParquetStore(spark, folder, writer=True)
 
 
 def _days(args: Namespace) -> tuple[date, date]:
@@ -129,10 +148,20 @@ def rebuild_warehouse(spark: SparkSession, args: Namespace) -> None:
 def repair_sellers(spark: SparkSession, args: Namespace) -> None:
     """Correct the sellers in a Parquet warehouse that the given days' late rows change."""
     landing = LandingFolder(spark, args.raw)
-    star = ParquetStore(spark, args.warehouse)
+    star = _for_maintenance(spark, args.warehouse)
     warehouse.repair_sellers(star, landing.read_days(*_days(args)), landing.read())
 
 
+def repair_star_keys(spark: SparkSession, args: Namespace) -> None:
+    """Merge a Parquet warehouse's repeated members and facts, and quarantine its broken facts."""
+    maintenance.repair_keys(_for_maintenance(spark, args.warehouse), args.output)
+
+
+def sync_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Add the sales that only the serving store holds to the warehouse."""
+    maintenance.sync_from_serving(_read_store(spark, args), _star(spark, args), args.output)
+
+
 def nightly_run(spark: SparkSession, args: Namespace) -> None:
     """Run the serving load and then the warehouse load, and show a count per stage."""
     pages = read_table(spark, args.input, "listing_pages")
@@ -143,43 +172,45 @@ def nightly_run(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Verify the keys and checks of both stores, and fail if any is broken."""
-    findings = audit_serving(_store(spark, args).read), audit_star(_star(spark, args).read)
+    findings = audit_serving(_read_store(spark, args)), audit_star(_read_star(spark, args))
     require_sound(union_all(findings))
 
 
 def reconcile_stores(spark: SparkSession, args: Namespace) -> None:
     """Compare the serving store with the warehouse sale by sale, and count the gaps per day."""
-    _deliver(stores.reconcile_stores(_store(spark, args).read, _star(spark, args).read), args)
+    _deliver(stores.reconcile_stores(_read_store(spark, args), _read_star(spark, args)), args)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of both Parquet stores, while nothing else reads or writes them."""
     for folder, names in ((args.store, SERVING_TABLES), (args.warehouse, STAR_TABLES)):
         for name in names:
-            ParquetStore(spark, folder).compact(name)
+            _for_maintenance(spark, folder).compact(name)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Write the reports and every token's history as JSON documents."""
-    read = _store(spark, args).read
+    read = _read_store(spark, args)
     intervals = Intervals(args.as_of or datetime.now(UTC), args.codes or ALL_CODES)
     documents.publish_reports(read, intervals, args.output)
     documents.publish_token_pages(read, args.output)
+    if args.recent:
+        documents.publish_recent_pages(read, Intervals(intervals.as_of, RECENT_CODES), args.output)
 
 
 def refresh_extracts(spark: SparkSession, args: Namespace) -> None:
     """Replace the dashboard's extracts of the warehouse."""
-    dashboard.refresh_extracts(_star(spark, args).read, args.output).show()
+    dashboard.refresh_extracts(_read_star(spark, args), args.output).show()
 
 
 def export_flat_trades(spark: SparkSession, args: Namespace) -> None:
     """Write the serving store as one flat table with a folder per month."""
-    derived.export_flat_trades(_store(spark, args).read, args.output, args.month)
+    derived.export_flat_trades(_read_store(spark, args), args.output, args.month)
 
 
 def merge_daily_totals(spark: SparkSession, args: Namespace) -> None:
     """Bring the table of daily market totals up to date with the serving store."""
-    derived.merge_daily_totals(_store(spark, args).read, args.output)
+    derived.merge_daily_totals(_read_store(spark, args), args.output)
 
 
 def upsert_token_metadata(spark: SparkSession, args: Namespace) -> None:
@@ -214,7 +245,7 @@ def stream_trailing_week(spark: SparkSession, args: Namespace) -> None:
 
 def stream_top_buyers(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the top five buyers over the stored and the arriving sales."""
-    read = _store(spark, args).read
+    read = _read_store(spark, args)
     totals.top_buyers(*_feed(spark, args), read("serving_trades"), read("serving_addresses"))
 
 
@@ -226,7 +257,8 @@ def stream_buying_sprees(spark: SparkSession, args: Namespace) -> None:
 def stream_price_alerts(spark: SparkSession, args: Namespace) -> None:
     """Append an alert for each sale priced far from its token's last stored price."""
     tokens = current_metadata(read_table(spark, args.input, "token_payloads"))
-    signals.price_alerts(*_feed(spark, args), _store(spark, args).read("serving_trades"), tokens)
+    read = _read_store(spark, args)
+    signals.price_alerts(*_feed(spark, args), read("serving_trades"), tokens)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -246,11 +278,13 @@ COMMANDS = {
     load_warehouse: "--raw --warehouse --output --day --last-day --index-history",
     rebuild_warehouse: "--raw --warehouse --output",
     repair_sellers: "--raw --warehouse --day --last-day",
+    repair_star_keys: "--warehouse --output",
+    sync_warehouse: "--store --warehouse --output",
     nightly_run: "--input --store --warehouse --output --run-at --index-history",
     audit: "--store --warehouse",
     reconcile_stores: "--store --warehouse --save-to",
     compact: "--store --warehouse",
-    publish: "--store --output --as-of --codes",
+    publish: "--store --output --as-of --codes --recent",
     refresh_extracts: "--warehouse --output",
     export_flat_trades: "--store --output --month",
     merge_daily_totals: "--store --output",

@@ -1,9 +1,12 @@
 """Reading and comparing scraped text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"\A *[0-9]{1,18} *\z"
+HIGHEST_TOKEN_ID = 9999
 
 # Images stored on IPFS are served to browsers through this public gateway.
 IPFS_SCHEME = "ipfs://"
@@ -24,6 +27,13 @@ def parse_token(text: Column) -> Column:
     return F.when(text.rlike(TOKEN_PATTERN), text.try_cast("bigint"))
 
 
+def checked_token_id(token_id: int | str) -> int:
+    """The id of a token of the collection, for a lookup; anything else is a `ValueError`."""
+    if not re.fullmatch(r"[0-9]+", str(token_id).strip()) or int(token_id) > HIGHEST_TOKEN_ID:
+        raise ValueError(f"A token id is an integer from 0 to {HIGHEST_TOKEN_ID}: {token_id!r}")
+    return int(token_id)
+
+
 def token_from_label(label: Column) -> Column:
     """The token text of an item label such as "Golem #42": its second "#"-separated piece."""
     return empty_to_null(F.split_part(label, F.lit("#"), F.lit(2)))

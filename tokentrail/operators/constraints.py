@@ -41,11 +41,9 @@ def warehouse_rules() -> dict[str, Column]:
     return _length_rules() | {"seller_too_long": F.length("seller") > IDENTIFIER_LIMIT}
 
 
-def split_unfit(sales: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The sales that break no rule, and the others with the first one broken as `reason`."""
-    reason = F.coalesce(*(F.when(broken, name) for name, broken in rules.items()))
-    unfit = sales.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return sales.where(reason.isNull()), unfit
+def first_broken(rules: dict[str, Column]) -> Column:
+    """The name of the first rule that a row breaks, or null."""
+    return F.coalesce(*(F.when(broken, name) for name, broken in rules.items()))
 
 
 def any_null(columns: Iterable[str]) -> Column:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tokentrail.functions.text import loosely
+from tokentrail.operators.batches import in_months, months_of, stage_batch
+from tokentrail.operators.joins import union_all
 from tokentrail.schemas import IDENTIFIER_LIMIT, NAME_LIMIT
 
 # Gives the rows of a stored table by its name.
@@ -40,6 +42,7 @@ class Dimension:
     roles: tuple[Role, ...]
     limit: int | None = None
     loose: bool = False
+    member_type: str = "string"
 
     def key(self, member: Column) -> Column:
         return loosely(member) if self.loose else member
@@ -47,6 +50,14 @@ class Dimension:
     def fits(self, member: Column) -> Column:
         return member.isNotNull() if self.limit is None else F.length(member) <= self.limit
 
+    def owns_row(self) -> Column:
+        """Whether a row of `members_in` belongs to this dimension."""
+        return F.col("dimension") == self.label
+
+    def typed(self, members: DataFrame) -> DataFrame:
+        """(`member_id`, `member`) with the member back in its stored type."""
+        return members.select("member_id", F.col("member").try_cast(self.member_type))
+
 
 SERVING_MARKETS = Dimension("market", "serving_markets", (MARKET,), NAME_LIMIT, loose=True)
 SERVING_ACTIONS = Dimension("action", "serving_actions", (ACTION,), NAME_LIMIT, loose=True)
@@ -55,34 +66,76 @@ SERVING_ADDRESSES = Dimension(
 )
 LOOKUPS = (SERVING_MARKETS, SERVING_ACTIONS, SERVING_ADDRESSES)
 
-STAR_TIMES = Dimension("time", "time_dim", (TIME,))
+STAR_TIMES = Dimension("time", "time_dim", (TIME,), member_type="timestamp")
 STAR_ADDRESSES = Dimension("address", "addresses_dim", (BUYER, SELLER), IDENTIFIER_LIMIT)
 STAR_MARKETS = Dimension("market", "marketplaces_dim", (MARKET,), NAME_LIMIT)
 STAR_ACTIONS = Dimension("action", "actions_dim", (ACTION,), NAME_LIMIT)
 DIMENSIONS = (STAR_MARKETS, STAR_ACTIONS, STAR_TIMES, STAR_ADDRESSES)
 
 
-def members_in(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each storable `member` that `sales` use in any role, once per exact spelling."""
-    values = F.array(*(role.value_column for role in dimension.roles))
-    uses = sales.select(F.explode(values).alias("member"))
-    return uses.where(dimension.fits(F.col("member"))).distinct()
+def members_in(sales: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
+    """(`dimension`, `member` as text) for each storable member of `sales`, once per spelling."""
+
+    def use(dimension: Dimension, value: Column) -> Column:
+        member = F.when(dimension.fits(value), value.cast("string"))
+        return F.struct(F.lit(dimension.label).alias("dimension"), member.alias("member"))
+
+    uses = (use(each, F.col(role.value_column)) for each in dimensions for role in each.roles)
+    return sales.select(F.inline(F.array(*uses))).dropna().distinct()
+
+
+def _keyed(members: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    if len({dimension.loose for dimension in dimensions}) > 1:
+        raise ValueError("Loose and exact dimensions cannot be matched together")
+    # Spark can hash a collated join key only if it is a plain column.
+    return members.withColumn("key", dimensions[0].key(F.col("member")))
+
 
+def _same_member() -> WindowSpec:
+    return Window.partitionBy("dimension", "key")
 
-def match_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add `member_id` to `members`: the lowest id under which it is stored, or null."""
-    known = stored.toDF("member_id", "stored_member")
-    same = dimension.key(F.col("member")) == dimension.key(F.col("stored_member"))
-    matched = members.join(known, same, "left")
-    return matched.groupBy("member").agg(F.min("member_id").alias("member_id"))
 
+def match_members(sales: DataFrame, dimensions: Sequence[Dimension], read: Reader) -> DataFrame:
+    """The `members_in` the sales, each with its lowest stored `member_id` or else null.
 
-def absent_members(matched: DataFrame, dimension: Dimension) -> DataFrame:
-    """The unmatched members, once each and in their smallest spelling."""
-    absent = matched.where(F.col("member_id").isNull())
-    if dimension.loose:
-        absent = absent.groupBy(loosely(F.col("member"))).agg(F.min("member").alias("member"))
-    return absent.select("member")
+    `spelling` is the member's smallest one. The stored tables are filtered by the sales' members
+    where they are read, and the times also by the sales' months, so the rest is never shuffled.
+    """
+    time = F.when(STAR_TIMES.owns_row(), F.col("member")).try_cast("timestamp")
+    used = stage_batch(members_in(sales, dimensions), months=months_of(time))
+    members = _keyed(used.rows, dimensions)
+
+    def stored(dimension: Dimension) -> DataFrame:
+        rows = read(dimension.table).toDF("member_id", "member")
+        if dimension == STAR_TIMES:
+            rows = rows.where(in_months(F.col("member"), used.measures["months"]))
+        label = F.lit(dimension.label).alias("dimension")
+        return rows.select(label, F.col("member").cast("string"), "member_id")
+
+    known = _keyed(union_all(map(stored, dimensions)), dimensions)
+    return (
+        known.join(members, ["dimension", "key"], "left_semi")
+        .unionByName(members, allowMissingColumns=True)
+        .withColumn("lowest", F.min("member_id").over(_same_member()))
+        .withColumn("spelling", F.min("member").over(_same_member()))
+        .where(F.isnull("member_id"))
+        .select("dimension", "member", F.col("lowest").alias("member_id"), "spelling")
+    )
+
+
+def absent_members(matched: DataFrame) -> DataFrame:
+    """(`dimension`, `member`) for each unmatched member, in its smallest spelling."""
+    absent = matched.where(F.isnull("member_id") & (F.col("member") == F.col("spelling")))
+    return absent.select("dimension", "member")
+
+
+def share_ids(matched: DataFrame, added: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Give every spelling of an unmatched member the id that it has in `added`."""
+    both = matched.withColumn("used", F.lit(True)).unionByName(added, allowMissingColumns=True)
+    if dimensions[0].loose:
+        shared = F.min("member_id").over(_same_member())
+        both = _keyed(both, dimensions).withColumn("member_id", shared).where("used")
+    return both.select(*matched.columns).dropna()
 
 
 def encode(sales: DataFrame, ids: dict[Dimension, DataFrame]) -> DataFrame:
@@ -94,11 +147,17 @@ def encode(sales: DataFrame, ids: dict[Dimension, DataFrame]) -> DataFrame:
     return sales
 
 
-def decode(rows: DataFrame, dimensions: Iterable[Dimension], read: Reader) -> DataFrame:
-    """Add the value behind each role's id; a row with an unknown required id is left out."""
+def decode(
+    rows: DataFrame, dimensions: Iterable[Dimension], read: Reader, keep_unknown: bool = False
+) -> DataFrame:
+    """Add the value behind each role's id.
+
+    A row with an unknown required id is left out, or with `keep_unknown` gets null for it.
+    """
     for dimension in dimensions:
         stored = read(dimension.table)
         for role in dimension.roles:
             named = stored.toDF(role.id_column, role.value_column)
-            rows = rows.join(named, role.id_column, "left" if role.optional else "inner")
+            how = "left" if role.optional or keep_unknown else "inner"
+            rows = rows.join(named, role.id_column, how)
     return rows

@@ -9,16 +9,18 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.operators.joins import join_aggregate
-from tokentrail.session import stage, work_folder
+from tokentrail.operators.batches import stage_batch
+from tokentrail.operators.joins import join_aggregate, union_all
+from tokentrail.operators.ranking import first_per_key
+from tokentrail.session import work_folder
+from tokentrail.sources.tables import Table
 
-
-def _reversed(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("other").alias("node"), F.col("node").alias("other"))
+MOST_HOPS_PER_PASS = 10
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(_reversed(edges))
+    backward = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    return edges.select(F.inline(F.array(F.struct("node", "other"), backward)))
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
@@ -37,35 +39,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest(node, other).alias("node"), F.least(node, other).alias("other")
     )
     while True:
-        larger = _with_lowest_neighbour(both_directions(downward)).where(other > node)
-        hooked = _with_lowest_neighbour(larger.select(other.alias("node"), lowest.alias("other")))
-        moved = F.when(other == lowest, node).otherwise(other)
-        downward = stage(hooked.select(moved.alias("node"), lowest.alias("other")).distinct())
-
+        downward = stage_batch(downward.distinct()).rows
         # The graph is a set of stars once every node with a lower neighbour has no second one.
         unsettled = (F.min(other) < node) & (F.count("*") > 1)
         nodes = both_directions(downward).groupBy("node")
         if nodes.agg(unsettled.alias("unsettled")).where("unsettled").isEmpty():
             return nodes.agg(F.least(node, F.min(other)).alias("component"))
 
+        larger = _with_lowest_neighbour(both_directions(downward)).where(other > node)
+        hooked = _with_lowest_neighbour(larger.select(other.alias("node"), lowest.alias("other")))
+        moved = F.when(other == lowest, node).otherwise(other)
+        downward = hooked.select(moved.alias("node"), lowest.alias("other"))
+
 
 def nearest_source(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(`node`, `hops`, `source`) for all that `sources` (`node`) reach along directed edges.
 
-    Of several sources at the same distance, the lowest counts.
+    Of several sources at the same distance, the lowest counts. Each pass first drops the edges into
+    the nodes just reached, so it never looks at earlier ones again, and then takes several hops.
     """
-    edges = stage(edges.distinct())
-    folder = work_folder(edges.sparkSession, "levels")
-    level = sources.select("node", F.col("node").alias("source"))
-    reader = edges.sparkSession.read.schema(level.schema)
-    for hops in count():
-        level.write.parquet(f"{folder}/hops={hops}")
-        frontier, reached = reader.parquet(f"{folder}/hops={hops}"), reader.parquet(folder)
-        if frontier.isEmpty():
-            return reached.select("node", F.col("hops").cast("int"), "source")
-        level = (
-            edges.join(frontier, "node")
-            .groupBy(F.col("other").alias("node"))
-            .agg(F.min("source").alias("source"))
-            .join(reached, "node", "left_anti")
-        )
+    spark = edges.sparkSession
+    level = stage_batch(sources.selectExpr("node", "0 AS hops", "node AS source"))
+    reached = Table(spark, work_folder(spark, "levels"), level.rows.schema)
+    edges, depth = edges.distinct(), 0
+    for number in count(1):
+        reached.append(level.rows)
+        if level.measures.get("depth", 0) != depth:
+            return reached.read()
+        unsettled = edges.join(level.rows.selectExpr("node AS other"), "other", "left_anti")
+        edges = stage_batch(unsettled.sortWithinPartitions("node")).rows
+
+        # The early hops reach most nodes, so they are taken in short passes that shed most edges.
+        steps = [level.rows.where(F.col("hops") == depth)]
+        for _ in range(min(2 * number, MOST_HOPS_PER_PASS)):
+            depth += 1
+            onward = edges.join(steps[-1], "node").groupBy(F.col("other").alias("node"))
+            steps.append(onward.agg(F.lit(depth).alias("hops"), F.min("source").alias("source")))
+        nearest = first_per_key(union_all(steps[1:]), ["node"], ["hops", "source"])
+        level = stage_batch(nearest, depth=F.max("hops"))

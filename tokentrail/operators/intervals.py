@@ -16,6 +16,7 @@ ALL_TIME = 3
 
 Codes = tuple[int, ...]
 ALL_CODES = tuple(INTERVAL_DAYS)
+RECENT_CODES = ALL_CODES[:ALL_TIME]
 
 
 @dataclass(frozen=True)

@@ -5,18 +5,24 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.session import materialize
+from tokentrail.session import fits_one_task, materialize
 
 # `monotonically_increasing_id` keeps a row's index within its partition in this many low bits.
 INDEX_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: list[str], id_column: str, after: int = 0) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: list[str], id_column: str, after: int = 0, most_rows: int | None = None
+) -> DataFrame:
     """Put `id_column` first: `after + 1`, `after + 2`, ... in ascending `order`.
 
     The rows are range-sorted and stored, so ids cannot shift when an executor is lost. Each
     partition then starts where the one before it ends; only the partition sizes are collected.
+    Rows that are known to be few, by `most_rows`, are simply numbered by the task that uses them.
     """
+    if most_rows is not None and fits_one_task(rows, most_rows):
+        number = (F.monotonically_increasing_id() + after + 1).alias(id_column)
+        return rows.coalesce(1).sortWithinPartitions(*order).select(number, *rows.columns)
     placed = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
     partition = F.shiftright("_slot", INDEX_BITS).cast("int")
     index = F.col("_slot").bitwiseAND((1 << INDEX_BITS) - 1)

@@ -1,14 +1,14 @@
 """Ownership chains. No source names the seller: it is whoever bought the token just before."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tokentrail.functions.text import empty_to_null, parse_token
 from tokentrail.functions.times import parse_time, seconds_between
+from tokentrail.operators.batches import stage_batch
 from tokentrail.operators.cleaning import with_parsed
-from tokentrail.operators.joins import join_aggregate
 from tokentrail.operators.sequence import Measure, along, previous
-from tokentrail.session import materialize, stage
+from tokentrail.session import stage
 
 SALE_ORDER = ["sold_at", "transaction_id"]
 EVENT_ORDER = ["sold_at", "buyer"]
@@ -16,12 +16,12 @@ EVENT_FIELDS = ["token_id", *EVENT_ORDER]
 EVENT_SCHEMA = "token_id bigint, sold_at timestamp, buyer string"
 
 
-def along_token(trades: DataFrame, **measures: Measure) -> DataFrame:
+def along_token(trades: DataFrame, row_count: int | None = None, **measures: Measure) -> DataFrame:
     """Stored sales with measures taken along each token's history."""
-    return along(trades, ["token_id"], SALE_ORDER, **measures)
+    return along(trades, ["token_id"], SALE_ORDER, row_count, **measures)
 
 
-def with_sellers(trades: DataFrame, **measures: Measure) -> DataFrame:
+def with_sellers(trades: DataFrame, row_count: int | None = None, **measures: Measure) -> DataFrame:
     """Stored sales with what each inherits from the token's previous sale.
 
     Adds `seller_id`, `previous_price`, `previous_at`, `profit` and `held_seconds`, which are null
@@ -29,6 +29,7 @@ def with_sellers(trades: DataFrame, **measures: Measure) -> DataFrame:
     """
     chained = along_token(
         trades,
+        row_count,
         seller_id=previous("buyer_id"),
         previous_price=previous("price"),
         previous_at=previous("sold_at"),
@@ -52,12 +53,14 @@ def handovers(trades: DataFrame, **measures: Measure) -> DataFrame:
     return with_sellers(trades, **measures).where(F.col("seller_id") != F.col("buyer_id"))
 
 
-def with_tie_size(sales: DataFrame, trades: DataFrame) -> DataFrame:
-    """Add `tie_size`: how many of `trades` share the sale's token and second."""
-    moment = ["token_id", "sold_at"]
+def with_sellers_and_ties(trades: DataFrame) -> DataFrame:
+    """`with_sellers`, and `tie_size`: how many sales share each one's token and second."""
+    moment, counted = ["token_id", "sold_at"], Observation()
     sizes = trades.groupBy(*moment).agg(F.count("*").alias("tie_size"))
-    ties = sizes.where(F.col("tie_size") > 1)
-    return join_aggregate(sales, ties, moment, "left").fillna({"tie_size": 1})
+    sizes = sizes.observe(counted, F.zeroifnull(F.sum("tie_size")).alias("sales"))
+    ties = stage(sizes.where(F.col("tie_size") > 1))
+    chained = with_sellers(trades, counted.get["sales"])
+    return chained.join(ties, moment, "left").fillna({"tie_size": 1})
 
 
 def ownership_events(raw: DataFrame, *carried: str) -> DataFrame:
@@ -117,7 +120,8 @@ def events_around(sales: DataFrame, history: DataFrame) -> DataFrame:
 
 def ownership_chain(events: DataFrame) -> DataFrame:
     """Distinct events, each with its `seller`. Events in one second are ordered by buyer."""
-    return along(materialize(events), ["token_id"], EVENT_ORDER, seller=previous("buyer"))
+    staged = stage_batch(events)
+    return along(staged.rows, ["token_id"], EVENT_ORDER, staged.size, seller=previous("buyer"))
 
 
 def attach_sellers(sales: DataFrame, chain: DataFrame) -> DataFrame:

@@ -18,9 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Inputs of up to this many rows are left uncut; by default, those smaller than the sample itself.
-UNCUT_ROWS_SETTING = "spark.tokentrail.window.uncutRows"
-UNCUT_ROWS = 2000
+from tokentrail.session import fits_one_task
 
 SLICES_PER_PARTITION = 8
 MIN_SLICES = 64
@@ -87,14 +85,21 @@ def earlier_max(name: str) -> Measure:
     return Measure(F.col(name), F.max)
 
 
-def along(rows: DataFrame, keys: list[str], order: list[str], **measures: Measure) -> DataFrame:
+def along(
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    row_count: int | None = None,
+    **measures: Measure,
+) -> DataFrame:
     """Add one column per measure, taken along each key's rows in ascending `order`, nulls first.
 
     `order` must tell all rows of a key apart. `rows` is scanned several times, so materialize it
-    first unless it is a plain table scan.
+    first unless it is a plain table scan. Giving its `row_count` saves one of the scans.
     """
     valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    cuts = _choose_cuts(valued, keys, order, list(measures))
+    row_count = rows.count() if row_count is None else row_count
+    cuts = _choose_cuts(valued, row_count, keys, order, list(measures))
     if cuts is None:
         return _measured(valued, keys, order, measures)
 
@@ -162,12 +167,11 @@ class _Cuts:
 
 
 def _choose_cuts(
-    rows: DataFrame, keys: list[str], order: list[str], values: list[str]
+    rows: DataFrame, row_count: int, keys: list[str], order: list[str], values: list[str]
 ) -> _Cuts | None:
     """Where to cut the keys that are larger than a slice, or None if there is no need to."""
     spark = rows.sparkSession
-    row_count = rows.count()
-    if row_count <= int(spark.conf.get(UNCUT_ROWS_SETTING, str(UNCUT_ROWS))):
+    if fits_one_task(rows, row_count):
         return None
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(max(partitions * SLICES_PER_PARTITION, MIN_SLICES), MAX_SLICES)

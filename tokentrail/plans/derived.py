@@ -30,7 +30,7 @@ def merge_daily_totals(read: Reader, path: str) -> DataFrame:
         F.col("price").alias("highest_price"),
         F.col("transaction_id").alias("counted_through"),
     )
-    table = Table(sales.sparkSession, path, additions.schema)
+    table = Table(sales.sparkSession, path, additions.schema).recovered()
     counted_through = table.read().agg(F.max("counted_through")).first()[0]
     if counted_through is not None:
         additions = additions.where(F.col("counted_through") > counted_through)
@@ -50,14 +50,14 @@ def merge_daily_totals(read: Reader, path: str) -> DataFrame:
 def export_flat_trades(read: Reader, path: str, month: date | None = None) -> DataFrame:
     """Write the decoded sales with one folder per month, and return the written table.
 
-    With `month`, only the month of that day is exported and replaced.
+    With `month`, only the month of that day is exported and replaced, even if it has no sales.
     """
     flat = flat_trades(read).withColumn("sale_month", month_of("sold_at"))
-    if month is not None:
-        start = F.lit(month.replace(day=1))
+    months = [] if month is None else [month.replace(day=1)]
+    for start in map(F.lit, months):
         flat = flat.where((F.col("sold_at") >= start) & (F.col("sold_at") < F.add_months(start, 1)))
     table = Table(flat.sparkSession, path, flat.schema, partition_by="sale_month")
-    table.replace(flat)
+    table.replace(flat, months)
     return table.read()
 
 

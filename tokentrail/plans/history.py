@@ -15,7 +15,7 @@ def indexed_history(landing: LandingFolder, output_dir: str) -> DataFrame:
     Only the batches that landed after their partition was written, or that have none, are parsed.
     """
     path = f"{output_dir}/{HISTORY_FOLDER}"
-    table = Table(landing.spark, path, f"{EVENT_SCHEMA}, file_name string", "file_name")
+    table = Table(landing.spark, path, f"{EVENT_SCHEMA}, file_name string", "file_name").recovered()
     written = table.folder.modified_times()
     landed = landing.folder.modified_times(FIRST_FILES)
     if wanted := [name for name in landed if landed[name] > written.get(f"file_name={name}", -1)]:

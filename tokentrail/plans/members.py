@@ -1,85 +1,127 @@
-"""Extending stored lookups and dimensions. Stored rows and ids never change."""
+"""Extending stored lookups and dimensions. Stored rows and ids never change.
+
+All tables of a store are handled in the same few passes, and only the stored members that a batch
+uses are ever shuffled.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokentrail.operators.batches import stage_batch
 from tokentrail.operators.dimensions import (
     Dimension,
     absent_members,
     encode,
     match_members,
-    members_in,
+    share_ids,
 )
+from tokentrail.operators.joins import union_all
 from tokentrail.operators.numbering import number_rows
-from tokentrail.schemas import id_column
-from tokentrail.session import materialize, run_together, stage
-from tokentrail.sources.tables import Store
+from tokentrail.schemas import id_column, table_columns
+from tokentrail.session import run_together, work_folder
+from tokentrail.sources.tables import Store, Table
 
 
 @dataclass(frozen=True)
 class Assignment:
     """The ids of the members that a batch uses in one table.
 
-    `ids` has (`member`, `member_id`) for every spelling in the batch. Sales join it by exact text
+    `ids` has (`member_id`, `member`) for every spelling in the batch. Sales join it by exact text
     rather than the whole table under a collation, and Spark broadcasts it when it is small enough.
-    Ids above `last_stored` are new; `added` has their rows, if there are any.
+    The `new_count` ids above `last_stored` are new.
     """
 
-    dimension: Dimension
     ids: DataFrame
     last_stored: int
-    added: DataFrame | None = None
+    new_count: int
 
 
 Assignments = dict[Dimension, Assignment]
 
 
-def last_id(store: Store, name: str) -> int:
-    """The id after which the table's new rows are numbered; 0 if it is empty."""
-    return store.highest(name, id_column(name)).first()[0] or 0
+def last_ids(store: Store, names: Sequence[str]) -> list[int]:
+    """The id after which each table's new rows are numbered; 0 if it is empty."""
+    highest = (store.highest(name, id_column(name)).toDF("id") for name in names)
+    tagged = (rows.select(F.lit(at).alias("at"), "id") for at, rows in enumerate(highest))
+    return [last or 0 for _, last in sorted(union_all(tagged).collect())]
 
 
-def _assign(store: Store, dimension: Dimension, sales: DataFrame) -> Assignment:
-    stored = store.read(dimension.table)
-    matched, last_stored = run_together(
-        store.spark,
-        [
-            lambda: materialize(match_members(members_in(sales, dimension), stored, dimension)),
-            lambda: last_id(store, dimension.table),
-        ],
-    )
-    unknown = matched.where(F.isnull("member_id")).select("member")
-    if unknown.isEmpty():
-        return Assignment(dimension, stage(matched), last_stored)
-
-    added = number_rows(absent_members(matched, dimension), ["member"], "member_id", last_stored)
-    new_ids = match_members(unknown, added, dimension) if dimension.loose else added
-    ids = stage(matched.where(F.isnotnull("member_id")).unionByName(new_ids))
-    return Assignment(dimension, ids, last_stored, added.toDF(*stored.columns))
+def last_id(store: Store, name: str) -> int:
+    return last_ids(store, [name])[0]
 
 
-def assign_ids(store: Store, dimensions: Sequence[Dimension], sales: DataFrame) -> Assignments:
+def assign_ids(
+    store: Store,
+    dimensions: Sequence[Dimension],
+    sales: DataFrame,
+    after: Sequence[int] | None = None,
+) -> Assignments:
     """Give each member that `sales` use its stored id or a new one, without changing the store.
 
-    `sales` is read once per table.
+    New ids follow the highest stored one, or for each dimension the id in `after`.
     """
-    tasks = [partial(_assign, store, dimension, sales) for dimension in dimensions]
-    return {each.dimension: each for each in run_together(store.spark, tasks)}
+    spark = store.spark
+    is_new = F.isnull("member_id") & (F.col("member") == F.col("spelling"))
+    counts = {each.label: F.count_if(each.owns_row() & is_new) for each in dimensions}
+    matched, after = run_together(
+        spark,
+        [
+            lambda: stage_batch(match_members(sales, dimensions, store.read), **counts),
+            lambda: after or last_ids(store, [each.table for each in dimensions]),
+        ],
+    )
+    last = {each.label: highest for each, highest in zip(dimensions, after, strict=True)}
+    new = dict(sorted(matched.measures.items()))
+
+    ids = matched.rows.drop("spelling")
+    if any(new.values()):
+        # The new members are numbered in one sequence, table after table.
+        shifts = zip(new, accumulate(new.values(), initial=0), strict=False)
+        shift = (F.when(F.col("dimension") == label, last[label] - n) for label, n in shifts)
+        absent = absent_members(matched.rows)
+        numbered = number_rows(absent, absent.columns, "member_id", most_rows=matched.size)
+        added = numbered.withColumn("member_id", F.col("member_id") + F.coalesce(*shift))
+        ids = share_ids(ids, added, dimensions)
+
+    # With a folder of its own, each table's ids have a true size for Spark to plan joins by.
+    folder = Table(spark, work_folder(spark, "ids"), "member_id bigint, member string")
+    ids.write.partitionBy("dimension").parquet(folder.folder.path)
+    return {
+        each: Assignment(
+            each.typed(folder.read(f"dimension={each.label}")), last[each.label], new[each.label]
+        )
+        for each in dimensions
+    }
+
+
+def append_members(store: Store, members: dict[Dimension, DataFrame]) -> None:
+    """Append (`member_id`, `member`) rows to each dimension's table."""
+    appends = (
+        partial(store.append, dimension.table, rows.toDF(*table_columns(dimension.table)))
+        for dimension, rows in members.items()
+    )
+    run_together(store.spark, appends)
 
 
-def extend(store: Store, dimensions: Sequence[Dimension], sales: DataFrame) -> Assignments:
+def extend(
+    store: Store,
+    dimensions: Sequence[Dimension],
+    sales: DataFrame,
+    after: Sequence[int] | None = None,
+) -> Assignments:
     """`assign_ids`, and append the new members to their tables."""
-    assignments = assign_ids(store, dimensions, sales)
-    appends = [
-        partial(store.append, dimension.table, each.added)
+    assignments = assign_ids(store, dimensions, sales, after)
+    added = {
+        dimension: each.ids.where(F.col("member_id") > each.last_stored)
         for dimension, each in assignments.items()
-        if each.added is not None
-    ]
-    run_together(store.spark, appends)
+        if each.new_count
+    }
+    append_members(store, added)
     return assignments
 
 

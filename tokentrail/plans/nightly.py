@@ -19,11 +19,15 @@ from tokentrail.plans.serving import (
     load_serving,
 )
 from tokentrail.plans.warehouse import FACTS, WAREHOUSE_QUARANTINE, load_warehouse
-from tokentrail.sources.raw_csv import LandingFolder
+from tokentrail.sources.folders import Folder
+from tokentrail.sources.raw_csv import LandingFolder, stamp_of
 from tokentrail.sources.tables import Store, Table
 
 log = logging.getLogger(__name__)
 
+# Holds an entry for each night that has begun but whose warehouse load has not succeeded.
+UNFINISHED = "unfinished-nights"
+
 
 def retry_once(load: Callable[[], bool]) -> bool:
     """Run a load, and once more if it fails; the loads never double rows."""
@@ -42,14 +46,29 @@ def nightly_run(
     run_at: datetime,
     index_history: bool = False,
 ) -> DataFrame:
-    """Run both loads and return (`stage`, `row_count`), counted from what they wrote."""
+    """Run both loads and return (`stage`, `row_count`), counted from what they wrote.
+
+    A night that failed after landing its batch is finished first, whatever its stamp.
+    """
     spark = serving.spark
     raw_dir = f"{output_dir}/{RAW_FOLDER}"
-    batch, day = batch_name(run_at), as_utc(run_at).date()
+    landing, unfinished = LandingFolder(spark, raw_dir), Folder(spark, f"{output_dir}/{UNFINISHED}")
+    batch = batch_name(run_at)
     sales_before, facts_before = serving.read("serving_trades").count(), star.read(FACTS).count()
 
-    if retry_once(lambda: load_serving(pages, serving, output_dir, run_at)):
-        retry_once(lambda: load_warehouse(raw_dir, star, output_dir, day, day, index_history))
+    def load_night(stamp: datetime) -> None:
+        day = as_utc(stamp).date()
+        if retry_once(lambda: load_serving(pages, serving, output_dir, stamp)):
+            retry_once(lambda: load_warehouse(raw_dir, star, output_dir, day, day, index_history))
+
+    unfinished.create(batch)
+    for night in unfinished.names():
+        if night == batch or landing.has(night):
+            load_night(stamp_of(night))
+        unfinished.set_aside([night])
+
+    def written(folder: LandingFolder, name: str) -> DataFrame:
+        return folder.read_batches([name]) if folder.has(name) else spark.range(0)
 
     def set_aside(folder: str) -> DataFrame:
         rows = Table(spark, f"{output_dir}/{folder}", "file_name string").read()
@@ -61,8 +80,8 @@ def nightly_run(
     archive = LandingFolder(spark, f"{output_dir}/{CLEANED_FOLDER}")
     return union_all(
         [
-            counted("landed", LandingFolder(spark, raw_dir).read_batches([batch])),
-            counted("cleaned", archive.read_batches([cleaned_batch_name(run_at)])),
+            counted("landed", written(landing, batch)),
+            counted("cleaned", written(archive, cleaned_batch_name(run_at))),
             counted("serving_set_aside", set_aside(SERVING_QUARANTINE)),
             counted("serving_appended", serving.read("serving_trades"), sales_before),
             counted("warehouse_set_aside", set_aside(WAREHOUSE_QUARANTINE)),

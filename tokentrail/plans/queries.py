@@ -17,7 +17,7 @@ from tokentrail.functions.times import as_utc, batch_name
 from tokentrail.operators.cleaning import SERVING, clean
 from tokentrail.operators.dimensions import DIMENSIONS, LOOKUPS, Dimension
 from tokentrail.operators.joins import union_all
-from tokentrail.plans import derived, drills, nightly, serving, warehouse
+from tokentrail.plans import derived, drills, maintenance, nightly, serving, warehouse
 from tokentrail.plans.members import extend
 from tokentrail.plans.sandbox import (
     build_star,
@@ -25,15 +25,17 @@ from tokentrail.plans.sandbox import (
     land_history,
     landing_times,
     load_both,
+    loaded_star,
+    new_store,
     sales_appended_by,
     working_copy,
 )
 from tokentrail.plans.warehouse import FACT_VALUES, FACTS
 from tokentrail.schemas import DIMENSION_TABLES, FACT_ID_KEY, FACT_KEY, SERVING_TABLES, STAR_TABLES
-from tokentrail.session import materialize, work_folder
+from tokentrail.session import work_folder
 from tokentrail.sources.jdbc import JdbcStore, configured_url
 from tokentrail.sources.metadata import read_payloads
-from tokentrail.sources.tables import ParquetStore, import_tables, read_table
+from tokentrail.sources.tables import import_tables, read_table
 
 NIGHTLY_START = time(1, tzinfo=UTC)
 
@@ -78,7 +80,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and verify the whole star from every raw row; returns the decoded facts."""
-    star = ParquetStore(spark, work_folder(spark, "star"))
+    star = new_store(spark)
     warehouse.rebuild_warehouse(read_table(spark, data_dir, "raw_trades"), star, star.folder)
     return warehouse.decoded_facts(star.read).select(*FACT_VALUES)
 
@@ -127,11 +129,26 @@ def repair_sellers(
     )
 
 
+def repair_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore a loaded warehouse's keys; returns its facts and how many rows each stands for."""
+    star = loaded_star(spark, data_dir)
+    copies = maintenance.repair_keys(star, star.folder)
+    facts = star.read(FACTS)
+    return facts.join(copies, FACT_ID_KEY).select(*facts.columns, "copy_count")
+
+
+def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the sales that only the serving store holds to a loaded warehouse; returns them."""
+    star = loaded_star(spark, data_dir)
+    added = maintenance.sync_from_serving(partial(read_table, spark, data_dir), star, star.folder)
+    return warehouse.decoded_facts(star.read).join(added, FACT_ID_KEY).select(*FACT_VALUES)
+
+
 def upsert_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the raw rows' unseen names to the serving lookups; returns every member of the three."""
     store = working_copy(spark, data_dir, [lookup.table for lookup in LOOKUPS])
     sales = clean(read_table(spark, data_dir, "raw_trades"), SERVING)
-    extend(store, LOOKUPS, materialize(sales.select("market_name", "action_name", "buyer")))
+    extend(store, LOOKUPS, sales)
 
     def members(lookup: Dimension) -> DataFrame:
         given = read_table(spark, data_dir, lookup.table).toDF("stored_id", "member")
@@ -146,8 +163,8 @@ def upsert_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the raw rows' unseen members to the warehouse dimensions; returns the new members."""
     star = working_copy(spark, data_dir, DIMENSION_TABLES)
-    sales = infer_sellers(spark, data_dir).drop("transaction_hash", "price", "token_id")
-    extend(star, DIMENSIONS, materialize(sales))
+    sales = infer_sellers(spark, data_dir)
+    extend(star, DIMENSIONS, sales)
 
     def added(dimension: Dimension) -> DataFrame:
         given = read_table(spark, data_dir, dimension.table).toDF("member_id", "member")
@@ -186,7 +203,7 @@ def export_flat_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the serving store, rewrite its sales in time order and return them, decoded."""
+    """Backfill the serving store, rewrite its sales month by month and return them, decoded."""
     store = working_copy(spark, data_dir, SERVING_TABLES)
     serving.backfill_serving(read_table(spark, data_dir, "raw_trades"), store, store.folder)
     store.compact(serving.TRADES)

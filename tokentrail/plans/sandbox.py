@@ -13,19 +13,31 @@ from tokentrail.plans.drills import table_changes
 from tokentrail.plans.members import last_id
 from tokentrail.plans.serving import RAW_FOLDER, backfill_serving, flat_trades
 from tokentrail.plans.warehouse import FACTS, append_facts, infer_sellers
-from tokentrail.schemas import FACT_ID_KEY, SERVING_TABLES
+from tokentrail.schemas import DIMENSION_TABLES, FACT_ID_KEY, SERVING_TABLES
 from tokentrail.session import run_together, work_folder
 from tokentrail.sources.raw_csv import LandingFolder, stamp_of
 from tokentrail.sources.tables import ParquetStore, Store, import_tables, read_table
 
 
+def new_store(spark: SparkSession) -> ParquetStore:
+    """An empty store in a new work folder."""
+    return ParquetStore(spark, work_folder(spark, "store"), writer=True)
+
+
 def working_copy(spark: SparkSession, data_dir: str, tables: list[str]) -> ParquetStore:
     """A store in a new work folder that starts from the named tables of `data_dir`."""
-    store = ParquetStore(spark, work_folder(spark, "store"))
+    store = new_store(spark)
     import_tables(store, data_dir, tables)
     return store
 
 
+def loaded_star(spark: SparkSession, data_dir: str) -> ParquetStore:
+    """A `working_copy` of the dimensions, with the facts that earlier loads have stored."""
+    star = working_copy(spark, data_dir, DIMENSION_TABLES)
+    star.append(FACTS, read_table(spark, data_dir, "stored_facts"))
+    return star
+
+
 def land_history(spark: SparkSession, data_dir: str, output_dir: str) -> LandingFolder:
     """The landing folder of `output_dir`, filled with the raw rows of `data_dir`."""
     landing = LandingFolder(spark, f"{output_dir}/{RAW_FOLDER}")
@@ -40,7 +52,7 @@ def landing_times(landing: LandingFolder) -> list[datetime]:
 
 def build_star(raw: DataFrame, star: ParquetStore | None = None) -> ParquetStore:
     """Load the facts of `raw` into `star`, or into a new one in a work folder."""
-    star = star or ParquetStore(raw.sparkSession, work_folder(raw.sparkSession, "star"))
+    star = star or new_store(raw.sparkSession)
     append_facts(infer_sellers(raw), star, star.folder)
     return star
 

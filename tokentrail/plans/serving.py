@@ -13,24 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail.functions.times import batch_name, parse_time
+from tokentrail.operators.batches import Batch, in_months, stage_batch
 from tokentrail.operators.cleaning import SERVING, clean
-from tokentrail.operators.constraints import STORED_SALE_KEY, serving_rules, split_unfit
-from tokentrail.operators.dimensions import (
-    LOOKUPS,
-    SERVING_ACTIONS,
-    SERVING_ADDRESSES,
-    SERVING_MARKETS,
-    Dimension,
-    Reader,
-    decode,
-)
+from tokentrail.operators.constraints import STORED_SALE_KEY, serving_rules
+from tokentrail.operators.dimensions import LOOKUPS, Dimension, Reader, decode
 from tokentrail.operators.numbering import number_rows
 from tokentrail.operators.ranking import first_per_key
-from tokentrail.plans.members import Assignment, Assignments, assign_ids, last_id, with_ids
-from tokentrail.session import materialize, run_together
+from tokentrail.plans.members import Assignments, append_members, assign_ids, last_id, with_ids
+from tokentrail.plans.screening import fit_part, quarantine_unfit, screen
+from tokentrail.session import run_together
 from tokentrail.sources.listings import extract_sales
 from tokentrail.sources.raw_csv import CHRONOLOGICAL, LandingFolder
-from tokentrail.sources.tables import Store, in_table_shape, quarantine, within_span
+from tokentrail.sources.tables import Store, in_table_shape
 
 log = logging.getLogger(__name__)
 
@@ -72,66 +66,75 @@ def newer_than_mark(raw: DataFrame, mark: DataFrame) -> DataFrame:
     return raw.where(parse_time(F.col("time_text")) > bound)
 
 
-def _append_new_names(store: Store, assignment: Assignment, sales: DataFrame) -> None:
-    """Store the new names of `sales`, which carry their ids, as the earliest file spells them."""
-    if assignment.added is None:
-        return
-    table, (role,) = assignment.dimension.table, assignment.dimension.roles
-    preference = ["file_name", role.value_column]
-    uses = sales.where(F.col(role.id_column) > assignment.last_stored)
-    names = first_per_key(uses.select(role.id_column, *preference), [role.id_column], preference)
-    store.append(table, names.drop("file_name").toDF(*assignment.added.columns))
+def _unstored(fit: Batch, assignments: Assignments, store: Store) -> DataFrame:
+    """The preferred copy of each sale that the store lacks, with the ids of its names.
+
+    Only the batch's months are read, and only stored sales with one of its hashes are shuffled.
+    """
+    stored = store.read(TRADES).where(in_months(F.col("sold_at"), fit.measures["months"]))
+    rivals = stored.join(fit.rows, ["transaction_hash", "token_id", "sold_at"], "left_semi")
+    # A stored sale has no file name, and so wins against all its copies.
+    copies = with_ids(fit.rows, assignments).unionByName(
+        rivals.select(*STORED_SALE_KEY), allowMissingColumns=True
+    )
+    return first_per_key(copies, STORED_SALE_KEY, COPY_PREFERENCE).where(F.isnotnull("price"))
 
 
-def _extend_lookup(store: Store, lookup: Dimension, sales: DataFrame) -> Assignments:
-    assignments = assign_ids(store, [lookup], sales)
-    _append_new_names(store, assignments[lookup], with_ids(sales, assignments))
-    return assignments
+def _new_names(sales: DataFrame, lookup: Dimension, last_stored: int) -> DataFrame:
+    """The ids and names that `sales` bring to a lookup, as the earliest file spells them."""
+    (role,) = lookup.roles
+    preference = ["file_name", role.value_column]
+    uses = sales.where(F.col(role.id_column) > last_stored).select(role.id_column, *preference)
+    return first_per_key(uses, [role.id_column], preference).drop("file_name")
 
 
-def _append_unstored(sales: DataFrame, buyers: Assignment, store: Store) -> None:
-    """Append sales that are not stored yet, after every name that they refer to."""
-    numbered, markets, actions, _ = run_together(
+def _append_fit(fit: Batch, store: Store) -> None:
+    assignments = assign_ids(store, LOOKUPS, fit.rows)
+    news = {
+        lookup.label: F.count_if(F.col(lookup.roles[0].id_column) > each.last_stored)
+        for lookup, each in assignments.items()
+    }
+    sales, last_sale = run_together(
         store.spark,
         [
-            lambda: number_rows(sales, CHRONOLOGICAL, "transaction_id", last_id(store, TRADES)),
-            lambda: _extend_lookup(store, SERVING_MARKETS, sales),
-            lambda: _extend_lookup(store, SERVING_ACTIONS, sales),
-            lambda: _append_new_names(store, buyers, sales),
+            lambda: stage_batch(_unstored(fit, assignments, store), **news),
+            lambda: last_id(store, TRADES),
         ],
     )
-    store.append(TRADES, in_table_shape(with_ids(numbered, markets | actions), TRADES))
+    if not sales.size:
+        log.info("The serving store already holds every sale of this load")
+        return
+    names = {
+        lookup: _new_names(sales.rows, lookup, each.last_stored)
+        for lookup, each in assignments.items()
+        if sales.measures[lookup.label]
+    }
+    append_members(store, names)
+    numbered = number_rows(sales.rows, CHRONOLOGICAL, "transaction_id", last_sale, sales.size)
+    store.append(TRADES, in_table_shape(numbered, TRADES))
 
 
-def append_sales(cleaned: DataFrame, store: Store, output_dir: str) -> None:
-    """Append one copy of each cleaned sale that the store lacks, with ids rising in time order.
+def append_sales(cleaned: Batch, store: Store, output_dir: str) -> None:
+    """Append one copy of each screened sale that the store lacks, with ids rising in time order.
 
-    A sale is a hash, token, time and buyer. Buyers get their ids before copies are compared, so the
-    slow match that ignores case and accents runs once per spelling rather than once per row.
+    A sale is a hash, token, time and buyer. Names get their ids before copies are compared, so the
+    slow match that ignores case and accents runs once per spelling rather than once per row. Only
+    the names of appended sales are stored.
 
     Sales that would break the tables' constraints go to the quarantine with their reason.
-    `cleaned` is read several times and should be materialized.
     """
-    fit, unfit = split_unfit(cleaned, serving_rules())
-    buyers, stored, _ = run_together(
+    run_together(
         store.spark,
         [
-            lambda: assign_ids(store, [SERVING_ADDRESSES], fit),
-            lambda: within_span(store.read(TRADES), fit, "sold_at").select(*STORED_SALE_KEY),
-            lambda: quarantine(unfit, f"{output_dir}/{SERVING_QUARANTINE}"),
+            lambda: quarantine_unfit(cleaned, f"{output_dir}/{SERVING_QUARANTINE}"),
+            lambda: _append_fit(fit_part(cleaned), store),
         ],
     )
-    chosen = first_per_key(with_ids(fit, buyers), STORED_SALE_KEY, COPY_PREFERENCE)
-    sales = materialize(chosen.join(stored.distinct(), STORED_SALE_KEY, "left_anti"))
-    if sales.isEmpty():
-        log.info("The serving store already holds every sale of this load")
-        return
-    _append_unstored(sales, buyers[SERVING_ADDRESSES], store)
 
 
 def backfill_serving(raw: DataFrame, store: Store, output_dir: str) -> None:
     """Merge raw rows into the store whatever their time, so late sales get in."""
-    append_sales(materialize(clean(raw, SERVING)), store, output_dir)
+    append_sales(screen(clean(raw, SERVING), serving_rules()), store, output_dir)
 
 
 def cleaned_batch_name(run_at: datetime) -> str:
@@ -152,12 +155,12 @@ def load_serving(pages: DataFrame, store: Store, output_dir: str, run_at: dateti
             log.info("No listed sale is newer than the serving store")
             return False
 
-    cleaned = materialize(clean(landing.read_batches([batch]), SERVING))
+    cleaned = screen(clean(landing.read_batches([batch]), SERVING), serving_rules())
     archive = LandingFolder(store.spark, f"{output_dir}/{CLEANED_FOLDER}")
     run_together(
         store.spark,
         [
-            lambda: archive.archive_cleaned(cleaned, cleaned_batch_name(run_at)),
+            lambda: archive.archive_cleaned(cleaned.rows, cleaned_batch_name(run_at)),
             lambda: append_sales(cleaned, store, output_dir),
         ],
     )

@@ -247,3 +247,58 @@ EXPORT_FLAT_TRADES = f"""
 COMPACT_SALES = f"""
     SELECT * EXCLUDE (sale_month) FROM ({EXPORT_FLAT_TRADES}) UNION ALL ({BACKFILL_SERVING})
 """
+
+
+def _surviving(name: str, table: str, id_column: str, member: str) -> str:
+    return f"""
+        LEFT JOIN (
+            SELECT {id_column} AS {name},
+                   min({id_column}) OVER (PARTITION BY {member}) AS new_{name}
+            FROM {table}
+        ) USING ({name})
+    """
+
+
+REPAIR_STAR_KEYS = f"""
+    SELECT new_time_id AS time_id, new_buyer_id AS buyer_id, new_seller_id AS seller_id, token_id,
+           new_market_id AS market_id, new_action_id AS action_id, price, transaction_hash,
+           count(*) OVER same AS copy_count
+    FROM stored_facts
+    {_surviving("time_id", "time_dim", "time_id", "sold_at")}
+    {_surviving("buyer_id", "addresses_dim", "address_id", "address")}
+    {_surviving("seller_id", "addresses_dim", "address_id", "address")}
+    {_surviving("market_id", "marketplaces_dim", "market_id", "market_name")}
+    {_surviving("action_id", "actions_dim", "action_id", "action_name")}
+    WHERE price >= 0 AND new_time_id + new_buyer_id + new_market_id + new_action_id IS NOT NULL
+      AND (stored_facts.seller_id IS NULL OR new_seller_id IS NOT NULL)
+    WINDOW same AS (PARTITION BY new_time_id, new_buyer_id, token_id, new_market_id, new_action_id)
+    QUALIFY row_number() OVER (same ORDER BY transaction_hash, price, new_seller_id NULLS LAST) = 1
+"""
+
+SYNC_WAREHOUSE = f"""
+    WITH served AS (
+        SELECT *, address AS buyer
+        FROM {TRADES} LEFT JOIN serving_addresses ON address_id = buyer_id
+        LEFT JOIN serving_markets USING (market_id) LEFT JOIN serving_actions USING (action_id)
+        QUALIFY row_number() OVER (
+            PARTITION BY transaction_hash, token_id, sold_at, lower(buyer) ORDER BY transaction_id
+        ) = 1
+    ), chained AS (
+        SELECT *, lag(buyer) OVER (PARTITION BY token_id ORDER BY sold_at, transaction_id) AS seller
+        FROM served
+    ), facts AS (
+        SELECT transaction_hash, token_id, {utc("sold_at")} AS sold_at, address AS buyer,
+               market_name, action_name
+        FROM stored_facts LEFT JOIN time_dim USING (time_id)
+        LEFT JOIN addresses_dim ON address_id = buyer_id
+        LEFT JOIN marketplaces_dim USING (market_id) LEFT JOIN actions_dim USING (action_id)
+    ), chosen AS (
+        SELECT c.* FROM chained c ANTI JOIN facts f
+          ON c.transaction_hash = f.transaction_hash AND c.token_id = f.token_id
+         AND c.sold_at = f.sold_at AND lower(c.buyer) IS NOT DISTINCT FROM lower(f.buyer)
+        WHERE {FITS_WAREHOUSE} AND price >= 0
+        QUALIFY row_number() OVER (PARTITION BY {FACT_KEY} ORDER BY transaction_id) = 1
+    )
+    SELECT {FACT_KEY}, seller, price::DOUBLE AS price, transaction_hash
+    FROM chosen ANTI JOIN facts USING ({FACT_KEY})
+"""

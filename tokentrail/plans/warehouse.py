@@ -13,8 +13,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokentrail.operators.batches import stage_batch
 from tokentrail.operators.cleaning import WAREHOUSE, clean
-from tokentrail.operators.constraints import audit_star, require_sound, split_unfit, warehouse_rules
+from tokentrail.operators.constraints import audit_star, require_sound, warehouse_rules
 from tokentrail.operators.dimensions import (
     DIMENSIONS,
     SELLER,
@@ -34,10 +35,11 @@ from tokentrail.operators.ownership import (
 from tokentrail.operators.ranking import first_per_key
 from tokentrail.plans.history import indexed_history
 from tokentrail.plans.members import Assignment, extend, with_ids
+from tokentrail.plans.screening import fit_part, quarantine_unfit, screen
 from tokentrail.schemas import FACT_ID_KEY, FACT_KEY
 from tokentrail.session import materialize, run_together
 from tokentrail.sources.raw_csv import LandingFolder
-from tokentrail.sources.tables import ParquetStore, Store, in_table_shape, quarantine, within_span
+from tokentrail.sources.tables import ParquetStore, Store, in_table_shape, within_span
 
 log = logging.getLogger(__name__)
 
@@ -67,11 +69,12 @@ def infer_sellers(raw: DataFrame, history: DataFrame | None = None) -> DataFrame
     """
     sales = clean(raw, WAREHOUSE)
     if history is None:
-        events = distinct_events(ownership_events(raw))
-    else:
-        sales = materialize(sales)
-        events = events_around(sales, history)
-    return attach_sellers(sales, ownership_chain(events))
+        return attach_sellers(sales, ownership_chain(distinct_events(ownership_events(raw))))
+    return _sellers_from(history, stage_batch(sales).rows)
+
+
+def _sellers_from(history: DataFrame, sales: DataFrame) -> DataFrame:
+    return attach_sellers(sales, ownership_chain(events_around(sales, history)))
 
 
 def _unstored(facts: DataFrame, star: Store, times: Assignment) -> DataFrame:
@@ -90,20 +93,21 @@ def append_facts(sales: DataFrame, star: Store, output_dir: str) -> None:
 
     Sales that would break the tables' constraints go to the quarantine with their reason.
     """
-    fit, unfit = split_unfit(materialize(sales), warehouse_rules())
+    screened = screen(sales, warehouse_rules())
+    fit = fit_part(screened).rows
     assignments, _ = run_together(
         star.spark,
         [
             lambda: extend(star, DIMENSIONS, fit),
-            lambda: quarantine(unfit, f"{output_dir}/{WAREHOUSE_QUARANTINE}"),
+            lambda: quarantine_unfit(screened, f"{output_dir}/{WAREHOUSE_QUARANTINE}"),
         ],
     )
     chosen = with_ids(first_per_key(fit, FACT_KEY, COPY_PREFERENCE), assignments)
-    facts = materialize(project_fact(_unstored(chosen, star, assignments[STAR_TIMES])))
-    if facts.isEmpty():
+    facts = stage_batch(project_fact(_unstored(chosen, star, assignments[STAR_TIMES])))
+    if not facts.size:
         log.info("The warehouse already holds every fact of this load")
         return
-    star.append(FACTS, facts.sortWithinPartitions("time_id"))
+    star.append(FACTS, facts.rows)
 
 
 def load_warehouse(
@@ -117,18 +121,18 @@ def load_warehouse(
     """The daily load: the files of one UTC day, or of a range of days, with all files as history.
 
     With `index_history`, each file is parsed once instead of every day; see `indexed_history`.
-    Returns False, having written nothing, if those days have no rows.
+    Returns False, having written nothing, if those days have no sales.
     """
     landing = LandingFolder(star.spark, raw_dir)
-    batch = landing.read_days(first_day, last_day or first_day)
-    if batch.isEmpty():
-        log.info("No raw rows from %s to %s", first_day, last_day or first_day)
+    sales = stage_batch(clean(landing.read_days(first_day, last_day or first_day), WAREHOUSE))
+    if not sales.size:
+        log.info("No sales from %s to %s", first_day, last_day or first_day)
         return False
     if index_history:
         history = indexed_history(landing, output_dir)
     else:
         history = ownership_events(landing.read())
-    append_facts(infer_sellers(batch, history), star, output_dir)
+    append_facts(_sellers_from(history, sales.rows), star, output_dir)
     return True
 
 
@@ -153,10 +157,9 @@ def repair_sellers(star: ParquetStore, arrived: DataFrame, history: DataFrame) -
         .withColumnRenamed("seller", "old_seller")
     )
 
-    chain = ownership_chain(events_around(facts, ownership_events(history)))
     seller = F.col("seller")
     changed = materialize(
-        attach_sellers(facts, chain)
+        _sellers_from(ownership_events(history), facts)
         .withColumn("seller", F.when(STAR_ADDRESSES.fits(seller), seller))
         .where(~seller.eqNullSafe(F.col("old_seller")))
     )

@@ -8,7 +8,7 @@ from tokentrail.operators.calendar import fill_gaps
 from tokentrail.operators.cleaning import KEPT, SERVING, WAREHOUSE, assess, clean
 from tokentrail.schemas import RAW_FIELDS, VOLUME
 from tokentrail.session import materialize, stage
-from tokentrail.sources.inbox import split_records, with_fields
+from tokentrail.sources.inbox import lines_of, split_records, with_fields
 from tokentrail.sources.listings import extract_sales, is_good_fetch
 from tokentrail.sources.tables import within_span
 
@@ -42,7 +42,7 @@ def validate_csv_files(files: DataFrame) -> DataFrame:
     """Per file: a verdict, its good and bad records, and how many the warehouse would load."""
     fault = F.col("fault")
     return (
-        assess(with_fields(split_records(files)), WAREHOUSE)
+        assess(with_fields(split_records(lines_of(files))), WAREHOUSE)
         .groupBy("file_name")
         .agg(
             F.coalesce(F.max(fault), F.lit("ok")).alias("verdict"),

@@ -10,11 +10,11 @@ from pyspark.sql.types import DecimalType
 
 from tokentrail.functions.display import day_label, dollars_and_cents
 from tokentrail.operators.dimensions import Reader
-from tokentrail.operators.intervals import ALL_TIME, Intervals
+from tokentrail.operators.intervals import ALL_TIME, Codes, Intervals
 from tokentrail.operators.joins import union_all
 from tokentrail.reports import history, markets, resales, summary, traders
 from tokentrail.schemas import PRICE
-from tokentrail.session import run_together
+from tokentrail.session import run_together, stage
 from tokentrail.sources.folders import Folder
 
 # Each report's lists, with the `side` that a list is drawn from.
@@ -104,12 +104,15 @@ def published_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def paginate(records: DataFrame, page_size: int = RECORDS_PER_PAGE) -> DataFrame:
-    """Token records as documents {token_id, interval, page, data} of at most `page_size` sales."""
+    """Token records as documents {token_id, interval, page, data} of at most `page_size` sales.
+
+    A row without a `place` is no record, but makes sure that its token has a first page.
+    """
     return records.groupBy(
         F.col("token_id").cast("string").alias("token_id"),
         F.col("interval_code").alias("interval"),
-        F.ceil(F.col("place") / page_size).alias("page"),
-    ).agg(_in_place_order(history.RECORD_FIELDS, F.lit(True)).alias("data"))
+        F.ceil(F.coalesce("place", F.lit(1)) / page_size).alias("page"),
+    ).agg(_in_place_order(history.RECORD_FIELDS, F.isnotnull("place")).alias("data"))
 
 
 def publish_token_pages(read: Reader, folder: str, page_size: int = RECORDS_PER_PAGE) -> None:
@@ -120,6 +123,41 @@ def publish_token_pages(read: Reader, folder: str, page_size: int = RECORDS_PER_
         pages.write.json(f"{staging}/{TOKEN_PAGES}")
 
 
+def _recent_pages(code: int) -> str:
+    return f"{TOKEN_PAGES}_{code}"
+
+
+def publish_recent_pages(
+    read: Reader, intervals: Intervals, folder: str, page_size: int = RECORDS_PER_PAGE
+) -> None:
+    """Write every token's history in each interval, a subfolder each, beside the all-time pages.
+
+    A token without a sale in an interval gets one page with an empty list.
+    """
+    trades = read("serving_trades")
+    records = history.token_records(intervals.restrict(trades), read("serving_addresses"))
+    codes = F.explode(F.lit(list(intervals.codes))).alias("interval_code")
+    blanks = trades.select("token_id").distinct().select("token_id", codes)
+    listed = intervals.expand(records).unionByName(blanks, allowMissingColumns=True)
+    pages = stage(paginate(listed, page_size))
+    with Folder(trades.sparkSession, folder).publishing() as staging:
+        for code in intervals.codes:
+            pages.where(F.col("interval") == code).write.json(f"{staging}/{_recent_pages(code)}")
+
+
+def recent_page_records(spark: SparkSession, folder: str, codes: Codes) -> DataFrame:
+    """Every record on the intervals' published pages; an empty list gives one row with place 0."""
+    paths = [f"{folder}/{_recent_pages(code)}" for code in codes]
+    pages = spark.read.schema(PAGE_SCHEMA).json(paths, mode="FAILFAST")
+    place = (F.col("page") - 1) * RECORDS_PER_PAGE + F.col("index") + 1
+    return pages.select("*", F.posexplode_outer("data").alias("index", "record")).select(
+        F.col("token_id").cast("bigint"),
+        F.col("interval").alias("interval_code"),
+        F.zeroifnull(place).alias("place"),
+        "record.*",
+    )
+
+
 def token_page_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per published token: its number of sales, their span and the newest one."""
     pages = spark.read.schema(PAGE_SCHEMA).json(f"{folder}/{TOKEN_PAGES}", mode="FAILFAST")

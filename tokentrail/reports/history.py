@@ -1,31 +1,32 @@
 """The sales of a token, newest first."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokentrail.functions.text import checked_token_id
+from tokentrail.operators.batches import stage_batch
 from tokentrail.operators.intervals import Intervals
 from tokentrail.operators.ownership import along_token
 from tokentrail.operators.sequence import position
-from tokentrail.session import materialize
+from tokentrail.session import fits_one_task, materialize
 
-HIGHEST_TOKEN_ID = 9999
 RECORD_FIELDS = ["sold_date", "price", "transaction_hash", "buyer_address"]
 
 
 def of_token(trades: DataFrame, token_id: int | str) -> DataFrame:
     """The sales of one token of the collection; any other id is a `ValueError`."""
-    if not re.fullmatch(r"[0-9]+", str(token_id).strip()) or int(token_id) > HIGHEST_TOKEN_ID:
-        raise ValueError(f"A token id is an integer from 0 to {HIGHEST_TOKEN_ID}: {token_id!r}")
-    return trades.where(F.col("token_id") == int(token_id))
+    return trades.where(F.col("token_id") == checked_token_id(token_id))
 
 
-def token_records(trades: DataFrame, addresses: DataFrame) -> DataFrame:
+def token_records(
+    trades: DataFrame, addresses: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """Each sale with a known buyer, and its `place` in its token's history from the newest."""
+    row_count = trades.count() if row_count is None else row_count
     buyers = addresses.toDF("buyer_id", "buyer_address")
     known = trades.join(buyers, "buyer_id").drop("buyer_id", "market_id", "action_id")
-    placed = along_token(materialize(known), place=position(from_end=True))
+    known = known if fits_one_task(known, row_count) else materialize(known)
+    placed = along_token(known, row_count, place=position(from_end=True))
     return placed.withColumn("sold_date", F.col("sold_at"))
 
 
@@ -33,6 +34,8 @@ def token_history(
     trades: DataFrame, addresses: DataFrame, token_id: int | str, intervals: Intervals
 ) -> DataFrame:
     """One token's sales in each interval, with no limit."""
+    # Staged, the token's sales have a true size, so few of them can filter the addresses in place.
+    sales = stage_batch(intervals.restrict(of_token(trades, token_id)))
     # No interval has an upper bound, so a sale has the same place in all that contain it.
-    records = token_records(intervals.restrict(of_token(trades, token_id)), addresses)
+    records = token_records(sales.rows, addresses, sales.size)
     return intervals.expand(records).select("interval_code", "place", *RECORD_FIELDS)

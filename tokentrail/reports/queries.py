@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tokentrail.defaults import FEATURED_TOKEN, RAW_AS_OF, STORE_AS_OF
-from tokentrail.operators.intervals import ALL_CODES, Codes, Intervals
+from tokentrail.operators.intervals import ALL_CODES, RECENT_CODES, Codes, Intervals
 from tokentrail.plans.sandbox import build_star, working_copy
 from tokentrail.reports import dashboard, documents, history, markets, resales, summary, traders
 from tokentrail.reports.documents import as_doubles
@@ -139,6 +139,15 @@ def publish_token_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_artwork(documents.token_page_index(spark, folder), tokens)
 
 
+def publish_recent_histories(
+    spark: SparkSession, data_dir: str, as_of: datetime = STORE_AS_OF
+) -> DataFrame:
+    """Write every token's last 7, 30 and 365 days as JSON pages; returns the records on them."""
+    folder, read = work_folder(spark, "pages"), partial(read_table, spark, data_dir)
+    documents.publish_recent_pages(read, Intervals(as_of, RECENT_CODES), folder)
+    return as_doubles(documents.recent_page_records(spark, folder, RECENT_CODES))
+
+
 def star_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star and total it by month, market and action, with every subtotal."""
     star = build_star(read_table(spark, data_dir, "raw_trades"))

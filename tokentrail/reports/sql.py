@@ -209,6 +209,19 @@ PUBLISH_TOKEN_PAGES = f"""
     SELECT tokens.*, {ARTWORK} FROM tokens LEFT JOIN {CURRENT_FETCHES} USING (token_id)
 """
 
+PUBLISH_RECENT_HISTORIES = f"""
+    WITH records AS (
+        SELECT *, row_number() OVER (
+            PARTITION BY token_id, interval_code ORDER BY sold_at DESC, transaction_id DESC
+        ) AS number
+        FROM {SALES_BY_INTERVAL} JOIN serving_addresses ON address_id = buyer_id
+    )
+    SELECT token_id, interval_code, coalesce(number, 0) AS place, sold_at AS sold_date,
+           price::DOUBLE AS price, transaction_hash, address AS buyer_address
+    FROM (SELECT DISTINCT token_id, unnest([0, 1, 2]) AS interval_code FROM serving_trades)
+    LEFT JOIN records USING (token_id, interval_code)
+"""
+
 STAR_TOTALS = f"""
     SELECT sale_month, market_name, action_name, count(*) AS fact_count, sum(price) AS total_volume,
            avg(price) AS average_price, count(DISTINCT buyer) AS buyer_count,

@@ -9,31 +9,44 @@ from pyspark.sql import functions as F
 
 from tokentrail.functions.display import short_address
 from tokentrail.operators.intervals import Intervals
-from tokentrail.operators.ownership import resales, with_sellers, with_tie_size
+from tokentrail.operators.ownership import with_sellers, with_sellers_and_ties
 from tokentrail.operators.ranking import top
 from tokentrail.schemas import VOLUME
 
 LEADERS = 5
 
 
-def _volumes(
-    sales: DataFrame, wallet: str, weight: Column, addresses: DataFrame, intervals: Intervals
-) -> DataFrame:
+def _volumes(parties: DataFrame, addresses: DataFrame, intervals: Intervals) -> DataFrame:
+    """Totals per interval, `side` and wallet of sales that name an `address_id` and a `weight`."""
     return (
-        intervals.expand(sales)
-        .groupBy("interval_code", F.col(wallet).alias("address_id"))
+        intervals.expand(parties)
+        .groupBy("interval_code", "side", "address_id")
         .agg(
-            F.sum(F.col("price") * weight).alias("total_volume"),
-            F.sum(weight).alias("transaction_count"),
+            F.sum(F.col("price") * F.col("weight")).alias("total_volume"),
+            F.sum("weight").alias("transaction_count"),
         )
         .join(addresses, "address_id")
-        .select("interval_code", "address", "total_volume", "transaction_count")
+        .select("interval_code", "side", "address", "total_volume", "transaction_count")
     )
 
 
+def _party(side: str, weight: Column) -> Column:
+    fields = {"side": F.lit(side), "address_id": F.col(f"{side}_id"), "weight": weight.cast("long")}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _parties(trades: DataFrame, sides: list[str], count_ties_once: bool = False) -> DataFrame:
+    """Each sale once for each of its `sides`, from a single pass along the tokens' histories."""
+    weights = {"buyer": F.lit(1), "seller": F.lit(1) if count_ties_once else F.col("tie_size")}
+    if "seller" in sides:
+        trades = with_sellers(trades) if count_ties_once else with_sellers_and_ties(trades)
+    parties = F.array(*(_party(side, weights[side]) for side in sides))
+    return trades.select("sold_at", "price", F.inline(parties))
+
+
 def buyer_volume(trades: DataFrame, addresses: DataFrame, intervals: Intervals) -> DataFrame:
     """What each wallet paid, and for how many sales, in each interval."""
-    return _volumes(trades, "buyer_id", F.lit(1), addresses, intervals)
+    return _volumes(_parties(trades, ["buyer"]), addresses, intervals).drop("side")
 
 
 def seller_volume(
@@ -44,17 +57,15 @@ def seller_volume(
     The published ranking counts each of n sales that share a token and a second n times;
     `count_ties_once` gives the true figures.
     """
-    sold = resales(trades)
-    if count_ties_once:
-        return _volumes(sold, "seller_id", F.lit(1), addresses, intervals)
-    weighted = with_tie_size(sold, intervals.restrict(trades))
-    return _volumes(weighted, "seller_id", F.col("tie_size"), addresses, intervals)
+    sellers = _parties(trades, ["seller"], count_ties_once)
+    return _volumes(sellers, addresses, intervals).drop("side")
 
 
 def leaders(volumes: DataFrame, count: int = LEADERS) -> DataFrame:
-    """The wallets with the largest volume in each interval, with a short `label` for charts."""
-    return top(volumes, ["interval_code"], [F.desc("total_volume"), "address"], count).select(
-        "interval_code",
+    """The largest wallets of each interval, and of each `side` if given, with a short `label`."""
+    groups = [name for name in ("interval_code", "side") if name in volumes.columns]
+    return top(volumes, groups, [F.desc("total_volume"), "address"], count).select(
+        *groups,
         "place",
         "address",
         short_address(F.col("address")).alias("label"),
@@ -71,13 +82,8 @@ def top_buyers_sellers(
     count_ties_once: bool = False,
 ) -> DataFrame:
     """The leaders of each interval on each `side`, "buyer" and "seller"."""
-    buyers = leaders(buyer_volume(trades, addresses, intervals), count)
-    sellers = leaders(seller_volume(trades, addresses, intervals, count_ties_once), count)
-    return (
-        buyers.withColumn("side", F.lit("buyer"))
-        .unionByName(sellers.withColumn("side", F.lit("seller")))
-        .select("interval_code", "side", *buyers.columns[1:])
-    )
+    parties = _parties(trades, ["buyer", "seller"], count_ties_once)
+    return leaders(_volumes(parties, addresses, intervals), count)
 
 
 def wallet_volumes(trades: DataFrame, addresses: DataFrame, intervals: Intervals) -> DataFrame:

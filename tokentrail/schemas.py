@@ -39,8 +39,16 @@ STAR_TABLES = [*DIMENSION_TABLES, "transactions_fact"]
 FACT_ID_KEY = ["time_id", "buyer_id", "token_id", "market_id", "action_id"]
 FACT_KEY = ["sold_at", "buyer", "token_id", "market_name", "action_name"]
 
-# Reports and loads filter the two large tables by time, so their files are kept in that order.
-FILE_ORDER = {"serving_trades": ["sold_at", "transaction_id"], "transactions_fact": FACT_ID_KEY}
+# The two large tables keep each write in a folder per span of time, for reports, loads and repairs
+# to skip the others, and sort each span by token, for lookups.
+SPANS = {
+    "serving_trades": "year(sold_at) * 100 + month(sold_at)",
+    "transactions_fact": "shiftright(time_id, 16)",
+}
+FILE_ORDER = {
+    "serving_trades": ["token_id", "sold_at", "transaction_id"],
+    "transactions_fact": ["token_id", "time_id"],
+}
 
 TABLE_SCHEMAS = {
     "raw_trades": f"file_name string, {RAW_SCHEMA}",
@@ -69,8 +77,14 @@ TABLE_SCHEMAS = {
         "action_id bigint, price double, transaction_hash string"
     ),
 }
+# A fact table as earlier loads left it, under the name that it has in a folder of input tables.
+TABLE_SCHEMAS["stored_facts"] = TABLE_SCHEMAS["transactions_fact"]
+
+
+def table_columns(table: str) -> list[str]:
+    return [column.split()[0] for column in TABLE_SCHEMAS[table].split(", ")]
 
 
 def id_column(table: str) -> str:
     """The first column of a stored table, which holds its ids."""
-    return TABLE_SCHEMAS[table].split()[0]
+    return table_columns(table)[0]

@@ -32,6 +32,10 @@ TUNING_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Up to this many rows, one task is done sooner than the work could be shared out.
+ONE_TASK_SETTING = "spark.tokentrail.oneTaskRows"
+ONE_TASK_ROWS = 100_000
+
 
 def build_session(name: str = "tokentrail", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; the master and its size come from `settings` or spark-submit."""
@@ -46,6 +50,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fits_one_task(rows: DataFrame, row_count: int) -> bool:
+    """Whether so many rows are few enough for a single task. It never changes a result."""
+    return row_count <= int(rows.sparkSession.conf.get(ONE_TASK_SETTING, str(ONE_TASK_ROWS)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 

@@ -3,11 +3,12 @@
 Spark writes into a hidden staging folder and the result is renamed into place, so a job that dies
 midway leaves nothing that readers can see. Nothing is ever deleted: an entry that gets replaced is
 kept under `_replaced/<time>-<id>`, from where it can be restored. Each folder has one writer at a
-time.
+time, and only that writer renames anything.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,10 @@ from tokentrail.session import prepare
 STAGING = "_staging"
 READY = "_ready"
 REPLACED = "_replaced"
+INSIDE = "inside-"
+
+# How long a reader waits for a writer's renames before it takes that writer for dead.
+PATIENCE_SECONDS = 30.0
 
 
 def unique_name() -> str:
@@ -45,6 +50,15 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._entry(name))
 
+    def require(self) -> None:
+        """Raise unless the folder exists, so that a mistyped input does not pass for empty."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+
+    def size(self, name: str) -> int:
+        """The bytes in and below an entry."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def create(self, name: str = "") -> None:
         if not self._files.mkdirs(self._entry(name)):
             raise OSError(f"Could not create {self.path}/{name}")
@@ -70,25 +84,23 @@ class Folder:
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._files.setTimes(self._entry(name), epoch_millis, -1)
-
     def new_staging(self) -> str:
         """The name of an unused hidden folder to write into."""
         return f"{STAGING}/{unique_name()}"
 
     def set_aside(self, names: list[str]) -> None:
         """Make room for new versions of entries, keeping the present ones under `_replaced`."""
-        if not names:
-            return
         archive = f"{REPLACED}/{unique_name()}"
-        self.create(archive)
         for name in names:
+            self.create(f"{archive}/{name}".rpartition("/")[0])
             self.rename(name, f"{archive}/{name}")
 
     @contextmanager
     def publishing(self) -> Iterator[str]:
-        """Yield a path to write subfolders into; each then replaces the one of the same name."""
+        """Yield a path to write subfolders into; each then replaces the one of the same name.
+
+        Those written into `inside-<name>` replace subfolders of `<name>`, whose others stay.
+        """
         self.finish_publishing()
         staging = self.new_staging()
         self.create(staging)
@@ -97,12 +109,24 @@ class Folder:
         self.rename(staging, READY)
         self.finish_publishing()
 
+    def await_publication(self) -> None:
+        """Return once no publication is half in place, without touching the folder."""
+        deadline = time.monotonic() + PATIENCE_SECONDS
+        while self.exists(READY):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"{self.path} is half published; rerun the job that writes it")
+            time.sleep(0.05)
+
     def finish_publishing(self) -> None:
         """Move a completely written publication into place, also one that a dead job left."""
         if not self.exists(READY):
             return
-        names = self.names(READY)
-        self.set_aside([name for name in names if self.exists(name)])
-        for name in names:
-            self.rename(f"{READY}/{name}", name)
+        moves = {}
+        for name in self.names(READY):
+            inner = self.names(f"{READY}/{name}") if name.startswith(INSIDE) else None
+            for staged in [name] if inner is None else [f"{name}/{each}" for each in inner]:
+                moves[f"{READY}/{staged}"] = staged.removeprefix(INSIDE)
+        self.set_aside([name for name in moves.values() if self.exists(name)])
+        for staged, name in moves.items():
+            self.rename(staged, name)
         self.rename(READY, self.new_staging())

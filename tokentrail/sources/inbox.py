@@ -1,32 +1,36 @@
 """CSV files from outside, which are checked record by record before they may land.
 
-Spark's CSV reader fails the whole job on one wrong header and silently accepts a quote that is
-never closed. So these files are read as text and split into records by a regular expression, and
-only the well-formed records are parsed as CSV.
+Spark's CSV reader fails the whole job on one wrong header, silently accepts a quote that is never
+closed and cannot split a file with quoted line breaks. So these files are read as lines, in blocks
+that different tasks take. Each line and then each block is summed up by whether it ends inside a
+quoted field, for either way in which it may begin. That tells where the records start, and only a
+single record ever has to fit in memory.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tokentrail.functions.text import empty_to_null
 from tokentrail.functions.times import batch_time
+from tokentrail.operators.batches import stage_batch
 from tokentrail.operators.cleaning import with_parsed
-from tokentrail.schemas import RAW_FIELDS, RAW_HEADERS, RAW_SCHEMA
-from tokentrail.session import materialize, prepare
-from tokentrail.sources.raw_csv import QUOTING
+from tokentrail.operators.sequence import Measure, along
+from tokentrail.schemas import RAW_FIELDS, RAW_HEADERS
+from tokentrail.session import prepare, stage
 from tokentrail.sources.tables import quarantine
 
 # The record grammar. Every repetition is possessive, so matching takes linear time.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
-PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
-RECORD_END = r"(?:\r?\n|\z)"
-CLOSED_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")){PLAIN_TEXT}'
-ANY_FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+{PLAIN_TEXT}'
-RECORD = rf"\G(?:\r?\n)*+(?!\z)({ANY_FIELD}(?:,{ANY_FIELD})*+){RECORD_END}"
+FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,]*+'
+CLOSED_FROM_OUTSIDE = rf"\A{FIELD}(?:,{FIELD})*+\z"
+CLOSED_FROM_INSIDE = rf'\A{QUOTED_TEXT}"[^,]*+(?:,{FIELD})*+\z'
+WELL_FORMED = rf"\A{FIELD}(?:,{FIELD}){{{len(RAW_FIELDS) - 1}}}\z"
 HEADER = ",".join(rf'(?:\Q{header}\E|"\Q{header}\E")' for header in RAW_HEADERS.values())
-HEADER_LINE = rf"\A\uFEFF?(?:\r?\n)*+{HEADER}{RECORD_END}"
-NO_RECORD = r"\A\uFEFF?(?:\r?\n)*+\z"
-WELL_FORMED = rf"\A{CLOSED_FIELD}(?:,{CLOSED_FIELD}){{{len(RAW_FIELDS) - 1}}}\z"
+
+LINES_PER_BLOCK = 100_000
+FILE, PLACE = ["file_name", "path"], ["block", "line_no"]
+# The fault of the further lines of a record whose quote is never closed.
+CONTINUED = "continued"
 
 
 def deliver(files: DataFrame, folder: str) -> None:
@@ -35,48 +39,130 @@ def deliver(files: DataFrame, folder: str) -> None:
     texts.write.partitionBy("file_name").text(folder, lineSep="\r\n")
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One (`file_name`, `csv_text`) row per file in or below `folder`."""
-    texts = prepare(spark).read.text(folder, wholetext=True, recursiveFileLookup=True)
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `line`s of the files in or below `folder`, with their `FILE` and their `PLACE` in it."""
+    lines = prepare(spark).read.text(folder, lineSep="\n", recursiveFileLookup=True)
     delivered_as = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1)
-    file_name = F.coalesce(empty_to_null(delivered_as), F.col("_metadata.file_name"))
-    return texts.select(file_name.alias("file_name"), F.col("value").alias("csv_text"))
+    return lines.select(
+        F.coalesce(empty_to_null(delivered_as), F.col("_metadata.file_name")).alias("file_name"),
+        F.xxhash64("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+    )
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One (`file_name`, `record`, `fault`) row per record after the header.
+def lines_of(files: DataFrame) -> DataFrame:
+    """What `read_lines` would give for (`file_name`, `csv_text`) rows once they are delivered."""
+    text = F.concat_ws("", F.regexp_replace("csv_text", r"\A﻿", ""), F.lit("\r"))
+    lines = files.select("file_name", F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
+    return lines.withColumns({"path": F.lit(0), "block": block})
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Turn what each step does into what all steps up to it do.
 
-    `fault` is null for a good record and "malformed" for a bad one. A file without such records
-    has a single row, whose fault is "empty", "bad_header" (with the whole text) or "no_rows".
+    `from_outside` and `from_inside` say whether a step ends inside quotes if it starts so. A step
+    either forces the state, flips it or keeps it, so the last forcing and the flips since decide.
     """
-    text = F.col("csv_text")
-    body = F.regexp_replace(text, HEADER_LINE, "")
-    file_fault = F.when(text.isNull() | text.rlike(NO_RECORD), "empty").when(
-        ~text.rlike(HEADER_LINE), "bad_header"
+    outside, inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    counted = steps.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
+    forced = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
+    starts = {"from_outside": False, "from_inside": True}
+    ends = {name: F.coalesce(forced, F.lit(start)) != flipped for name, start in starts.items()}
+    return counted.withColumns(ends).drop("flipped")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: whether it starts inside quotes, and its file's first line that is not empty."""
+    first = F.min(F.when(~F.col("line").isin("", "\r"), F.struct(*PLACE, "line")))
+    ends = (F.max_by(name, "line_no").alias(name) for name in ("from_outside", "from_inside"))
+    of_file = Window.partitionBy(*FILE)
+    in_order = of_file.orderBy("block")
+    header = F.min("first").over(of_file)
+    fault = F.when(header.isNull(), "empty").when(
+        ~header["line"].rlike(rf"\A{HEADER}\r?\z"), "bad_header"
     )
-    records = F.regexp_extract_all(body, F.lit(RECORD), 1)
-    pieces = F.when(F.col("fault").isNull(), records).otherwise(F.array(text))
-    record_fault = F.when(F.col("record").isNull(), "no_rows").when(
-        ~F.col("record").rlike(WELL_FORMED), "malformed"
+    blocks = _chained(lines.groupBy(*FILE, "block").agg(first.alias("first"), *ends), in_order)
+    return blocks.select(
+        *FILE,
+        "block",
+        F.lag("from_outside", default=False).over(in_order).alias("starts_inside"),
+        F.when(header["block"] == F.col("block"), header["line_no"]).alias("header_no"),
+        fault.alias("fault"),
     )
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """The records that span lines. One that never closes stays in lines, as it may be any size."""
+    staged = stage_batch(pieces)
+    closes = (~F.col("ends_inside")).cast("int")
+    to_end = Measure(closes, F.sum, start=0, backward=True)
+    unclosed = F.col("from_end") == 0
+    texts = F.sort_array(F.collect_list(F.struct(*PLACE, "line")))["line"]
     return (
-        files.withColumn("fault", file_fault)
-        .select("file_name", F.explode_outer(pieces).alias("record"), "fault")
-        .withColumn("fault", F.coalesce("fault", record_fault))
+        along(staged.rows, FILE, PLACE, staged.size, from_end=to_end)
+        .withColumn("from_end", F.col("from_end") + closes)
+        .withColumn("fault", F.coalesce("fault", F.when(unclosed & F.col("continues"), CONTINUED)))
+        .groupBy(*FILE, "fault", "from_end", F.when(unclosed, F.struct(*PLACE)))
+        .agg(F.array_join(texts, "\n").alias("line"))
     )
 
 
+def split_records(lines: DataFrame) -> DataFrame:
+    """One (`file_name`, `record`, `fault`) row per record after the header.
+
+    `fault` is null for a good record and "malformed" for a bad one. All records of a file with
+    another header are "bad_header". A file without records has one row, "empty" or "no_rows".
+    """
+    in_block = Window.partitionBy(*FILE, "block").orderBy("line_no")
+    line, fault = F.col("line"), F.col("fault")
+    closings = {"from_outside": CLOSED_FROM_OUTSIDE, "from_inside": CLOSED_FROM_INSIDE}
+    lines = lines.withColumns({name: ~line.rlike(closed) for name, closed in closings.items()})
+    states = F.array("from_outside", "from_inside")
+    before = F.coalesce(F.lag(states).over(in_block), F.lit([False, True]))
+    lines = stage(_chained(lines, in_block).withColumn("before", before))
+
+    blocks, start = stage(_blocks(lines)), F.col("starts_inside").cast("int")
+    body = (
+        lines.join(blocks, [*FILE, "block"])
+        .where(fault.isNotNull() | ~F.col("line_no").eqNullSafe(F.col("header_no")))
+        .withColumns({"continues": F.col("before")[start], "ends_inside": states[start]})
+        .select(*FILE, *PLACE, "line", "fault", "continues", "ends_inside")
+    )
+    is_piece = F.col("continues") | F.col("ends_inside")
+    columns = ["file_name", F.regexp_replace(line, r"\r\z", "").alias("record"), "fault"]
+    malformed = F.when(~F.col("record").rlike(WELL_FORMED), "malformed")
+    records = stage(
+        body.where(~is_piece & ~line.isin("", "\r"))
+        .select(*columns)
+        .union(_joined(body.where(is_piece)).select(*columns))
+        .withColumn("fault", F.coalesce(fault, malformed))
+    )
+    files = blocks.select("file_name", "fault").fillna({"fault": "no_rows"}).distinct()
+    without = files.join(records.select("file_name").distinct(), "file_name", "left_anti")
+    return records.unionByName(without, allowMissingColumns=True)
+
+
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the seven raw fields to the rows of `split_records`; all are null after a fault."""
-    good = F.when(F.col("fault").isNull(), F.col("record"))
-    parsed = with_parsed(records, _fields=F.from_csv(good, RAW_SCHEMA, QUOTING))
-    fields = {name: empty_to_null(F.col("_fields")[name]) for name in RAW_FIELDS}
-    return parsed.withColumns(fields).drop("_fields")
+
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_extract(field, rf'\A"({QUOTED_TEXT})"', 1)
+        rest = F.substr(field, F.length(inner) + 3)
+        opened = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), opened).otherwise(field)
+
+    good = F.when(F.col("fault").isNull(), F.concat(F.lit(","), "record"))
+    split = F.transform(F.regexp_extract_all(good, F.lit(rf"\G,({FIELD})"), 1), unquoted)
+    fields = {name: empty_to_null(F.col("_fields")[at]) for at, name in enumerate(RAW_FIELDS)}
+    return with_parsed(records, _fields=split).withColumns(fields).drop("_fields")
 
 
 def scan_inbox(spark: SparkSession, folder: str, quarantine_path: str) -> DataFrame:
     """The good records of the files in `folder`; bad records and files go to the quarantine."""
-    records = materialize(split_records(read_files(spark, folder)))
+    records = split_records(read_lines(spark, folder))
     quarantine(records.where(F.col("fault") != "no_rows"), quarantine_path)
     return with_fields(records.where(F.col("fault").isNull())).select(
         "file_name", batch_time("file_name").alias("batch_at"), *RAW_FIELDS

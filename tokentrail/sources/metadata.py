@@ -1,11 +1,14 @@
 """Images, rarity and traits out of stored replies of the token metadata service."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokentrail.functions.display import rarity_label
 from tokentrail.functions.documents import field, integer_digits, parse_document, string_value
-from tokentrail.functions.text import empty_to_null, ipfs_to_https
+from tokentrail.functions.text import checked_token_id, empty_to_null, ipfs_to_https
+from tokentrail.operators.batches import stage_batch
 from tokentrail.operators.cleaning import with_parsed
 from tokentrail.operators.joins import join_aggregate
 from tokentrail.operators.ranking import last_per_key
@@ -13,6 +16,8 @@ from tokentrail.session import materialize
 from tokentrail.sources.listings import HTTP_OK
 from tokentrail.sources.tables import read_table, spread
 
+log = logging.getLogger(__name__)
+
 FETCH_ORDER = ["fetched_at", "fetch_id"]
 TOKEN_COLUMNS = ["token_id", "fetch_id", "fetched_at", "image_url", "rarity_rank"]
 
@@ -56,8 +61,8 @@ def current_metadata(payloads: DataFrame) -> DataFrame:
     return last_per_key(found_fetches(payloads).select(*TOKEN_COLUMNS), ["token_id"], FETCH_ORDER)
 
 
-def current_profiles(payloads: DataFrame) -> DataFrame:
-    """Each token's `rarity_rank` and list of distinct `traits`, from its latest found fetch."""
+def _traits() -> Column:
+    """The distinct complete traits among a found fetch's `attributes`."""
 
     def trait(entry: Column) -> Column:
         value = field(entry, "$.value")
@@ -69,13 +74,36 @@ def current_profiles(payloads: DataFrame) -> DataFrame:
     def is_complete(entry: Column) -> Column:
         return (entry.trait_type != "") & (entry.trait_value != "")
 
-    traits = F.array_distinct(F.filter(F.transform("attributes", trait), is_complete))
+    return F.array_distinct(F.filter(F.transform("attributes", trait), is_complete))
+
+
+def current_profiles(payloads: DataFrame) -> DataFrame:
+    """Each token's `rarity_rank` and list of distinct `traits`, from its latest found fetch."""
     fetches = found_fetches(payloads).select(
-        "token_id", *FETCH_ORDER, "rarity_rank", traits.alias("traits")
+        "token_id", *FETCH_ORDER, "rarity_rank", _traits().alias("traits")
     )
     return last_per_key(fetches, ["token_id"], FETCH_ORDER).drop(*FETCH_ORDER)
 
 
+def token_details(payloads: DataFrame, token_id: int | str) -> DataFrame:
+    """One token's image, rarity and sorted traits, from its latest found fetch.
+
+    Only that token's replies are parsed. If none found it, there is no row and a warning is logged.
+    """
+    replies = payloads.where(F.col("requested_token") == checked_token_id(token_id))
+    latest = found_fetches(replies).orderBy(*map(F.desc, FETCH_ORDER)).limit(1)
+    details = stage_batch(
+        latest.select(
+            F.col("stated_token").alias("token_id"),
+            *("fetch_id", "image_url", "rarity_rank"),
+            F.sort_array(F.coalesce(_traits(), F.array())).alias("attributes"),
+        )
+    )
+    if not details.size:
+        log.warning("Token %s was not found", token_id)
+    return details.rows
+
+
 def current_traits(payloads: DataFrame) -> DataFrame:
     """One (`token_id`, `trait_type`, `trait_value`) row per trait in `current_profiles`."""
     return current_profiles(payloads).select("token_id", F.inline("traits"))

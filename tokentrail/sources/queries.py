@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokentrail.defaults import FEATURED_TOKEN
+from tokentrail.functions.text import checked_token_id
 from tokentrail.functions.times import batch_time
 from tokentrail.schemas import RAW_FIELDS
 from tokentrail.session import work_folder
-from tokentrail.sources import inbox
+from tokentrail.sources import inbox, metadata
 from tokentrail.sources.listings import extract_sales
-from tokentrail.sources.metadata import found_fetches, read_payloads
 from tokentrail.sources.raw_csv import LandingFolder
 from tokentrail.sources.tables import read_table, spread
 
@@ -32,8 +33,20 @@ def land_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read().select(batch_time("file_name").alias("batch_at"), *RAW_FIELDS)
 
 
-def token_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token id, image URL and rarity rank of every reply that found its token."""
-    return found_fetches(read_payloads(spark, data_dir)).select(
+def token_metadata(
+    spark: SparkSession, data_dir: str, token_id: int | str | None = None
+) -> DataFrame:
+    """Token id, image URL and rarity rank of every reply that found its token, or the given one."""
+    payloads = metadata.read_payloads(spark, data_dir)
+    if token_id is not None:
+        payloads = payloads.where(F.col("requested_token") == checked_token_id(token_id))
+    return metadata.found_fetches(payloads).select(
         "fetch_id", F.col("stated_token").alias("token_id"), "image_url", "rarity_rank"
     )
+
+
+def token_details(
+    spark: SparkSession, data_dir: str, token_id: int | str = FEATURED_TOKEN
+) -> DataFrame:
+    """One token's current image, rarity and attributes; no row if it was never found."""
+    return metadata.token_details(read_table(spark, data_dir, "token_payloads"), token_id)

@@ -8,18 +8,19 @@ last, so a batch is complete once that file exists.
 from __future__ import annotations
 
 import re
-import time
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tokentrail.functions.times import STAMP_PATTERN, TIME_FORMAT
 from tokentrail.schemas import RAW_FIELDS, RAW_HEADERS, SALE_FIELDS
 from tokentrail.sources.folders import Folder
 
 CSV_SCHEMA = ", ".join(f"`{header}` string" for header in RAW_HEADERS.values())
+LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A quote inside a field is doubled, and a backslash is an ordinary character.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 DIALECT = QUOTING | {"header": True, "encoding": "UTF-8"}
@@ -58,6 +59,21 @@ def any_stem(batches: Iterable[str]) -> str:
     return "{" + ",".join(batch.removesuffix(".csv") for batch in batches) + "}"
 
 
+def stems_through(batch: str) -> str:
+    """A short glob for the stems of `batch` and of all batches stamped before it."""
+    stem = batch.removesuffix(".csv")
+    earlier = (
+        f"{stem[:at]}[0-{int(sign) - 1}]".ljust(len(stem) + 4, "?")
+        for at, sign in enumerate(stem)
+        if sign in "123456789"
+    )
+    return any_stem([*earlier, stem])
+
+
+def _batch_name() -> Column:
+    return F.concat(F.regexp_extract("_metadata.file_name", BATCH_STEM, 0), F.lit(".csv"))
+
+
 def project_raw(headed: DataFrame, file_name: Column) -> DataFrame:
     """`file_name` and the seven raw fields of rows that carry the CSV headers."""
     fields = (F.col(f"`{header}`").alias(field) for field, header in RAW_HEADERS.items())
@@ -92,10 +108,13 @@ class LandingFolder:
         return self.folder.exists(batch)
 
     def read(self, files: str = ALL_FILES) -> DataFrame:
-        """The raw rows of the matching files, with their batch as `file_name`; none is fine."""
-        paths = [self.folder.path] if self.folder.exists() else []
+        """The raw rows of the matching files, with their batch as `file_name`.
+
+        No matching file is fine, but a missing folder is an error.
+        """
+        self.folder.require()
         reader = self.spark.read.schema(CSV_SCHEMA).options(**READ_OPTIONS, pathGlobFilter=files)
-        return self._with_batch(reader.csv(paths))
+        return project_raw(reader.csv(self.folder.path), _batch_name())
 
     def read_batches(self, batches: Iterable[str]) -> DataFrame:
         return self.read(f"{any_stem(batches)}*.csv")
@@ -107,19 +126,30 @@ class LandingFolder:
         days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
         return self.read("transactions_{" + ",".join(f"{day:%Y%m%d}" for day in days) + "}_*.csv")
 
+    def read_between(self, first: str, last: str) -> DataFrame:
+        """The rows of the batches named `first` to `last`; no other file is opened."""
+        name = F.col("_metadata.file_name")
+        return self.read().where((name >= first) & (name < f"{last.removesuffix('.csv')}~"))
+
+    def listing(self, files: str) -> DataFrame:
+        """The batch of each matching file as `file_name`, without opening any."""
+        reader = self.spark.read.format("binaryFile").options(pathGlobFilter=files)
+        return reader.load(self.folder.path).select(_batch_name().alias("file_name"))
+
+    def _watcher(self, files: str, files_per_batch: int | None) -> DataStreamReader:
+        self.folder.require()
+        limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+        return self.spark.readStream.options(pathGlobFilter=files, maxFileAge="36500d", **limit)
+
     def watch(self, files: str = ALL_FILES, files_per_batch: int | None = None) -> DataFrame:
-        """`read` as a stream that takes files in order of arrival, however old they are."""
-        options = READ_OPTIONS | {"pathGlobFilter": files, "maxFileAge": "36500d"}
-        if files_per_batch is not None:
-            options["maxFilesPerTrigger"] = files_per_batch
-        self.folder.create()
-        reader = self.spark.readStream.schema(CSV_SCHEMA).options(**options)
-        return self._with_batch(reader.csv(self.folder.path))
-
-    @staticmethod
-    def _with_batch(headed: DataFrame) -> DataFrame:
-        stem = F.regexp_extract("_metadata.file_name", BATCH_STEM, 0)
-        return project_raw(headed, F.concat(stem, F.lit(".csv")))
+        """`read` as a stream that takes each file once, however old, in no particular order."""
+        reader = self._watcher(files, files_per_batch).schema(CSV_SCHEMA).options(**READ_OPTIONS)
+        return project_raw(reader.csv(self.folder.path), _batch_name())
+
+    def watch_listing(self, files: str, files_per_batch: int | None = None) -> DataFrame:
+        """`listing` as such a stream."""
+        reader = self._watcher(files, files_per_batch).format("binaryFile").schema(LISTING_SCHEMA)
+        return reader.load(self.folder.path).select(_batch_name().alias("file_name"))
 
     def land(self, raw: DataFrame) -> list[str]:
         """Write one batch per `file_name` in `raw`, replacing batches of those names.
@@ -150,14 +180,10 @@ class LandingFolder:
         if staged:
             self.folder.set_aside(self.folder.names(matching=f"{any_stem(staged)}*.csv"))
 
-        arrived = 0
         for batch, subfolder in staged.items():
             parts = self.folder.names(f"{staging}/{subfolder}")
             for number, part in reversed(list(enumerate(parts))):
                 source = f"{staging}/{subfolder}/{part}"
-                # Streams take files by modification time, which has to follow the names' order.
-                arrived = max(arrived + 1, time.time_ns() // 1_000_000)
-                self.folder.set_modified(source, arrived)
                 name = f"{batch.removesuffix('.csv')}_{number:05d}.csv" if number else batch
                 self.folder.rename(source, name)
         return list(staged)

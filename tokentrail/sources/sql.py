@@ -118,3 +118,11 @@ ARTWORK = "image_url, coalesce(nullif(rarity_rank, 0)::VARCHAR, 'N/A') AS rarity
 TOKEN_METADATA = f"""
     SELECT fetch_id, stated_token AS token_id, image_url, rarity_rank FROM {FOUND_FETCHES}
 """
+
+TOKEN_DETAILS = f"""
+    SELECT stated_token AS token_id, fetch_id, image_url, rarity_rank, (
+        SELECT coalesce(list_sort(list(struct_pack(trait_type, trait_value))), [])
+        FROM {CURRENT_TRAITS} AS traits WHERE traits.token_id = 42
+    ) AS attributes
+    FROM {CURRENT_FETCHES} AS fetches WHERE fetches.token_id = 42
+"""

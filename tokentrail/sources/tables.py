@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache, partial
+from itertools import groupby
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tokentrail.operators.joins import join_aggregate
 from tokentrail.operators.ranking import last_per_key
-from tokentrail.schemas import FILE_ORDER, TABLE_SCHEMAS, id_column
-from tokentrail.session import materialize, prepare, run_together
-from tokentrail.sources.folders import Folder, unique_name
+from tokentrail.schemas import FILE_ORDER, SPANS, TABLE_SCHEMAS, id_column
+from tokentrail.session import materialize, prepare, run_together, stage
+from tokentrail.sources.folders import INSIDE, Folder, unique_name
 
-# The folder level that holds the writes of a table without a partition column.
-PART = "part"
+# The folder levels of a table without a partition column: its writes, and the spans of each.
+PART, SPAN = "part", "span"
 
 
 @cache
@@ -25,15 +26,20 @@ def _parsed(schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
-def read_parquet(spark: SparkSession, schema: str | StructType, *paths: str) -> DataFrame:
-    """The columns of `schema`, without any that Spark derives from other folder names."""
+def read_parquet(
+    spark: SparkSession, schema: str | StructType, *paths: str, partitioned: bool = False
+) -> DataFrame:
+    """The columns of `schema`. Only if `partitioned` may some of them come from folder names."""
     schema = _parsed(schema) if isinstance(schema, str) else schema
-    return prepare(spark).read.schema(schema).parquet(*paths).select(*schema.names)
+    reader = prepare(spark).read.schema(schema)
+    return reader.parquet(*paths, recursiveFileLookup=not partitioned).select(*schema.names)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The known table `name`, stored as the file or folder `<folder>/<name>.parquet`."""
-    return read_parquet(spark, TABLE_SCHEMAS[name], f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    Folder(spark, path).await_publication()
+    return read_parquet(spark, TABLE_SCHEMAS[name], path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -63,7 +69,8 @@ class Table:
     """A Parquet folder whose writes become visible whole or not at all.
 
     It is ordinary partitioned Parquet: one subfolder per value of `partition_by`, or else one per
-    write.
+    write. With a `span`, a SQL expression, each write has a subfolder per value of that, sorted by
+    `order`. Opening and reading a table never changes it.
     """
 
     def __init__(
@@ -72,16 +79,26 @@ class Table:
         path: str,
         schema: str | StructType,
         partition_by: str | None = None,
+        span: str | None = None,
+        order: Sequence[str] = (),
     ) -> None:
         self.folder = Folder(spark, path)
         self.schema = schema
         self.partition_by = partition_by
+        self.span = span
+        self.order = order
+
+    def recovered(self) -> Table:
+        """The table for its one writer, who first finishes what a dead job left half published."""
         self.folder.finish_publishing()
+        return self
 
     def read(self, subfolder: str = "") -> DataFrame:
         """The table's rows, or those of one subfolder; none if it was never written."""
+        self.folder.await_publication()
         paths = [f"{self.folder.path}/{subfolder}"] if self.folder.exists(subfolder) else []
-        return read_parquet(self.folder.spark, self.schema, *paths)
+        partitioned = self.partition_by is not None
+        return read_parquet(self.folder.spark, self.schema, *paths, partitioned=partitioned)
 
     def read_part(self, label: str) -> DataFrame:
         return self.read(f"{PART}={label}")
@@ -91,12 +108,18 @@ class Table:
 
         The newest part's maximum becomes a filter, by which the scan skips the older files' rows.
         """
+
+        def top(rows: DataFrame) -> DataFrame:
+            best = rows.select(column).orderBy(F.desc(column)).limit(1)
+            return best.agg(F.max(column).alias(column))
+
         rows, names = self.read(), self.folder.names()
         if len(names) > 1:
-            newest = self.read(names[-1])
-            if not newest.dropna(subset=column).isEmpty():
-                rows = rows.where(F.col(column) >= newest.agg(F.max(column)).scalar())
-        return rows.agg(F.max(column).alias(column))
+            # As text, a time escapes Python's zones and calendar.
+            bound = top(self.read(names[-1])).select(F.col(column).cast("string")).collect()[0][0]
+            if bound is not None:
+                rows = rows.where(F.col(column) >= F.lit(bound).cast(rows.schema[column].dataType))
+        return top(rows)
 
     def is_unwritten(self) -> bool:
         return not self.folder.names()
@@ -112,15 +135,26 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`. With a `label` they are added only once, however often they are delivered."""
-        self._require_parts()
+        self.recovered()._require_parts()
         label = label or f"load-{unique_name()}"
         if not self.has_part(label):
             staging = self.folder.new_staging()
-            rows.write.parquet(f"{self.folder.path}/{staging}")
+            self._write(rows, f"{self.folder.path}/{staging}")
             self.folder.rename(staging, f"{PART}={label}")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace what `replace` wrote before; of a partitioned table, the partitions in `rows`."""
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.span is None:
+            rows.write.parquet(path)
+            return
+        spanned = rows.withColumn(SPAN, F.expr(self.span)).hint("rebalance", SPAN)
+        writer = spanned.sortWithinPartitions(SPAN, *self.order).write.partitionBy(SPAN)
+        writer.mode("append").parquet(path)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
+        """Replace what `replace` wrote before; of a partitioned table, the partitions in `rows`.
+
+        The named `partitions` are replaced even if `rows` has nothing for them.
+        """
         if self.partition_by is None:
             self.write_parts({"current": rows})
             return
@@ -128,11 +162,13 @@ class Table:
             # Rebalancing gives few files per partition and splits a large one over many tasks.
             balanced = rows.hint("rebalance", self.partition_by)
             balanced.write.partitionBy(self.partition_by).mode("append").parquet(staging)
+            for value in partitions:
+                Folder(self.folder.spark, staging).create(f"{self.partition_by}={value}")
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Insert `rows` in place of those with the same key, rewriting only their partitions."""
         rows = materialize(rows)
-        stored = self.read()
+        stored = self.recovered().read()
         if self.partition_by is not None:
             touched = rows.select(self.partition_by).distinct()
             stored = within_span(stored, rows, self.partition_by).join(
@@ -141,42 +177,61 @@ class Table:
         self.replace(rows.unionByName(stored.join(rows, key, "left_anti")))
 
     def update(self, rows: DataFrame, key: list[str]) -> None:
-        """Overwrite appended rows that have the same key, rewriting only the parts with one."""
-        schema = StructType([*self.read().schema, StructField(PART, StringType())])
-        parts = Table(self.folder.spark, self.folder.path, schema, partition_by=PART)
-        placed = rows.join(parts.read().select(*key, PART), key)
-        parts.upsert(placed.select(*schema.names), key)
+        """Overwrite the rows of a table with spans that have the same key, which decides the span.
+
+        Only the spans with such a row are rewritten.
+        """
+        rows = stage(rows)
+        place = F.regexp_extract("_metadata.file_path", f"/({PART}=[^/]+/{SPAN}=[^/]+)/[^/]+$", 1)
+        stored = self.recovered().read().select(*key, place.alias("place"))
+        touched = within_span(stored, rows, key[0]).join(rows, key, "left_semi")
+        places = sorted(row.place for row in touched.select("place").distinct().collect())
+        if "" in places:
+            raise ValueError(f"{self.folder.path} has writes without spans; compact it first")
+        with self.folder.publishing() as staging:
+            for part, spans in groupby(places, lambda place: place.split("/")[0]):
+                paths = (f"{self.folder.path}/{span}" for span in spans)
+                old = read_parquet(self.folder.spark, self.schema, *paths)
+                new = rows.join(old, key, "left_semi").unionByName(old.join(rows, key, "left_anti"))
+                self._write(new.select(*old.columns), f"{staging}/{INSIDE}{part}")
 
     def keep_latest(self, rows: DataFrame, key: list[str], order: list[str]) -> None:
         """Merge `rows` in, leaving each key the stored or new row that sorts last by `order`."""
-        self.replace(last_per_key(self.read().unionByName(rows), key, order))
+        self.replace(last_per_key(self.recovered().read().unionByName(rows), key, order))
 
-    def compact(self, order: list[str]) -> None:
-        """Rewrite all appended parts as one whose files follow `order`.
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace all appended parts by one with `rows`.
 
         The old parts stay as empty folders, so a label that was appended once is still known.
         """
         self._require_parts()
-        names = self.folder.names()
         with self.folder.publishing() as staging:
-            self.read().orderBy(*order).write.parquet(f"{staging}/{PART}=load-{unique_name()}")
+            self._write(rows, f"{staging}/{PART}=load-{unique_name()}")
             emptied = Folder(self.folder.spark, staging)
-            for name in names:
+            for name in self.folder.names():
                 emptied.create(name)
 
+    def compact(self, order: list[str]) -> None:
+        """`rewrite` the table's own rows, in its spans if it has them and otherwise in `order`."""
+        rows = self.recovered().read()
+        self.rewrite(rows if self.span else rows.orderBy(*order))
+
     def _require_parts(self) -> None:
         # Spark would stop reading loose files as soon as a partition folder lay beside them.
         if self.folder.names(matching="*.parquet"):
             raise ValueError(f"{self.folder.path} is a plain Parquet table; import it into a store")
 
 
-def quarantine(rows: DataFrame, path: str) -> None:
-    """Keep rejected rows for inspection, except those that an earlier run has put there."""
+def quarantine(rows: DataFrame, path: str, origin: str = "file_name") -> None:
+    """Keep rejected rows for inspection, except those that an earlier run has put there.
+
+    Only the earlier rows in the same range of the column `origin` are compared.
+    """
     table = Table(rows.sparkSession, path, rows.schema)
     if not table.is_unwritten():
-        known = within_span(table.read(), rows, "file_name").distinct()
+        known = within_span(table.read(), rows, origin).distinct()
         rows = join_aggregate(rows, known, rows.columns, "left_anti")
-    table.append(rows.hint("rebalance"))
+    table.append(rows)
 
 
 class Store(Protocol):
@@ -185,7 +240,7 @@ class Store(Protocol):
     spark: SparkSession
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows; none if it was never written."""
+        """The table's rows."""
 
     def is_empty(self, name: str) -> bool:
         """Whether the table has no rows."""
@@ -198,14 +253,23 @@ class Store(Protocol):
 
 
 class ParquetStore:
-    """Tables as `<folder>/<name>.parquet`, so every report can run straight on a loaded store."""
+    """Tables as `<folder>/<name>.parquet`, so every report can run straight on a loaded store.
+
+    Only to the store's `writer` is a missing table an empty one; to a reader it is an error.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, writer: bool = False) -> None:
         self.spark = spark
         self.folder = str(folder)
+        self.writer = writer
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name])
+        layout = {"span": SPANS.get(name), "order": FILE_ORDER.get(name, ())}
+        table = Table(self.spark, f"{self.folder}/{name}.parquet", TABLE_SCHEMAS[name], **layout)
+        if self.writer:
+            return table.recovered()
+        table.folder.require()
+        return table
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -222,7 +286,7 @@ class ParquetStore:
 
     def compact(self, name: str) -> None:
         """Merge the small files that many loads leave, in an order that lets scans skip most."""
-        self.table(name).compact(FILE_ORDER.get(name, [id_column(name)]))
+        self.table(name).compact([id_column(name)])
 
 
 def import_tables(store: Store, folder: str, names: Iterable[str]) -> None:

@@ -1,6 +1,6 @@
 """The steps from cleaned sales to stored tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,6 @@ from tokentrail.operators.dimensions import (
     match_members,
     members_in,
 )
-from tokentrail.operators.joins import union_all
 from tokentrail.operators.numbering import number_rows
 from tokentrail.operators.ownership import (
     distinct_events,
@@ -31,9 +30,9 @@ from tokentrail.operators.ownership import (
 )
 from tokentrail.plans import warehouse
 from tokentrail.plans.members import extend, last_id
-from tokentrail.plans.sandbox import build_star, working_copy
+from tokentrail.plans.sandbox import build_star, new_store, working_copy
 from tokentrail.schemas import DIMENSION_TABLES
-from tokentrail.session import materialize, stage, work_folder
+from tokentrail.session import materialize, stage
 from tokentrail.sources.tables import ParquetStore, read_table
 
 
@@ -48,28 +47,20 @@ def _latest_batch(raw: DataFrame) -> DataFrame:
 
 
 def _sold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(warehouse.infer_sellers(_raw(spark, data_dir)))
+    return warehouse.infer_sellers(_raw(spark, data_dir))
 
 
-def _matched(sales: DataFrame, data_dir: str, dimension: Dimension) -> DataFrame:
-    stored = read_table(sales.sparkSession, data_dir, dimension.table)
-    return match_members(members_in(sales, dimension), stored, dimension)
+def _matched(sales: DataFrame, data_dir: str, dimensions: Sequence[Dimension]) -> DataFrame:
+    return match_members(sales, dimensions, partial(read_table, sales.sparkSession, data_dir))
 
 
 def _with_stored_ids(sales: DataFrame, data_dir: str, dimensions: Sequence[Dimension]) -> DataFrame:
-    ids = {dimension: stage(_matched(sales, data_dir, dimension)) for dimension in dimensions}
+    sales = materialize(sales)
+    matched = stage(_matched(sales, data_dir, dimensions))
+    ids = {each: stage(each.typed(matched.where(each.owns_row()))) for each in dimensions}
     return encode(sales, ids)
 
 
-def _of_each_dimension(members: Callable[[Dimension], DataFrame]) -> DataFrame:
-    return union_all(
-        members(dimension).select(
-            F.lit(dimension.label).alias("dimension"), F.col("member").cast("string")
-        )
-        for dimension in DIMENSIONS
-    )
-
-
 def history_for_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ownership events of the tokens sold in the latest day's batch."""
     raw = _raw(spark, data_dir)
@@ -96,25 +87,23 @@ def attach_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every storable wallet that bought or sold in a cleaned sale."""
-    sales = warehouse.infer_sellers(_raw(spark, data_dir))
-    return members_in(sales, STAR_ADDRESSES).toDF("address")
+    return members_in(_sold(spark, data_dir), [STAR_ADDRESSES]).select("member").toDF("address")
 
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets, actions, times and addresses that the cleaned sales use."""
-    return _of_each_dimension(partial(members_in, _sold(spark, data_dir)))
+    return members_in(_sold(spark, data_dir), DIMENSIONS)
 
 
 def new_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would add to the warehouse dimensions; nothing is written to them."""
-    matched = partial(_matched, _sold(spark, data_dir), data_dir)
-    return _of_each_dimension(lambda dimension: absent_members(matched(dimension), dimension))
+    return absent_members(_matched(_sold(spark, data_dir), data_dir, DIMENSIONS))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the sale times missing from the time dimension would get."""
-    matched = _matched(clean(_raw(spark, data_dir), WAREHOUSE), data_dir, STAR_TIMES)
-    absent = absent_members(matched, STAR_TIMES).toDF("sold_at")
+    matched = _matched(clean(_raw(spark, data_dir), WAREHOUSE), data_dir, [STAR_TIMES])
+    absent = absent_members(matched).select(F.col("member").try_cast("timestamp").alias("sold_at"))
     after = last_id(ParquetStore(spark, data_dir), STAR_TIMES.table)
     return number_rows(absent, ["sold_at"], "time_id", after)
 
@@ -128,7 +117,7 @@ def upsert_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales with the serving lookups' present ids; a name they lack gives null."""
-    sales = materialize(clean(_raw(spark, data_dir), SERVING))
+    sales = clean(_raw(spark, data_dir), SERVING)
     return _with_stored_ids(sales, data_dir, LOOKUPS).select(
         "transaction_hash", "sold_at", "action_id", "buyer_id", "token_id", "price", "market_id"
     )
@@ -160,7 +149,7 @@ def table_scan(spark: SparkSession, data_dir: str, name: str = "serving_trades")
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the stored sales to a new store in two appends, older then newer, and read them back."""
     trades = read_table(spark, data_dir, "serving_trades")
-    store = ParquetStore(spark, work_folder(spark, "store"))
+    store = new_store(spark)
     older = F.col("sold_at") < STORE_AS_OF
     store.append("serving_trades", trades.where(older))
     store.append("serving_trades", trades.where(~older))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokentrail.defaults import FEATURED_TOKEN, STORE_AS_OF
 from tokentrail.functions import display
 from tokentrail.operators.intervals import Intervals
-from tokentrail.operators.ownership import resales, with_sellers, with_tie_size
+from tokentrail.operators.ownership import resales, with_sellers, with_sellers_and_ties
 from tokentrail.plans.serving import flat_trades
 from tokentrail.reports import history, queries, traders
 from tokentrail.reports.documents import as_doubles, paginate
@@ -63,8 +63,7 @@ def resales_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_self_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resale with how often the seller ranking counts it: once per sale in the same second."""
-    trades = _trades(spark, data_dir)
-    weighted = with_tie_size(resales(trades), trades)
+    weighted = with_sellers_and_ties(_trades(spark, data_dir)).where(F.isnotnull("seller_id"))
     return weighted.select("transaction_id", "seller_id", "price", "tie_size")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,12 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tokentrail.functions.times import DAY_SECONDS, batch_time, seconds_between
-from tokentrail.session import materialize
-from tokentrail.sources.raw_csv import LandingFolder, any_stem
+from tokentrail.operators.batches import stage_batch
+from tokentrail.operators.cleaning import WAREHOUSE, clean
+from tokentrail.sources.raw_csv import LandingFolder, stems_through
+from tokentrail.sources.tables import Table, quarantine, within_span
+
+log = logging.getLogger(__name__)
 
 # A sale is timely if it happened less than this long before its file was stamped.
 ALLOWED_DELAY_SECONDS = 7 * DAY_SECONDS
 ANY_BATCH = "transactions_????????_??????"
+JOURNAL_SCHEMA = "file_name string, late boolean"
+# The side table, in a job's output folder, of the batches that landed too late for it.
+OUT_OF_ORDER = "out_of_order"
 
 
 def is_timely() -> Column:
@@ -23,33 +31,31 @@ def is_timely() -> Column:
     return delay.between(0, ALLOWED_DELAY_SECONDS - 1)
 
 
-def first_seen(sales: DataFrame, fields: list[str]) -> DataFrame:
-    """The `fields` of a stream's timely sales, each combination only in its first micro-batch.
+def timely_sales(raw: DataFrame, side_table: str, label: str) -> DataFrame:
+    """A micro-batch's cleaned, timely sales, staged; the others are appended to `side_table`."""
+    sales = stage_batch(clean(raw, WAREHOUSE)).rows
+    Table(raw.sparkSession, side_table, sales.schema).append(sales.where(~is_timely()), label)
+    return sales.where(is_timely())
+
+
+def first_seen(sales: DataFrame, seen: Table, label: str) -> DataFrame:
+    """The distinct `sales` that no micro-batch before the one called `label` has had.
 
-    `dropDuplicates` would send a pile of copies to one task; an aggregate collapses them before the
-    shuffle. Its state expires: files arrive in stamp order and no timely sale is ahead of its
-    stamp, so the watermark never overtakes one that is still to come.
+    They are appended to `seen`, of which only their own span of time is read. A micro-batch that is
+    delivered again gets the same rows.
     """
-    # In a stream this is the micro-batch's time, which stays the same when the batch is replayed.
-    seen_at = F.current_timestamp().alias("seen_at")
-    return (
-        sales.where(is_timely())
-        .select(*fields, seen_at)
-        .withWatermark("sold_at", f"{ALLOWED_DELAY_SECONDS} seconds")
-        .groupBy(*fields)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_first"))
-        .where("is_first")
-        .drop("is_first")
-    )
-
-
-def on_changes(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A sink that hands `apply` the changed rows, computed once, and the micro-batch's number."""
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed)
-        if not changed.isEmpty():
-            apply(changed, batch_id)
+    if not seen.has_part(label):
+        earlier = within_span(seen.read(), sales, "sold_at").join(sales, sales.columns, "left_semi")
+        seen.append(sales.distinct().join(earlier, sales.columns, "left_anti"), label)
+    return seen.read_part(label)
+
+
+def on_changes(rows: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """A sink that hands `apply` the rows of an aggregate that a micro-batch changed, staged."""
+
+    def handle(changed: DataFrame, _batch_id: int) -> None:
+        if (staged := stage_batch(changed)).size:
+            apply(staged.rows)
 
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 
@@ -69,30 +75,49 @@ class Feed:
     through: str | None = None
 
     def _stems(self) -> str:
-        if self.through is None:
-            return ANY_BATCH
-        earlier = (name for name in self.landing.batches() if name < self.through)
-        return any_stem([*earlier, self.through])
+        return ANY_BATCH if self.through is None else stems_through(self.through)
 
     def rows(self) -> DataFrame:
-        """The raw rows. A landed batch of several files may be spread over micro-batches."""
+        """The raw rows, for jobs to which neither their order nor their grouping matters."""
         return self.landing.watch(f"{self._stems()}*.csv", self.files_per_batch)
 
-    def on_whole_batches(self, apply: Callable[[DataFrame, list[str]], None]) -> DataStreamWriter:
-        """A sink that hands `apply` the raw rows and the names of complete landed batches.
-
-        Only each batch's unnumbered file is watched. It appears after the numbered ones, whose rows
-        are then added to its own.
-        """
+    def in_name_order(
+        self, job: str, apply: Callable[[DataFrame, str], None], set_aside: str | None = None
+    ) -> dict[str, DataStreamWriter]:
+        """A sink for `run` that hands `apply` whole landed batches, and a label, in name order.
 
-        def handle(leading: DataFrame, _batch_id: int) -> None:
-            leading = materialize(leading)
-            batches = leading.select("file_name").distinct().collect()
-            if names := sorted(batch.file_name for batch in batches):
-                apply(leading.unionByName(self.landing.read(f"{any_stem(names)}_*.csv")), names)
+        Spark notices files in the order of their modification times, which copying changes. So a
+        noticed batch only sets the mark, and all batches up to that name are taken that have not
+        been. A journal keeps that choice, so that a replay gets the same rows and label.
 
-        leading_files = self.landing.watch(f"{self._stems()}.csv", self.files_per_batch)
-        return leading_files.writeStream.foreachBatch(handle)
+        A batch that lands only after later ones were taken is out of order. It is handed over all
+        the same, unless the job names a path to which its rows are `set_aside`.
+        """
+        spark, files = self.landing.spark, f"{self._stems()}.csv"
+        journal = Table(spark, f"{self.checkpoint_dir}/{job}-taken", JOURNAL_SCHEMA)
+        name = F.col("file_name")
+
+        def handle(noticed: DataFrame, batch_id: int) -> None:
+            entry = f"batch-{batch_id}"
+            if not journal.has_part(entry):
+                newest, taken = noticed.agg(F.max(name)).first()[0], journal.read()
+                due = self.landing.listing(files).where(name <= newest)
+                late = (name < taken.agg(F.max(name)).scalar()).eqNullSafe(True)
+                waiting = due.join(taken, "file_name", "left_anti")
+                journal.append(waiting.withColumn("late", late), entry)
+            batches = journal.read_part(entry)
+            first, last, any_late = batches.agg(F.min(name), F.max(name), F.bool_or("late")).first()
+            if first is None:
+                return
+            raw = self.landing.read_between(first, last).join(batches, "file_name")
+            if any_late and set_aside:
+                log.warning("%s landed out of order; see %s", first, set_aside)
+                quarantine(raw.where("late").drop("late"), set_aside)
+                raw = raw.where(~F.col("late"))
+            apply(raw.drop("late"), first)
+
+        noticing = self.landing.watch_listing(files, self.files_per_batch)
+        return {job: noticing.writeStream.foreachBatch(handle)}
 
     def run(self, **sinks: DataStreamWriter) -> None:
         """Run the named sinks side by side until they end; if one fails, stop all and raise."""

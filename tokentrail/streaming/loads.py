@@ -10,31 +10,28 @@ from tokentrail.sources.tables import Store
 from tokentrail.streaming.feed import Feed
 
 
-def _serving_sink(feed: Feed, output_dir: str, store: Store) -> DataStreamWriter:
-    return feed.on_whole_batches(lambda raw, _names: backfill_serving(raw, store, output_dir))
+def _serving_sink(feed: Feed, output_dir: str, store: Store) -> dict[str, DataStreamWriter]:
+    return feed.in_name_order("serving", lambda raw, _: backfill_serving(raw, store, output_dir))
 
 
-def _warehouse_sink(feed: Feed, output_dir: str, star: Store) -> DataStreamWriter:
-    def load(raw: DataFrame, _names: list[str]) -> None:
+def _warehouse_sink(feed: Feed, output_dir: str, star: Store) -> dict[str, DataStreamWriter]:
+    def load(raw: DataFrame, _label: str) -> None:
         history = indexed_history(feed.landing, output_dir)
         append_facts(infer_sellers(raw, history), star, output_dir)
 
-    return feed.on_whole_batches(load)
+    return feed.in_name_order("warehouse", load)
 
 
 def load_serving(feed: Feed, output_dir: str, store: Store) -> None:
     """Merge each landed batch into the serving store, late sales included."""
-    feed.run(serving=_serving_sink(feed, output_dir, store))
+    feed.run(**_serving_sink(feed, output_dir, store))
 
 
 def load_warehouse(feed: Feed, output_dir: str, star: Store) -> None:
     """Append each landed batch's facts, with all files in the folder as ownership history."""
-    feed.run(warehouse=_warehouse_sink(feed, output_dir, star))
+    feed.run(**_warehouse_sink(feed, output_dir, star))
 
 
 def load_both(feed: Feed, output_dir: str, store: Store, star: Store) -> None:
     """Run both loads side by side; each keeps its own place in the folder."""
-    feed.run(
-        serving=_serving_sink(feed, output_dir, store),
-        warehouse=_warehouse_sink(feed, output_dir, star),
-    )
+    feed.run(**_serving_sink(feed, output_dir, store), **_warehouse_sink(feed, output_dir, star))

@@ -4,36 +4,32 @@ The remembered owners are a table rather than Spark's per-key state. A state fun
 all of a busy token's new sales in one task; with a table they are spread like any batch.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokentrail.operators.batches import stage_batch
 from tokentrail.operators.cleaning import WAREHOUSE, clean
-from tokentrail.operators.ownership import (
-    EVENT_FIELDS,
-    EVENT_ORDER,
-    EVENT_SCHEMA,
-    history_of,
-    ownership_events,
-)
+from tokentrail.operators.ownership import EVENT_FIELDS, EVENT_ORDER, EVENT_SCHEMA, ownership_events
 from tokentrail.operators.sequence import along, earlier_max
-from tokentrail.session import materialize
+from tokentrail.sources.change_log import ChangeLog
 from tokentrail.sources.tables import Table
-from tokentrail.streaming.feed import Feed
+from tokentrail.streaming.feed import OUT_OF_ORDER, Feed
 
 OWNER_SCHEMA = "token_id bigint, owner string, sold_at timestamp"
 SELLER_SCHEMA = f"file_name string, {EVENT_SCHEMA}, seller string, is_late boolean"
 
 
+def owner_table(spark: SparkSession, output_dir: str) -> ChangeLog:
+    """The table that `current_owners` keeps."""
+    path = f"{output_dir}/owners"
+    return ChangeLog(spark, path, OWNER_SCHEMA, ["token_id"], ["sold_at", "owner"])
+
+
 def current_owners(feed: Feed, output_dir: str) -> DataFrame:
     """Keep a table of each token's owner; a late row never overwrites a newer one."""
-    spark = feed.landing.spark
-    owners = Table(spark, f"{output_dir}/owners", OWNER_SCHEMA)
+    owners = owner_table(feed.landing.spark, output_dir)
     events = ownership_events(feed.rows()).dropna().withColumnRenamed("buyer", "owner")
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        owners.keep_latest(batch, ["token_id"], ["sold_at", "owner"])
-
-    feed.run(owners=events.writeStream.foreachBatch(merge))
+    feed.run(owners=events.writeStream.foreachBatch(lambda batch, _: owners.merge(batch)))
     return owners.read()
 
 
@@ -44,11 +40,12 @@ def sellers_from_memory(events: DataFrame, owners: DataFrame) -> DataFrame:
     a smaller one `is_late`.
     """
     # The remembered owner counts as a file with an empty name, which sorts before all others.
-    remembered = history_of(events, owners).withColumn("file_name", F.lit(""))
-    taken = materialize(events.unionByName(remembered)).withColumn("event", F.struct(*EVENT_ORDER))
+    remembered = owners.withColumn("file_name", F.lit(""))
+    taken = stage_batch(events.unionByName(remembered).withColumn("event", F.struct(*EVENT_ORDER)))
+    order = ["file_name", *EVENT_ORDER]
     event, known = F.col("event"), F.col("known")
     return (
-        along(taken, ["token_id"], ["file_name", *EVENT_ORDER], known=earlier_max("event"))
+        along(taken.rows, ["token_id"], order, taken.size, known=earlier_max("event"))
         .where((F.col("file_name") != "") & ~event.eqNullSafe(known))
         .select(
             *events.columns,
@@ -61,14 +58,15 @@ def sellers_from_memory(events: DataFrame, owners: DataFrame) -> DataFrame:
 def previous_owners(feed: Feed, output_dir: str) -> DataFrame:
     """Append each arriving sale with its seller to a table, without reading history again."""
     spark = feed.landing.spark
-    owners = Table(spark, f"{output_dir}/last_buyers", EVENT_SCHEMA)
+    owners = ChangeLog(spark, f"{output_dir}/last_buyers", EVENT_SCHEMA, ["token_id"], EVENT_ORDER)
     sellers = Table(spark, f"{output_dir}/sellers", SELLER_SCHEMA)
 
-    def advance(raw: DataFrame, names: list[str]) -> None:
-        events = materialize(clean(raw, WAREHOUSE).select("file_name", *EVENT_FIELDS).distinct())
+    def advance(raw: DataFrame, label: str) -> None:
+        sales = clean(raw, WAREHOUSE)
+        events = stage_batch(sales.select("file_name", *EVENT_FIELDS).distinct()).rows
         # In this order a replay is harmless: the label is appended once and the merge is a maximum.
-        sellers.append(sellers_from_memory(events, owners.read()), label=names[0])
-        owners.keep_latest(events.drop("file_name"), ["token_id"], EVENT_ORDER)
+        sellers.append(sellers_from_memory(events, owners.read(events)), label)
+        owners.merge(events.drop("file_name"))
 
-    feed.run(sellers=feed.on_whole_batches(advance))
+    feed.run(**feed.in_name_order("sellers", advance, f"{output_dir}/{OUT_OF_ORDER}"))
     return sellers.read()

@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentrail.functions.times import seconds_between
-from tokentrail.operators.cleaning import SERVING, WAREHOUSE, clean
-from tokentrail.operators.ownership import EVENT_FIELDS, SALE_ORDER
+from tokentrail.operators.cleaning import SERVING, clean
+from tokentrail.operators.ownership import EVENT_FIELDS, EVENT_SCHEMA, SALE_ORDER
 from tokentrail.session import materialize, stage
-from tokentrail.sources.tables import Table, read_parquet
-from tokentrail.streaming.feed import ALLOWED_DELAY_SECONDS, Feed, first_seen, on_changes
+from tokentrail.sources.tables import Table
+from tokentrail.streaming.feed import (
+    ALLOWED_DELAY_SECONDS,
+    OUT_OF_ORDER,
+    Feed,
+    first_seen,
+    timely_sales,
+)
 
 SPREE_GAP_SECONDS = 1800
 SPREE_PURCHASES = 3
@@ -52,22 +58,25 @@ def buying_sprees(feed: Feed, output_dir: str) -> DataFrame:
     the runs that a late purchase could still touch stay in the table's open part, which each
     micro-batch rewrites; older sprees move to parts that never change again.
     """
-    sales = clean(feed.rows(), WAREHOUSE).withColumn("buyer", F.lower("buyer"))
-    table = Table(sales.sparkSession, f"{output_dir}/sprees", RUN_SCHEMA)
+    spark = feed.landing.spark
+    table = Table(spark, f"{output_dir}/sprees", RUN_SCHEMA).recovered()
+    seen = Table(spark, f"{output_dir}/purchases", EVENT_SCHEMA)
     is_spree = F.col("purchase_count") >= SPREE_PURCHASES
 
-    def advance(purchases: DataFrame, batch_id: int) -> None:
-        settled_part = f"settled-{batch_id}"
+    def advance(raw: DataFrame, label: str) -> None:
+        settled_part = f"settled-{label}"
         if table.has_part(settled_part):
             return
-        runs = materialize(extend_runs(table.read_part("open"), purchases))
+        sales = timely_sales(raw, f"{output_dir}/untimely_purchases", label)
+        purchases = sales.withColumn("buyer", F.lower("buyer")).select(*EVENT_FIELDS)
+        runs = materialize(extend_runs(table.read_part("open"), first_seen(purchases, seen, label)))
         idle = seconds_between("last_at", runs.agg(F.max("last_at")).scalar())
         settled = idle > ALLOWED_DELAY_SECONDS + SPREE_GAP_SECONDS
         table.write_parts(
             {"open": runs.where(~settled), settled_part: runs.where(settled & is_spree)}
         )
 
-    feed.run(sprees=on_changes(first_seen(sales, EVENT_FIELDS), advance))
+    feed.run(**feed.in_name_order("sprees", advance, f"{output_dir}/{OUT_OF_ORDER}"))
     return table.read().where(is_spree)
 
 
@@ -104,4 +113,4 @@ def price_alerts(feed: Feed, output_dir: str, trades: DataFrame, tokens: DataFra
     )
     path = f"{output_dir}/price_alerts"
     feed.run(price_alerts=alerts.writeStream.option("path", path))
-    return read_parquet(alerts.sparkSession, alerts.schema, path)
+    return alerts.sparkSession.read.schema(alerts.schema).parquet(path)

@@ -1,58 +1,63 @@
 """Running totals. Each sink can be given a micro-batch twice without counting it twice."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail.functions.times import month_of
-from tokentrail.operators.cleaning import SERVING, WAREHOUSE, clean
-from tokentrail.operators.ranking import top
+from tokentrail.operators.batches import stage_batch
+from tokentrail.operators.cleaning import SERVING, clean
+from tokentrail.operators.ranking import last_per_key, top
 from tokentrail.reports.traders import LEADERS
 from tokentrail.schemas import SALE_FIELDS, VOLUME
-from tokentrail.session import materialize
+from tokentrail.sources.change_log import ChangeLog
 from tokentrail.sources.tables import Table, within_span
-from tokentrail.streaming.feed import Feed, first_seen, is_timely, on_changes
+from tokentrail.streaming.feed import Feed, first_seen, on_changes, timely_sales
 
 HOURLY_SCHEMA = (
     "hour_start timestamp, market_name string, sale_count bigint, total_volume double, "
-    "highest_price double, batch_id bigint, sale_month date"
+    "highest_price double, changed_by string, sale_month date"
 )
+WALLET_SCHEMA = f"address string, total_volume {VOLUME}, transaction_count bigint"
 
 
-def add_to_hours(table: Table, sales: DataFrame, batch_id: int) -> None:
-    """Add a micro-batch's sales to the hourly totals, unless some hour already bears its number."""
-    if not table.read().where(F.col("batch_id") == batch_id).isEmpty():
-        return
+def add_to_hours(table: Table, sales: DataFrame, label: str) -> None:
+    """Add a micro-batch's sales to the hourly totals, unless their months bear its label."""
     additions = sales.select(
         F.date_trunc("hour", "sold_at").alias("hour_start"),
         "market_name",
         F.lit(1).alias("sale_count"),
         F.col("price").alias("total_volume"),
         F.col("price").alias("highest_price"),
-        F.lit(batch_id).alias("batch_id"),
         month_of("sold_at").alias("sale_month"),
     )
-    table.replace(
-        within_span(table.read(), additions, "sale_month")
-        .unionByName(additions)
-        .groupBy("sale_month", "hour_start", "market_name")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("sale_count", "total_volume")),
-            *(F.max(name).alias(name) for name in ("highest_price", "batch_id")),
+    stored = within_span(table.read(), additions, "sale_month")
+    if stored.where(F.col("changed_by") == label).isEmpty():
+        table.replace(
+            additions.unionByName(stored.drop("changed_by"))
+            .groupBy("sale_month", "hour_start", "market_name")
+            .agg(
+                *(F.sum(name).alias(name) for name in ("sale_count", "total_volume")),
+                F.max("highest_price").alias("highest_price"),
+                F.lit(label).alias("changed_by"),
+            )
         )
-    )
 
 
 def hourly_markets(feed: Feed, output_dir: str) -> DataFrame:
-    """Keep hourly totals per market of the distinct timely sales; the others go to a side table."""
-    sales = clean(feed.rows(), WAREHOUSE)
-    table = Table(sales.sparkSession, f"{output_dir}/hourly_markets", HOURLY_SCHEMA, "sale_month")
-    feed.run(
-        hourly_markets=on_changes(first_seen(sales, SALE_FIELDS), partial(add_to_hours, table)),
-        untimely=sales.where(~is_timely()).writeStream.option("path", f"{output_dir}/untimely"),
-    )
-    return table.read().drop("batch_id", "sale_month")
+    """Keep hourly totals per market of the distinct timely sales; the others go to a side table.
+
+    No watermark is involved, so a batch that lands out of order still counts in full.
+    """
+    spark = feed.landing.spark
+    table = Table(spark, f"{output_dir}/hourly_markets", HOURLY_SCHEMA, "sale_month").recovered()
+
+    def advance(raw: DataFrame, label: str) -> None:
+        sales = timely_sales(raw, f"{output_dir}/untimely", label).select(*SALE_FIELDS)
+        seen = Table(spark, f"{output_dir}/counted_sales", sales.schema)
+        add_to_hours(table, first_seen(sales, seen, label), label)
+
+    feed.run(**feed.in_name_order("hourly_markets", advance))
+    return table.read().drop("changed_by", "sale_month")
 
 
 def trailing_week(feed: Feed, output_dir: str) -> DataFrame:
@@ -76,40 +81,51 @@ def trailing_week(feed: Feed, output_dir: str) -> DataFrame:
             "highest_price",
         )
     )
-    table = Table(totals.sparkSession, f"{output_dir}/trailing_week", totals.schema)
-    feed.run(trailing_week=on_changes(totals, lambda rows, _: table.upsert(rows, ["window_start"])))
+    table = Table(totals.sparkSession, f"{output_dir}/trailing_week", totals.schema).recovered()
+    feed.run(trailing_week=on_changes(totals, lambda rows: table.upsert(rows, ["window_start"])))
     return table.read()
 
 
 def top_buyers(
     feed: Feed, output_dir: str, trades: DataFrame, addresses: DataFrame, count: int = LEADERS
 ) -> DataFrame:
-    """Keep the all-time largest buyers current: the stored purchases plus all that arrive."""
-    figures = [F.sum("price").alias("total_volume"), F.count("*").alias("transaction_count")]
-    stored = materialize(
-        trades.groupBy(F.col("buyer_id").alias("address_id"))
-        .agg(*figures)
-        .join(addresses, "address_id")
-        .select(F.lower("address").alias("address"), "total_volume", "transaction_count")
-    )
-    arrived = clean(feed.rows(), SERVING).groupBy(F.lower("buyer").alias("address")).agg(*figures)
-
-    def leaders(wallets: DataFrame) -> DataFrame:
-        totals = wallets.groupBy("address").agg(
+    """Keep the largest buyers current: the purchases stored at the first run, plus all that arrive.
+
+    After a micro-batch, only the leaders and the wallets that it changed compete. All wallets do
+    again only if negative prices have lowered a leader's total.
+    """
+    spark = feed.landing.spark
+    opening = Table(spark, f"{output_dir}/opening_totals", WALLET_SCHEMA)
+    order = ["address"], ["transaction_count"]
+    changed = ChangeLog(spark, f"{output_dir}/wallet_totals", WALLET_SCHEMA, *order)
+    table = Table(spark, f"{output_dir}/top_buyers", f"place int, {WALLET_SCHEMA}").recovered()
+
+    def summed(wallets: DataFrame) -> DataFrame:
+        return wallets.groupBy(F.lower("address").alias("address")).agg(
             F.sum("total_volume").cast(VOLUME).alias("total_volume"),
             F.sum("transaction_count").alias("transaction_count"),
         )
-        best = top(totals, [], [F.desc("total_volume"), "address"], count)
-        return best.select("place", *totals.columns)
 
-    opening = leaders(stored)
-    table = Table(stored.sparkSession, f"{output_dir}/top_buyers", opening.schema)
-    if table.is_unwritten():
-        table.replace(opening)
+    def publish(earlier: DataFrame, later: DataFrame) -> None:
+        wallets = last_per_key(earlier.unionByName(later), *order)
+        table.replace(top(wallets, [], [F.desc("total_volume"), "address"], count))
+
+    def advance(arrived: DataFrame) -> None:
+        stored = opening.read().join(arrived, "address", "left_semi")
+        totals = stage_batch(summed(arrived.unionByName(stored))).rows
+        changed.merge(totals)
+        leaders = table.read().drop("place")
+        fallen = leaders.join(totals, "address").where(totals.total_volume < leaders.total_volume)
+        if fallen.isEmpty():
+            publish(leaders, totals)
+        else:
+            publish(opening.read(), changed.read())
 
-    # Negative prices can lower a leader's total, so all wallets compete again after each batch.
-    def publish(wallets: DataFrame, _batch_id: int) -> None:
-        table.replace(leaders(stored.unionByName(materialize(wallets))))
-
-    feed.run(top_buyers=arrived.writeStream.outputMode("complete").foreachBatch(publish))
+    figures = [F.sum("price").alias("total_volume"), F.count("*").alias("transaction_count")]
+    if table.is_unwritten():
+        bought = trades.groupBy(F.col("buyer_id").alias("address_id")).agg(*figures)
+        opening.append(summed(bought.join(addresses, "address_id")), "stored")
+        publish(opening.read(), changed.read())
+    arriving = clean(feed.rows(), SERVING).groupBy(F.lower("buyer").alias("address")).agg(*figures)
+    feed.run(top_buyers=on_changes(arriving, advance))
     return table.read()
