@@ -18,7 +18,8 @@ from tokentrail.llm.chat_template import (
 from tokentrail.llm.tokenizing import tokenizer_file
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = [*TURN_MARKERS, *PLACEHOLDERS.values(), *"\\[]</s>\n é", "INST]", "[\\INST]", "<ima", "ge>"]
+NEAR_MISSES = [*"\\[]</s>\n é", "INST]", "[\\INST]", "<ima", "ge>"]
+FRAGMENTS = [*TURN_MARKERS, *PLACEHOLDERS.values(), *NEAR_MISSES]
 hostile = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 roles = st.sampled_from(["user", "assistant", "system"]) | hostile
 
@@ -46,7 +47,7 @@ def test_no_text_can_end_a_turn_or_fake_an_attachment(turns):
 
 
 def test_typed_parts_become_ordered_placeholders_with_their_token_counts(spark):
-    fields = "type string, text string, uri string, width int, height int, seconds double, pages int"
+    fields = "type string, text string, uri string, width int, height int, seconds float, pages int"
     question = [
         Part(text="Compare"),
         Part("image", uri="cat.png", width=56, height=57),

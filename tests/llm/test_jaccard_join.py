@@ -38,7 +38,8 @@ def by_all_pairs(rows: list[tuple], length: int, percent: int) -> Counter:
 
 def assert_links_are_exact(docs, rows: list[tuple], length: int, percent: int) -> None:
     linked = link_documents(docs, length, percent, counter_bits=12)
-    assert Counter(rows_of(linked.select("doc_id", *RESULTS))) == by_all_pairs(rows, length, percent)
+    found = Counter(rows_of(linked.select("doc_id", *RESULTS)))
+    assert found == by_all_pairs(rows, length, percent)
 
 
 def families(seed: int) -> list[tuple]:

@@ -48,13 +48,14 @@ def bits(mixer, *texts: str) -> list[float]:
 
 
 def test_the_sample_has_exact_base_scores_and_held_out_text_compresses(spark, sample_dir):
-    texts = queries.read_documents(spark, sample_dir).select("doc_id", F.col("text").alias("content"))
+    texts = queries.read_documents(spark, sample_dir).selectExpr("doc_id", "text AS content")
     scored = records(queries.model_scores(spark, sample_dir).join(texts, "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 10 == 0) for row in scored)
     assert_base_scores(scored, [row["content"] for row in scored if not row["held_out"]])
 
     held = [row for row in scored if row["held_out"]]
-    deflated = zlib.compress(b" ".join(word for row in held for word in words_of(row["content"])), 9)
+    words = (word for row in held for word in words_of(row["content"]))
+    deflated = zlib.compress(b" ".join(words), 9)
     assert sum(row["score"] for row in held) / -math.log10(2) < 0.85 * 8 * len(deflated)
 
 

@@ -86,7 +86,8 @@ def test_documents_are_repeated_as_often_as_they_are_read(spark):
     rows = [(at, "one two", None, "ab"[at % 2]) for at in range(8)]
     mixed = mix_documents(documents(spark, rows), {"a": 9, "b": 1}, volume=1.25)
     copies = Counter(rows_of(mixed))
-    assert sorted((row[3], count) for row, count in copies.items()) == [("a", 2)] * 4 + [("b", 1)] * 2
+    by_source = sorted((row[3], count) for row, count in copies.items())
+    assert by_source == [("a", 2)] * 4 + [("b", 1)] * 2
     assert set(copies) <= set(rows)
 
 

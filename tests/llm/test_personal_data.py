@@ -18,7 +18,7 @@ from tokentrail.llm.personal_data import find_personal_data, redact, train_detec
 from tokentrail.llm.personal_examples import plant_examples
 from tokentrail.llm.personal_spans import TRIGGER, candidate_spans, certain_spans
 
-FRAGMENTS = [*"@.-+ ()a1:", "255", "256", "0007", ".1.2", "4111 1111", "11111111", "x.y", "[at]", "é"]
+FRAGMENTS = [*"@.-+ ()a1:é", "255", "256", "0007", ".1.2", "4111 1111", "11111111", "x.y", "[at]"]
 jumbles = st.lists(st.sampled_from(FRAGMENTS), max_size=24).map("".join)
 
 
@@ -36,7 +36,7 @@ def by_plain_patterns(text: str) -> list[tuple]:
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    matches = ((kind, match, test) for kind, form, test in forms for match in re.finditer(form, text))
+    matches = ((kind, it, test) for kind, form, test in forms for it in re.finditer(form, text))
     return [(kind, *match.span()) for kind, match, test in matches if test(match[0])]
 
 

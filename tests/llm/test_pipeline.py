@@ -25,7 +25,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         assert set(seen[-1]) <= set(seen[-2])
 
     def dropped(stage: int) -> Counter:
-        return Counter(row[0] for row in (Counter(seen[stage]) - Counter(seen[stage + 1])).elements())
+        gone = Counter(seen[stage]) - Counter(seen[stage + 1])
+        return Counter(row[0] for row in gone.elements())
 
     assert dropped(0) == Counter([1, 2, 3, None, 2**63 - 1, 52])
     assert dropped(1) == Counter([4, 7, None])

@@ -28,7 +28,8 @@ def test_words_are_split_alike_in_any_chunk(values):
 
 
 def test_groups_that_span_batches_are_rejoined():
-    batches = (pa.record_batch({"key": pa.array(keys, "int64")}) for keys in ([1, 1], [], [1, 2], [2, 3]))
+    cut = [1, 1], [], [1, 2], [2, 3]
+    batches = (pa.record_batch({"key": pa.array(keys, "int64")}) for keys in cut)
     groups = [
         group.tolist()
         for batch, bounds in whole_groups(batches, "key")

@@ -20,7 +20,8 @@ FRAGMENTS = [
     *["  ", "'s", "'ll", "the", "<|endoftext|>", "<|startoftext|>"],
 ]
 jumbles = st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join)
-runs = st.tuples(st.integers(0, 32).map(lambda bits: 2**bits - 1), st.integers(0, 700), st.booleans())
+tops = st.integers(0, 32).map(lambda bits: 2**bits - 1)
+runs = st.tuples(tops, st.integers(0, 700), st.booleans())
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -16,7 +16,7 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees as arrays: inner node n of a tree has the children 2n + 1 and 2n + 2."""
+    """Complete binary trees as arrays: inner node n has the children 2n + 1 and 2n + 2."""
 
     features: np.ndarray
     thresholds: np.ndarray

@@ -46,7 +46,7 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
             F.col("subgroup").alias("group"),
             F.when(~alone & ~ended, unread).alias("unread"),
-            F.when(alone, F.col("carried.doc_id")).otherwise(F.col("keeper.doc_id")).alias("keep_id"),
+            F.nvl2("subgroup", "keeper.doc_id", "carried.doc_id").alias("keep_id"),
             F.coalesce("size", F.lit(1)).alias("group_size"),
             (alone | (F.col("row") == F.col("keeper.row"))).alias("kept"),
         )

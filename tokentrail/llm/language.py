@@ -131,7 +131,7 @@ class LanguageModel:
 
 
 def _descend(languages: list[str], split: _Texts, labels, texts, random) -> LanguageModel:
-    """Fit both layers on runs out of `texts`. Embeddings start at zero, so unseen ones stay mute."""
+    """Fit both layers on runs out of `texts`. Embeddings start at 0, so unseen ones stay mute."""
     table = np.zeros((NO_SUBWORD + 1, DIMENSIONS + 2), np.float32)
     table[:NO_SUBWORD, -1] = 1
     embeddings = table[:, :DIMENSIONS]

@@ -30,7 +30,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 words, counts = Words.of(texts).values().value_counts().flatten()
                 yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
 
-    counted = map_batches(docs.select(F.col("text").cast("string")), count, "word binary, count long")
+    texts = docs.select(F.col("text").cast("string"))
+    counted = map_batches(texts, count, "word binary, count long")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 

@@ -91,7 +91,7 @@ def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
     slots = sources.agg(F.sum(blocks)).first()[0] or 0
     span = slots // shuffle_partitions(sources) + 1
     end = F.sum(blocks).over(Window.orderBy("stream"))
-    shares = sources.where(blocks > 0).select("stream", (end - blocks).alias("low"), end.alias("end"))
+    shares = sources.where(blocks > 0).withColumns({"low": end - blocks, "end": end})
 
     # Shares and points meet on cells so narrow that a point is compared with only a few shares.
     width = slots // (sources.count() + shuffle_partitions(sources)) + 1
@@ -150,7 +150,8 @@ class Mix:
 
     def segments(self) -> DataFrame:
         """The mix itself: at `offset` in `slot` stand `length` words of `doc_id` from `start`."""
-        named = self._segments.join(self._documents.select("row", "source", "carried.doc_id"), "row")
+        documents = self._documents.select("row", "source", "carried.doc_id")
+        named = self._segments.join(documents, "row")
         return named.select("slot", "offset", "source", "doc_id", "epoch", "start", "length")
 
     def usage(self) -> DataFrame:

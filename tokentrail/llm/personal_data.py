@@ -89,7 +89,8 @@ def _threshold(scores: np.ndarray, labels: np.ndarray, miss_cost: float) -> floa
 
     def cost(threshold: float) -> tuple[float, float]:
         chosen = scores >= threshold
-        return miss_cost * (labels & ~chosen).sum() + (chosen & ~labels).sum(), abs(threshold - ideal)
+        missed, needless = (labels & ~chosen).sum(), (chosen & ~labels).sum()
+        return miss_cost * missed + needless, abs(threshold - ideal)
 
     return float(min(np.linspace(0.1, 0.9, 17), key=cost))
 

@@ -64,7 +64,8 @@ def plant_examples(texts: list[str], count: int, seed: int = 0) -> Iterator[tupl
     for _ in range(count):
         text, spans = "", []
         for group in draw.choices(list(FORMATS), weights, k=3):
-            text += "".join(f"{word} " for word in draw.choices(words or plain, k=draw.randrange(7)))
+            filling = draw.choices(words or plain, k=draw.randrange(7))
+            text += "".join(f"{word} " for word in filling)
             forms, cued_forms = FORMATS[group]
             if draw.random() < 0.6:
                 forms = forms + cued_forms

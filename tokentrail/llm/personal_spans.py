@@ -47,8 +47,9 @@ CERTAIN = {
 
 # Loose forms that aim at missing nothing. Their matches overlap, and most are harmless.
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(]dot[\])] ?)"
+_LABEL = r"[\w-]{1,63}"
 GENERATORS = [
-    ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,6}}"),
+    ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,6}}"),
     ("ip", r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
     ("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!\w)"),
     ("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])"),

@@ -39,7 +39,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in each document: counts of the standard forms, and all spans."""
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", written)
 
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
@@ -84,7 +85,8 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the weighted mix takes of each document."""
-    usage = plan_mix(read_documents(spark, folder).select("doc_id", "text", "source"), **MIX).usage()
+    docs = read_documents(spark, folder).select("doc_id", "text", "source")
+    usage = plan_mix(docs, **MIX).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

@@ -39,9 +39,8 @@ def with_total_before(
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
     totals = rows.groupBy(group, section).agg(F.sum(amount).alias("total"))
-    starts = totals.select(
-        group, section, before(F.col("total"), Window.partitionBy(group).orderBy(section)).alias(name)
-    )
+    by_section = Window.partitionBy(group).orderBy(section)
+    starts = totals.select(group, section, before(F.col("total"), by_section).alias(name))
     within = before(amount, Window.partitionBy(group, section).orderBy(*order))
     return rows.join(starts, [group, section]).withColumn(name, F.col(name) + within)
 

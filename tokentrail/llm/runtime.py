@@ -3,8 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +35,19 @@ def _ship_package(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    name = f"{work_folder(SparkSession.builder.getOrCreate(), package.name)}.zip"
+    name = f"{work_folder(spark, package.name)}.zip"
     path = context._jvm.org.apache.hadoop.fs.Path(name)
     stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path)
     stream.write(content.getvalue())
     stream.close()
     context.addPyFile(name)
+    _supplied.add(context)
 
 
 def _prepare_workers(spark: SparkSession) -> None:
     # Ten thousand long documents, Spark's default batch, would not fit a small Python worker.
     prepare(spark).conf.set(BATCH_BYTES, spark.conf.get(BATCH_BYTES, None) or "8m")
-    _ship_package(spark.sparkContext)
+    _ship_package(spark)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

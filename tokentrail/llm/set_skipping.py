@@ -55,7 +55,8 @@ class BlockIndex:
         blocks = ranges(first, (last - first).clip(0))
         sizes = self._blocks[blocks] & 0xFFFFFFFF
         latest = sizes - least_overlap(size, sizes, self._percent)
-        starts, ends = self._starts[blocks], self._entries.searchsorted(blocks << 32 | latest, "right")
+        starts = self._starts[blocks]
+        ends = self._entries.searchsorted(blocks << 32 | latest, "right")
         return np.unique(self._members[ranges(starts, ends - starts)])
 
 
@@ -111,7 +112,7 @@ class Tile:
         return candidates[overlaps >= least_overlap(size, sizes, self._percent)]
 
     def _derived_answers(self, member: int, leader: int, overlaps: np.ndarray) -> np.ndarray:
-        """The similar earlier sets, from the leader's overlaps and the tokens in which they differ."""
+        """The similar earlier sets, from the leader's overlaps and how the two differ."""
         mine, theirs = self._set(member), self._set(leader)
         gained, lost = mine[~self._held_by(leader, mine)], theirs[~self._held_by(member, theirs)]
         overlaps = overlaps + self._overlaps(gained) - self._overlaps(lost)

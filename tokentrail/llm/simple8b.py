@@ -57,7 +57,8 @@ def _by_selector(selectors: np.ndarray):
     """For each selector in use whose codes have bits: its words, their count and their width."""
     for selector in np.flatnonzero(np.bincount(selectors)):
         if WIDTHS[selector]:
-            yield np.flatnonzero(selectors == selector), int(COUNTS[selector]), int(WIDTHS[selector])
+            words = np.flatnonzero(selectors == selector)
+            yield words, int(COUNTS[selector]), int(WIDTHS[selector])
 
 
 def _densest_selectors(codes: np.ndarray) -> np.ndarray:

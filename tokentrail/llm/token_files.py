@@ -115,7 +115,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                     entries.append((np.int32(part), name, position, size, ids_before, count))
                     ids_before += count
             names = ["part", "file", "position", "size", "ids_before", "n_tokens"]
-            yield pa.record_batch([pa.array(column) for column in zip(*entries, strict=True)], names)
+            yield pa.record_batch([*map(pa.array, zip(*entries, strict=True))], names)
 
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     cuts = id_cuts(docs)
