@@ -56,7 +56,8 @@ def lane(rows: DataFrame, *columns: str | Column) -> Column:
 def row_key(docs: DataFrame) -> Column:
     """What tells rows apart even if their ids are null or repeat; repeated rows share it."""
     content = F.xxhash64("text", F.to_json(other_columns(docs, "text")))
-    return F.struct("doc_id", content.alias("content")).alias("row_key")
+    # A struct would come back from Parquet as another type, and joining on it would shuffle twice.
+    return F.concat_ws(":", "doc_id", content).alias("row_key")
 
 
 def repeat_rows(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
