@@ -17,6 +17,8 @@ from tokentrail.llm.chat_template import (
 )
 from tokentrail.llm.tokenizing import tokenizer_file
 
+pytestmark = pytest.mark.usefixtures("tokenizer_folder")
+
 TURNS = "conv_id long, turn long, role string, text string"
 NEAR_MISSES = [*"\\[]</s>\n é", "INST]", "[\\INST]", "<ima", "ge>"]
 FRAGMENTS = [*TURN_MARKERS, *PLACEHOLDERS.values(), *NEAR_MISSES]

@@ -15,6 +15,8 @@ from tokentrail.llm.packing import assemble_sequences, cut_pieces, pack
 from tokentrail.llm.packing_plan import combinations, plan_windows, solve_repeats
 from tokentrail.llm.tokenizing import ID, tokenizer_file
 
+pytestmark = pytest.mark.usefixtures("tokenizer_folder")
+
 
 def assert_packed(pieces: list[dict], rows: list[tuple], window: int = 4096) -> float:
     """Every id lies in one piece and sequences are gapless; returns the share of padding."""

@@ -8,6 +8,8 @@ from tests.llm.test_mixing import by_resharing
 from tests.llm.test_packing import assert_packed
 from tokentrail.llm.runtime import store
 
+pytestmark = pytest.mark.usefixtures("tokenizer_folder")
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     draw = random.Random(1)

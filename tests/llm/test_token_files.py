@@ -15,6 +15,8 @@ from tokentrail.llm import queries, simple8b
 from tokentrail.llm.token_files import read_token_files, write_token_files
 from tokentrail.llm.tokenizing import ID, Encoder, tokenizer_file
 
+pytestmark = pytest.mark.usefixtures("tokenizer_folder")
+
 FRAGMENTS = [
     *" \n\t\r\x1c\x00\u0085\u00a0\u2003\u3000\u180e\ufeff.,!#$'aZΣİß9é\u0301\u0338<=中\U0001f600",
     *["  ", "'s", "'ll", "the", "<|endoftext|>", "<|startoftext|>"],
