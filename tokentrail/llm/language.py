@@ -207,7 +207,7 @@ def train_identifier(
     return _calibrate(model, split, labels, by_language[held | ~held.any()], random)
 
 
-def identify(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Add or replace `lang_pred`, `score` and `rejected` in every row, from its whole text alone.
 
     `score` is the calibrated probability of `lang_pred`. A text is rejected if that is below
