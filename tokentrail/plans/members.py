@@ -23,7 +23,7 @@ from tokentrail.operators.dimensions import (
 from tokentrail.operators.joins import union_all
 from tokentrail.operators.numbering import number_rows
 from tokentrail.schemas import id_column, table_columns
-from tokentrail.session import run_together, work_folder
+from tokentrail.session import fits_one_task, run_together, work_folder
 from tokentrail.sources.tables import Store, Table
 
 
@@ -40,6 +40,13 @@ class Assignment:
     last_stored: int
     new_count: int
 
+    def added(self) -> DataFrame:
+        """(`member_id`, `member`) for each new id, in its smallest spelling."""
+        new = self.ids.where(F.col("member_id") > self.last_stored)
+        if fits_one_task(new, self.new_count):
+            new = new.coalesce(1)
+        return new.groupBy("member_id").agg(F.min("member").alias("member"))
+
 
 Assignments = dict[Dimension, Assignment]
 
@@ -116,11 +123,7 @@ def extend(
 ) -> Assignments:
     """`assign_ids`, and append the new members to their tables."""
     assignments = assign_ids(store, dimensions, sales, after)
-    added = {
-        dimension: each.ids.where(F.col("member_id") > each.last_stored)
-        for dimension, each in assignments.items()
-        if each.new_count
-    }
+    added = {dimension: each.added() for dimension, each in assignments.items() if each.new_count}
     append_members(store, added)
     return assignments
 
