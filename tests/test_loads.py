@@ -87,7 +87,8 @@ def test_names_match_loosely_and_come_from_the_stored_copy(store):
     after = snapshot(store, SERVING_TABLES)
     assert all(before[name] <= after[name] for name in SERVING_TABLES)
     assert after["serving_addresses"] == {(1, "Zoë")}
-    assert after["serving_markets"] == {(1, "café"), (2, "cafe ")}
+    # Id 2 went to the market of a copy that was not stored, and stays unused.
+    assert after["serving_markets"] == {(1, "café"), (3, "cafe ")}
     assert after["serving_actions"] == {(1, "Bought")}
     assert sales(store, "transaction_hash") == [("h",), ("later",), ("third",)]
 

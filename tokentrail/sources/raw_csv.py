@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tokentrail.functions.times import STAMP_PATTERN, TIME_FORMAT
 from tokentrail.schemas import RAW_FIELDS, RAW_HEADERS, SALE_FIELDS
+from tokentrail.session import run_together
 from tokentrail.sources.folders import Folder
 
 CSV_SCHEMA = ", ".join(f"`{header}` string" for header in RAW_HEADERS.values())
@@ -180,10 +182,14 @@ class LandingFolder:
         if staged:
             self.folder.set_aside(self.folder.names(matching=f"{any_stem(staged)}*.csv"))
 
+        numbered, leading = [], []
         for batch, subfolder in staged.items():
-            parts = self.folder.names(f"{staging}/{subfolder}")
-            for number, part in reversed(list(enumerate(parts))):
-                source = f"{staging}/{subfolder}/{part}"
+            for number, part in enumerate(self.folder.names(f"{staging}/{subfolder}")):
                 name = f"{batch.removesuffix('.csv')}_{number:05d}.csv" if number else batch
-                self.folder.rename(source, name)
+                rename = partial(self.folder.rename, f"{staging}/{subfolder}/{part}", name)
+                (numbered if number else leading).append(rename)
+        run_together(self.spark, numbered)
+        # Batches become complete in the order of their names, which is how streams expect them.
+        for rename in leading:
+            rename()
         return list(staged)
