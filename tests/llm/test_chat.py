@@ -1,5 +1,6 @@
 """All conversations and attachments here are made up for the tests."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

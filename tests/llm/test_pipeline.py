@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.comparing import rows_of
 from tests.llm.corpora import CLASHING, awkward_rows, documents, edited, prose, records, words_of

@@ -1,7 +1,7 @@
 """The exact Jaccard join of one tile of sets, with both kinds of skipping.
 
 The method is that of Wang et al., "Leveraging Set Relations in Exact Set Similarity Join" (2017). A
-set is an ascending array of tokens, and thresholds are whole percents, so no step rounds.
+set is an ascending array of tokens, and thresholds are whole percents, so every test is exact.
 """
 
 from collections.abc import Iterator
