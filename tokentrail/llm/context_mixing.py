@@ -12,13 +12,14 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.llm.arrays import SPACE, Words, offsets_of, run_offsets, run_sums
+from tokentrail.llm.arrays import SPACE, Words, ranges, run_offsets, run_sums
 from tokentrail.llm.boosting import logistic
 from tokentrail.llm.runtime import count_table, sample_excerpts
 
@@ -27,7 +28,7 @@ ORDERS = (2, 4, 6)
 CONTEXTS = len(ORDERS) + 1
 SLOT_BITS = 21
 NODES = 256
-REGIONS = (np.arange(CONTEXTS) * ((1 << SLOT_BITS) + NODES))[:, None]
+REGIONS = np.arange(CONTEXTS) * ((1 << SLOT_BITS) + NODES)
 CELLS = CONTEXTS * ((1 << SLOT_BITS) + NODES)
 
 # White space has become single spaces, so a line feed is free to end a text.
@@ -46,12 +47,14 @@ LOGIT_STEPS, LOGIT_LIMIT = 10, 12
 PRIOR_COUNT = 0.4
 LEARNING_RATE = 0.05
 
-LEARNING_BYTES, SCORING_BYTES, COUNTING_BYTES = 1 << 11, 1 << 15, 1 << 21
+# So many bytes are learnt, hashed and mixed at a time, and 2 ** SORTING_BITS are sorted.
+LEARNING_BYTES, HASHING_BYTES, MIXING_BYTES = 1 << 10, 1 << 15, 1 << 12
+SORTING_BITS = 21
 
 
 @dataclass(frozen=True)
 class ByteCode:
-    """A Huffman code. `branches[depth, byte]` is twice the node that decides, plus the bit."""
+    """A Huffman code. `branches[byte, depth]` is twice the node that decides, plus the bit."""
 
     lengths: np.ndarray
     branches: np.ndarray
@@ -70,17 +73,12 @@ class ByteCode:
             heapq.heappush(trees, (sides[0][0] + sides[1][0], sides[0][1] + sides[1][1]))
         lengths = np.array([len(path) for path in paths], np.uint8)
         padded = [path + [0] * (int(lengths.max()) - len(path)) for path in paths]
-        return cls(lengths, np.ascontiguousarray(np.transpose(padded)))
+        return cls(lengths, np.array(padded))
 
-    def longest_first(self, symbols: np.ndarray) -> np.ndarray:
-        return np.argsort(~self.lengths.take(symbols), kind="stable")
-
-    def decisions(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """By depth, the branches of the leading `symbols`, in longest-first order, that go so deep."""
-        symbols = symbols.astype(np.intp)
-        ended = np.bincount(self.lengths.take(symbols)).cumsum()
-        for depth, count in enumerate(len(symbols) - ended[:-1]):
-            yield self.branches[depth].take(symbols[:count])
+    def runs(self, symbols: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each run of equal bytes in sorted `symbols`, with the branches that all of them take."""
+        for start, end in pairwise(run_offsets(symbols).tolist()):
+            yield slice(start, end), self.branches[symbols[start], : self.lengths[symbols[start]]]
 
 
 def byte_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -107,31 +105,44 @@ def _contexts(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     positions = np.arange(1, len(window), dtype=np.int32)
     word_starts = np.maximum.accumulate(positions * ((window == SPACE) | (window == END))[:-1])
-    places = (positions - word_starts)[HISTORY - 1 :].astype(np.intp)
-    word = (older & LAST_BYTES.take(places - 8, mode="clip")).byteswap() * GOLDEN
-    word ^= (recent & LAST_BYTES.take(places, mode="clip")).byteswap()
+    places = np.minimum(positions - word_starts, HISTORY)[HISTORY - 1 :].astype(np.uint8)
+    word, long = recent >> 64 - 8 * np.minimum(places, 8), np.flatnonzero(places > 8)
+    word[long] ^= (older[long] >> 128 - 8 * places[long]) * GOLDEN
+
+    slots = np.empty((CONTEXTS, count), np.uint32)
+    for row, context in zip(slots, [*(recent >> 64 - 8 * n for n in ORDERS), word], strict=True):
+        context *= GOLDEN
+        context >>= 64 - SLOT_BITS
+        row[:] = context
+    return slots, np.minimum(places, GATE_PLACES - 1)
 
-    slots = np.stack([*(recent >> 64 - 8 * order for order in ORDERS), word])
-    slots *= GOLDEN
-    slots >>= 64 - SLOT_BITS
-    return slots.view(np.int64), places
+
+def _all_contexts(stretch: np.ndarray) -> Iterator[np.ndarray]:
+    return map(np.hstack, zip(*map(_contexts, _windows(stretch, HASHING_BYTES)), strict=True))
 
 
 def _observations(code: ByteCode, stream: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(counter, amount) for all decisions; equal bytes in equal contexts are counted together."""
-    for stretch in _windows(stream, COUNTING_BYTES):
-        pairs = [
-            (_contexts(window)[0].astype(np.uint32) << 8) | window[HISTORY:]
-            for window in _windows(stretch, SCORING_BYTES)
-        ]
-        for context, region in enumerate(REGIONS):
-            keys = np.sort(np.concatenate([part[context] for part in pairs]))
-            runs = run_offsets(keys)
-            order = code.longest_first(keys[runs[:-1]].astype(np.uint8))
-            keys, amounts = keys[runs[order]], np.diff(runs)[order]
-            counters = 2 * ((keys >> 8) + region)
-            for branches in code.decisions(keys.astype(np.uint8)):
-                yield counters[: len(branches)] + branches, amounts[: len(branches)]
+    """(counters, amounts) for all decisions; equal bytes in equal contexts are counted together."""
+    for stretch in _windows(stream, 1 << SORTING_BITS):
+        pairs, _ = _all_contexts(stretch)
+        pairs |= stretch[HISTORY:].astype(np.uint32) << SLOT_BITS
+        pairs.sort()
+        for keys, region in zip(pairs, REGIONS, strict=True):
+            bounds = run_offsets(keys)
+            keys, amounts = keys.take(bounds[:-1]), np.diff(bounds).astype(np.uint32)
+            counters = 2 * (region + (keys & (1 << SLOT_BITS) - 1))
+            for run, branches in code.runs(keys >> SLOT_BITS):
+                for branch in branches:
+                    yield counters[run] + branch, amounts[run]
+
+
+def _packed(*fields: np.ndarray) -> np.ndarray:
+    """Up to three fields of at most `SLOT_BITS` side by side."""
+    packed = fields[0].astype(np.uint64)
+    for field in fields[1:]:
+        packed <<= SLOT_BITS
+        packed |= field
+    return packed
 
 
 def _opinions(counts: np.ndarray) -> np.ndarray:
@@ -140,29 +151,16 @@ def _opinions(counts: np.ndarray) -> np.ndarray:
     return np.rint(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT) * LOGIT_STEPS).astype(np.int8)
 
 
-class _Walk:
-    """The decisions of a window's bytes, depth by depth, as (cells, gates so far, branches)."""
-
-    def __init__(self, code: ByteCode, window: np.ndarray) -> None:
-        slots, places = _contexts(window)
-        self.order = code.longest_first(window[HISTORY:])
-        self._decisions = code.decisions(window[HISTORY:].take(self.order))
-        self._slots = slots.take(self.order, axis=1) + REGIONS
-        self._places = np.minimum(places, GATE_PLACES - 1).astype(np.uint8).take(self.order)
-
-    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for depth, branches in enumerate(self._decisions):
-            gates = self._places[: len(branches)] + min(depth, GATE_DEPTHS - 1) * GATE_PLACES
-            yield self._slots[:, : len(branches)] + (branches >> 1), gates, branches
-
-
-def _mix(weights: np.ndarray, opinions: np.ndarray, gates: np.ndarray):
-    """The full gates, and the mixed logits in steps above the lowest logit."""
-    gates = (gates * (CONTEXTS + 1) + (opinions != 0).sum(axis=0, dtype=np.uint8)).astype(np.intp)
-    mixed = np.full(len(gates), LOGIT_LIMIT * LOGIT_STEPS, np.float32)
-    for by_gate, opinion in zip(weights, opinions, strict=True):
-        mixed += by_gate.take(gates) * opinion
-    return gates, mixed.clip(0, 2 * LOGIT_LIMIT * LOGIT_STEPS - 1, out=mixed)
+def _mix(weights: np.ndarray, opinions: np.ndarray, depths: np.ndarray, places: np.ndarray):
+    """The gates, and the mixed logits in steps above the lowest. Contexts are the last axis."""
+    # A decision's four flags are the bytes of one integer.
+    speaking = np.bitwise_count((opinions != 0).view(np.uint32))[..., 0]
+    situations = np.minimum(depths, GATE_DEPTHS - 1).astype(np.uint8) * GATE_PLACES + places
+    gates = (situations * (CONTEXTS + 1) + speaking).astype(np.intp)
+    terms = weights.take(gates, axis=0)
+    terms *= opinions.astype(np.float32)
+    mixed = terms @ np.ones(CONTEXTS, np.float32) + LOGIT_LIMIT * LOGIT_STEPS
+    return gates, mixed.clip(0.0, 2.0 * LOGIT_LIMIT * LOGIT_STEPS - 1, out=mixed)
 
 
 @dataclass(frozen=True)
@@ -174,21 +172,40 @@ class ContextMixer:
     weights: np.ndarray
     costs: np.ndarray
 
-    def _byte_costs(self, window: np.ndarray) -> np.ndarray:
-        walk = _Walk(self.code, window)
-        spent = np.zeros(len(walk.order), np.float32)
-        for cells, gates, branches in walk:
-            _, mixed = _mix(self.weights, self.opinions.take(cells), gates)
-            entries = branches * self.costs.shape[1] + mixed.astype(np.intp)
-            spent[: len(branches)] += self.costs.take(entries)
-        in_text_order = np.empty_like(spent)
-        in_text_order[walk.order] = spent
+    def _costs_of(self, branches: np.ndarray, slots: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What the byte that takes these branches costs in each of several contexts."""
+        cells = np.ascontiguousarray(slots.T) + REGIONS
+        opinions = np.array([self.opinions[node:].take(cells) for node in branches >> 1])
+        _, mixed = _mix(self.weights, opinions, np.arange(len(branches))[:, None], places)
+        entries = mixed.astype(np.intp) + branches[:, None] * self.costs.shape[1]
+        return self.costs.take(entries).sum(axis=0)
+
+    def _byte_costs(self, stretch: np.ndarray) -> np.ndarray:
+        """Each byte's cost. Sorting brings equal bytes in equal contexts together, to mix once."""
+        (slots, places), symbols = _all_contexts(stretch), stretch[HISTORY:]
+        # All that decides a byte's cost fits two integers.
+        orders = _packed(*slots[:-1])
+        in_word = _packed(symbols, places, slots[-1])
+        keys = (orders * GOLDEN + in_word) * GOLDEN >> 8 + SORTING_BITS << SORTING_BITS
+        keys |= symbols.astype(np.uint64) << 56
+        keys |= np.arange(len(keys), dtype=np.uint64)
+        keys.sort()
+        order = (keys & (1 << SORTING_BITS) - 1).view(np.int64)
+        bounds = run_offsets(orders.take(order), in_word.take(order))
+
+        chosen = order.take(bounds[:-1])
+        slots, places, spent = slots.take(chosen, axis=1), places.take(chosen), []
+        for run, branches in self.code.runs(symbols.take(chosen)):
+            for start, end in pairwise([*range(run.start, run.stop, MIXING_BYTES), run.stop]):
+                spent.append(self._costs_of(branches, slots[:, start:end], places[start:end]))
+        in_text_order = np.empty(len(order), np.float32)
+        in_text_order[order] = np.concatenate(spent).repeat(np.diff(bounds))
         return in_text_order
 
     def bits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The cost of each text in bits, and its number of bytes with its end."""
         stream, offsets = byte_stream(words)
-        costs = np.concatenate([*map(self._byte_costs, _windows(stream, SCORING_BYTES))])
+        costs = np.concatenate([*map(self._byte_costs, _windows(stream, 1 << SORTING_BITS))])
         return run_sums(costs, offsets), np.diff(offsets)
 
 
@@ -222,19 +239,23 @@ def _learn_online(code: ByteCode, counts: np.ndarray, stream: np.ndarray) -> Con
         np.subtract.at(counts.ravel(), counters, amounts.astype(counts.dtype))
     counts.clip(0, out=counts)
 
-    weights = _Adaptive(np.full((CONTEXTS, GATES), 1.2 / CONTEXTS))
+    weights = _Adaptive(np.full((GATES, CONTEXTS), 1.2 / CONTEXTS))
     knots = _Adaptive(np.zeros((NODES, 2 * LOGIT_LIMIT + 1)))
-    rows = offsets_of([GATES] * (CONTEXTS - 1))[:, None]
     for window in _windows(stream, LEARNING_BYTES):
-        for cells, gates, branches in _Walk(code, window):
-            nodes, bits = np.divmod(branches, 2)
-            inputs = _opinions(counts.take(cells, axis=0))
-            gates, mixed = _mix(weights.values, inputs, gates)
-            refined, involved, shares = _refine(knots.values, nodes, mixed)
-            errors = bits - logistic(mixed / LOGIT_STEPS - LOGIT_LIMIT)
-            weights.step(rows + gates, errors * inputs / LOGIT_STEPS)
-            knots.step(involved, (bits - refined) * shares)
-            np.add.at(counts.ravel(), (2 * cells + bits).ravel(), counts.dtype.type(1))
+        (slots, places), symbols = _contexts(window), window[HISTORY:]
+        lengths = code.lengths[symbols].astype(np.intp)
+        depths = ranges(np.zeros_like(lengths), lengths)
+        nodes, bits = np.divmod(code.branches[symbols.repeat(lengths), depths], 2)
+        cells = (slots.T + REGIONS).repeat(lengths, axis=0) + nodes[:, None]
+
+        inputs = _opinions(counts.take(cells, axis=0))
+        gates, mixed = _mix(weights.values, inputs, depths, places.repeat(lengths))
+        refined, involved, shares = _refine(knots.values, nodes, mixed)
+
+        errors = (bits - logistic(mixed / LOGIT_STEPS - LOGIT_LIMIT)) / LOGIT_STEPS
+        weights.step(gates[:, None] * CONTEXTS + np.arange(CONTEXTS), errors[:, None] * inputs)
+        knots.step(involved, (bits - refined) * shares)
+        np.add.at(counts.ravel(), (2 * cells + bits[:, None]).ravel(), counts.dtype.type(1))
 
     nodes, steps = np.indices((NODES, 2 * LOGIT_LIMIT * LOGIT_STEPS))
     ones = _refine(knots.values, nodes, steps + 0.5)[0]

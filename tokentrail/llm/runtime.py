@@ -24,13 +24,15 @@ SHARD_CELLS = 1 << 15
 FAN_IN = 256
 SHARDS = "shard int, origin int, counts binary"
 
+_supplied: WeakSet[SparkContext] = WeakSet()
 
-@cache
-def _ship_package(context: SparkContext) -> None:
+
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import this library, by way of an archive in the shared folder."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # It was itself submitted as an archive.
+    context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
+    # If the package is no folder, it was itself submitted as an archive.
+    if context in _supplied or not package.is_dir():
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
@@ -130,15 +132,22 @@ def count_table(
     """
     shards = -(-cells // SHARD_CELLS)
 
-    def count(batches: Batches) -> Batches:
-        table = np.zeros(shards * SHARD_CELLS, np.int64)
-        for batch in batches:
-            for chunk in text_chunks(batch["text"]):
-                for where, amounts in observe(chunk):
-                    np.add.at(table, where, amounts)
+    def handed_in(table: np.ndarray) -> Batches:
         for shard, counts in enumerate(table.reshape(shards, -1)):
             if counts.any():
                 yield _shard_row(shard, TaskContext.get().partitionId(), counts)
+                counts[:] = 0
+
+    def count(batches: Batches) -> Batches:
+        table, seen = np.zeros(shards * SHARD_CELLS, np.uint32), 0
+        for chunk in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
+            for where, amounts in observe(chunk):
+                np.add.at(table, where, np.uint32(amounts))
+            # A byte adds at most one to a counter, so this comes long before any can overflow.
+            if (seen := seen + chunk.nbytes) >> 30:
+                yield from handed_in(table)
+                seen = 0
+        yield from handed_in(table)
 
     texts = docs.select(F.col("text").cast("string"))
     tables, origins = map_batches(texts, count, SHARDS), texts.rdd.getNumPartitions()
