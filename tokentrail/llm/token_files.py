@@ -101,10 +101,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """
     spark = docs.sparkSession
     Folder(spark, folder).create()
-    folder, definition = _qualified(spark, folder), share_tokenizer(spark, tokenizer_path)
+    uri, definition = _qualified(spark, folder), share_tokenizer(spark, tokenizer_path)
 
     def write(batches: Batches) -> Batches:
-        files, root = FileSystem.from_uri(folder)
+        files, root = FileSystem.from_uri(uri)
         framed = _frames(batches, encoder_for(definition.value), end_id)
         for part, frames in groupby(framed, itemgetter(0)):
             name, entries, ids_before = f"tokens-{part:06}-{uuid.uuid4().hex}.s8b", [], 0
@@ -133,13 +133,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     `start` counts the ids of all documents before it; `ids` are little-endian 32-bit integers.
     """
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
-    folder = _qualified(spark, folder)
+    uri = _qualified(spark, folder)
     # One row per file, of which there are as many as the writer had shuffle partitions.
     sizes = dict(sorted(manifest.groupBy("part").sum("n_tokens").collect()))
     file_starts = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
 
     def read(batches: Batches) -> Batches:
-        files, root = FileSystem.from_uri(folder)
+        files, root = FileSystem.from_uri(uri)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_input_file(f"{root}/{entry['file']}") as file:
                 frame = Frame.from_bytes(file.read_at(entry["size"], entry["position"]))
