@@ -272,7 +272,7 @@ def train_mixer(docs: DataFrame, sample_rows: int = 500, excerpt_chars: int = 20
     characters, which also shape the byte code. Without texts, every byte costs about eight bits.
     """
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    sample = sample_excerpts(texts, sample_rows, excerpt_chars)["text"].unique()
+    sample = sample_excerpts(texts, sample_rows, excerpt_chars)["text"].combine_chunks()
     stream, _ = byte_stream(Words.of(sample))
     code = ByteCode.of(stream[HISTORY:])
 

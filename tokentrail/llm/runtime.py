@@ -163,9 +163,10 @@ def count_table(
 def sample_excerpts(docs: DataFrame, rows: int, chars: int) -> pa.Table:
     """A repeatable sample to fit a classifier on: at most `rows` rows of `chars` characters.
 
-    A longer text is represented by a stretch from anywhere in it.
+    A longer text is represented by a stretch from anywhere in it, and copies count once.
     """
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
     drawn = docs.withColumns({"draw": draw, "text": F.substring("text", start, F.lit(chars))})
-    return drawn.orderBy("draw", *docs.columns).limit(rows).drop("draw").toArrow()
+    sample = drawn.orderBy("draw", *docs.columns).limit(rows).drop("draw").toArrow()
+    return sample.group_by(sample.column_names, use_threads=False).aggregate([])
