@@ -34,9 +34,9 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     shared = store(
         shared.where(F.col("size") > 1).withColumn("subgroup", F.monotonically_increasing_id())
     )
-    placed = rows.join(
-        shared.withColumn("lane", F.explode("lanes")), ["group", "digit", "lane"], "left"
-    )
+    # The stored size says little about wide digits copied to many lanes, so never broadcast them.
+    by_lane = shared.withColumn("lane", F.explode("lanes")).hint("merge")
+    placed = rows.join(by_lane, ["group", "digit", "lane"], "left")
     alone = F.col("subgroup").isNull()
     # Repeated rows can be told apart only once a pass has stored them with a number.
     ended = (F.length(unread) == 0) & F.col("row").isNotNull()
