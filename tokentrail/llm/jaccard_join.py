@@ -27,6 +27,7 @@ from tokentrail.operators.graph import connected_components
 
 # A set is known by its first document, so the lowest node of a component names the one that stays.
 NODE = "struct<no_id boolean, doc_id long, content long, row long>"
+ANCHORED = ["anchor", "row", "position"]
 RESULTS = ["n_shingles", "component_id", "n_links", "kept"]
 
 # Each side of a tile has about so many sets or shingles at most.
@@ -92,7 +93,7 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _anchor_lists(postings: pa.RecordBatch, lists: np.ndarray, percent: int) -> pa.RecordBatch:
+def _anchor_lists(postings: pa.RecordBatch, percent: int) -> pa.RecordBatch:
     """Of whole lists in ascending size, the postings that may have a partner, with their anchor.
 
     A posting reaches the sizes up to that of its largest possible partner. Postings are chained
@@ -101,6 +102,7 @@ def _anchor_lists(postings: pa.RecordBatch, lists: np.ndarray, percent: int) ->
     rows, positions = postings["row"].to_numpy(), postings["position"].to_numpy()
     sizes = postings["size"].to_numpy().astype(np.int64)
     overlap = np.minimum(sizes - positions + _witnesses(sizes * 100 // percent) - 1, sizes)
+    lists = run_offsets(postings["token"].to_numpy())
     # With the list's number above them, sizes of different lists are out of each other's reach.
     above = np.arange(len(lists) - 1).repeat(np.diff(lists)) << 40
     reach, sizes = above + largest_partner(sizes, overlap, percent), above + sizes
@@ -113,7 +115,7 @@ def _anchor_lists(postings: pa.RecordBatch, lists: np.ndarray, percent: int) ->
     bounds = run_offsets(runs)
     lengths = np.diff(bounds)
     anchors = np.minimum.reduceat(rows, bounds[:-1]).repeat(lengths)
-    anchored = pa.record_batch({"anchor": anchors, "row": rows, "position": positions})
+    anchored = pa.record_batch([anchors, rows, positions], ANCHORED)
     return anchored.filter((lengths > 1).repeat(lengths))
 
 
@@ -124,7 +126,10 @@ def _memberships(sets: DataFrame, percent: int) -> DataFrame:
         return of.select("row", "size", F.posexplode("posted").alias("position", "token"))
 
     def anchor(batches: Batches) -> Batches:
-        return (_anchor_lists(*lists, percent) for lists in whole_groups(batches, "token"))
+        for lists, _ in whole_groups(batches, "token"):
+            if lists["anchor"].null_count:
+                yield _anchor_lists(lists.filter(lists["anchor"].is_null()), percent)
+            yield pa.record_batch({name: lists[name] for name in ANCHORED}).drop_null()
 
     hot = store(
         postings(sets.where(F.pmod(F.xxhash64("digest"), HOT_SAMPLING) == 0))
@@ -134,11 +139,15 @@ def _memberships(sets: DataFrame, percent: int) -> DataFrame:
         .orderBy(F.desc("postings"), "token")
         .limit(HOT_TOKENS)
     )
-    cold = postings(sets).join(F.broadcast(hot), "token", "left_anti")
-    lists = cold.repartition("token").sortWithinPartitions("token", "size")
-    matched = map_batches(lists, anchor, "anchor long, row long, position int").union(
-        postings(sets).join(F.broadcast(hot), "token").select("anchor", "row", "position")
+    # The postings of hot tokens have their anchor already, and are dealt by their set instead.
+    lists = (
+        postings(sets)
+        .join(F.broadcast(hot), "token", "left")
+        .select(F.nvl2("anchor", "row", "token").alias("token"), "size", *ANCHORED)
+        .repartition("token")
+        .sortWithinPartitions("token", "size")
     )
+    matched = map_batches(lists, anchor, "anchor long, row long, position int")
     return (
         matched.groupBy("anchor", "row")
         .agg(F.collect_list("position").alias("owned"))
