@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentrail.llm.arrays import Batches, offsets_of, run_offsets, whole_groups
@@ -64,18 +64,15 @@ def _profiles(docs: DataFrame, shingler: Broadcast, percent: int) -> DataFrame:
         ]
 
     node = F.struct(
-        F.col("locator.doc_id").isNull().alias("no_id"),
-        "locator.*",
+        F.isnull("doc_id").alias("no_id"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64("text").alias("content"),
         F.monotonically_increasing_id().alias("row"),
     )
-    rows = docs.select(other_columns(docs, "text", *RESULTS).alias("carried"), _locator(), "text")
+    carried = other_columns(docs, "text", *RESULTS)
+    rows = docs.select(carried.alias("carried"), node.alias("node"), "text")
     schema = "digest binary, size int, prefix long, least_matches long, posted array<long>"
-    return with_text_columns(rows, profile, schema).withColumn("node", node).drop("text", "locator")
-
-
-def _locator() -> Column:
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("content")).alias("locator")
+    return with_text_columns(rows, profile, schema).drop("text")
 
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
@@ -169,11 +166,12 @@ def _tiles(members: DataFrame, docs: DataFrame) -> DataFrame:
         .where(F.col("sets") > 1)
         .select("anchor", "sides", F.explode("lanes").alias("lane"))
     )
-    texts = docs.select(_locator(), F.col("text").cast("string")).dropDuplicates(["locator"])
+    locator = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("locator")
+    texts = docs.select(locator, F.col("text").cast("string")).dropDuplicates(["locator"])
     side, facing = F.col("side"), F.col("facing")
     return (
         members.join(anchors, ["anchor", "lane"])
-        .withColumn("locator", F.struct("node.doc_id", "node.content"))
+        .withColumn("locator", F.concat_ws(":", "node.doc_id", "node.content"))
         .join(texts, "locator")
         .withColumn("side", F.pmod(F.xxhash64("anchor", "node.row"), F.col("sides")))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
