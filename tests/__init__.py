@@ -1,0 +1,4 @@
+import os
+
+# Spark keeps all cores busy, and numpy's own threads would only wait for one another.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

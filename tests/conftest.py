@@ -40,6 +40,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         ONE_TASK_SETTING: "100",
+        # Costs are looked up afterwards, when the background comparisons have run many more jobs.
+        "spark.ui.retainedJobs": "10000",
+        "spark.ui.retainedStages": "10000",
     }
     session = build_session("tokentrail-tests", QUICK_START | settings)
     session.sparkContext.setLogLevel("ERROR")
