@@ -90,9 +90,9 @@ def test_context_decides_between_equal_formats(detector, text, expected):
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a.", "a@", "+1 ", "1-", "a:"])
 def test_long_runs_take_linear_time(detector, unit):
     def seconds(repeats: int) -> float:
-        started = time.process_time()
+        started = time.thread_time()
         detector.find_all(pa.array([unit * repeats + "@ 1"]))
-        return time.process_time() - started
+        return time.thread_time() - started
 
     assert seconds(40_000) < 40 * seconds(4000) + 1
 
