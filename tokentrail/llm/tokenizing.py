@@ -6,25 +6,28 @@ encoding whole texts at a fraction of the cost.
 """
 
 import os
-from array import array
+import string
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import product
+from itertools import batched, chain, product
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tokentrail.llm.arrays import SPACE, as_binary, flatten
+from tokentrail.llm.arrays import SPACE, as_binary, flatten, offsets_of, ranges, run_sums, scramble
 
 ID = np.dtype("<u4")
 
-# A worker remembers this many pieces, of up to this many bytes, and then starts afresh.
-REMEMBERED_PIECES = 500_000
-REMEMBERED_BYTES = 40
-PIECES_PER_CALL = 4096
+# A worker remembers this many pieces, or bytes of text or of ids, and then starts afresh.
+REMEMBERED_PIECES = 1 << 21
+REMEMBERED_BYTES = 48 << 20
+SLOT_BITS = 23
+PIECES_PER_CALL = 512
 
 # White space, controls, and the first bytes of all white space beyond ASCII.
 MAYBE_BLANK = bytes([*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
@@ -33,15 +36,10 @@ CLOSING_MARKS = b".,;:!?#$%&*"
 # Every sequence of three of these must encode alike whole and in pieces, or texts stay whole.
 PROBES = [" ", "  ", "\n", "\t", " ", "the", "A", "é", "́", "12", "'s", ".", ",", "#"]
 
-_SOLID, _LETTER, _MARK = 1, 2, 3
-_CLASSES = bytes(
-    0
-    if byte in MAYBE_BLANK
-    else _MARK
-    if byte in CLOSING_MARKS
-    else _SOLID + bytes([byte]).isalpha()
-    for byte in range(256)
-)
+_BLANK, _OTHER, _LETTER, _MARK = range(4)
+_KINDS = dict.fromkeys(MAYBE_BLANK, _BLANK) | dict.fromkeys(CLOSING_MARKS, _MARK)
+_KINDS |= dict.fromkeys(string.ascii_letters.encode(), _LETTER)
+_CLASSES = bytes(_KINDS.get(byte, _OTHER) for byte in range(256))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,6 +63,57 @@ def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class _Pool:
+    """A growing array of byte strings in fixed buffers. Entry 0 is empty."""
+
+    def __init__(self) -> None:
+        self._data = np.empty(REMEMBERED_BYTES, np.uint8)
+        self._offsets = np.zeros(REMEMBERED_PIECES + 1, np.int64)
+        self.count = 1
+
+    def has_room(self, values: pa.Array) -> bool:
+        end = self._offsets[self.count] + values.nbytes
+        return self.count + len(values) <= REMEMBERED_PIECES and end <= REMEMBERED_BYTES
+
+    def extend(self, values: pa.Array) -> None:
+        (data, offsets), start = flatten(values), self._offsets[self.count]
+        self._data[start : start + len(data)] = data
+        self._offsets[self.count : self.count + len(offsets)] = start + offsets
+        self.count += len(values)
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return as_binary(self._data, self._offsets[: self.count + 1]).take(entries)
+
+
+class _Memory:
+    """The ids of pieces seen before. A hashed slot names its latest piece, which must match."""
+
+    def __init__(self) -> None:
+        self._forget()
+
+    def _forget(self) -> None:
+        self._entries = np.zeros(1 << SLOT_BITS, np.int32)
+        self._pieces, self._ids = _Pool(), _Pool()
+
+    def recall(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct, non-empty pieces; only the unknown ones are given to `encode`."""
+        data, offsets = flatten(pieces)
+        places = ranges(np.ones(len(pieces), np.int64), np.diff(offsets)).view(np.uint64)
+        slots = run_sums(scramble(places << 8 | data), offsets, np.uint64) >> 64 - SLOT_BITS
+        entries = self._entries[slots]
+        unknown = pc.not_equal(self._pieces.take(entries), pieces)
+        new_pieces = pieces.filter(unknown)
+        new_ids = encode(new_pieces)
+        ids = pc.replace_with_mask(self._ids.take(entries), unknown, new_ids)
+        if self._pieces.has_room(new_pieces) and self._ids.has_room(new_ids):
+            self._entries[slots[np.asarray(unknown)]] = self._ids.count + np.arange(len(new_ids))
+            self._pieces.extend(new_pieces)
+            self._ids.extend(new_ids)
+        else:
+            self._forget()
+        return ids
+
+
 class Encoder:
     """Encodes chunks of texts as the tokenizer would with `add_special_tokens=False`."""
 
@@ -74,36 +123,26 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _Memory()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = "".join(map("".join, product(PROBES, repeat=3))) + " a  ".join(["", *added, ""])
         in_pieces = self._in_pieces(pa.array([probe]))[0].tobytes()
-        self.splits_at_words = [in_pieces] == self._encode([probe.encode()])
+        self.splits_at_words = in_pieces == self._whole(pa.array([probe]))[0].as_py()
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
+    def _whole(self, texts: pa.Array) -> pa.Array:
         encoded = []
-        for start in range(0, len(texts), PIECES_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start:][:PIECES_PER_CALL]]
-            results = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded += [array("I", result.ids).tobytes() for result in results]
-        return encoded
-
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(missing) > REMEMBERED_PIECES:
-            self._known.clear()
-        for index, ids in zip(missing, self._encode([pieces[at] for at in missing]), strict=True):
-            encoded[index] = ids
-            if len(pieces[index]) <= REMEMBERED_BYTES:
-                self._known[pieces[index]] = ids
-        return encoded
+        for some in batched(np.asarray(texts.cast(pa.large_binary())), PIECES_PER_CALL):
+            decoded = [text.decode(errors="replace") for text in some]
+            results = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+            encoded += [result.ids for result in results]
+        offsets = offsets_of(list(map(len, encoded))) * ID.itemsize
+        return as_binary(np.fromiter(chain.from_iterable(encoded), ID), offsets)
 
     def _in_pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flatten(texts)
         cuts = _piece_offsets(data, text_offsets)
         pieces = as_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._recall(pieces.dictionary.to_pylist()), pa.large_binary())
+        encoded = self._memory.recall(pieces.dictionary, self._whole)
         ids, offsets = flatten(encoded.take(pieces.indices))
         return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
@@ -112,9 +151,8 @@ class Encoder:
         if self.splits_at_words:
             data, offsets = self._in_pieces(texts)
         else:
-            whole = self._encode(texts.cast(pa.large_binary()).to_pylist())
-            data, offsets = flatten(pa.array(whole, pa.large_binary()))
-        ids, offsets = data.view(np.uint32).astype(ID, copy=False), offsets // ID.itemsize
+            data, offsets = flatten(self._whole(texts))
+        ids, offsets = data.view(ID), offsets // ID.itemsize
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
