@@ -49,7 +49,7 @@ LEARNING_RATE = 0.05
 
 # So many bytes are learnt, hashed and mixed at a time, and 2 ** SORTING_BITS are sorted.
 LEARNING_BYTES, HASHING_BYTES, MIXING_BYTES = 1 << 10, 1 << 15, 1 << 12
-SORTING_BITS = 21
+SORTING_BITS = 20
 
 
 @dataclass(frozen=True)

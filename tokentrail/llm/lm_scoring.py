@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.llm.arrays import Batches, Words, offsets_of, run_sums, text_chunks
+from tokentrail.llm.arrays import CHUNK_BYTES, Batches, Words, offsets_of, run_sums, text_chunks
 from tokentrail.llm.context_mixing import train_mixer
 from tokentrail.llm.runtime import map_batches, other_columns, store, with_text_columns
 
@@ -26,7 +26,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            for texts in text_chunks(batch["text"], 1 << 23):
+            for texts in text_chunks(batch["text"], 2 * CHUNK_BYTES):
                 words, counts = Words.of(texts).values().value_counts().flatten()
                 yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
 
