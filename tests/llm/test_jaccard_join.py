@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpora import CLASHING, awkward_rows, documents, edited, prose, words_of
 from tokentrail.llm import jaccard_join, queries, sql
-from tokentrail.llm.jaccard_join import RESULTS, drop_near_copies, link_documents
+from tokentrail.llm.circles import Clique
+from tokentrail.llm.jaccard_join import RESULTS, drop_near_copies, group_documents, link_documents
 from tokentrail.llm.set_skipping import Tile, prefix_length
 
 
@@ -93,6 +95,46 @@ def test_hot_tokens_and_many_tiles_change_nothing(spark, monkeypatch):
     assert_links_are_exact(documents(spark, rows), rows, 3, 85)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(
+    st.integers(0, 30),
+    st.lists(st.frozensets(st.integers(0, 35), max_size=6), min_size=2, max_size=8),
+    st.sampled_from([30, 50, 80, 90, 100]),
+)
+def test_any_two_sets_of_a_clique_link(size, changes, percent):
+    sets = [set(range(size)) ^ changed for changed in changes]
+    admits = partial(Clique(percent).admits, pivot=np.arange(size))
+    admitted = [tokens for tokens in sets if tokens and admits(np.array(sorted(tokens)))]
+    assert all(similar(a, b, percent) for a, b in combinations(admitted, 2))
+
+
+def test_groups_are_exact_without_counting_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 9)
+    rows = families(5)
+    grouped = group_documents(documents(spark, rows), 3, 85, counter_bits=12)
+    found = rows_of(grouped.select("doc_id", "n_shingles", "component_id", "kept"))
+    assert sorted(found) == sorted((*row[:3], row[4]) for row in by_all_pairs(rows, 3, 85))
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    tiled, join_tiles = [], jaccard_join._links
+
+    def counting(tiles, *others):
+        tiled.append(tiles.count())
+        return join_tiles(tiles, *others)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 20)
+    draw = random.Random(6)
+    words = prose(draw, 300).split()
+    places = enumerate(draw.choices(range(len(words)), k=2000))
+    rows = [(n, " ".join([*words[:at], f"w{n}", *words[at + 1 :]])) for n, at in places]
+    linked = link_documents(documents(spark, rows), counter_bits=12)
+    assert Counter(rows_of(linked.select("component_id", "n_links"))) == {(0, 1999): 2000}
+    # Pair by pair, each text would go to a hundred tiles.
+    assert tiled[0] < 5 * len(rows)
+
+
 def test_awkward_rows_and_clashing_columns(spark):
     rows = awkward_rows()
     assert_links_are_exact(documents(spark, rows, "kept", "size", *CLASHING), rows, 3, 90)

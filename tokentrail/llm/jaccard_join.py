@@ -3,10 +3,11 @@
 1. Documents with equal sets collapse into one set.
 2. Each set posts its rarest tokens. In a token's list, the sets whose sizes and positions allow a
    link are sent to an anchor, the lowest among them; near copies mostly agree on it.
-3. Only those sets' texts are fetched. An anchor's sets are cut into tiles of bounded size, which
-   `set_skipping` joins.
-4. A tile reports each set's number of links and its local component, never pairs. Connected
-   components merge these.
+3. Only those sets' texts are fetched. Where an anchor has a crowd of them, `circles` settles those
+   that lie close together, at a cost linear in their number.
+4. The pairs that remain open are cut into tiles of bounded size, which `set_skipping` joins.
+5. Circles and tiles report each set's number of links and its local component, never pairs.
+   Connected components merge these.
 """
 
 from itertools import pairwise
@@ -15,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentrail.llm.arrays import Batches, offsets_of, run_offsets, whole_groups
-from tokentrail.llm.rows import lane, repeat_rows, row_key
+from tokentrail.llm.circles import Clique, Shape, Star, in_circles
+from tokentrail.llm.rows import lane, repeat_rows, row_key, with_group_totals
 from tokentrail.llm.runtime import map_batches, other_columns, store, with_text_columns
 from tokentrail.llm.set_skipping import Tile, largest_partner, prefix_length, smallest_partner
 from tokentrail.llm.shingles import fit_shingler
@@ -29,6 +31,7 @@ from tokentrail.operators.graph import connected_components
 NODE = "struct<no_id boolean, doc_id long, content long, row long>"
 ANCHORED = ["anchor", "row", "position"]
 RESULTS = ["n_shingles", "component_id", "n_links", "kept"]
+NO_CIRCLE = -1
 
 # Each side of a tile has about so many sets or shingles at most.
 TILE_SETS, TILE_SHINGLES = 1024, 500_000
@@ -152,46 +155,109 @@ def _memberships(sets: DataFrame, percent: int) -> DataFrame:
         .join(sets, "row")
         .withColumn("owned", F.filter("owned", lambda position: position < F.col("prefix")))
         .where((F.col("matches") >= F.col("least_matches")) & (F.size("owned") > 0))
-        .select("anchor", "node", "size", "copies", "owned")
+        .select("anchor", "row", "node", "size", "copies", "owned")
     )
 
 
-def _tiles(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """The members with their texts, once for each tile: a pair of sides of an anchor's sets."""
-    members = members.withColumn("lane", lane(members, "node.row"))
-    sides = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_SHINGLES))
-    anchors = (
-        members.groupBy("anchor")
-        .agg(F.count("*").alias("sets"), sides.alias("sides"), F.collect_set("lane").alias("lanes"))
-        .where(F.col("sets") > 1)
-        .select("anchor", "sides", F.explode("lanes").alias("lane"))
+def _sides(sets: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(sets / TILE_SETS, shingles / TILE_SHINGLES))
+
+
+def _candidates(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each set that shares an anchor, with its `text`.
+
+    Its `crowd` is the largest of its anchors that overflow a tile, on which near copies agree.
+    """
+    sets = F.count("*")
+    sized = members.select("anchor", "row", "node", "size", "copies")
+    sized = with_group_totals(sized, "anchor", "row", sets=sets, sides=_sides(sets, F.sum("size")))
+    crowd = F.max(F.when(F.col("sides") > 1, F.struct("sets", "anchor")))["anchor"]
+    alike = (F.first(name).alias(name) for name in ("row", "node", "copies"))
+    wanted = (
+        sized.where(F.col("sets") > 1)
+        .groupBy(F.concat_ws(":", "node.doc_id", "node.content").alias("locator"))
+        .agg(*alike, crowd.alias("crowd"))
     )
     locator = F.concat_ws(":", "doc_id", F.xxhash64("text")).alias("locator")
     texts = docs.select(locator, F.col("text").cast("string")).dropDuplicates(["locator"])
-    side, facing = F.col("side"), F.col("facing")
+    return wanted.join(texts.hint("merge"), "locator").drop("locator")
+
+
+def _circles(candidates: DataFrame, shape: Shape, shingler: Broadcast) -> DataFrame:
+    """Each set in a `circle`, with the lowest `other` node and the other documents there."""
+    inside = store(in_circles(candidates.where(F.isnotnull("crowd")), shape, shingler))
+    totalled = with_group_totals(inside, "crowd", "row", other=F.min("node"), all=F.sum("copies"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return totalled.select("row", F.col("crowd").alias("circle"), "node", "other", links)
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """For each anchor with open pairs and each of its lanes, into how many `sides` it is cut.
+
+    Its largest circle, the `inner` one, has sides of its own after the `outer` ones.
+    """
+    by_circle = members.groupBy("anchor", "circle").agg(
+        F.count("*").alias("sets"),
+        F.sum("size").alias("shingles"),
+        F.collect_set("lane").alias("lanes"),
+    )
+    inner = F.max(F.when(F.col("circle") != NO_CIRCLE, F.struct("sets", "shingles", "circle")))
+    sets, shingles = F.zeroifnull(inner["sets"]), F.zeroifnull(inner["shingles"])
+    outer = _sides(F.sum("sets") - sets, F.sum("shingles") - shingles)
     return (
-        members.join(anchors, ["anchor", "lane"])
-        .withColumn("locator", F.concat_ws(":", "node.doc_id", "node.content"))
-        .join(texts, "locator")
-        .withColumn("side", F.pmod(F.xxhash64("anchor", "node.row"), F.col("sides")))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("sides") - 1)))
+        by_circle.groupBy("anchor")
+        .agg(
+            F.sum("sets").alias("sets"),
+            inner["circle"].alias("inner"),
+            outer.alias("outer"),
+            (outer + _sides(sets, shingles)).alias("sides"),
+            F.array_distinct(F.flatten(F.collect_list("lanes"))).alias("lanes"),
+        )
+        .where((F.col("sets") > 1) & (F.col("outer") > 0))
+        .select("anchor", "inner", "outer", "sides", F.explode("lanes").alias("lane"))
+    )
+
+
+def _tiles(members: DataFrame, circles: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The members with their texts, once for each tile: a pair of sides that are not both inner."""
+    members = (
+        members.join(circles.select("row", "circle"), "row", "left")
+        .fillna({"circle": NO_CIRCLE})
+        .withColumn("lane", lane(members, "row"))
+    )
+    # Near copies compress so well that their stored size must not get them broadcast.
+    texts = candidates.select("row", "text").hint("merge")
+    side, facing, outer, sides = map(F.col, ("side", "facing", "outer", "sides"))
+    inside, draw = F.col("circle") == F.col("inner"), F.xxhash64("anchor", "row")
+    own_side = F.when(inside, outer + F.pmod(draw, sides - outer)).otherwise(F.pmod(draw, outer))
+    faced = F.when(inside, outer).otherwise(sides)
+    return (
+        members.join(_layouts(members), ["anchor", "lane"])
+        .join(texts, "row")
+        .withColumn("side", own_side)
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), faced - 1)))
         .select(
             "anchor",
-            (F.least(side, facing) * F.col("sides") + F.greatest(side, facing)).alias("tile"),
+            (F.least(side, facing) * sides + F.greatest(side, facing)).alias("tile"),
             F.signum(side - facing).cast("byte").alias("side"),
-            *("node", "size", "copies", "owned", "text"),
+            *("circle", "node", "size", "copies", "owned", "text"),
         )
     )
 
 
-def _join_tile(tile: Tile, sides: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _join_tile(
+    tile: Tile, sides: np.ndarray, circles: np.ndarray, copies: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each set, the documents it is linked with here and the lowest set those links reach.
 
     Sets of the same side are left to the tile in which that side faces itself, marked by side 0.
+    Sets of the same circle are settled already.
     """
     links, roots = np.zeros(len(sides), np.int64), np.arange(len(sides))
     for member, partners in tile.links():
         partners = partners[sides[partners] == -sides[member]]
+        if circles[member] != NO_CIRCLE:
+            partners = partners[circles[partners] != circles[member]]
         links[member] += copies[partners].sum()
         links[partners] += copies[member]
         if (roots[partners] != roots[member]).any():
@@ -208,11 +274,11 @@ def _links(tiles: DataFrame, shingler: Broadcast, percent: int) -> DataFrame:
         for batch, bounds in whole_groups(batches, "anchor", "tile"):
             sets = shingler.value.sets(batch["text"])
             owned = list(batch["owned"].cast(pa.list_(pa.int64())).to_numpy(zero_copy_only=False))
-            sides, copies = batch["side"].to_numpy(), batch["copies"].to_numpy()
+            traits = [batch[name].to_numpy() for name in ("side", "circle", "copies")]
             links, roots = np.zeros((2, len(batch)), np.int64)
             for at in (slice(*ends) for ends in pairwise(bounds)):
                 tile = Tile(sets[at], owned[at], percent)
-                links[at], roots[at] = _join_tile(tile, sides[at], copies[at])
+                links[at], roots[at] = _join_tile(tile, *(trait[at] for trait in traits))
                 roots[at] += at.start
             columns = {"node": batch["node"], "other": batch["node"].take(roots), "links": links}
             yield pa.record_batch(columns).filter(links > 0)
@@ -221,25 +287,16 @@ def _links(tiles: DataFrame, shingler: Broadcast, percent: int) -> DataFrame:
     return map_batches(dealt, join, f"node {NODE}, other {NODE}, links long")
 
 
-def link_documents(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, counter_bits: int = 22
-) -> DataFrame:
-    """Every row without its `text`, with `n_shingles`, `component_id`, `n_links` and `kept`.
-
-    A document's set is its distinct shingles, with A-Z lowered; with too few words, all of them as
-    one. Two documents link if they share at least `percent` of their union. `component_id` is the
-    lowest `doc_id` that links reach, and just one row with it is `kept`, also among repeated rows.
-
-    A null, empty or blank text links with nothing and is kept. A null `doc_id` counts as the
-    highest. Columns named like a result are replaced, and an empty table gives no rows.
-    `counter_bits` sizes the table that finds rare shingles and affects only speed.
-    """
+def _join(docs: DataFrame, shingle_words: int, shape: Shape, counter_bits: int) -> DataFrame:
     context = docs.sparkSession.sparkContext
     shingler = context.broadcast(fit_shingler(docs, shingle_words, counter_bits))
-    profiles = store(_profiles(docs, shingler, percent))
+    profiles = store(_profiles(docs, shingler, shape.percent))
     sets = store(_distinct_sets(profiles))
-    members = store(_memberships(sets, percent))
-    links = store(_links(_tiles(members, docs), shingler, percent))
+    members = store(_memberships(sets, shape.percent))
+    candidates = store(_candidates(members, docs))
+    circles = store(_circles(candidates, shape, shingler))
+    links = store(_links(_tiles(members, circles, candidates), shingler, shape.percent))
+    links = links.union(circles.select(links.columns))
 
     outcomes = (
         sets.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -262,7 +319,30 @@ def link_documents(
     )
 
 
+def link_documents(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, counter_bits: int = 22
+) -> DataFrame:
+    """Every row without its `text`, with `n_shingles`, `component_id`, `n_links` and `kept`.
+
+    A document's set is its distinct shingles, with A-Z lowered; with too few words, all of them as
+    one. Two documents link if they share at least `percent` of their union. `component_id` is the
+    lowest `doc_id` that links reach, and just one row with it is `kept`, also among repeated rows.
+
+    A null, empty or blank text links with nothing and is kept. A null `doc_id` counts as the
+    highest. Columns named like a result are replaced, and an empty table gives no rows.
+    `counter_bits` sizes the table that finds rare shingles and affects only speed.
+    """
+    return _join(docs, shingle_words, Clique(percent), counter_bits)
+
+
+def group_documents(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, counter_bits: int = 22
+) -> DataFrame:
+    """`link_documents` without `n_links`, which spares most comparisons in looser crowds too."""
+    return _join(docs, shingle_words, Star(percent), counter_bits).drop("n_links")
+
+
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row of each group that `link_documents` finds, with all its columns unchanged."""
-    linked = link_documents(docs.select("doc_id", "text", row_key(docs)), shingle_words, percent)
-    return repeat_rows(docs, linked, F.col("kept"))
+    """One row of each group that `group_documents` finds, with all its columns unchanged."""
+    grouped = group_documents(docs.select("doc_id", "text", row_key(docs)), shingle_words, percent)
+    return repeat_rows(docs, grouped, F.col("kept"))

@@ -53,6 +53,14 @@ def lane(rows: DataFrame, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), shuffle_partitions(rows)).cast("int")
 
 
+def with_group_totals(rows: DataFrame, group: str, salt: str, **totals: Column) -> DataFrame:
+    """Add aggregates of each row's non-null `group`, whose rows `salt` deals over the lanes."""
+    dealt = rows.withColumn("lane", lane(rows, salt))
+    named = (total.alias(name) for name, total in totals.items())
+    by_group = dealt.groupBy(group).agg(F.collect_set("lane").alias("lane"), *named)
+    return dealt.join(by_group.withColumn("lane", F.explode("lane")), [group, "lane"]).drop("lane")
+
+
 def row_key(docs: DataFrame) -> Column:
     """What tells rows apart even if their ids are null or repeat; repeated rows share it."""
     content = F.xxhash64("text", F.to_json(other_columns(docs, "text")))
