@@ -3,12 +3,14 @@
 import json
 from decimal import Decimal
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 
 from tests.awkward import write_tables
 from tests.builders import at, trade
 from tests.comparing import rows_of
+from tokentrail.operators import ownership
 from tokentrail.operators.intervals import Intervals
 from tokentrail.reports import documents, queries, resales, traders
 from tokentrail.sources.tables import read_table
@@ -140,6 +142,13 @@ def test_publishing_again_replaces_the_documents(spark, read, tmp_path):
     ]
 
 
+def test_publishing_follows_the_tokens_histories_once(read, tmp_path, monkeypatch):
+    along = Mock(wraps=ownership.along)
+    monkeypatch.setattr(ownership, "along", along)
+    documents.publish_reports(read, ALL_TIME, str(tmp_path))
+    along.assert_called_once()
+
+
 def test_a_long_history_spans_numbered_pages(spark, read, tmp_path):
     documents.publish_token_pages(read, str(tmp_path), page_size=2)
     files = tmp_path.glob("token_pages/*.json")

@@ -12,6 +12,7 @@ from tokentrail.functions.display import day_label, dollars_and_cents
 from tokentrail.operators.dimensions import Reader
 from tokentrail.operators.intervals import ALL_TIME, Codes, Intervals
 from tokentrail.operators.joins import union_all
+from tokentrail.operators.ownership import with_sellers_and_ties
 from tokentrail.reports import history, markets, resales, summary, traders
 from tokentrail.schemas import PRICE
 from tokentrail.session import run_together, stage
@@ -67,13 +68,17 @@ def nest(report: DataFrame, lists: dict[str, str | None], intervals: Intervals)
 def publish_reports(read: Reader, intervals: Intervals, folder: str) -> None:
     """Write the four collection-wide reports, one subfolder each, in place of the earlier ones."""
     trades, addresses = read("serving_trades"), read("serving_addresses")
+    # Following every token's history is the costly step, so both rankings read one stored copy.
+    chain = intervals.restrict(with_sellers_and_ties(trades))
+    sale = ("transaction_id", "sold_at", "token_id", "buyer_id", "price")
+    chain = stage(chain.select(*sale, "seller_id", "profit", "tie_size"))
     reports = {
         "period_summary": partial(summary.period_summary, trades),
-        "top_buyers_sellers": partial(traders.top_buyers_sellers, trades, addresses),
+        "top_buyers_sellers": partial(traders.leaders_of_chain, chain, addresses),
         "marketplace_comparison": partial(
             markets.marketplace_comparison, trades, read("serving_markets")
         ),
-        "top_resales": partial(resales.top_resales, trades, addresses),
+        "top_resales": partial(resales.best_of_chain, chain, addresses),
     }
     with Folder(trades.sparkSession, folder).publishing() as staging:
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tokentrail.operators.cleaning import SERVING, clean
 from tokentrail.operators.intervals import Intervals
-from tokentrail.operators.ownership import resales
+from tokentrail.operators.ownership import with_sellers
 from tokentrail.operators.ranking import top
 from tokentrail.operators.sequence import along, previous
 from tokentrail.session import materialize
@@ -39,12 +39,19 @@ def _as_report(best: DataFrame) -> DataFrame:
 def top_resales(
     trades: DataFrame, addresses: DataFrame, intervals: Intervals, count: int = BEST_RESALES
 ) -> DataFrame:
-    """The most profitable stored resales of each interval, and who sold.
+    """The most profitable stored resales of each interval, and who sold."""
+    return best_of_chain(with_sellers(trades), addresses, intervals, count)
+
+
+def best_of_chain(
+    chain: DataFrame, addresses: DataFrame, intervals: Intervals, count: int = BEST_RESALES
+) -> DataFrame:
+    """`top_resales` of sales that have been through `with_sellers`.
 
     Only the winners are joined to their addresses. If one of them has none, which no load allows,
     the resales with a known seller compete again.
     """
-    sold, sellers = resales(trades), addresses.toDF("seller_id", "seller")
+    sold, sellers = chain.where(F.isnotnull("seller_id")), addresses.toDF("seller_id", "seller")
     best_of = partial(_best, tie_order=["transaction_id"], intervals=intervals, count=count)
     report = materialize(_as_report(best_of(sold).join(sellers, "seller_id", "left")))
     if report.where(F.isnull("seller")).isEmpty():

@@ -35,13 +35,17 @@ def _party(side: str, weight: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _parties(trades: DataFrame, sides: list[str], count_ties_once: bool = False) -> DataFrame:
-    """Each sale once for each of its `sides`, from a single pass along the tokens' histories."""
-    weights = {"buyer": F.lit(1), "seller": F.lit(1) if count_ties_once else F.col("tie_size")}
-    if "seller" in sides:
-        trades = with_sellers(trades) if count_ties_once else with_sellers_and_ties(trades)
+def _chain(trades: DataFrame, count_ties_once: bool) -> DataFrame:
+    if count_ties_once:
+        return with_sellers(trades).withColumn("tie_size", F.lit(1))
+    return with_sellers_and_ties(trades)
+
+
+def _parties(sales: DataFrame, sides: list[str]) -> DataFrame:
+    """Each sale once for each of its `sides`, so that one pass serves them all."""
+    weights = {"buyer": F.lit(1), "seller": F.col("tie_size")}
     parties = F.array(*(_party(side, weights[side]) for side in sides))
-    return trades.select("sold_at", "price", F.inline(parties))
+    return sales.select("sold_at", "price", F.inline(parties))
 
 
 def buyer_volume(trades: DataFrame, addresses: DataFrame, intervals: Intervals) -> DataFrame:
@@ -57,7 +61,7 @@ def seller_volume(
     The published ranking counts each of n sales that share a token and a second n times;
     `count_ties_once` gives the true figures.
     """
-    sellers = _parties(trades, ["seller"], count_ties_once)
+    sellers = _parties(_chain(trades, count_ties_once), ["seller"])
     return _volumes(sellers, addresses, intervals).drop("side")
 
 
@@ -74,6 +78,13 @@ def leaders(volumes: DataFrame, count: int = LEADERS) -> DataFrame:
     )
 
 
+def leaders_of_chain(
+    chain: DataFrame, addresses: DataFrame, intervals: Intervals, count: int = LEADERS
+) -> DataFrame:
+    """`top_buyers_sellers` of sales that have been through `with_sellers_and_ties`."""
+    return leaders(_volumes(_parties(chain, ["buyer", "seller"]), addresses, intervals), count)
+
+
 def top_buyers_sellers(
     trades: DataFrame,
     addresses: DataFrame,
@@ -82,8 +93,7 @@ def top_buyers_sellers(
     count_ties_once: bool = False,
 ) -> DataFrame:
     """The leaders of each interval on each `side`, "buyer" and "seller"."""
-    parties = _parties(trades, ["buyer", "seller"], count_ties_once)
-    return leaders(_volumes(parties, addresses, intervals), count)
+    return leaders_of_chain(_chain(trades, count_ties_once), addresses, intervals, count)
 
 
 def wallet_volumes(trades: DataFrame, addresses: DataFrame, intervals: Intervals) -> DataFrame:
