@@ -183,3 +183,23 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: ended.append(spark.range(5).count())])
     assert ended == [5]
+
+
+def test_a_listing_that_overlaps_a_publication_is_taken_again(spark, tmp_path, monkeypatch):
+    writer, reader = (Table(spark, str(tmp_path), "id bigint") for _ in range(2))
+    writer.replace(spark.range(5))
+    list_files, set_aside, listings = reader._listed, writer.folder.set_aside, []
+
+    def list_between_the_renames(names):
+        set_aside(names)
+        listings.append(list_files(""))
+
+    def publish_meanwhile(subfolder):
+        if listings:
+            return list_files(subfolder)
+        writer.replace(spark.range(7))
+        return listings[0]
+
+    monkeypatch.setattr(writer.folder, "set_aside", list_between_the_renames)
+    monkeypatch.setattr(reader, "_listed", publish_meanwhile)
+    assert (reader.read().count(), listings[0].count()) == (7, 0)

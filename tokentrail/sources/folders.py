@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -25,6 +25,8 @@ INSIDE = "inside-"
 
 # How long a reader waits for a writer's renames before it takes that writer for dead.
 PATIENCE_SECONDS = 30.0
+# How often a reader lists a folder that is published anew each time before it gives up.
+LISTING_ATTEMPTS = 5
 
 
 def unique_name() -> str:
@@ -117,6 +119,22 @@ class Folder:
                 raise TimeoutError(f"{self.path} is half published; rerun the job that writes it")
             time.sleep(0.05)
 
+    def _replacements(self) -> int:
+        return len(self._files.listStatus(self._entry(REPLACED))) if self.exists(REPLACED) else 0
+
+    def between_publications[T](self, list_files: Callable[[], T]) -> T:
+        """The result of a call of `list_files` during which no entry was replaced.
+
+        An entry is absent between its two renames, so a listing that overlaps them is taken again.
+        """
+        for _ in range(LISTING_ATTEMPTS):
+            before = self._replacements()
+            self.await_publication()
+            listed = list_files()
+            if not self.exists(READY) and self._replacements() == before:
+                return listed
+        raise TimeoutError(f"{self.path} is replaced faster than it can be listed")
+
     def finish_publishing(self) -> None:
         """Move a completely written publication into place, also one that a dead job left."""
         if not self.exists(READY):

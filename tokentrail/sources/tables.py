@@ -38,8 +38,8 @@ def read_parquet(
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The known table `name`, stored as the file or folder `<folder>/<name>.parquet`."""
     path = f"{folder}/{name}.parquet"
-    Folder(spark, path).await_publication()
-    return read_parquet(spark, TABLE_SCHEMAS[name], path)
+    list_files = partial(read_parquet, spark, TABLE_SCHEMAS[name], path)
+    return Folder(spark, path).between_publications(list_files)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -95,7 +95,9 @@ class Table:
 
     def read(self, subfolder: str = "") -> DataFrame:
         """The table's rows, or those of one subfolder; none if it was never written."""
-        self.folder.await_publication()
+        return self.folder.between_publications(partial(self._listed, subfolder))
+
+    def _listed(self, subfolder: str) -> DataFrame:
         paths = [f"{self.folder.path}/{subfolder}"] if self.folder.exists(subfolder) else []
         partitioned = self.partition_by is not None
         return read_parquet(self.folder.spark, self.schema, *paths, partitioned=partitioned)
