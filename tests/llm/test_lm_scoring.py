@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING, awkward_rows, documents, prose, records, words_of
-from tokentrail.llm import queries
+from tokentrail.llm import context_mixing, queries
 from tokentrail.llm.arrays import Words
-from tokentrail.llm.context_mixing import byte_stream, train_mixer
+from tokentrail.llm.context_mixing import BLOCK_BYTES, Counts, _evidence, train_mixer
 from tokentrail.llm.lm_scoring import score_documents
+from tokentrail.llm.situations import byte_stream, deal, expand, situations_in
 
 
 def assert_base_scores(scored: list[dict], training: list[str | None]) -> None:
@@ -44,7 +45,12 @@ def mixer(spark):
 
 
 def bits(mixer, *texts: str) -> list[float]:
-    return mixer.bits(Words.of(pa.array(texts)))[0].tolist()
+    rows = mixer.counts.sparkSession.createDataFrame([*enumerate(texts)], "row long, text string")
+    return [row.bits for row in sorted(mixer.bits(rows.coalesce(1)).collect())]
+
+
+def tallies(mixer) -> dict[int, np.ndarray]:
+    return {row.shard: expand(row.content).reshape(3, -1) for row in mixer.counts.collect()}
 
 
 def test_the_sample_has_exact_base_scores_and_held_out_text_compresses(spark, sample_dir):
@@ -71,7 +77,9 @@ def test_awkward_rows_and_clashing_columns(spark, common_words):
 @pytest.mark.parametrize("history", ["", PHRASES[0], "never seen"])
 def test_the_next_bytes_probabilities_add_up_to_one(mixer, history):
     stream = byte_stream(Words.of(pa.array([history])))[0][:-1]
-    costs = [mixer._byte_costs(np.append(stream, np.uint8(byte)))[-1] for byte in range(256)]
+    long = Counts.of_shard(mixer.predictor.code, np.hstack([*tallies(mixer).values()]))
+    endings = (situations_in(np.append(stream, np.uint8(byte))) for byte in range(256))
+    costs = [mixer.predictor.byte_costs(long, situations)[-1] for situations in endings]
     assert np.exp2(-np.array(costs)).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -101,6 +109,44 @@ def test_texts_outside_the_mixers_sample_are_learnt_too(spark):
     assert all(np.array(bits(within, *texts)) < 0.6 * np.array(bits(without, *texts)))
 
 
+def test_every_context_has_exact_counts_of_its_own(spark, monkeypatch):
+    def decisions(texts: list[str]):
+        for text in texts:
+            past = b"\n" * 6
+            for byte in b"".join(word + b" " for word in words_of(text)) + b"\n":
+                word = past.replace(b"\n", b" ").rpartition(b" ")[2][-16:]
+                contexts = past[-2:], past[-4:], past[-6:], word
+                for branch in code.branches[byte, : code.lengths[byte]].tolist():
+                    yield [(*context, branch >> 1) for context in enumerate(contexts)], branch & 1
+                past += bytes([byte])
+
+    # Made up for the test: random letters, which give many different contexts.
+    draw = random.Random(5)
+    texts = ["".join(draw.choices("abcdefgh\0é ", k=draw.randrange(300))) for _ in range(200)]
+    monkeypatch.setattr(context_mixing, "SHARD_BYTES", 500)
+    model = train_mixer(documents(spark, [(None, text) for text in texts[:150]]))
+    assert model.shards > 2 * context_mixing.FEWEST_SHARDS
+    code, short, tallied = model.predictor.code, model.predictor.short, tallies(model)
+    seen = Counter((cell, bit) for cells, bit in decisions(texts[:150]) for cell in cells)
+    expected = [[(seen[cell, 0], seen[cell, 1]) for cell in cells] for cells, _ in decisions(texts)]
+
+    situations = situations_in(byte_stream(Words.of(pa.array(texts)))[0])
+    expected, owners = np.array(expected), code.decisions(situations[0].astype(np.uint8))[0]
+    for shard, chosen in deal(situations, model.shards):
+        long = Counts.of_shard(code, tallied[shard])
+        parts = [part[0] for part in _evidence(code, short, long, situations[:, np.sort(chosen)])]
+        assert np.array_equal(np.hstack(parts).swapaxes(0, 1), expected[np.isin(owners, chosen)])
+
+
+def test_scores_from_the_shards_equal_those_from_one_table(mixer):
+    long_text = phrases(random.Random(6), BLOCK_BYTES // min(map(len, PHRASES)))
+    texts = ["", long_text, prose(random.Random(7), 300, "south"), "k"]
+    stream, offsets = byte_stream(Words.of(pa.array(texts)))
+    long = Counts.of_shard(mixer.predictor.code, np.hstack([*tallies(mixer).values()]))
+    costs = mixer.predictor.byte_costs(long, situations_in(stream))
+    assert bits(mixer, *texts) == np.add.reduceat(costs, offsets[:-1], dtype=float).tolist()
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     assert not score_rows(empty, empty)

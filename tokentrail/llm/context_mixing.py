@@ -1,41 +1,58 @@
 """A byte-level language model by online logistic context mixing (Mahoney 2005).
 
-Each byte is a few binary decisions along a Huffman code. For every decision, each of several hashed
+Each byte is a few binary decisions along a Huffman code. For every decision, each of several
 contexts predicts the bit from its counts; weights chosen by a gate mix these predictions as logits;
-and an adaptive map refines the result. The counts cover the whole training corpus. Weights and map
-are learnt online, predicting first and updating after, and are then frozen, so that a text's score
-does not depend on which texts a task happened to see before it.
+and an adaptive map refines the result.
+
+Every context has counts of its own. They lie in a sharded table that grows with the corpus, and
+texts are scored by sending their situations to the shards. Only the contexts of up to two bytes,
+which the alphabet bounds, are broadcast. Weights and map are learnt online in every shard,
+predicting first and updating after, and are then averaged and frozen, so that a text's score does
+not depend on which texts a task happened to see before it.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.llm.arrays import SPACE, Words, ranges, run_offsets, run_sums
+from tokentrail.llm.arrays import Batches, Words, offsets_of, ranges, run_sums, text_chunks
 from tokentrail.llm.boosting import logistic
-from tokentrail.llm.runtime import count_table, sample_excerpts
+from tokentrail.llm.runtime import map_batches, sample_excerpts, store
+from tokentrail.llm.situations import (
+    CONTEXTS,
+    HISTORY,
+    MERGING_SITUATIONS,
+    byte_stream,
+    contexts_of,
+    deal,
+    expand,
+    gather,
+    places_of,
+    scatter,
+    situations_in,
+    squeeze,
+    symbols_of,
+    tally,
+    windows,
+)
 
-# The contexts are the last so many bytes, and the word so far; each has 2 ** SLOT_BITS slots.
-ORDERS = (2, 4, 6)
-CONTEXTS = len(ORDERS) + 1
-SLOT_BITS = 21
 NODES = 256
-REGIONS = np.arange(CONTEXTS) * ((1 << SLOT_BITS) + NODES)
-CELLS = CONTEXTS * ((1 << SLOT_BITS) + NODES)
 
-# White space has become single spaces, so a line feed is free to end a text.
-END = ord("\n")
-HISTORY = 16
-LAST_BYTES = np.array([(1 << 64) - (1 << 64 - 8 * count) for count in range(9)], np.uint64)
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# There is a shard for every so many bytes of training text.
+SHARD_BYTES, FEWEST_SHARDS = 1 << 22, 16
+PARCELS = "shard long, block long, content binary"
+# What stands for the block in a parcel of counts, and for the shard in a parcel of text.
+COUNTS = TEXT = -1
 
 # A gate is the decision's depth in its byte, the byte's place in its word, and how many contexts
 # have an opinion.
@@ -46,10 +63,13 @@ GATES = GATE_DEPTHS * GATE_PLACES * (CONTEXTS + 1)
 LOGIT_STEPS, LOGIT_LIMIT = 10, 12
 PRIOR_COUNT = 0.4
 LEARNING_RATE = 0.05
+KNOTS = 2 * LOGIT_LIMIT + 1
+FIRST_WEIGHT = 1.2 / CONTEXTS
 
-# So many bytes are learnt, hashed and mixed at a time, and 2 ** SORTING_BITS are sorted.
-LEARNING_BYTES, HASHING_BYTES, MIXING_BYTES = 1 << 10, 1 << 15, 1 << 12
-SORTING_BITS = 20
+# Texts are read in groups of about so many bytes; a very long one is cut into several blocks.
+GROUP_BYTES, BLOCK_BYTES = 4 << 20, 5 << 20
+# A shard is learnt in at least so many steps; so many situations are learnt and mixed at a time.
+LEARNING_STEPS, LEARNING_SITUATIONS, MIXING_SITUATIONS = 1 << 7, 1 << 10, 1 << 13
 
 
 @dataclass(frozen=True)
@@ -75,74 +95,61 @@ class ByteCode:
         padded = [path + [0] * (int(lengths.max()) - len(path)) for path in paths]
         return cls(lengths, np.array(padded))
 
-    def runs(self, symbols: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Each run of equal bytes in sorted `symbols`, with the branches that all of them take."""
-        for start, end in pairwise(run_offsets(symbols).tolist()):
-            yield slice(start, end), self.branches[symbols[start], : self.lengths[symbols[start]]]
-
-
-def byte_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' words and ends behind a blank history, and the texts' offsets after it."""
-    offsets = words.byte_offsets[words.text_offsets]
-    ends = np.concatenate([np.zeros(HISTORY, int), offsets[1:]])
-    return np.insert(words.data, ends, END), offsets + np.arange(len(offsets))
-
-
-def _windows(stream: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Stretches of `size` bytes, each behind its history."""
-    return (stream[at : at + HISTORY + size] for at in range(0, len(stream) - HISTORY, size))
+    def decisions(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each decision of each byte: the byte's index, the depth and the branch taken."""
+        lengths = self.lengths[symbols].astype(np.intp)
+        owners = np.arange(len(symbols)).repeat(lengths)
+        depths = ranges(np.zeros_like(lengths), lengths)
+        return owners, depths, self.branches[symbols.take(owners), depths]
 
 
-def _contexts(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte after the window's history: its slot by context, and its place in its word."""
-    count = len(window) - HISTORY
-    eights = np.ndarray(len(window) - 7, "<u8", window, strides=(1,))
-    older, recent = eights[:count], eights[8 : 8 + count].copy()
-    text_starts = np.flatnonzero(window == END) + 1 - HISTORY
-    for seen in range(max(ORDERS)):
-        at = text_starts + seen
-        recent[at[(at >= 0) & (at < count)]] &= LAST_BYTES[seen]
+def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The indices of `wanted` in sorted `known`; one past its end for those that are missing."""
+    at = known.searchsorted(wanted)
+    return np.where(known.take(at, mode="clip") == wanted, at, len(known)) if len(known) else at
 
-    positions = np.arange(1, len(window), dtype=np.int32)
-    word_starts = np.maximum.accumulate(positions * ((window == SPACE) | (window == END))[:-1])
-    places = np.minimum(positions - word_starts, HISTORY)[HISTORY - 1 :].astype(np.uint8)
-    word, long = recent >> 64 - 8 * np.minimum(places, 8), np.flatnonzero(places > 8)
-    word[long] ^= (older[long] >> 128 - 8 * places[long]) * GOLDEN
 
-    slots = np.empty((CONTEXTS, count), np.uint32)
-    for row, context in zip(slots, [*(recent >> 64 - 8 * n for n in ORDERS), word], strict=True):
-        context *= GOLDEN
-        context >>= 64 - SLOT_BITS
-        row[:] = context
-    return slots, np.minimum(places, GATE_PLACES - 1)
+@dataclass(frozen=True)
+class Counts:
+    """The zeros and ones of each cell, which is a node in a context; the last row is for unseen."""
 
+    contexts: np.ndarray
+    cells: np.ndarray
+    counts: np.ndarray
 
-def _all_contexts(stretch: np.ndarray) -> Iterator[np.ndarray]:
-    return map(np.hstack, zip(*map(_contexts, _windows(stretch, HASHING_BYTES)), strict=True))
+    @classmethod
+    def of(cls, code: ByteCode, keys: np.ndarray, symbols: np.ndarray, amounts: np.ndarray):
+        contexts, numbers = np.unique(keys, return_inverse=True)
+        pairs, numbers = np.unique(numbers << 8 | symbols, return_inverse=True)
+        owners, _, branches = code.decisions(pairs & 255)
+        amounts = np.bincount(numbers, amounts).take(owners)
+        cells = (pairs >> 8).take(owners) * NODES + (branches >> 1)
+        cells, numbers = np.unique(cells, return_inverse=True)
+        counts = np.bincount(2 * numbers + (branches & 1), amounts, 2 * len(cells) + 2)
+        return cls(contexts, cells, counts.reshape(-1, 2))
 
+    @classmethod
+    def of_shard(cls, code: ByteCode, tallied: np.ndarray) -> Counts:
+        keys, short = contexts_of(tallied)
+        owners = np.nonzero(~short)[1]
+        return cls.of(code, keys[~short], symbols_of(tallied)[owners], tallied[2, owners])
 
-def _observations(code: ByteCode, stream: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(counters, amounts) for all decisions; equal bytes in equal contexts are counted together."""
-    for stretch in _windows(stream, 1 << SORTING_BITS):
-        pairs, _ = _all_contexts(stretch)
-        pairs |= stretch[HISTORY:].astype(np.uint32) << SLOT_BITS
-        pairs.sort()
-        for keys, region in zip(pairs, REGIONS, strict=True):
-            bounds = run_offsets(keys)
-            keys, amounts = keys.take(bounds[:-1]), np.diff(bounds).astype(np.uint32)
-            counters = 2 * (region + (keys & (1 << SLOT_BITS) - 1))
-            for run, branches in code.runs(keys >> SLOT_BITS):
-                for branch in branches:
-                    yield counters[run] + branch, amounts[run]
+    def at(self, keys: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        cells = _find(self.contexts, keys).take(owners) * NODES + nodes
+        return self.counts.take(_find(self.cells, cells), axis=0)
 
 
-def _packed(*fields: np.ndarray) -> np.ndarray:
-    """Up to three fields of at most `SLOT_BITS` side by side."""
-    packed = fields[0].astype(np.uint64)
-    for field in fields[1:]:
-        packed <<= SLOT_BITS
-        packed |= field
-    return packed
+def _evidence(code: ByteCode, short: Counts, long: Counts, situations: np.ndarray) -> Iterator:
+    """The decisions of a few situations at a time: counts by context, depths, places, branches."""
+    for start in range(0, situations.shape[1], MIXING_SITUATIONS):
+        some = situations[:, start : start + MIXING_SITUATIONS]
+        owners, depths, branches = code.decisions(symbols_of(some))
+        counts = np.zeros((CONTEXTS, len(owners), 2))
+        for row, keys, are_short in zip(counts, *contexts_of(some), strict=True):
+            for table, needed in ((short, are_short), (long, ~are_short)):
+                if needed.any():
+                    row += table.at(keys, owners, branches >> 1)
+        yield counts, depths, np.minimum(places_of(some), GATE_PLACES - 1).take(owners), branches
 
 
 def _opinions(counts: np.ndarray) -> np.ndarray:
@@ -163,50 +170,116 @@ def _mix(weights: np.ndarray, opinions: np.ndarray, depths: np.ndarray, places:
     return gates, mixed.clip(0.0, 2.0 * LOGIT_LIMIT * LOGIT_STEPS - 1, out=mixed)
 
 
+def _parcels(rows: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    return pa.record_batch([*map(list, zip(*rows, strict=True))], ["shard", "block", "content"])
+
+
+def _rows(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*batch.to_pydict().values(), strict=True)
+
+
+def _requests(batches: Batches, shards: int) -> Batches:
+    """For each block of text, a parcel with the block itself and one for each shard it needs."""
+    blocks = count(TaskContext.get().partitionId() << 32)
+    for batch in batches:
+        rows = batch["row"].to_numpy()
+        for texts in text_chunks(batch["text"], GROUP_BYTES):
+            stream, offsets = byte_stream(Words.of(texts))
+            for number, stretch in enumerate(windows(stream, BLOCK_BYTES)):
+                block, distinct = next(blocks), gather(situations_in(stretch))[0]
+                sizes = np.diff((offsets - number * BLOCK_BYTES).clip(0, BLOCK_BYTES))
+                layout = squeeze(np.array([rows[: len(texts)], sizes])[:, sizes > 0])
+                yield _parcels([(TEXT, block, len(layout).to_bytes(8) + layout + squeeze(stretch))])
+                yield _parcels(
+                    (shard, block, squeeze(distinct.take(chosen, axis=1)))
+                    for shard, chosen in deal(distinct, shards)
+                )
+            rows = rows[len(texts) :]
+
+
+def _text_costs(batches: Batches, shards: int) -> Batches:
+    """Add up the shards' answers by text. Each block's own parcel comes before its answers."""
+    for _, parcels in groupby(_rows(batches), itemgetter(1)):
+        text, *answers = map(itemgetter(2), parcels)
+        cut = 8 + int.from_bytes(text[:8])
+        rows, sizes = expand(text[8:cut], np.int64).reshape(2, -1)
+        distinct, order, bounds = gather(situations_in(expand(text[cut:], np.uint8)))
+        asked = np.concatenate([chosen for _, chosen in deal(distinct, shards)])
+        costs = scatter(np.concatenate([expand(part, np.float32) for part in answers]), asked)
+        bits = run_sums(scatter(costs.repeat(np.diff(bounds)), order), offsets_of(sizes))
+        yield pa.record_batch({"row": rows, "bits": bits, "bytes": sizes})
+
+
 @dataclass(frozen=True)
-class ContextMixer:
-    """A frozen model. `costs[branch, step]` is the refined cost in bits under a mixed logit."""
+class Predictor:
+    """What all shards share. `costs[branch, step]` is the cost in bits under a mixed logit."""
 
     code: ByteCode
-    opinions: np.ndarray
+    short: Counts
     weights: np.ndarray
     costs: np.ndarray
 
-    def _costs_of(self, branches: np.ndarray, slots: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """What the byte that takes these branches costs in each of several contexts."""
-        cells = np.ascontiguousarray(slots.T) + REGIONS
-        opinions = np.array([self.opinions[node:].take(cells) for node in branches >> 1])
-        _, mixed = _mix(self.weights, opinions, np.arange(len(branches))[:, None], places)
-        entries = mixed.astype(np.intp) + branches[:, None] * self.costs.shape[1]
-        return self.costs.take(entries).sum(axis=0)
-
-    def _byte_costs(self, stretch: np.ndarray) -> np.ndarray:
-        """Each byte's cost. Sorting brings equal bytes in equal contexts together, to mix once."""
-        (slots, places), symbols = _all_contexts(stretch), stretch[HISTORY:]
-        # All that decides a byte's cost fits two integers.
-        orders = _packed(*slots[:-1])
-        in_word = _packed(symbols, places, slots[-1])
-        keys = (orders * GOLDEN + in_word) * GOLDEN >> 8 + SORTING_BITS << SORTING_BITS
-        keys |= symbols.astype(np.uint64) << 56
-        keys |= np.arange(len(keys), dtype=np.uint64)
-        keys.sort()
-        order = (keys & (1 << SORTING_BITS) - 1).view(np.int64)
-        bounds = run_offsets(orders.take(order), in_word.take(order))
-
-        chosen = order.take(bounds[:-1])
-        slots, places, spent = slots.take(chosen, axis=1), places.take(chosen), []
-        for run, branches in self.code.runs(symbols.take(chosen)):
-            for start, end in pairwise([*range(run.start, run.stop, MIXING_BYTES), run.stop]):
-                spent.append(self._costs_of(branches, slots[:, start:end], places[start:end]))
-        in_text_order = np.empty(len(order), np.float32)
-        in_text_order[order] = np.concatenate(spent).repeat(np.diff(bounds))
-        return in_text_order
-
-    def bits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The cost of each text in bits, and its number of bytes with its end."""
-        stream, offsets = byte_stream(words)
-        costs = np.concatenate([*map(self._byte_costs, _windows(stream, 1 << SORTING_BITS))])
-        return run_sums(costs, offsets), np.diff(offsets)
+    def byte_costs(self, long: Counts, situations: np.ndarray) -> np.ndarray:
+        """What each situation's byte costs; equal ones are mixed once."""
+        (distinct, order, bounds), spent = gather(situations), []
+        ascending = distinct[0].argsort()
+        evidence = _evidence(self.code, self.short, long, distinct.take(ascending, axis=1))
+        for counts, depths, places, branches in evidence:
+            _, mixed = _mix(self.weights, _opinions(counts).T.copy(), depths, places)
+            costs = self.costs[branches, mixed.astype(np.intp)]
+            spent.append(np.add.reduceat(costs, np.flatnonzero(depths == 0)))
+        return scatter(scatter(np.concatenate(spent), ascending).repeat(np.diff(bounds)), order)
+
+    def _replies(self, shard: int, long: Counts, asked: dict[int, np.ndarray]) -> pa.RecordBatch:
+        costs = self.byte_costs(long, np.hstack([*asked.values()]))
+        parts = np.split(costs, np.cumsum([part.shape[1] for part in asked.values()])[:-1])
+        return _parcels((shard, *reply) for reply in zip(asked, map(squeeze, parts), strict=True))
+
+    def answer(self, batches: Batches) -> Batches:
+        """Replace situations by their costs. A shard's counts, if it has any, come first."""
+        for shard, parcels in groupby(_rows(batches), itemgetter(0)):
+            if shard == TEXT:
+                yield from (_parcels([parcel]) for parcel in parcels)
+                continue
+            long, asked, waiting = Counts.of_shard(self.code, np.zeros((3, 0), np.uint64)), {}, 0
+            for _, block, content in parcels:
+                if block == COUNTS:
+                    long = Counts.of_shard(self.code, expand(content).reshape(3, -1))
+                    continue
+                asked[block] = expand(content).reshape(2, -1)
+                if (waiting := waiting + asked[block].shape[1]) > MERGING_SITUATIONS:
+                    yield self._replies(shard, long, asked)
+                    asked, waiting = {}, 0
+            if asked:
+                yield self._replies(shard, long, asked)
+
+
+@dataclass(frozen=True)
+class ContextMixer:
+    """A frozen model: a parcel of tallied situations per shard, and how to predict from them."""
+
+    counts: DataFrame
+    shards: int
+    predictor: Predictor
+
+    def bits(self, texts: DataFrame) -> DataFrame:
+        """(`row`, `bits`, `bytes`): the cost of each `text`, and its length with its end.
+
+        `row` is a unique number. `texts` should be stored, so that a repeated task reads the same.
+        """
+        shards, shared = self.shards, texts.sparkSession.sparkContext.broadcast(self.predictor)
+        texts = texts.select(F.col("row").cast("long"), F.col("text").cast("string"))
+        asked = map_batches(texts, lambda batches: _requests(batches, shards), PARCELS)
+        target = F.when(F.col("shard") == TEXT, F.col("block")).otherwise(F.col("shard"))
+        dealt = asked.union(self.counts).repartition(target).sortWithinPartitions("shard", "block")
+        answers = map_batches(dealt, lambda batches: shared.value.answer(batches), PARCELS)
+        costs = map_batches(
+            answers.repartition("block").sortWithinPartitions("block", "shard"),
+            lambda batches: _text_costs(batches, shards),
+            "row long, bits double, bytes long",
+        )
+        return costs.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("bits", "bytes")))
 
 
 class _Adaptive:
@@ -232,51 +305,117 @@ def _refine(knots: np.ndarray, nodes: np.ndarray, mixed: np.ndarray):
     return logistic(logits.astype(float)), involved, shares
 
 
-def _learn_online(code: ByteCode, counts: np.ndarray, stream: np.ndarray) -> ContextMixer:
-    """Take `stream` out of `counts`, then predict it bit by bit while putting it back."""
-    opinions = _opinions(counts)
-    for counters, amounts in _observations(code, stream):
-        np.subtract.at(counts.ravel(), counters, amounts.astype(counts.dtype))
-    counts.clip(0, out=counts)
+def _learn_online(code: ByteCode, short: Counts, tallied: np.ndarray) -> pa.RecordBatch:
+    """Predict every byte of a shard from the counts of all other bytes, and learn from the errors.
 
-    weights = _Adaptive(np.full((GATES, CONTEXTS), 1.2 / CONTEXTS))
-    knots = _Adaptive(np.zeros((NODES, 2 * LOGIT_LIMIT + 1)))
-    for window in _windows(stream, LEARNING_BYTES):
-        (slots, places), symbols = _contexts(window), window[HISTORY:]
-        lengths = code.lengths[symbols].astype(np.intp)
-        depths = ranges(np.zeros_like(lengths), lengths)
-        nodes, bits = np.divmod(code.branches[symbols.repeat(lengths), depths], 2)
-        cells = (slots.T + REGIONS).repeat(lengths, axis=0) + nodes[:, None]
+    The result has each parameter that was used: its value, and the number of decisions behind it.
+    """
+    parts = []
+    for counts, *facts, branches in _evidence(code, short, Counts.of_shard(code, tallied), tallied):
+        counts -= np.eye(2).take(branches & 1, axis=0)
+        parts.append((_opinions(counts).T.copy(), *facts, branches))
+    decisions = [*map(np.concatenate, zip(*parts, strict=True))]
+    lengths = code.lengths[symbols_of(tallied)].astype(np.intp)
+    starts, amounts = offsets_of(lengths), tallied[2].astype(np.int64)
+
+    # A frequent situation is spread over many turns, each of which stands for part of its amount.
+    turns = -(-amounts // max(amounts.sum() // (LEARNING_STEPS * LEARNING_SITUATIONS), 1))
+    order = np.random.default_rng(0).permutation(np.arange(len(turns)).repeat(turns))
+    steps = min(max(LEARNING_STEPS, len(order) // LEARNING_SITUATIONS), len(order))
+
+    weights = _Adaptive(np.full((GATES, CONTEXTS), FIRST_WEIGHT))
+    knots = _Adaptive(np.zeros((NODES, KNOTS)))
+    gate_uses, knot_uses = np.zeros(GATES), np.zeros(NODES * KNOTS)
+    for chosen in np.array_split(order, steps):
+        at = ranges(starts[chosen], lengths[chosen])
+        inputs, depths, places, branches = (column.take(at, axis=0) for column in decisions)
+        bits, times = branches & 1, (amounts[chosen] / turns[chosen]).repeat(lengths[chosen])
+        gates, mixed = _mix(weights.values, inputs, depths, places)
+        refined, involved, shares = _refine(knots.values, branches >> 1, mixed)
+
+        errors = times * (bits - logistic(mixed / LOGIT_STEPS - LOGIT_LIMIT)) / LOGIT_STEPS
+        weights.step(gates[:, None] * CONTEXTS + np.arange(CONTEXTS), errors[:, None] * inputs)
+        knots.step(involved, times * (bits - refined) * shares)
+        gate_uses += np.bincount(gates, times, len(gate_uses))
+        knot_uses += np.bincount(involved.ravel(), (times * shares).ravel(), len(knot_uses))
 
-        inputs = _opinions(counts.take(cells, axis=0))
-        gates, mixed = _mix(weights.values, inputs, depths, places.repeat(lengths))
-        refined, involved, shares = _refine(knots.values, nodes, mixed)
+    values = np.append(weights.values, knots.values).astype(float)
+    uses = np.ceil(np.append(gate_uses.repeat(CONTEXTS), knot_uses)).astype(np.int64)
+    used = np.flatnonzero(uses)
+    return pa.record_batch({"parameter": used, "value": values[used], "uses": uses[used]})
 
-        errors = (bits - logistic(mixed / LOGIT_STEPS - LOGIT_LIMIT)) / LOGIT_STEPS
-        weights.step(gates[:, None] * CONTEXTS + np.arange(CONTEXTS), errors[:, None] * inputs)
-        knots.step(involved, (bits - refined) * shares)
-        np.add.at(counts.ravel(), (2 * cells + bits[:, None]).ravel(), counts.dtype.type(1))
+
+def _fit(code: ByteCode, short: Counts, counts: DataFrame) -> Predictor:
+    """Learn in every shard, and average each parameter by how often the shards used it."""
+    shared = counts.sparkSession.sparkContext.broadcast(short)
+
+    def learn(batches: Batches) -> Batches:
+        for *_, content in _rows(batches):
+            yield _learn_online(code, shared.value, expand(content).reshape(3, -1))
+
+    learnt = map_batches(counts, learn, "parameter long, value double, uses long")
+    # Decimals add up to the same in any order.
+    mean = F.sum(F.col("value").cast("decimal(12,6)") * F.col("uses")) / F.sum("uses")
+    values = np.append(np.full(GATES * CONTEXTS, FIRST_WEIGHT), np.zeros(NODES * KNOTS))
+    for parameter, value in learnt.groupBy("parameter").agg(mean.cast("double")).collect():
+        values[parameter] = value
+    weights, knots = np.split(values.astype(np.float32), [GATES * CONTEXTS])
 
     nodes, steps = np.indices((NODES, 2 * LOGIT_LIMIT * LOGIT_STEPS))
-    ones = _refine(knots.values, nodes, steps + 0.5)[0]
+    ones = _refine(knots.reshape(NODES, KNOTS), nodes, steps + 0.5)[0]
     costs = -np.log2(np.stack([1 - ones, ones], axis=1)).reshape(2 * NODES, -1)
     # Sums of such round numbers are exact, so a score cannot depend on how texts are batched.
     costs = (np.ceil(costs * 2**14) / 2**14).astype(np.float32)
-    return ContextMixer(code, opinions, weights.values, costs)
+    return Predictor(code, short, weights.reshape(GATES, CONTEXTS), costs)
+
+
+def _count_situations(texts: DataFrame, shards: int) -> DataFrame:
+    def observe(batches: Batches) -> Batches:
+        for chunk in chain.from_iterable(text_chunks(b["text"], GROUP_BYTES) for b in batches):
+            for stretch in windows(byte_stream(Words.of(chunk))[0], BLOCK_BYTES):
+                distinct, _, bounds = gather(situations_in(stretch))
+                seen = np.vstack([distinct, np.diff(bounds).astype(np.uint64)])
+                yield _parcels(
+                    (shard, COUNTS, squeeze(seen.take(chosen, axis=1)))
+                    for shard, chosen in deal(distinct, shards)
+                )
+
+    def add(batches: Batches) -> Batches:
+        for shard, parcels in groupby(_rows(batches), itemgetter(0)):
+            tallied = tally(expand(content).reshape(3, -1) for *_, content in parcels)
+            yield _parcels([(shard, COUNTS, squeeze(tallied))])
+
+    observed = map_batches(texts, observe, PARCELS)
+    return map_batches(observed.repartition("shard").sortWithinPartitions("shard"), add, PARCELS)
+
+
+def _short_contexts(counts: DataFrame) -> list[np.ndarray]:
+    """The keys, following bytes and amounts of the contexts that span shards."""
+
+    def project(batches: Batches) -> Batches:
+        for *_, content in _rows(batches):
+            tallied = expand(content).reshape(3, -1)
+            keys, short = contexts_of(tallied)
+            pairs, at = np.unique((keys << 8 | symbols_of(tallied))[short], return_inverse=True)
+            amounts = np.bincount(at, tallied[2, np.nonzero(short)[1]])
+            yield pa.record_batch({"pair": pairs, "amount": amounts.astype(np.int64)})
+
+    totals = map_batches(counts, project, "pair long, amount long").groupBy("pair").sum("amount")
+    pairs, amounts = (column.to_numpy() for column in totals.toArrow().columns)
+    return [pairs >> 8, pairs & 255, amounts]
 
 
 def train_mixer(docs: DataFrame, sample_rows: int = 500, excerpt_chars: int = 2000) -> ContextMixer:
     """Count all decisions of all whole texts, null as empty, and learn how to mix the counts.
 
-    The mixer, a classifier of bits, is fitted on at most `sample_rows` excerpts of `excerpt_chars`
-    characters, which also shape the byte code. Without texts, every byte costs about eight bits.
+    At most `sample_rows` excerpts of `excerpt_chars` characters shape the byte code. Without texts,
+    every byte costs about eight bits.
     """
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    shards = max(FEWEST_SHARDS, -(-size // SHARD_BYTES))
+    counts = store(_count_situations(texts, shards))
+    keys, symbols, amounts = _short_contexts(counts)
     sample = sample_excerpts(texts, sample_rows, excerpt_chars)["text"].combine_chunks()
-    stream, _ = byte_stream(Words.of(sample))
-    code = ByteCode.of(stream[HISTORY:])
-
-    def observe(chunk: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return _observations(code, byte_stream(Words.of(chunk))[0])
-
-    return _learn_online(code, count_table(texts, 2 * CELLS, observe).reshape(CELLS, 2), stream)
+    code = ByteCode.of(byte_stream(Words.of(sample))[0][HISTORY:])
+    return ContextMixer(counts, shards, _fit(code, Counts.of(code, keys, symbols, amounts), counts))

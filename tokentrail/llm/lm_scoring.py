@@ -18,7 +18,7 @@ SMOOTHING = 0.1
 # Words up to this long may be among the common ones, which bounds the size of their broadcast.
 COMMON_BYTES = 32
 RESULTS = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
-MEASURES = "words long, known long, lift double, rare array<binary>, bits double, bytes long"
+MEASURES = "words long, known long, lift double, rare array<binary>"
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -58,12 +58,11 @@ def score_documents(docs: DataFrame, training: DataFrame, common_words: int = 20
     ranks = zip(spectrum, accumulate(words for _, words in spectrum), strict=True)
     rare_count = next((count for (count, _), rank in ranks if rank > common_words), 0)
     common = vocabulary.where((F.col("count") > rare_count) & (F.length("word") <= COMMON_BYTES))
-    models = docs.sparkSession.sparkContext.broadcast(
-        (common.toArrow().combine_chunks(), train_mixer(training))
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+    mixer = train_mixer(training)
 
     def measure(texts: pa.Array) -> list:
-        counted, mixer = models.value
+        counted = shared.value
         words = Words.of(texts)
         counts = counted["count"].take(pc.index_in(words.values(), counted["word"]))
         counts = counts.fill_null(0).to_numpy()
@@ -72,10 +71,10 @@ def score_documents(docs: DataFrame, training: DataFrame, common_words: int = 20
         lift = run_sums(np.log10(1 + counts / SMOOTHING), words.text_offsets)
         rare = words.values().filter(counts == 0).cast(pa.binary())
         rare = pa.ListArray.from_arrays(offsets_of(sizes - known), rare)
-        return [sizes, known, lift, rare, *mixer.bits(words)]
+        return [sizes, known, lift, rare]
 
     rows = docs.select(other_columns(docs, "text", *RESULTS).alias("carried"), "text")
-    measured = with_text_columns(rows, measure, MEASURES).drop("text")
+    measured = with_text_columns(rows, measure, MEASURES)
     measured = store(measured.withColumn("row", F.monotonically_increasing_id()))
     looked_up = (
         measured.select("row", F.explode("rare").alias("word"))
@@ -90,7 +89,8 @@ def score_documents(docs: DataFrame, training: DataFrame, common_words: int = 20
     unseen = math.log10(SMOOTHING / (train_tokens + SMOOTHING * (distinct + 1)))
     lift = F.col("lift") + F.zeroifnull("rare_lift") + math.log10(1 + ends / SMOOTHING)
     tokens = F.col("words") + 1
-    return measured.join(looked_up, "row", "left").select(
+    mixed = measured.drop("text").join(store(mixer.bits(measured)), "row")
+    return mixed.join(looked_up, "row", "left").select(
         "carried.*",
         tokens.alias("n_tokens"),
         (F.col("known") + F.zeroifnull("rare_known") + min(ends, 1)).alias("n_known"),
