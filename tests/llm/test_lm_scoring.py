@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import CLASHING, awkward_rows, documents, prose, records, words_of
 from tokentrail.llm import context_mixing, queries
 from tokentrail.llm.arrays import Words
-from tokentrail.llm.context_mixing import BLOCK_BYTES, Counts, _evidence, train_mixer
+from tokentrail.llm.context_mixing import BLOCK_BYTES, ByteCode, Counts, _evidence, train_mixer
 from tokentrail.llm.lm_scoring import score_documents
 from tokentrail.llm.situations import byte_stream, deal, expand, situations_in
 
@@ -98,17 +98,34 @@ def test_a_score_does_not_depend_on_the_texts_around_it(mixer):
     assert together[-1] == together[-2]
 
 
-def test_texts_outside_the_mixers_sample_are_learnt_too(spark):
+def test_a_few_texts_of_another_language_are_learnt_too(spark):
     draw = random.Random(4)
     texts = [prose(draw, 50, "south") for _ in range(20)]
     rows = [(None, phrases(draw, 20)) for _ in range(300)]
     without, within = (
-        train_mixer(documents(spark, rows + [(None, text) for text in extra]), sample_rows=0)
+        train_mixer(documents(spark, rows + [(None, text) for text in extra]))
         for extra in ([], texts)
     )
     assert all(np.array(bits(within, *texts)) < 0.6 * np.array(bits(without, *texts)))
 
 
+def test_every_byte_shapes_the_code_and_the_weights(spark):
+    draw = random.Random(8)
+    texts = [phrases(draw, 2) for _ in range(600)] + ["xq " * 20_000]
+    model = train_mixer(documents(spark, [(None, text) for text in texts]))
+    stream = b"".join(b" ".join([*words_of(text), b"\n"]) for text in texts)
+    frequencies = np.bincount(np.frombuffer(stream, np.uint8), minlength=256)
+    code, short = model.predictor.code, model.predictor.short
+    assert np.array_equal(code.branches, ByteCode.of(frequencies).branches)
+
+    learnt = [context_mixing._learn_online(code, short, shard) for shard in tallies(model).values()]
+    parameters, values, uses = (column.to_numpy() for column in pa.concat_batches(learnt).columns)
+    weights = model.predictor.weights.ravel()
+    totals, sums = (np.bincount(parameters, part)[: len(weights)] for part in (uses, uses * values))
+    assert totals.sum() / context_mixing.CONTEXTS == pytest.approx(frequencies @ code.lengths, 0.01)
+    assert weights[totals > 0] == pytest.approx(sums[totals > 0] / totals[totals > 0], abs=1e-5)
+
+
 def test_every_context_has_exact_counts_of_its_own(spark, monkeypatch):
     def decisions(texts: list[str]):
         for text in texts:

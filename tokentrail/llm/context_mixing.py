@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from tokentrail.llm.arrays import Batches, Words, offsets_of, ranges, run_sums, text_chunks
 from tokentrail.llm.boosting import logistic
-from tokentrail.llm.runtime import map_batches, sample_excerpts, store
+from tokentrail.llm.runtime import map_batches, store
 from tokentrail.llm.situations import (
     CONTEXTS,
-    HISTORY,
     MERGING_SITUATIONS,
+    ORDERS,
     byte_stream,
     contexts_of,
     deal,
@@ -80,8 +80,8 @@ class ByteCode:
     branches: np.ndarray
 
     @classmethod
-    def of(cls, stream: np.ndarray) -> ByteCode:
-        counts = np.bincount(stream, minlength=256) + 1
+    def of(cls, frequencies: np.ndarray) -> ByteCode:
+        counts = frequencies + 1
         trees = sorted((count, [byte]) for byte, count in enumerate(counts.tolist()))
         paths = [[] for _ in counts]
         # The busiest nodes get the lowest numbers and so share a cache line in every context.
@@ -405,17 +405,18 @@ def _short_contexts(counts: DataFrame) -> list[np.ndarray]:
     return [pairs >> 8, pairs & 255, amounts]
 
 
-def train_mixer(docs: DataFrame, sample_rows: int = 500, excerpt_chars: int = 2000) -> ContextMixer:
+def train_mixer(docs: DataFrame) -> ContextMixer:
     """Count all decisions of all whole texts, null as empty, and learn how to mix the counts.
 
-    At most `sample_rows` excerpts of `excerpt_chars` characters shape the byte code. Without texts,
-    every byte costs about eight bits.
+    Every byte has its say in the byte code, the weights and the map. Without texts, every byte
+    costs about eight bits.
     """
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     shards = max(FEWEST_SHARDS, -(-size // SHARD_BYTES))
     counts = store(_count_situations(texts, shards))
     keys, symbols, amounts = _short_contexts(counts)
-    sample = sample_excerpts(texts, sample_rows, excerpt_chars)["text"].combine_chunks()
-    code = ByteCode.of(byte_stream(Words.of(sample))[0][HISTORY:])
+    # Each byte of the corpus follows exactly one context of the lowest order.
+    lowest = keys >> 48 == ORDERS[0]
+    code = ByteCode.of(np.bincount(symbols[lowest], amounts[lowest], 256))
     return ContextMixer(counts, shards, _fit(code, Counts.of(code, keys, symbols, amounts), counts))
