@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.comparing import rows_of
@@ -96,6 +97,19 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert sequences("a " * 11) == [[a, a, a, 2], [a] * 8]
 
 
+def test_checksums_are_read_from_the_assembled_sequences(spark, monkeypatch):
+    # Made up for the test: ids that overwrite the sequence's own.
+    ids = np.arange(7, dtype=ID)
+
+    def overwritten(placed, pad_id):
+        return assemble_sequences(placed, pad_id).withColumn("ids", F.lit(ids.tobytes()))
+
+    monkeypatch.setattr(queries, "assemble_sequences", overwritten, raising=False)
+    index = records(queries.packing_index(documents(spark, [(1, "a a a"), (2, "a a")])))
+    checksums = {row["offset"]: row["ids_crc32"] for row in index}
+    assert checksums == {0: zlib.crc32(ids[:4]), 4: zlib.crc32(ids[4:])}
+
+
 def test_pieces_longer_than_the_window_are_refused(spark):
     with pytest.raises(ValueError, match="1 to 8"):
         pack(spark.createDataFrame([(9,)], "length long"), window=8)

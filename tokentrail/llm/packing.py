@@ -6,13 +6,12 @@ piece finds its place from its rank in length order. No task holds all pieces of
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tokentrail.llm.arrays import Batches, as_binary, offsets_of, ranges, text_chunks
 from tokentrail.llm.packing_plan import Layout, plan_windows
-from tokentrail.llm.runtime import map_batches, store
+from tokentrail.llm.runtime import map_batches, other_columns, store
 from tokentrail.llm.tokenizing import ID, encoder_for, share_tokenizer
 from tokentrail.operators.numbering import number_rows
 
@@ -76,7 +75,9 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     pieces are broken by their content, so reruns agree; repeated rows each get a place. No pieces
     give no rows. Sequences of one layout have adjacent ids, so shuffle them for training.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"))
+    pieces = pieces.drop("sequence_id", "offset")
+    drawn = pieces.select("length", F.xxhash64("*").alias("draw"), F.struct("*").alias("piece"))
+    pieces = store(drawn.withColumn("row", F.monotonically_increasing_id()))
     length = F.when(F.col("length").between(1, window), F.col("length"))
     histogram = dict(pieces.groupBy(length).count().collect())
     if None in histogram:
@@ -91,26 +92,28 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
             repeat, copy = np.divmod(ranks - first_ranks[at], copies[at])
             yield pa.record_batch(
                 {
-                    "piece": batch["piece"],
+                    "row": batch["row"],
                     "sequence_id": sequences[at] + repeat,
                     "offset": offsets[at] + copy * lengths[at],
                 }
             )
 
-    drawn = pieces.select("length", F.xxhash64("*").alias("draw"), F.struct("*").alias("piece"))
-    ranked = number_rows(drawn, ["length", "draw"], "rank", after=-1).select("rank", "piece")
-    schema = StructType([ranked.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    return map_batches(ranked, place, schema).select("piece.*", "sequence_id", "offset")
+    # Only the keys are sorted; the ids stay where they are until their places are known.
+    ranked = number_rows(pieces.drop("piece"), ["length", "draw"], "rank", after=-1)
+    places = store(map_batches(ranked, place, "row long, sequence_id long, offset long"))
+    return pieces.join(places, "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     """(`sequence_id`, `doc_ids`, `offsets`, `n_tokens`, `ids`) for each sequence of packed pieces.
 
     `ids` is padded to the window with `pad_id`, unless `n_tokens` is a power of two. `offsets` says
-    where the pieces start, for masking attention between them.
+    where the pieces start, for masking attention between them. A further column, `pieces`, holds
+    the pieces' rows without their ids.
     """
+    piece = F.struct("offset", "doc_id", "ids", other_columns(placed, "ids").alias("row"))
     sequences = placed.groupBy("sequence_id").agg(
-        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces"),
+        F.sort_array(F.collect_list(piece)).alias("pieces"),
         F.sum("length").alias("n_tokens"),
     )
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(window)
@@ -122,4 +125,15 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) ->
         F.col("pieces.offset").alias("offsets"),
         "n_tokens",
         F.rpad(joined, (size * ID.itemsize).cast("int"), padding).alias("ids"),
+        F.col("pieces.row").alias("pieces"),
     )
+
+
+def index_sequences(sequences: DataFrame) -> DataFrame:
+    """The `pieces` of assembled sequences, each with the `ids_crc32` of what lies in its place."""
+
+    def checked(piece: Column) -> Column:
+        start, size = ((piece[name] * ID.itemsize).cast("int") for name in ("offset", "length"))
+        return piece.withField("ids_crc32", F.crc32(F.substring("ids", start + 1, size)))
+
+    return sequences.select(F.inline(F.transform("pieces", checked)))

@@ -8,7 +8,7 @@ from tokentrail.llm.jaccard_join import link_documents
 from tokentrail.llm.language import identify, train_identifier
 from tokentrail.llm.lm_scoring import score_documents
 from tokentrail.llm.mixing import plan_mix
-from tokentrail.llm.packing import cut_pieces, pack
+from tokentrail.llm.packing import assemble_sequences, cut_pieces, index_sequences, pack
 from tokentrail.llm.personal_data import find_personal_data, train_detector
 from tokentrail.llm.personal_spans import CERTAIN
 from tokentrail.llm.token_files import read_token_files, write_token_files
@@ -90,11 +90,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def packing_index(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The documents' ids packed into sequences of 4,096 tokens, which the end id pads."""
     pieces = cut_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    return assemble_sequences(pack(pieces), pad_id=2)
+
+
+def packing_index(docs: DataFrame) -> DataFrame:
+    """Where each piece lies in the `training_sequences`, with its checksum as read from them."""
+    index = index_sequences(training_sequences(docs))
+    return index["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
