@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import CLASHING, SYLLABLES, awkward_rows, documents, prose, records
-from tokentrail.llm import queries
+from tokentrail.llm import language, queries
 from tokentrail.llm.language import identify, train_identifier
+from tokentrail.llm.runtime import sample_excerpts
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +77,17 @@ def test_without_labels_only_texts_without_letters_are_rejected(spark):
     blank = train_identifier(empty)
     assert identify(empty, blank).isEmpty()
     assert predict(blank, ["word", "42"]) == [("und", 0, False), ("und", 0, True)]
+
+
+def test_copies_do_not_thin_out_their_languages_sample(spark, monkeypatch):
+    samples = []
+
+    def recorded(*arguments):
+        samples.append(sample_excerpts(*arguments))
+        return samples[-1]
+
+    monkeypatch.setattr(language, "sample_excerpts", recorded)
+    draw = random.Random(9)
+    rows = [(None, prose(draw, 40, lang), lang) for lang in ["north"] * 30 + ["south"] * 30]
+    train_identifier(documents(spark, rows + rows[-1:] * 2000), sample_rows=60)
+    assert sorted(samples[0]["text"].to_pylist()) == sorted(row[1] for row in rows)

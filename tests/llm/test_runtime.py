@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 from tests.llm.corpora import words_of
 from tokentrail.llm.arrays import Words, text_chunks, whole_groups
 from tokentrail.llm.rows import range_number
-from tokentrail.llm.runtime import FAN_IN, count_table
+from tokentrail.llm.runtime import FAN_IN, count_table, sample_excerpts
 
 texts = st.lists(st.none() | st.text(" \t\n\x1c\u00a0aZÉ\x00", max_size=9), min_size=1, max_size=9)
 
@@ -55,3 +55,11 @@ def test_counts_survive_failed_attempts_and_a_tree_of_several_levels(spark):
     docs = spark.range(0, 7000, numPartitions=FAN_IN + 2).toDF("text")
     counts = count_table(docs, 70_000, observe)
     assert counts[::10_000].tolist() == [1000] * 7 and counts.sum() == 7000
+
+
+def test_copies_take_one_place_in_a_sample(spark):
+    texts = spark.range(50).select(F.concat(F.lit("text "), "id").alias("text"))
+    sample = sample_excerpts(texts, 20, 100)
+    copies = spark.range(100).select(F.lit(sample["text"][0].as_py()).alias("text"))
+    assert len(sample) == 20
+    assert sample_excerpts(texts.union(copies), 20, 100).to_pylist() == sample.to_pylist()

@@ -185,10 +185,12 @@ def train_identifier(
     """Learn from `text` and non-null `lang`, and from no other column.
 
     The fit sees at most `sample_rows` excerpts of `excerpt_chars` characters, drawn evenly from the
-    languages. Without a labelled text that has a letter, the model knows no language.
+    languages; copies count once. Without a labelled text that has a letter, the model knows no
+    language.
     """
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows)
+    distinct = labelled.select("lang", F.xxhash64("text")).distinct()
+    sizes = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample_rows)
     sizes = docs.sparkSession.createDataFrame(sizes.toArrow())
     share = sample_rows // max(sizes.count(), 1)
     drawn = labelled.join(F.broadcast(sizes), "lang").where(

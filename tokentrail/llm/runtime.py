@@ -168,5 +168,5 @@ def sample_excerpts(docs: DataFrame, rows: int, chars: int) -> pa.Table:
     draw = F.xxhash64("text")
     start = F.pmod(draw, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
     drawn = docs.withColumns({"draw": draw, "text": F.substring("text", start, F.lit(chars))})
-    sample = drawn.orderBy("draw", *docs.columns).limit(rows).drop("draw").toArrow()
+    sample = drawn.distinct().orderBy("draw", *docs.columns).limit(rows).drop("draw").toArrow()
     return sample.group_by(sample.column_names, use_threads=False).aggregate([])
