@@ -105,13 +105,15 @@ def test_an_update_rewrites_only_the_spans_that_it_touches(spark, tmp_path):
     assert {file.parent for file in gone} == {tmp_path / "part=a" / "span=0"}
 
 
-def test_a_change_log_folds_its_small_parts_and_leaves_the_large_one(spark, tmp_path):
+def test_a_change_log_is_folded_to_each_keys_last_row_now_and_then(spark, tmp_path):
     log = ChangeLog(spark, tmp_path, SCHEMA, ["id"], ["month"])
     log.merge(spark.range(50_000).selectExpr("int(id) AS id", "'old' AS value", "5 AS month"))
     (large,) = tmp_path.glob("part=*")
     for month in range(MOST_PARTS + 1, 0, -1):
         log.merge(frame(spark, [(month % 2 * month, "new", month)], SCHEMA))
-    assert large.exists() and len(list(tmp_path.glob("part=*"))) < MOST_PARTS
+        assert large.exists() == (month > 2)
+    assert len(list(tmp_path.glob("part=*"))) == 2
+    assert (log.table.read().count(), log.read().count()) == (50_001, 50_000)
     assert sorted(rows_of(log.read().where("value = 'new'").select("id", "month"))) == [
         (0, 12),
         *((month, month) for month in (7, 9, 11, 13)),

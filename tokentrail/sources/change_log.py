@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tokentrail.operators.ranking import last_per_key
 from tokentrail.sources.tables import Table, read_parquet
 
-# With more parts than this, the small ones are folded together.
+# With more parts than this, all are folded into one.
 MOST_PARTS = 12
 
 
 class ChangeLog:
     """A table to which changes are appended; a key's row is the one that sorts last by `order`.
 
-    A change therefore costs its own size, and is harmless if delivered twice. Parts are folded
-    only with parts of a similar size, so a row is rewritten a logarithmic number of times.
+    A change therefore costs its own size, and is harmless if delivered twice. Now and then
+    the whole table is rewritten with only each key's last row.
     """
 
     def __init__(
@@ -37,13 +37,8 @@ class ChangeLog:
         self.table.append(last_per_key(rows, self.key, self.order))
 
     def _fold(self, names: list[str]) -> None:
-        folder, folded, total = self.table.folder, [], 0
-        for size, name in sorted((folder.size(name), name) for name in names):
-            if len(folded) >= 2 and size > total:
-                break
-            folded.append(name)
-            total += size
-        paths = (f"{folder.path}/{name}" for name in folded)
+        folder = self.table.folder
+        paths = (f"{folder.path}/{name}" for name in names)
         # The folded part is in place before its sources go, so no row is ever missing.
         self._append(read_parquet(folder.spark, self.table.schema, *paths))
-        folder.set_aside(folded)
+        folder.set_aside(names)

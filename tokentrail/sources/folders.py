@@ -57,10 +57,6 @@ class Folder:
         if not self.exists():
             raise FileNotFoundError(f"{self.path} does not exist")
 
-    def size(self, name: str) -> int:
-        """The bytes in and below an entry."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
-
     def create(self, name: str = "") -> None:
         if not self._files.mkdirs(self._entry(name)):
             raise OSError(f"Could not create {self.path}/{name}")
