@@ -38,6 +38,7 @@ def measured(spark) -> Iterator[Counter]:
         if context.statusTracker().getStageInfo(stage):
             data = engine.statusStore().lastStageAttempt(stage)
             cost.update(read=data.inputRecords(), shuffled=data.shuffleWriteRecords())
+            cost.update(shuffled_bytes=data.shuffleWriteBytes(), written=data.outputBytes())
 
 
 @pytest.mark.parametrize(("name", "most_jobs"), [("load_serving", 45), ("load_warehouse", 39)])
