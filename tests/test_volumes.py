@@ -73,3 +73,7 @@ def test_a_pile_of_copies_shares_its_seller_across_slices(spark):
 
 def test_loading_the_warehouse(raw, bytes_per_sale):
     assert bytes_per_sale(lambda: build_star(raw)) < 1100
+
+
+def test_reconciling_the_stores(loaded, bytes_per_sale):
+    assert bytes_per_sale(lambda: reconcile_stores(loaded.read, loaded.read).collect()) < 500

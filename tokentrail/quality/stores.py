@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokentrail.functions.compact import pack_hex
 from tokentrail.operators.dimensions import Reader
 from tokentrail.plans.serving import flat_trades
 from tokentrail.plans.warehouse import decoded_facts
@@ -18,9 +19,11 @@ def reconcile_stores(serving: Reader, star: Reader) -> DataFrame:
     A sale is a hash, token, time and lower-cased buyer. If a store holds it twice, its lowest price
     there counts.
     """
-    sale = ["transaction_hash", "token_id", "sold_at", F.lower("buyer").alias("buyer")]
+    texts = {"transaction_hash": F.col("transaction_hash"), "buyer": F.lower("buyer")}
+    sale = ["token_id", "sold_at", *(pack_hex(text).alias(name) for name, text in texts.items())]
     served = flat_trades(serving).select(*sale, F.col("price").cast("double").alias("served"))
-    warehoused = decoded_facts(star).select(*sale, F.col("price").alias("warehoused"))
+    facts = decoded_facts(star, sellers=False)
+    warehoused = facts.select(*sale, F.col("price").alias("warehoused"))
     gap = F.abs(F.col("served") - F.col("warehoused"))
     # Unlike a full join, a union and an aggregate collapse copies before the shuffle.
     return (
