@@ -77,3 +77,9 @@ def test_loading_the_warehouse(raw, bytes_per_sale):
 
 def test_reconciling_the_stores(loaded, bytes_per_sale):
     assert bytes_per_sale(lambda: reconcile_stores(loaded.read, loaded.read).collect()) < 500
+
+
+def test_filling_the_warehouse_from_the_serving_store(spark, loaded, bytes_per_sale):
+    star = new_store(spark)
+    moved = bytes_per_sale(lambda: maintenance.sync_from_serving(loaded.read, star, star.folder))
+    assert star.read(warehouse.FACTS).count() == SALES and moved < 1600

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokentrail.functions.compact import pack_hashes, pack_hex, unpack_hashes
 from tokentrail.operators.batches import stage_batch
 from tokentrail.operators.constraints import (
     audit_star,
@@ -17,7 +18,7 @@ from tokentrail.operators.joins import join_aggregate
 from tokentrail.operators.ownership import along_token
 from tokentrail.operators.ranking import first_per_key
 from tokentrail.operators.sequence import previous
-from tokentrail.plans.members import extend, last_ids, with_ids
+from tokentrail.plans.members import extend, last_ids, with_fact_ids
 from tokentrail.plans.screening import fit_part, screen
 from tokentrail.plans.warehouse import FACT_IDS, FACTS, project_fact
 from tokentrail.schemas import FACT_ID_KEY, FACT_KEY, table_columns
@@ -99,26 +100,30 @@ def sync_from_serving(serving: Reader, star: Store, output_dir: str) -> DataFram
     A sale that is stored there twice counts by its first row. Its seller is the token's previous
     buyer in the serving store, since the raw files of such sales may be gone.
     """
-    wallet = {"wallet": F.lower("buyer")}
-    served = decode(serving("serving_trades"), LOOKUPS, serving, keep_unknown=True)
+    wallet = {"wallet": pack_hex(F.lower("buyer"))}
+    served = decode(pack_hashes(serving("serving_trades")), LOOKUPS, serving, keep_unknown=True)
     once = first_per_key(served.withColumns(wallet), SALE_IDENTITY, ["transaction_id"])
-    distinct = stage_batch(once)
+    distinct = stage_batch(once.drop("wallet"))
     sales = along_token(distinct.rows, distinct.size, seller=previous("buyer"))
 
-    stored = decode(star.read(FACTS), DIMENSIONS, star.read, keep_unknown=True)
-    stored = stage(stored.select(*FACT_KEY, "transaction_hash").withColumns(wallet))
-    known = stored.select(SALE_IDENTITY).distinct()
-    absent = join_aggregate(sales, known, SALE_IDENTITY, "left_anti")
+    stored = decode(pack_hashes(star.read(FACTS)), DIMENSIONS, star.read, keep_unknown=True)
+    stored = stage(stored.select(*FACT_KEY, "transaction_hash"))
+    identity = F.struct(*SALE_IDENTITY).alias("identity")
+    known = stored.withColumns(wallet).select(identity).distinct()
+    # The identity's fields travel only inside it, where nulls match too.
+    keyed = sales.withColumns(wallet).select("*", identity).drop(*SALE_IDENTITY)
+    absent = keyed.join(known, "identity", "left_anti").select("*", "identity.*")[sales.columns]
     rules = {f"{name}_null": F.isnull(name) for name in ("buyer", "market_name", "action_name")}
     screened = screen(absent, rules | {"price_negative": F.col("price") < 0} | warehouse_rules())
-    unfit = screened.rows.where(F.isnotnull("reason"))
+    unfit = unpack_hashes(screened.rows.where(F.isnotnull("reason")))
+    unfit = unfit.withColumn("wallet", F.lower("buyer"))
     quarantine(unfit, f"{output_dir}/{UNSYNCED_SALES}", "transaction_id")
 
     chosen = first_per_key(fit_part(screened).rows, FACT_KEY, ["transaction_id"])
     values = chosen.select(*FACT_KEY, "seller", F.col("price").cast("double"), "transaction_hash")
     new = stage_batch(values.join(stored.select(FACT_KEY).distinct(), FACT_KEY, "left_anti"))
     assignments = extend(star, DIMENSIONS, new.rows, _highest_used_ids(star))
-    facts = stage(project_fact(with_ids(new.rows, assignments)))
+    facts = stage(project_fact(unpack_hashes(with_fact_ids(new.rows, assignments))))
     if new.size:
         star.append(FACTS, facts)
     return facts.select(*FACT_ID_KEY)

@@ -141,7 +141,7 @@ def sync_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the sales that only the serving store holds to a loaded warehouse; returns them."""
     star = loaded_star(spark, data_dir)
     added = maintenance.sync_from_serving(partial(read_table, spark, data_dir), star, star.folder)
-    return warehouse.decoded_facts(star.read).join(added, FACT_ID_KEY).select(*FACT_VALUES)
+    return warehouse.decoded_facts(star.read, added).select(*FACT_VALUES)
 
 
 def upsert_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
