@@ -83,3 +83,7 @@ def test_filling_the_warehouse_from_the_serving_store(spark, loaded, bytes_per_s
     star = new_store(spark)
     moved = bytes_per_sale(lambda: maintenance.sync_from_serving(loaded.read, star, star.folder))
     assert star.read(warehouse.FACTS).count() == SALES and moved < 1600
+
+
+def test_decoding_the_facts(loaded, bytes_per_sale):
+    assert bytes_per_sale(lambda: warehouse.decoded_facts(loaded.read).collect()) < 300
