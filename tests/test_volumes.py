@@ -87,3 +87,9 @@ def test_filling_the_warehouse_from_the_serving_store(spark, loaded, bytes_per_s
 
 def test_decoding_the_facts(loaded, bytes_per_sale):
     assert bytes_per_sale(lambda: warehouse.decoded_facts(loaded.read).collect()) < 300
+
+
+def test_subtotals_shuffle_no_row_per_wallet_and_subtotal(spark, loaded):
+    with measured(spark) as cost:
+        assert len(dashboard.star_totals(loaded.read).collect()) == 12
+    assert cost["shuffled"] < 4 * SALES

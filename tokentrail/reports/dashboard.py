@@ -1,9 +1,9 @@
 """Totals and extracts that business dashboards read from the warehouse star."""
 
 from functools import partial
-from itertools import combinations
+from itertools import compress, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentrail.functions.times import month_of
@@ -38,33 +38,42 @@ def star_totals(read: Reader) -> DataFrame:
     """Totals by month, market and action with every subtotal; null stands for "all".
 
     A cube with three distinct counts would copy every fact 32 times. Instead each buyer, seller and
-    token is first reduced to one row per month, market and action, and only those are rolled up.
+    token is reduced to one row per month, market and action. In every subtotal just one of its rows
+    is counted, so the counts simply add up, and only their sums are rolled up.
     """
     parties = ["buyer", "seller", "token"]
     roles = F.posexplode(F.array(*(f"{party}_id" for party in parties))).alias("role", "id")
-    subsets = (subset for size in range(len(CUBE) + 1) for subset in combinations(CUBE, size))
+    # In the order of their `grouping_id`.
+    subsets = (compress(CUBE, kept) for kept in product((True, False), repeat=len(CUBE)))
+    windows = (Window.partitionBy("role", "id", *subset).orderBy(*CUBE) for subset in subsets)
+    firsts = {f"first_{at}": F.row_number().over(each) == 1 for at, each in enumerate(windows)}
     sums = [F.sum(name).alias(name) for name in ("fact_count", "total_volume")]
+
+    def total(party: str, name: str) -> Column:
+        return F.sum(F.when(F.col("role") == parties.index(party), F.col(name)))
+
+    def distinct(party: str) -> Column:
+        counts = F.array(*(total(party, name) for name in firsts))
+        return F.zeroifnull(F.get(counts, F.grouping_id().cast("int"))).alias(f"{party}_count")
+
     # Every fact has exactly one buyer, so the buyers' rows add up to the totals.
-    is_buyer = F.col("role") == parties.index("buyer")
-    facts = F.sum(F.when(is_buyer, F.col("fact_count")))
-    volume = F.sum(F.when(is_buyer, F.col("total_volume")))
+    facts, volume = total("buyer", "fact_count"), total("buyer", "total_volume")
     return (
         _dated_facts(read)
         .select(*CUBE, "price", roles)
         .where(F.col("id").isNotNull())
         .groupBy(*CUBE, "role", "id")
         .agg(*_totals())
-        .groupingSets([[*subset, "role", "id"] for subset in subsets], *CUBE, "role", "id")
-        .agg(*sums)
-        .groupBy(*CUBE)
+        .repartition("role", "id")
+        .withColumns(firsts)
+        .groupBy(*CUBE, "role")
+        .agg(*sums, *(F.count_if(name).alias(name) for name in firsts))
+        .cube(*CUBE)
         .agg(
             facts.alias("fact_count"),
             volume.alias("total_volume"),
             (volume / facts).alias("average_price"),
-            *(
-                F.count_if(F.col("role") == role).alias(f"{party}_count")
-                for role, party in enumerate(parties)
-            ),
+            *map(distinct, parties),
         )
     )
 
