@@ -79,6 +79,12 @@ def test_reconciling_the_stores(loaded, bytes_per_sale):
     assert bytes_per_sale(lambda: reconcile_stores(loaded.read, loaded.read).collect()) < 500
 
 
+def test_loading_the_serving_store(spark, raw, bytes_per_sale):
+    store = new_store(spark)
+    serving.backfill_serving(raw.where(raw.file_name == batch(2)), store, store.folder)
+    assert bytes_per_sale(lambda: serving.backfill_serving(raw, store, store.folder)) < 800
+
+
 def test_filling_the_warehouse_from_the_serving_store(spark, loaded, bytes_per_sale):
     star = new_store(spark)
     moved = bytes_per_sale(lambda: maintenance.sync_from_serving(loaded.read, star, star.folder))

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tokentrail.functions.compact import pack_hashes, unpack_hashes
 from tokentrail.functions.times import batch_name, parse_time
 from tokentrail.operators.batches import Batch, in_months, stage_batch
 from tokentrail.operators.cleaning import SERVING, clean
@@ -69,15 +70,19 @@ def newer_than_mark(raw: DataFrame, mark: DataFrame) -> DataFrame:
 def _unstored(fit: Batch, assignments: Assignments, store: Store) -> DataFrame:
     """The preferred copy of each sale that the store lacks, with the ids of its names.
 
-    Only the batch's months are read, and only stored sales with one of its hashes are shuffled.
+    Only the batch's months are read, and only stored sales with one of its hashes compete.
     """
     stored = store.read(TRADES).where(in_months(F.col("sold_at"), fit.measures["months"]))
-    rivals = stored.join(fit.rows, ["transaction_hash", "token_id", "sold_at"], "left_semi")
+    # A digest only picks the rivals; whole keys are compared below.
+    digest = F.xxhash64("transaction_hash", "token_id", "sold_at").alias("digest")
+    rivals = stored.select(*STORED_SALE_KEY, digest)
+    rivals = rivals.join(fit.rows.select(digest), "digest", "left_semi").drop("digest")
     # A stored sale has no file name, and so wins against all its copies.
-    copies = with_ids(fit.rows, assignments).unionByName(
-        rivals.select(*STORED_SALE_KEY), allowMissingColumns=True
+    copies = with_ids(pack_hashes(fit.rows), assignments).unionByName(
+        pack_hashes(rivals), allowMissingColumns=True
     )
-    return first_per_key(copies, STORED_SALE_KEY, COPY_PREFERENCE).where(F.isnotnull("price"))
+    chosen = first_per_key(copies, STORED_SALE_KEY, COPY_PREFERENCE)
+    return unpack_hashes(chosen.where(F.isnotnull("price")))
 
 
 def _new_names(sales: DataFrame, lookup: Dimension, last_stored: int) -> DataFrame:
@@ -110,7 +115,8 @@ def _append_fit(fit: Batch, store: Store) -> None:
         if sales.measures[lookup.label]
     }
     append_members(store, names)
-    numbered = number_rows(sales.rows, CHRONOLOGICAL, "transaction_id", last_sale, sales.size)
+    unnamed = sales.rows.drop("file_name", "market_name", "action_name")
+    numbered = number_rows(unnamed, CHRONOLOGICAL, "transaction_id", last_sale, sales.size)
     store.append(TRADES, in_table_shape(numbered, TRADES))
 
 
