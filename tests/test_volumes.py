@@ -99,3 +99,10 @@ def test_subtotals_shuffle_no_row_per_wallet_and_subtotal(spark, loaded):
     with measured(spark) as cost:
         assert len(dashboard.star_totals(loaded.read).collect()) == 12
     assert cost["shuffled"] < 4 * SALES
+
+
+def test_compacting_the_sales(spark, loaded, bytes_per_sale):
+    store = new_store(spark)
+    store.append(serving.TRADES, loaded.read(serving.TRADES))
+    assert bytes_per_sale(lambda: store.compact(serving.TRADES)) < 140
+    assert set(rows_of(store.read(serving.TRADES))) == set(rows_of(loaded.read(serving.TRADES)))
