@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import rows_of
 from tests.llm.corpora import CLASHING, awkward_rows, documents, records
+from tests.test_costs import measured
 from tokentrail.llm import queries
 from tokentrail.llm.packing import assemble_sequences, cut_pieces, pack
 from tokentrail.llm.packing_plan import combinations, plan_windows, solve_repeats
@@ -110,6 +111,14 @@ def test_checksums_are_read_from_the_assembled_sequences(spark, monkeypatch):
     assert checksums == {0: zlib.crc32(ids[:4]), 4: zlib.crc32(ids[4:])}
 
 
+def test_stored_pieces_get_their_places_without_a_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    placed = pack(spark.range(500).selectExpr("id AS doc_id", "id % 8 + 1 AS length"), window=8)
+    with measured(spark) as cost:
+        assert len({(row.sequence_id, row.offset) for row in placed.collect()}) == 500
+    assert cost["shuffled"] == 0
+
+
 def test_pieces_longer_than_the_window_are_refused(spark):
     with pytest.raises(ValueError, match="1 to 8"):
         pack(spark.createDataFrame([(9,)], "length long"), window=8)

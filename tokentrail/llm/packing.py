@@ -1,23 +1,26 @@
 """Packing tokenized documents into training sequences with little padding.
 
 Spark counts the pieces of each length, `packing_plan` turns that histogram into layouts, and each
-piece finds its place from its rank in length order. No task holds all pieces of one length.
+piece finds its place from its rank in length order. No task holds all pieces of one length, and the
+ids never lie in two shuffles at once.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokentrail.llm.arrays import Batches, as_binary, offsets_of, ranges, text_chunks
 from tokentrail.llm.packing_plan import Layout, plan_windows
-from tokentrail.llm.runtime import map_batches, other_columns, store
+from tokentrail.llm.runtime import map_batches, other_columns, prepare_workers, store
 from tokentrail.llm.tokenizing import ID, encoder_for, share_tokenizer
-from tokentrail.operators.numbering import number_rows
 
 WINDOW = 4096
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
+# The pieces of one length are ranked in lots, by so many leading bits of their hash.
+LOT_BITS = 7
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW
@@ -77,31 +80,34 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     drawn = pieces.select("length", F.xxhash64("*").alias("draw"), F.struct("*").alias("piece"))
-    pieces = store(drawn.withColumn("row", F.monotonically_increasing_id()))
-    length = F.when(F.col("length").between(1, window), F.col("length"))
-    histogram = dict(pieces.groupBy(length).count().collect())
-    if None in histogram:
+    length = F.when(F.col("length").between(1, window), F.col("length").cast("long"))
+    lot = F.shiftleft(length, LOT_BITS) + F.shiftright("draw", 64 - LOT_BITS) + (1 << LOT_BITS - 1)
+    turn = F.row_number().over(Window.partitionBy("lot").orderBy("draw")) - 1
+    pieces = store(drawn.withColumn("lot", lot).select("lot", turn.alias("turn"), "piece"))
+
+    # The window bounds the number of lots, however many pieces there are.
+    lots, sizes = pieces.groupBy("lot").count().toArrow().columns
+    if lots.null_count:
         raise ValueError(f"Pieces must have 1 to {window} ids")
-    plan = pieces.sparkSession.sparkContext.broadcast(_places(plan_windows(histogram, window)))
+    counts = np.zeros((window + 1, 1 << LOT_BITS), np.int64)
+    counts.flat[lots.to_numpy()] = sizes.to_numpy()
+    histogram = {size: count for size, count in enumerate(counts.sum(axis=1).tolist()) if count}
+    spark = pieces.sparkSession
+    prepare_workers(spark)
+    plan = spark.sparkContext.broadcast(
+        (offsets_of(counts.ravel()), *_places(plan_windows(histogram, window)))
+    )
 
-    def place(batches: Batches) -> Batches:
-        first_ranks, lengths, sequences, offsets, copies = plan.value
-        for batch in batches:
-            ranks = batch["rank"].to_numpy()
-            at = np.searchsorted(first_ranks, ranks, "right") - 1
-            repeat, copy = np.divmod(ranks - first_ranks[at], copies[at])
-            yield pa.record_batch(
-                {
-                    "row": batch["row"],
-                    "sequence_id": sequences[at] + repeat,
-                    "offset": offsets[at] + copy * lengths[at],
-                }
-            )
-
-    # Only the keys are sorted; the ids stay where they are until their places are known.
-    ranked = number_rows(pieces.drop("piece"), ["length", "draw"], "rank", after=-1)
-    places = store(map_batches(ranked, place, "row long, sequence_id long, offset long"))
-    return pieces.join(places, "row").select("piece.*", "sequence_id", "offset")
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lots: pa.Array, turns: pa.Array) -> pa.Array:
+        lot_ranks, first_ranks, lengths, sequences, offsets, copies = plan.value
+        ranks = lot_ranks[lots.to_numpy()] + turns.to_numpy()
+        at = np.searchsorted(first_ranks, ranks, "right") - 1
+        repeat, copy = np.divmod(ranks - first_ranks[at], copies[at])
+        found = [sequences[at] + repeat, offsets[at] + copy * lengths[at]]
+        return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
+
+    return pieces.select("piece.*", F.inline(F.array(place("lot", "turn"))))
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
