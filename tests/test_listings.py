@@ -1,13 +1,14 @@
 """Extracting sales from listing pages. All markup, much of it broken, is made up for the tests."""
 
 import time
+import tracemalloc
 
 import pytest
 
 from tests.builders import frame, listing_page, listing_row, page_row
 from tests.comparing import rows_of
 from tokentrail.sources.listing_markup import listed_sales
-from tokentrail.sources.listings import extract_sales
+from tokentrail.sources.listings import extract_sales, table_rows
 
 SALE = ("0xh", "2025-01-01 10:00:00", "Bought", "1.5 ETH ($9.99)", "Bazaar", "0xann", "42")
 ROW = listing_row(*SALE)
@@ -86,3 +87,24 @@ def test_skipped_rows_keep_their_number_and_failed_pages_give_nothing(spark):
     pages = [page_row(1, html), page_row(2, html, 503), page_row(3, html, None), page_row(4, None)]
     sales = extract_sales(frame(spark, pages, "listing_pages")).drop("crawl_id")
     assert rows_of(sales) == [(1, 3, *SALE), (1, 4, *SALE), (1, 5, *[None] * 7)]
+
+
+def test_a_large_batch_is_decoded_one_page_at_a_time(spark, monkeypatch):
+    html = listing_page([ROW] * 3) + "x" * 30_000
+    pages = frame(spark, [page_row(number, html) for number in range(700)], "listing_pages")
+    batches = pages["page_id", "crawl_id", "html"].toArrow().combine_chunks().to_batches()
+    parsers, run = {}, type(pages).mapInArrow
+
+    def noted(rows, parse, schema):
+        parsers[rows.sparkSession] = parse
+        return run(rows, parse, schema)
+
+    monkeypatch.setattr(type(pages), "mapInArrow", noted)
+    table_rows(pages)
+    tracemalloc.start()
+    try:
+        rows = sum(map(len, parsers[spark](iter(batches))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 2100 and peak < 700 * len(html) / 3

@@ -1,6 +1,7 @@
 """Raw sales out of stored listing pages."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,6 +18,10 @@ from tokentrail.sources.tables import spread
 # The page reader travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(listing_markup)
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A Python worker holds so many bytes of pages, one of them decoded, and so many rows at a time.
+PAGE_BYTES, ROWS_PER_BATCH = "8m", 2000
+
 HTTP_OK = 200
 NO_BUYER = r"(?U)\A\s*-\s*\z"
 TEXT_COLUMNS = [*RAW_FIELDS[:5], "buyer_text", "buyer", "label"]
@@ -34,15 +39,17 @@ def table_rows(pages: DataFrame) -> DataFrame:
     """Every full row of the sales table on the pages that were fetched successfully."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                (page["page_id"], page["crawl_id"], *sale)
-                for page in batch.to_pylist()
-                for sale in listed_sales(page["html"])
-            ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows, strict=True)), schema=ROW_SCHEMA)
+        rows = (
+            (page_id.as_py(), crawl_id.as_py(), *sale)
+            for batch in batches
+            for page_id, crawl_id, html in zip(*batch.columns, strict=True)
+            for sale in listed_sales(html.as_py())
+        )
+        for some in batched(rows, ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=ROW_SCHEMA)
 
+    settings = pages.sparkSession.conf
+    settings.set(BATCH_BYTES, settings.get(BATCH_BYTES, None) or PAGE_BYTES)
     fetched = pages.where(is_good_fetch()).select("page_id", "crawl_id", "html")
     return spread(fetched).mapInArrow(parse, from_arrow_schema(ROW_SCHEMA))
 
