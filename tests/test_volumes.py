@@ -91,6 +91,13 @@ def test_filling_the_warehouse_from_the_serving_store(spark, loaded, bytes_per_s
     assert star.read(warehouse.FACTS).count() == SALES and moved < 1600
 
 
+def test_a_batch_is_not_shuffled_again_as_its_own_history(spark, raw, bytes_per_sale, tmp_path):
+    landing = LandingFolder(spark, tmp_path / "raw")
+    landing.land(raw)
+    history = indexed_history(landing, tmp_path)
+    assert bytes_per_sale(lambda: warehouse.infer_sellers(raw, history).collect()) < 230
+
+
 def test_decoding_the_facts(loaded, bytes_per_sale):
     assert bytes_per_sale(lambda: warehouse.decoded_facts(loaded.read).collect()) < 300
 

@@ -13,6 +13,7 @@ def indexed_history(landing: LandingFolder, output_dir: str) -> DataFrame:
     """The `ownership_events` of all landed batches, from a table with one partition per batch.
 
     Only the batches that landed after their partition was written, or that have none, are parsed.
+    Each event has its batch as `file_name`.
     """
     path = f"{output_dir}/{HISTORY_FOLDER}"
     table = Table(landing.spark, path, f"{EVENT_SCHEMA}, file_name string", "file_name").recovered()
@@ -20,4 +21,4 @@ def indexed_history(landing: LandingFolder, output_dir: str) -> DataFrame:
     landed = landing.folder.modified_times(FIRST_FILES)
     if wanted := [name for name in landed if landed[name] > written.get(f"file_name={name}", -1)]:
         table.replace(ownership_events(landing.read_batches(wanted), "file_name"))
-    return table.read().drop("file_name")
+    return table.read()
