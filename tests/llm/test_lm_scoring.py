@@ -164,6 +164,21 @@ def test_scores_from_the_shards_equal_those_from_one_table(mixer):
     assert bits(mixer, *texts) == np.add.reduceat(costs, offsets[:-1], dtype=float).tolist()
 
 
+def test_texts_are_scored_in_shares_as_they_would_be_together(spark, mixer, monkeypatch):
+    expected, sizes, whole = bits(mixer, *PHRASES), [], context_mixing.ContextMixer.bits
+
+    def counted(model, texts):
+        sizes.append(texts.count())
+        return whole(model, texts)
+
+    monkeypatch.setattr(context_mixing.ContextMixer, "bits", counted)
+    monkeypatch.setattr("tokentrail.llm.lm_scoring.train_mixer", lambda _: mixer)
+    docs = documents(spark, [*enumerate(PHRASES)])
+    scored = records(score_documents(docs, docs).orderBy("doc_id"))
+    assert [row["score"] for row in scored] == [each * -math.log10(2) for each in expected]
+    assert max(sizes) < sum(sizes) == len(PHRASES)
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     assert not score_rows(empty, empty)

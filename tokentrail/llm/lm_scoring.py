@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail.llm.arrays import CHUNK_BYTES, Batches, Words, offsets_of, run_sums, text_chunks
-from tokentrail.llm.context_mixing import train_mixer
+from tokentrail.llm.context_mixing import ContextMixer, train_mixer
 from tokentrail.llm.runtime import map_batches, other_columns, store, with_text_columns
+from tokentrail.operators.joins import union_all
 
 SMOOTHING = 0.1
 
@@ -20,6 +21,9 @@ COMMON_BYTES = 32
 RESULTS = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
 MEASURES = "words long, known long, lift double, rare array<binary>"
 
+# Texts are scored in so many shares. More take less disk, but each reads all the mixer's counts.
+SHARES = 2
+
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """(`word`, `count`) over all texts; a word is its lower-cased bytes and a closing space."""
@@ -35,6 +39,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _mixed_bits(mixer: ContextMixer, texts: DataFrame) -> DataFrame:
+    """The `bits` of all texts; one share's shuffle files are freed before the next is begun."""
+    share = F.pmod(F.xxhash64("row"), F.lit(SHARES))
+    return union_all(store(mixer.bits(texts.where(share == each))) for each in range(SHARES))
+
+
 def score_documents(docs: DataFrame, training: DataFrame, common_words: int = 200_000) -> DataFrame:
     """Every row of `docs` without its `text`, scored by models of all texts in `training`.
 
@@ -89,7 +99,7 @@ def score_documents(docs: DataFrame, training: DataFrame, common_words: int = 20
     unseen = math.log10(SMOOTHING / (train_tokens + SMOOTHING * (distinct + 1)))
     lift = F.col("lift") + F.zeroifnull("rare_lift") + math.log10(1 + ends / SMOOTHING)
     tokens = F.col("words") + 1
-    mixed = measured.drop("text").join(store(mixer.bits(measured)), "row")
+    mixed = measured.drop("text").join(_mixed_bits(mixer, measured), "row")
     return mixed.join(looked_up, "row", "left").select(
         "carried.*",
         tokens.alias("n_tokens"),
