@@ -13,11 +13,15 @@ import pytest
 from tests.builders import at, batch, frame, raw_row
 from tests.comparing import rows_of
 from tests.test_costs import measured
+from tokentrail.operators.batches import stage_batch
+from tokentrail.operators.time_ranges import suits_time_ranges
 from tokentrail.plans import maintenance, serving, warehouse
 from tokentrail.plans.history import indexed_history
 from tokentrail.plans.sandbox import build_star, load_both, new_store
 from tokentrail.quality.stores import reconcile_stores
 from tokentrail.reports import dashboard
+from tokentrail.schemas import SERVING_TABLES, STAR_TABLES
+from tokentrail.session import ONE_TASK_SETTING
 from tokentrail.sources.raw_csv import LandingFolder
 
 SALES = 4000
@@ -113,3 +117,37 @@ def test_compacting_the_sales(spark, loaded, bytes_per_sale):
     store.append(serving.TRADES, loaded.read(serving.TRADES))
     assert bytes_per_sale(lambda: store.compact(serving.TRADES)) < 140
     assert set(rows_of(store.read(serving.TRADES))) == set(rows_of(loaded.read(serving.TRADES)))
+
+
+def test_whole_facts_are_not_shuffled_for_every_dimension(raw, bytes_per_sale):
+    assert bytes_per_sale(lambda: build_star(raw)) < 760
+
+
+def test_ranges_of_time_give_the_same_tables_as_one_task(spark, settings):
+    draw = random.Random(2)
+    rows = [
+        raw_row(
+            f"2025-01-01 00:00:{draw.randrange(40):02}",
+            draw.choice(["", "ann", "Ann", "bob", "w" * 256]),
+            draw.choice("12"),
+            f"1.5 ETH (${draw.randrange(1, 4)}.00)",
+            hash=draw.choice(["0xab", "0xAB", "0xabc", "h"]),
+            market=draw.choice("Aa"),
+            file=batch(2 + number % 2),
+        )
+        for number in range(900)
+    ]
+    raw, stores = frame(spark, rows, "raw_trades"), [new_store(spark), new_store(spark)]
+    for store, limit in zip(stores, ("100", "1000"), strict=True):
+        settings({ONE_TASK_SETTING: limit})
+        for arrived in (raw.where(raw.file_name == batch(3)), raw):
+            load_both(arrived, store, store.folder)
+    for name in SERVING_TABLES + STAR_TABLES:
+        in_ranges, in_one_task = (Counter(rows_of(store.read(name))) for store in stores)
+        assert in_ranges and in_ranges == in_one_task
+
+
+def test_a_crowded_second_is_not_left_to_one_range(spark):
+    times = (f"timestamp_seconds(greatest(id, {crowd})) AS sold_at" for crowd in (0, 1500))
+    batches = (stage_batch(spark.range(SALES).selectExpr(time)) for time in times)
+    assert [*map(suits_time_ranges, batches)] == [True, False]

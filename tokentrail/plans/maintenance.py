@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokentrail.functions.compact import pack_hashes, pack_hex, unpack_hashes
-from tokentrail.operators.batches import stage_batch
+from tokentrail.operators.batches import ROW, stage_batch
 from tokentrail.operators.constraints import (
     audit_star,
     first_broken,
@@ -115,11 +115,11 @@ def sync_from_serving(serving: Reader, star: Store, output_dir: str) -> DataFram
     absent = keyed.join(known, "identity", "left_anti").select("*", "identity.*")[sales.columns]
     rules = {f"{name}_null": F.isnull(name) for name in ("buyer", "market_name", "action_name")}
     screened = screen(absent, rules | {"price_negative": F.col("price") < 0} | warehouse_rules())
-    unfit = unpack_hashes(screened.rows.where(F.isnotnull("reason")))
+    unfit = unpack_hashes(screened.rows.where(F.isnotnull("reason")).drop(ROW))
     unfit = unfit.withColumn("wallet", F.lower("buyer"))
     quarantine(unfit, f"{output_dir}/{UNSYNCED_SALES}", "transaction_id")
 
-    chosen = first_per_key(fit_part(screened).rows, FACT_KEY, ["transaction_id"])
+    chosen = first_per_key(fit_part(screened).rows.drop(ROW), FACT_KEY, ["transaction_id"])
     values = chosen.select(*FACT_KEY, "seller", F.col("price").cast("double"), "transaction_hash")
     new = stage_batch(values.join(stored.select(FACT_KEY).distinct(), FACT_KEY, "left_anti"))
     assignments = extend(star, DIMENSIONS, new.rows, _highest_used_ids(star))
