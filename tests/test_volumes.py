@@ -151,3 +151,8 @@ def test_a_crowded_second_is_not_left_to_one_range(spark):
     times = (f"timestamp_seconds(greatest(id, {crowd})) AS sold_at" for crowd in (0, 1500))
     batches = (stage_batch(spark.range(SALES).selectExpr(time)) for time in times)
     assert [*map(suits_time_ranges, batches)] == [True, False]
+
+
+def test_whole_sales_are_compared_numbered_and_written_in_one_shuffle(spark, raw, bytes_per_sale):
+    store = new_store(spark)
+    assert bytes_per_sale(lambda: serving.backfill_serving(raw, store, store.folder)) < 600

@@ -23,12 +23,21 @@ def number_rows(
     if most_rows is not None and fits_one_task(rows, most_rows):
         number = (F.monotonically_increasing_id() + after + 1).alias(id_column)
         return rows.coalesce(1).sortWithinPartitions(*order).select(number, *rows.columns)
-    placed = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+    return number_slots(materialize(with_slots(rows.orderBy(*order))), id_column, after)
+
+
+def with_slots(ordered: DataFrame) -> DataFrame:
+    """Note where each row lies, so that it can be numbered in this order once it is stored."""
+    return ordered.withColumn("_slot", F.monotonically_increasing_id())
+
+
+def number_slots(placed: DataFrame, id_column: str, after: int = 0) -> DataFrame:
+    """`number_rows` for stored rows that come from `with_slots`; they stay where they are."""
     partition = F.shiftright("_slot", INDEX_BITS).cast("int")
     index = F.col("_slot").bitwiseAND((1 << INDEX_BITS) - 1)
 
-    earlier = range(placed.rdd.getNumPartitions() - 1)
-    sizes = dict(placed.groupBy(partition).count().collect()) if earlier else {}
+    sizes = dict(placed.groupBy(partition).count().collect())
+    earlier = range(max(sizes, default=0))
     first_ids = list(accumulate((sizes.get(number, 0) for number in earlier), initial=after + 1))
     new_id = F.get(F.lit(first_ids), partition) + index
-    return placed.select(new_id.alias(id_column), *rows.columns)
+    return placed.select(new_id.alias(id_column), *placed.drop("_slot").columns)

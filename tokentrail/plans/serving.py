@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tokentrail.functions.compact import pack_hashes, unpack_hashes
 from tokentrail.functions.times import batch_name, parse_time
-from tokentrail.operators.batches import Batch, in_months, stage_batch
+from tokentrail.operators.batches import ROW, Batch, in_months, stage_batch
 from tokentrail.operators.cleaning import SERVING, clean
 from tokentrail.operators.constraints import STORED_SALE_KEY, serving_rules
 from tokentrail.operators.dimensions import LOOKUPS, Dimension, Reader, decode
-from tokentrail.operators.numbering import number_rows
+from tokentrail.operators.numbering import number_rows, number_slots, with_slots
 from tokentrail.operators.ranking import first_per_key
+from tokentrail.operators.time_ranges import ARRIVING, encode_in_time_ranges, suits_time_ranges
 from tokentrail.plans.members import Assignments, append_members, assign_ids, last_id, with_ids
 from tokentrail.plans.screening import fit_part, quarantine_unfit, screen
 from tokentrail.session import run_together
@@ -67,24 +68,33 @@ def newer_than_mark(raw: DataFrame, mark: DataFrame) -> DataFrame:
     return raw.where(parse_time(F.col("time_text")) > bound)
 
 
-def _unstored(fit: Batch, assignments: Assignments, store: Store) -> DataFrame:
-    """The preferred copy of each sale that the store lacks, with the ids of its names.
-
-    Only the batch's months are read, and only stored sales with one of its hashes compete.
-    """
+def _rivals(fit: Batch, store: Store) -> DataFrame:
+    """The packed keys of the stored sales that the batch could repeat; only its months are read."""
     stored = store.read(TRADES).where(in_months(F.col("sold_at"), fit.measures["months"]))
-    # A digest only picks the rivals; whole keys are compared below.
+    # A digest only picks the rivals; whole keys are compared later.
     digest = F.xxhash64("transaction_hash", "token_id", "sold_at").alias("digest")
-    rivals = stored.select(*STORED_SALE_KEY, digest)
-    rivals = rivals.join(fit.rows.select(digest), "digest", "left_semi").drop("digest")
+    keys = pack_hashes(stored.select(*STORED_SALE_KEY, digest))
+    # Spark would move a semi join, and so its shuffle, ahead of the packing.
+    return keys.join(fit.rows.select(digest).distinct(), "digest").drop("digest")
+
+
+def _joined_sales(sales: DataFrame, members: Assignments, rivals: DataFrame) -> DataFrame:
+    """The preferred copy of each sale that `rivals` lack, with the ids of its names."""
+    encoded = with_ids(pack_hashes(sales.drop(ROW)), members)
     # A stored sale has no file name, and so wins against all its copies.
-    copies = with_ids(pack_hashes(fit.rows), assignments).unionByName(
-        pack_hashes(rivals), allowMissingColumns=True
-    )
+    copies = encoded.unionByName(rivals, allowMissingColumns=True)
     chosen = first_per_key(copies, STORED_SALE_KEY, COPY_PREFERENCE)
     return unpack_hashes(chosen.where(F.isnotnull("price")))
 
 
+def _ranged_sales(sales: DataFrame, members: Assignments, rivals: DataFrame) -> DataFrame:
+    """The same as `_joined_sales`, shuffled only once and `with_slots` in time order."""
+    ids = {lookup: each.ids for lookup, each in members.items()}
+    copies = encode_in_time_ranges(sales, ids, rivals)
+    chosen = first_per_key(copies, STORED_SALE_KEY, [ARRIVING, *COPY_PREFERENCE])
+    return with_slots(chosen.where(ARRIVING).drop(ARRIVING).sortWithinPartitions(*CHRONOLOGICAL))
+
+
 def _new_names(sales: DataFrame, lookup: Dimension, last_stored: int) -> DataFrame:
     """The ids and names that `sales` bring to a lookup, as the earliest file spells them."""
     (role,) = lookup.roles
@@ -99,10 +109,12 @@ def _append_fit(fit: Batch, store: Store) -> None:
         lookup.label: F.count_if(F.col(lookup.roles[0].id_column) > each.last_stored)
         for lookup, each in assignments.items()
     }
+    ranged = suits_time_ranges(fit)
+    choose = _ranged_sales if ranged else _joined_sales
     sales, last_sale = run_together(
         store.spark,
         [
-            lambda: stage_batch(_unstored(fit, assignments, store), **news),
+            lambda: stage_batch(choose(fit.rows, assignments, _rivals(fit, store)), **news),
             lambda: last_id(store, TRADES),
         ],
     )
@@ -116,8 +128,12 @@ def _append_fit(fit: Batch, store: Store) -> None:
     }
     append_members(store, names)
     unnamed = sales.rows.drop("file_name", "market_name", "action_name")
-    numbered = number_rows(unnamed, CHRONOLOGICAL, "transaction_id", last_sale, sales.size)
-    store.append(TRADES, in_table_shape(numbered, TRADES))
+    if ranged:
+        numbered = number_slots(unnamed, "transaction_id", last_sale)
+        store.append(TRADES, in_table_shape(numbered, TRADES), clustered=True)
+    else:
+        numbered = number_rows(unnamed, CHRONOLOGICAL, "transaction_id", last_sale, sales.size)
+        store.append(TRADES, in_table_shape(numbered, TRADES))
 
 
 def append_sales(cleaned: Batch, store: Store, output_dir: str) -> None:
