@@ -23,6 +23,7 @@ from tokentrail.reports import dashboard
 from tokentrail.schemas import SERVING_TABLES, STAR_TABLES
 from tokentrail.session import ONE_TASK_SETTING
 from tokentrail.sources.raw_csv import LandingFolder
+from tokentrail.sources.tables import import_tables, in_table_shape
 
 SALES = 4000
 
@@ -156,3 +157,29 @@ def test_a_crowded_second_is_not_left_to_one_range(spark):
 def test_whole_sales_are_compared_numbered_and_written_in_one_shuffle(spark, raw, bytes_per_sale):
     store = new_store(spark)
     assert bytes_per_sale(lambda: serving.backfill_serving(raw, store, store.folder)) < 600
+
+
+def test_history_is_indexed_without_a_shuffle(spark, raw, tmp_path):
+    landing = LandingFolder(spark, tmp_path / "raw")
+    landing.land(raw)
+    with measured(spark) as cost:
+        history = indexed_history(landing, tmp_path)
+    assert (history.count(), cost["shuffled"]) == (SALES, 0)
+
+
+@pytest.mark.parametrize(("month", "moved"), [("id DIV 400", False), ("id % 10", True)])
+def test_an_import_moves_only_sales_whose_months_are_scattered(spark, tmp_path, month, moved):
+    sales = spark.range(SALES, numPartitions=8).selectExpr(
+        *("id AS transaction_id", "'h' AS transaction_hash", "1 AS price"),
+        *(f"1 AS {name}_id" for name in ("action", "buyer", "market", "token")),
+        f"make_timestamp(2024, 1 + {month}, 1, 0, 0, 0) AS sold_at",
+    )
+    in_table_shape(sales, serving.TRADES).write.parquet(f"{tmp_path}/{serving.TRADES}.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "8")
+    store = new_store(session)
+    with measured(spark) as cost:
+        import_tables(store, tmp_path, [serving.TRADES])
+    stored = store.read(serving.TRADES)
+    assert stored.count() == SALES and len(stored.inputFiles()) < 20
+    assert (cost["shuffled"] >= SALES) == moved

@@ -20,5 +20,6 @@ def indexed_history(landing: LandingFolder, output_dir: str) -> DataFrame:
     written = table.folder.modified_times()
     landed = landing.folder.modified_times(FIRST_FILES)
     if wanted := [name for name in landed if landed[name] > written.get(f"file_name={name}", -1)]:
-        table.replace(ownership_events(landing.read_batches(wanted), "file_name"))
+        # A task reads whole files, so the table gets no more files than have landed.
+        table.replace(ownership_events(landing.read_batches(wanted), "file_name"), clustered=True)
     return table.read()

@@ -158,17 +158,20 @@ class Table:
         writer = spanned.sortWithinPartitions(SPAN, *self.order).write.partitionBy(SPAN)
         writer.mode("append").parquet(path, compression=PARQUET_CODEC)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[object] = (), clustered: bool = False
+    ) -> None:
         """Replace what `replace` wrote before; of a partitioned table, the partitions in `rows`.
 
-        The named `partitions` are replaced even if `rows` has nothing for them.
+        The named `partitions` are replaced even if `rows` has nothing for them. Rows that are
+        `clustered` by partition already are written without a shuffle.
         """
         if self.partition_by is None:
             self.write_parts({"current": rows})
             return
         with self.folder.publishing() as staging:
             # Rebalancing gives few files per partition and splits a large one over many tasks.
-            balanced = rows.hint("rebalance", self.partition_by)
+            balanced = rows if clustered else rows.hint("rebalance", self.partition_by)
             writer = balanced.write.partitionBy(self.partition_by)
             writer.mode("append").parquet(staging, compression=PARQUET_CODEC)
             for value in partitions:
@@ -298,11 +301,26 @@ class ParquetStore:
         self.table(name).compact([id_column(name)])
 
 
+def _is_clustered(scanned: DataFrame, span: str) -> bool:
+    """Whether writing the rows from the tasks that read them would give few files per span."""
+    tasks = scanned.rdd.getNumPartitions()
+    if tasks <= 1:
+        return True
+    files = scanned.select(F.spark_partition_id(), F.expr(span).alias(SPAN)).distinct()
+    file_count, span_count = files.agg(F.count("*"), F.count_distinct(SPAN)).first()
+    return file_count <= 2 * (tasks + span_count)
+
+
 def import_tables(store: Store, folder: str, names: Iterable[str]) -> None:
     """Fill those of the store's named tables that are still empty from the ones in `folder`."""
 
     def copy(name: str) -> None:
-        if store.is_empty(name):
-            store.append(name, read_table(store.spark, folder, name))
+        if not store.is_empty(name):
+            return
+        rows = read_table(store.spark, folder, name)
+        if name in SPANS and _is_clustered(rows, SPANS[name]):
+            store.append(name, rows, clustered=True)
+        else:
+            store.append(name, rows)
 
     run_together(store.spark, [partial(copy, name) for name in names])
