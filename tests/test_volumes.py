@@ -183,3 +183,12 @@ def test_an_import_moves_only_sales_whose_months_are_scattered(spark, tmp_path,
     stored = store.read(serving.TRADES)
     assert stored.count() == SALES and len(stored.inputFiles()) < 20
     assert (cost["shuffled"] >= SALES) == moved
+
+
+def test_refreshing_the_extracts(spark, loaded, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    with measured(spark) as cost:
+        manifest = dashboard.refresh_extracts(loaded.read, tmp_path).collect()
+    assert [row.fact_count for row in manifest] == [SALES] * 3
+    written = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert (cost["shuffled_bytes"] + written) / SALES < 80

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokentrail.functions.times import month_of
 from tokentrail.operators.dimensions import STAR_ACTIONS, STAR_MARKETS, STAR_TIMES, Reader, decode
 from tokentrail.operators.joins import union_all
-from tokentrail.session import materialize, run_together
+from tokentrail.session import PARQUET_CODEC, run_together, stage
 from tokentrail.sources.folders import Folder
 
 CUBE = ("sale_month", "market_name", "action_name")
@@ -17,7 +17,8 @@ CUBE = ("sale_month", "market_name", "action_name")
 
 def _dated_facts(read: Reader) -> DataFrame:
     """Facts with their time, market and action. Wallets stay ids: facts use one id per address."""
-    facts = decode(read("transactions_fact"), (STAR_MARKETS, STAR_ACTIONS, STAR_TIMES), read)
+    # The few names are joined last, so that they stay out of the shuffle by time.
+    facts = decode(read("transactions_fact"), (STAR_TIMES, STAR_MARKETS, STAR_ACTIONS), read)
     return facts.select(
         F.to_date("sold_at").alias("sale_day"),
         month_of("sold_at").alias("sale_month"),
@@ -84,7 +85,7 @@ def refresh_extracts(read: Reader, folder: str) -> DataFrame:
     Each extract covers every fact exactly once, so the manifest's `fact_count` and `total_volume`
     agree across its rows.
     """
-    facts = materialize(_dated_facts(read))
+    facts = stage(_dated_facts(read).drop("seller_id"))
     price_range = [F.min("price").alias("floor_price"), F.max("price").alias("highest_price")]
     buyers = F.count_distinct("buyer_id").alias("buyer_count")
     extracts = {
@@ -99,10 +100,11 @@ def refresh_extracts(read: Reader, folder: str) -> DataFrame:
     }
     spark = facts.sparkSession
     with Folder(spark, folder).publishing() as staging:
-        run_together(
-            spark,
-            [partial(rows.write.parquet, f"{staging}/{name}") for name, rows in extracts.items()],
+        writes = (
+            partial(rows.write.parquet, f"{staging}/{name}", compression=PARQUET_CODEC)
+            for name, rows in extracts.items()
         )
+        run_together(spark, writes)
     return union_all(
         spark.read.schema(rows.schema)
         .parquet(f"{folder}/{name}")
