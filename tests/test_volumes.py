@@ -14,6 +14,7 @@ from tests.builders import at, batch, frame, raw_row
 from tests.comparing import rows_of
 from tests.test_costs import measured
 from tokentrail.operators.batches import stage_batch
+from tokentrail.operators.constraints import audit_serving
 from tokentrail.operators.time_ranges import suits_time_ranges
 from tokentrail.plans import maintenance, serving, warehouse
 from tokentrail.plans.history import indexed_history
@@ -192,3 +193,7 @@ def test_refreshing_the_extracts(spark, loaded, settings, tmp_path):
     assert [row.fact_count for row in manifest] == [SALES] * 3
     written = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
     assert (cost["shuffled_bytes"] + written) / SALES < 80
+
+
+def test_auditing_the_serving_store(loaded, bytes_per_sale):
+    assert bytes_per_sale(lambda: audit_serving(loaded.read).collect()) < 100

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tokentrail.functions.compact import pack_hashes
 from tokentrail.operators.dimensions import DIMENSIONS, LOOKUPS, Dimension, Reader
 from tokentrail.operators.joins import union_all
 from tokentrail.schemas import FACT_ID_KEY, IDENTIFIER_LIMIT, NAME_LIMIT
@@ -111,7 +112,7 @@ def audit_serving(read: Reader) -> DataFrame:
     counts = [
         count_broken(trades, rules),
         count_repeats(trades, ["transaction_id"], "id_repeated"),
-        count_repeats(trades, STORED_SALE_KEY, "sale_repeated"),
+        count_repeats(pack_hashes(trades), STORED_SALE_KEY, "sale_repeated"),
         *_foreign_keys(trades, LOOKUPS, read),
     ]
     lookups = (audit_dimension(lookup, read) for lookup in LOOKUPS)
