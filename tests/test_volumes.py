@@ -15,9 +15,11 @@ from tests.comparing import rows_of
 from tests.test_costs import measured
 from tokentrail.operators.batches import stage_batch
 from tokentrail.operators.constraints import audit_serving
+from tokentrail.operators.dimensions import STAR_ADDRESSES
 from tokentrail.operators.time_ranges import suits_time_ranges
 from tokentrail.plans import maintenance, serving, warehouse
 from tokentrail.plans.history import indexed_history
+from tokentrail.plans.members import extend
 from tokentrail.plans.sandbox import build_star, load_both, new_store
 from tokentrail.quality.stores import reconcile_stores
 from tokentrail.reports import dashboard
@@ -197,3 +199,13 @@ def test_refreshing_the_extracts(spark, loaded, settings, tmp_path):
 
 def test_auditing_the_serving_store(loaded, bytes_per_sale):
     assert bytes_per_sale(lambda: audit_serving(loaded.read).collect()) < 100
+
+
+def test_new_members_with_one_spelling_each_are_not_regrouped(spark):
+    sales = spark.range(SALES).selectExpr("string(id) AS buyer", "string(id) AS seller")
+    star = new_store(spark)
+    with measured(spark) as cost:
+        extend(star, [STAR_ADDRESSES], sales)
+    added = sorted(rows_of(star.read(STAR_ADDRESSES.table)))
+    assert added == [*enumerate(sorted(map(str, range(SALES))), 1)]
+    assert cost["shuffled"] < 3.5 * SALES

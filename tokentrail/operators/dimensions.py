@@ -99,8 +99,9 @@ def _same_member() -> WindowSpec:
 def match_members(sales: DataFrame, dimensions: Sequence[Dimension], read: Reader) -> DataFrame:
     """The `members_in` the sales, each with its lowest stored `member_id` or else null.
 
-    `spelling` is the member's smallest one. The stored tables are filtered by the sales' members
-    where they are read, and the times also by the sales' months, so the rest is never shuffled.
+    `smallest` marks each member's smallest spelling. The stored tables are filtered by the sales'
+    members where they are read, and the times also by the sales' months, so the rest is never
+    shuffled.
     """
     time = F.when(STAR_TIMES.owns_row(), F.col("member")).try_cast("timestamp")
     used = stage_batch(members_in(sales, dimensions), months=months_of(time))
@@ -118,15 +119,15 @@ def match_members(sales: DataFrame, dimensions: Sequence[Dimension], read: Reade
         known.join(members, ["dimension", "key"], "left_semi")
         .unionByName(members, allowMissingColumns=True)
         .withColumn("lowest", F.min("member_id").over(_same_member()))
-        .withColumn("spelling", F.min("member").over(_same_member()))
+        .withColumn("smallest", F.col("member") == F.min("member").over(_same_member()))
         .where(F.isnull("member_id"))
-        .select("dimension", "member", F.col("lowest").alias("member_id"), "spelling")
+        .select("dimension", "member", F.col("lowest").alias("member_id"), "smallest")
     )
 
 
 def absent_members(matched: DataFrame) -> DataFrame:
     """(`dimension`, `member`) for each unmatched member, in its smallest spelling."""
-    absent = matched.where(F.isnull("member_id") & (F.col("member") == F.col("spelling")))
+    absent = matched.where(F.isnull("member_id") & F.col("smallest"))
     return absent.select("dimension", "member")
 
 

@@ -41,12 +41,12 @@ class Assignment:
     last_stored: int
     new_count: int
 
-    def added(self) -> DataFrame:
-        """(`member_id`, `member`) for each new id, in its smallest spelling."""
+    def added(self, loose: bool) -> DataFrame:
+        """(`member_id`, `member`) for each new id; a `loose` member in its smallest spelling."""
         new = self.ids.where(F.col("member_id") > self.last_stored)
         if fits_one_task(new, self.new_count):
             new = new.coalesce(1)
-        return new.groupBy("member_id").agg(F.min("member").alias("member"))
+        return new.groupBy("member_id").agg(F.min("member").alias("member")) if loose else new
 
 
 Assignments = dict[Dimension, Assignment]
@@ -74,7 +74,7 @@ def assign_ids(
     New ids follow the highest stored one, or for each dimension the id in `after`.
     """
     spark = store.spark
-    is_new = F.isnull("member_id") & (F.col("member") == F.col("spelling"))
+    is_new = F.isnull("member_id") & F.col("smallest")
     counts = {each.label: F.count_if(each.owns_row() & is_new) for each in dimensions}
     matched, after = run_together(
         spark,
@@ -86,7 +86,7 @@ def assign_ids(
     last = {each.label: highest for each, highest in zip(dimensions, after, strict=True)}
     new = dict(sorted(matched.measures.items()))
 
-    ids = matched.rows.drop("spelling")
+    ids = matched.rows.drop("smallest")
     if any(new.values()):
         # The new members are numbered in one sequence, table after table.
         shifts = zip(new, accumulate(new.values(), initial=0), strict=False)
@@ -124,7 +124,7 @@ def extend(
 ) -> Assignments:
     """`assign_ids`, and append the new members to their tables."""
     assignments = assign_ids(store, dimensions, sales, after)
-    added = {dimension: each.added() for dimension, each in assignments.items() if each.new_count}
+    added = {of: each.added(of.loose) for of, each in assignments.items() if each.new_count}
     append_members(store, added)
     return assignments
 
