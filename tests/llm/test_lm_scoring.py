@@ -2,10 +2,12 @@ import math
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING, awkward_rows, documents, prose, records, words_of
@@ -183,3 +185,21 @@ def test_empty_tables(spark):
     empty = documents(spark, [])
     assert not score_rows(empty, empty)
     assert_base_scores(score_rows(documents(spark, [(1, "some words"), (2, None)]), empty), [])
+
+
+def test_answers_are_added_up_without_reading_the_texts_again(mixer, monkeypatch):
+    texts = [*PHRASES, "", "supercalifragilisticexpialidocious " * 3]
+    expected = bits(mixer, *texts)
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    batch = pa.record_batch({"row": range(len(texts)), "text": texts})
+    asked = context_mixing._rows(context_mixing._requests([batch], mixer.shards))
+    parcels = context_mixing._parcels(sorted([*asked, *map(tuple, mixer.counts.collect())]))
+
+    monkeypatch.delattr("tokentrail.llm.situations._read")
+    (costs,) = context_mixing._text_costs(mixer.predictor.answer([parcels]))
+    assert costs.sort_by("row")["bits"].to_pylist() == expected
+
+
+def test_thousands_of_tiny_texts_keep_their_own_scores(mixer):
+    texts = ["", "k", "lo mi"]
+    assert bits(mixer, *texts * 3300) == bits(mixer, *texts) * 3300

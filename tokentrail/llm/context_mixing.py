@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, count, groupby
 from operator import itemgetter
 
@@ -25,21 +26,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokentrail.llm.arrays import Batches, Words, offsets_of, ranges, run_sums, text_chunks
+from tokentrail.llm.arrays import Batches, Words, offsets_of, ranges, run_offsets, text_chunks
 from tokentrail.llm.boosting import logistic
 from tokentrail.llm.runtime import map_batches, store
 from tokentrail.llm.situations import (
     CONTEXTS,
     MERGING_SITUATIONS,
     ORDERS,
+    TAG_BITS,
     byte_stream,
+    census,
     contexts_of,
     deal,
     expand,
     gather,
     places_of,
     scatter,
-    situations_in,
     squeeze,
     symbols_of,
     tally,
@@ -51,7 +53,7 @@ NODES = 256
 # There is a shard for every so many bytes of training text.
 SHARD_BYTES, FEWEST_SHARDS = 1 << 22, 16
 PARCELS = "shard long, block long, content binary"
-# What stands for the block in a parcel of counts, and for the shard in a parcel of text.
+# What stands for the block in a parcel of counts, and for the shard in a block's own parcel.
 COUNTS = TEXT = -1
 
 # A gate is the decision's depth in its byte, the byte's place in its word, and how many contexts
@@ -99,8 +101,17 @@ class ByteCode:
         """For each decision of each byte: the byte's index, the depth and the branch taken."""
         lengths = self.lengths[symbols].astype(np.intp)
         owners = np.arange(len(symbols)).repeat(lengths)
-        depths = ranges(np.zeros_like(lengths), lengths)
-        return owners, depths, self.branches[symbols.take(owners), depths]
+        depths = np.arange(len(owners)) - offsets_of(lengths).take(owners)
+        firsts = symbols.astype(np.intp) * self.branches.shape[1]
+        return owners, depths, self.branches.take(firsts.take(owners) + depths)
+
+    @cached_property
+    def paths(self) -> np.ndarray:
+        """For each byte, a bit for every node that decides on it."""
+        owners, _, branches = self.decisions(np.arange(len(self.lengths)))
+        passed = np.zeros((len(self.lengths), NODES), bool)
+        passed[owners, branches >> 1] = True
+        return np.packbits(passed, axis=1, bitorder="little").view("<u8")
 
 
 def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -109,24 +120,39 @@ def _find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(known.take(at, mode="clip") == wanted, at, len(known)) if len(known) else at
 
 
+def _rows_of(present: np.ndarray, before: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Each cell's number among those whose bit is `present`, from 1; 0 if it is not."""
+    words = cells >> 6
+    through = present.take(words) << (~cells & 63).view(np.uint64)
+    return (before.take(words) + np.bitwise_count(through)) & through.view(np.int64) >> 63
+
+
 @dataclass(frozen=True)
 class Counts:
-    """The zeros and ones of each cell, which is a node in a context; the last row is for unseen."""
+    """The zeros and ones of each cell, which is a node in a context; the first row is for unseen.
+
+    `present` has a bit for every possible cell, and `before` counts those set in earlier words.
+    """
 
     contexts: np.ndarray
-    cells: np.ndarray
+    present: np.ndarray
+    before: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def of(cls, code: ByteCode, keys: np.ndarray, symbols: np.ndarray, amounts: np.ndarray):
         contexts, numbers = np.unique(keys, return_inverse=True)
         pairs, numbers = np.unique(numbers << 8 | symbols, return_inverse=True)
+        present = np.zeros((len(contexts) + 1, NODES // 64), np.uint64)
+        paths = code.paths.take(pairs & 255, axis=0)
+        np.bitwise_or.reduceat(paths, run_offsets(pairs >> 8)[:-1], out=present[:-1])
+        before = offsets_of(np.bitwise_count(present)).astype(np.uint32)
+
         owners, _, branches = code.decisions(pairs & 255)
         amounts = np.bincount(numbers, amounts).take(owners)
-        cells = (pairs >> 8).take(owners) * NODES + (branches >> 1)
-        cells, numbers = np.unique(cells, return_inverse=True)
-        counts = np.bincount(2 * numbers + (branches & 1), amounts, 2 * len(cells) + 2)
-        return cls(contexts, cells, counts.reshape(-1, 2))
+        rows = _rows_of(present, before, ((pairs >> 8) * NODES).take(owners) + (branches >> 1))
+        counts = np.bincount(2 * rows + (branches & 1), amounts, 2 * int(before[-1]) + 2)
+        return cls(contexts, present, before, counts.reshape(-1, 2))
 
     @classmethod
     def of_shard(cls, code: ByteCode, tallied: np.ndarray) -> Counts:
@@ -134,22 +160,33 @@ class Counts:
         owners = np.nonzero(~short)[1]
         return cls.of(code, keys[~short], symbols_of(tallied)[owners], tallied[2, owners])
 
-    def at(self, keys: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        cells = _find(self.contexts, keys).take(owners) * NODES + nodes
-        return self.counts.take(_find(self.cells, cells), axis=0)
+    @cached_property
+    def opinions(self) -> np.ndarray:
+        return _opinions(self.counts)
+
+    def rows(self, keys: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        cells = (_find(self.contexts, keys) * NODES).take(owners) + nodes
+        return _rows_of(self.present, self.before, cells)
 
 
-def _evidence(code: ByteCode, short: Counts, long: Counts, situations: np.ndarray) -> Iterator:
-    """The decisions of a few situations at a time: counts by context, depths, places, branches."""
+def _evidence(
+    code: ByteCode, short: Counts, long: Counts, situations: np.ndarray, frozen: bool = False
+) -> Iterator:
+    """The decisions of a few situations at a time: counts by context, depths, places, branches.
+
+    A `frozen` model gets the counts' opinions instead, which are worked out once per cell.
+    """
+    tables = [(table, table.opinions if frozen else table.counts) for table in (short, long)]
     for start in range(0, situations.shape[1], MIXING_SITUATIONS):
         some = situations[:, start : start + MIXING_SITUATIONS]
         owners, depths, branches = code.decisions(symbols_of(some))
-        counts = np.zeros((CONTEXTS, len(owners), 2))
-        for row, keys, are_short in zip(counts, *contexts_of(some), strict=True):
-            for table, needed in ((short, are_short), (long, ~are_short)):
+        shape, nodes = (CONTEXTS, len(owners)), branches >> 1
+        found = np.zeros(shape, np.int8) if frozen else np.zeros((*shape, 2))
+        for row, keys, are_short in zip(found, *contexts_of(some), strict=True):
+            for (table, values), needed in zip(tables, (are_short, ~are_short), strict=True):
                 if needed.any():
-                    row += table.at(keys, owners, branches >> 1)
-        yield counts, depths, np.minimum(places_of(some), GATE_PLACES - 1).take(owners), branches
+                    row += values.take(table.rows(keys, owners, nodes), axis=0)
+        yield found, depths, np.minimum(places_of(some), GATE_PLACES - 1).take(owners), branches
 
 
 def _opinions(counts: np.ndarray) -> np.ndarray:
@@ -179,36 +216,79 @@ def _rows(batches: Batches) -> Iterator[tuple]:
         yield from zip(*batch.to_pydict().values(), strict=True)
 
 
-def _requests(batches: Batches, shards: int) -> Batches:
-    """For each block of text, a parcel with the block itself and one for each shard it needs."""
-    blocks = count(TaskContext.get().partitionId() << 32)
+def _bundle(*arrays: np.ndarray) -> bytes:
+    return b"".join(len(part).to_bytes(8) + part for part in map(squeeze, arrays))
+
+
+def _unbundle(content: bytes, *types: type) -> Iterator[np.ndarray]:
+    for dtype in types:
+        cut = 8 + int.from_bytes(content[:8])
+        yield expand(content[8:cut], dtype)
+        content = content[cut:]
+
+
+def _as_steps(tags: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ascending tags as a byte per step, and the steps that are too long for one."""
+    steps, firsts = np.diff(tags, prepend=np.uint16(0)), offsets_of(amounts)[:-1]
+    steps[firsts] = tags.take(firsts)
+    return np.minimum(steps, 255).astype(np.uint8), steps.take(np.flatnonzero(steps >= 255))
+
+
+def _as_tags(short: np.ndarray, long: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    steps, firsts = short.astype(np.uint16), offsets_of(amounts)[:-1]
+    steps[np.flatnonzero(short == 255)] = long
+    reached = steps.cumsum(dtype=np.uint16)
+    return reached - (reached.take(firsts) - steps.take(firsts)).repeat(amounts)
+
+
+def _groups(batches: Batches) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Row numbers and their texts, never more than a tag can tell apart."""
     for batch in batches:
-        rows = batch["row"].to_numpy()
-        for texts in text_chunks(batch["text"], GROUP_BYTES):
-            stream, offsets = byte_stream(Words.of(texts))
-            for number, stretch in enumerate(windows(stream, BLOCK_BYTES)):
-                block, distinct = next(blocks), gather(situations_in(stretch))[0]
-                sizes = np.diff((offsets - number * BLOCK_BYTES).clip(0, BLOCK_BYTES))
-                layout = squeeze(np.array([rows[: len(texts)], sizes])[:, sizes > 0])
-                yield _parcels([(TEXT, block, len(layout).to_bytes(8) + layout + squeeze(stretch))])
-                yield _parcels(
-                    (shard, block, squeeze(distinct.take(chosen, axis=1)))
-                    for shard, chosen in deal(distinct, shards)
-                )
-            rows = rows[len(texts) :]
+        for start in range(0, len(batch), 1 << TAG_BITS):
+            some = batch.slice(start, 1 << TAG_BITS)
+            rows = some["row"].to_numpy()
+            for texts in text_chunks(some["text"], GROUP_BYTES):
+                yield rows[: len(texts)], texts
+                rows = rows[len(texts) :]
+
 
+def _requests(batches: Batches, shards: int) -> Batches:
+    """For each block of text, a parcel for each shard it needs and one of its own.
 
-def _text_costs(batches: Batches, shards: int) -> Batches:
+    That one says which texts each answer will count for, so they need not be read again.
+    """
+    blocks = count(TaskContext.get().partitionId() << 32)
+    for rows, texts in _groups(batches):
+        stream, offsets = byte_stream(Words.of(texts))
+        for number, stretch in enumerate(windows(stream, BLOCK_BYTES)):
+            sizes = np.diff((offsets - number * BLOCK_BYTES).clip(0, BLOCK_BYTES))
+            # Long texts get neighbouring tags, which keeps most steps between tags short.
+            ranking = (-sizes).argsort(kind="stable")
+            tags = scatter(np.arange(len(sizes), dtype=np.uint16), ranking).repeat(sizes)
+            distinct, amounts, tags = census(stretch, tags)
+            block, dealt = next(blocks), dict(deal(distinct, shards))
+            asked = np.diff(np.concatenate([*dealt.values()]), prepend=0).astype(np.int32)
+            layout = np.array([rows, sizes]).take(ranking, axis=1)
+            own = _bundle(layout, asked, amounts.astype(np.int32), *_as_steps(tags, amounts))
+            yield _parcels([(TEXT, block, own)])
+            yield _parcels(
+                (shard, block, squeeze(distinct.take(chosen, axis=1)))
+                for shard, chosen in dealt.items()
+            )
+
+
+def _text_costs(batches: Batches) -> Batches:
     """Add up the shards' answers by text. Each block's own parcel comes before its answers."""
     for _, parcels in groupby(_rows(batches), itemgetter(1)):
-        text, *answers = map(itemgetter(2), parcels)
-        cut = 8 + int.from_bytes(text[:8])
-        rows, sizes = expand(text[8:cut], np.int64).reshape(2, -1)
-        distinct, order, bounds = gather(situations_in(expand(text[cut:], np.uint8)))
-        asked = np.concatenate([chosen for _, chosen in deal(distinct, shards)])
-        costs = scatter(np.concatenate([expand(part, np.float32) for part in answers]), asked)
-        bits = run_sums(scatter(costs.repeat(np.diff(bounds)), order), offsets_of(sizes))
-        yield pa.record_batch({"row": rows, "bits": bits, "bytes": sizes})
+        own, *answers = map(itemgetter(2), parcels)
+        types = np.int64, np.int32, np.int32, np.uint8, np.uint16
+        layout, asked, amounts, *steps = _unbundle(own, *types)
+        rows, sizes = layout.reshape(2, -1)
+        costs = np.concatenate([expand(part, np.float32) for part in answers], dtype=float)
+        costs = scatter(costs, asked.cumsum()).repeat(amounts)
+        bits = np.zeros(len(rows))
+        np.add.at(bits, _as_tags(*steps, amounts), costs)
+        yield pa.record_batch({"row": rows, "bits": bits, "bytes": sizes}).filter(sizes > 0)
 
 
 @dataclass(frozen=True)
@@ -224,10 +304,11 @@ class Predictor:
         """What each situation's byte costs; equal ones are mixed once."""
         (distinct, order, bounds), spent = gather(situations), []
         ascending = distinct[0].argsort()
-        evidence = _evidence(self.code, self.short, long, distinct.take(ascending, axis=1))
-        for counts, depths, places, branches in evidence:
-            _, mixed = _mix(self.weights, _opinions(counts).T.copy(), depths, places)
-            costs = self.costs[branches, mixed.astype(np.intp)]
+        distinct = distinct.take(ascending, axis=1)
+        evidence = _evidence(self.code, self.short, long, distinct, frozen=True)
+        for opinions, depths, places, branches in evidence:
+            _, mixed = _mix(self.weights, np.stack(opinions, axis=1), depths, places)
+            costs = self.costs.take(branches * self.costs.shape[1] + mixed.astype(np.intp))
             spent.append(np.add.reduceat(costs, np.flatnonzero(depths == 0)))
         return scatter(scatter(np.concatenate(spent), ascending).repeat(np.diff(bounds)), order)
 
@@ -276,7 +357,7 @@ class ContextMixer:
         answers = map_batches(dealt, lambda batches: shared.value.answer(batches), PARCELS)
         costs = map_batches(
             answers.repartition("block").sortWithinPartitions("block", "shard"),
-            lambda batches: _text_costs(batches, shards),
+            _text_costs,
             "row long, bits double, bytes long",
         )
         return costs.groupBy("row").agg(*(F.sum(name).alias(name) for name in ("bits", "bytes")))
@@ -298,10 +379,12 @@ class _Adaptive:
 
 def _refine(knots: np.ndarray, nodes: np.ndarray, mixed: np.ndarray):
     """The probability of a 1 after each node's map, the two knots involved and their shares."""
-    knot, upper = np.divmod(mixed / LOGIT_STEPS, 1)
+    units = mixed / LOGIT_STEPS
+    knot = np.floor(units)
+    upper = units - knot
     lower = nodes * knots.shape[1] + knot.astype(np.intp)
     involved, shares = np.stack([lower, lower + 1]), np.stack([1 - upper, upper])
-    logits = mixed / LOGIT_STEPS - LOGIT_LIMIT + (knots.take(involved) * shares).sum(axis=0)
+    logits = units - LOGIT_LIMIT + (knots.take(involved) * shares).sum(axis=0)
     return logistic(logits.astype(float)), involved, shares
 
 
@@ -313,7 +396,7 @@ def _learn_online(code: ByteCode, short: Counts, tallied: np.ndarray) -> pa.Reco
     parts = []
     for counts, *facts, branches in _evidence(code, short, Counts.of_shard(code, tallied), tallied):
         counts -= np.eye(2).take(branches & 1, axis=0)
-        parts.append((_opinions(counts).T.copy(), *facts, branches))
+        parts.append((np.stack(_opinions(counts), axis=1), *facts, branches))
     decisions = [*map(np.concatenate, zip(*parts, strict=True))]
     lengths = code.lengths[symbols_of(tallied)].astype(np.intp)
     starts, amounts = offsets_of(lengths), tallied[2].astype(np.int64)
@@ -373,8 +456,8 @@ def _count_situations(texts: DataFrame, shards: int) -> DataFrame:
     def observe(batches: Batches) -> Batches:
         for chunk in chain.from_iterable(text_chunks(b["text"], GROUP_BYTES) for b in batches):
             for stretch in windows(byte_stream(Words.of(chunk))[0], BLOCK_BYTES):
-                distinct, _, bounds = gather(situations_in(stretch))
-                seen = np.vstack([distinct, np.diff(bounds).astype(np.uint64)])
+                distinct, amounts, _ = census(stretch)
+                seen = np.vstack([distinct, amounts.view(np.uint64)])
                 yield _parcels(
                     (shard, COUNTS, squeeze(seen.take(chosen, axis=1)))
                     for shard, chosen in deal(distinct, shards)

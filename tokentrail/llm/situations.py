@@ -5,13 +5,14 @@ and the byte that follows; the second holds the word's earlier bytes. Situations
 shards by their last three bytes, so one shard sees every use of a context of at least that length.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tokentrail.llm.arrays import SPACE, Words, run_offsets, run_sums, scramble
+from tokentrail.llm.arrays import SPACE, Words, offsets_of, ranges, run_offsets, run_sums, scramble
 
 # The contexts are the last so many bytes, and the word so far.
 ORDERS = (2, 4, 6)
@@ -27,6 +28,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 # So many bytes are read, and about so many situations of a shard are merged, at a time.
 READING_BYTES, MERGING_SITUATIONS = 1 << 15, 1 << 21
+# Beside a situation early in its word, less its last byte, an integer has so many bits to spare.
+TAG_BITS = 13
 
 
 def byte_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -116,17 +119,72 @@ def scatter(values: np.ndarray, order: np.ndarray) -> np.ndarray:
     return restored
 
 
+def _early_runs(last: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys.sort()
+    tags = keys.astype(np.uint16) & (1 << TAG_BITS) - 1
+    keys >>= TAG_BITS
+    bounds = run_offsets(keys)
+    keys = keys.take(bounds[:-1])
+    distinct = np.zeros((2, len(keys)), np.uint64)
+    distinct[0] = keys >> 11 << 16 | keys & 0x7FF | last << 56
+    return distinct, np.diff(bounds), tags
+
+
+def _late_runs(tagged: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    distinct, order, bounds = gather(tagged)
+    ascending = distinct[0].argsort()
+    # Ties keep their order on any processor, so that a repeated task gives the same runs.
+    ties = run_offsets(distinct[0].take(ascending))
+    ascending = np.sort(ties[:-1].repeat(np.diff(ties)) << 32 | ascending) & (1 << 32) - 1
+    amounts = np.diff(bounds).take(ascending)
+    tags = tagged[2].astype(np.uint16).take(order).take(ranges(bounds.take(ascending), amounts))
+    return distinct.take(ascending, axis=1), amounts, tags
+
+
+def _by_last_byte(window: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
+    """The `chosen` places sorted by the byte before them, and which of them follow each byte."""
+    last = window[HISTORY - 1 :].take(chosen)
+    sizes = np.bincount(last)
+    offsets = offsets_of(sizes).tolist()
+    piles = {byte: slice(*offsets[byte : byte + 2]) for byte in np.flatnonzero(sizes).tolist()}
+    return chosen.take(last.argsort(kind="stable")), piles
+
+
+def census(stretch: np.ndarray, tags: np.ndarray | None = None) -> list[np.ndarray]:
+    """A stretch's situations in runs: one of each run, the runs' sizes, and their bytes' `tags`.
+
+    Situations are piled by their last byte, which keeps the work within the processor's cache.
+    Most are at most six bytes into their word; with its tag, such a one is sorted as one integer.
+    """
+    early, late = defaultdict(list), defaultdict(list)
+    tags = np.zeros(len(stretch), np.uint16) if tags is None else tags
+    for number, window in enumerate(windows(stretch, READING_BYTES)):
+        found, own_tags = _read(window), tags[number * READING_BYTES :]
+        is_late = places_of(found) > 6
+        chosen, piles = _by_last_byte(window, np.flatnonzero(~is_late))
+        recent = found[0].take(chosen)
+        keys = recent >> 16 << 24 | (recent & 0x7FF) << TAG_BITS | own_tags.take(chosen)
+        for last, pile in piles.items():
+            early[last].append(keys[pile])
+        chosen, piles = _by_last_byte(window, np.flatnonzero(is_late))
+        tagged = np.vstack([found.take(chosen, axis=1), own_tags.take(chosen)])
+        for last, pile in piles.items():
+            late[last].append(tagged[:, pile])
+    runs = [_early_runs(last, np.concatenate(early.pop(last))) for last in sorted(early)]
+    runs += [_late_runs(np.concatenate(late.pop(last), axis=1)) for last in sorted(late)]
+    return [np.hstack(parts) for parts in zip(*runs, strict=True)]
+
+
 def deal(situations: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that gets situations, with their indices in an order that compresses well."""
-    order = situations[0].argsort()
-    # Ties keep their order on any processor, so that another task can repeat the deal.
-    bounds = run_offsets(situations[0].take(order))
-    order = np.sort(bounds[:-1].repeat(np.diff(bounds)) << 32 | order) & (1 << 32) - 1
-    owners = scramble(situations[0].take(order) >> 64 - 8 * DEALING_BYTES) % shards
-    by_owner = owners.astype(np.min_scalar_type(shards)).argsort(kind="stable")
-    order, owners = order.take(by_owner), owners.take(by_owner)
+    """Each shard that gets situations, with their indices; fastest in the order of a `census`."""
+    endings = situations[0] >> 64 - 8 * DEALING_BYTES
+    bounds = run_offsets(endings)
+    owners = scramble(endings.take(bounds[:-1])) % shards
+    by_owner = owners.argsort(kind="stable")
+    owners, sizes = owners.take(by_owner), np.diff(bounds).take(by_owner)
+    order, offsets = ranges(bounds.take(by_owner), sizes), offsets_of(sizes)
     for start, end in pairwise(run_offsets(owners).tolist()):
-        yield int(owners[start]), order[start:end]
+        yield int(owners[start]), order[offsets[start] : offsets[end]]
 
 
 def tally(parts: Iterable[np.ndarray]) -> np.ndarray:
