@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING, awkward_rows, documents, prose, records, words_of
+from tests.test_costs import measured
 from tokentrail.llm import context_mixing, queries
 from tokentrail.llm.arrays import Words
 from tokentrail.llm.context_mixing import BLOCK_BYTES, ByteCode, Counts, _evidence, train_mixer
@@ -203,3 +204,36 @@ def test_answers_are_added_up_without_reading_the_texts_again(mixer, monkeypatch
 def test_thousands_of_tiny_texts_keep_their_own_scores(mixer):
     texts = ["", "k", "lo mi"]
     assert bits(mixer, *texts * 3300) == bits(mixer, *texts) * 3300
+
+
+def test_a_task_adds_up_its_blocks_before_it_shuffles_their_counts(spark, settings):
+    draw = random.Random(9)
+    docs = documents(spark, [(None, phrases(draw, 20)) for _ in range(200)])
+    texts = docs.select("text").coalesce(1).localCheckpoint()
+
+    def counted(texts_per_batch: int) -> tuple[list, int]:
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(texts_per_batch)})
+        with measured(spark) as cost:
+            counts = sorted(context_mixing._count_situations(texts, 4).collect())
+        return counts, cost["shuffled_bytes"]
+
+    (whole, least), (in_blocks, shuffled) = counted(200), counted(10)
+    assert in_blocks == whole
+    assert 0 < shuffled < 1.2 * least
+
+
+@pytest.mark.parametrize("heap_bytes", [1, 20_000, 1 << 25])
+def test_counts_stay_exact_wherever_blocks_and_heaps_end(monkeypatch, heap_bytes):
+    # Made up for the test: words of all lengths, one longer than a block, and very frequent ones.
+    draw = random.Random(10)
+    texts = ["".join(draw.choices([*"ab\0é \t", "xxxxxxx"], k=size % 40)) for size in range(200)]
+    texts += ["w" * 5000, *(f"n{times} " * times for times in (127, 128, 129, 255, 256, 257, 3000))]
+    expected = Counter(zip(*situations_in(byte_stream(Words.of(pa.array(texts)))[0]).tolist()))
+
+    monkeypatch.setattr(context_mixing, "BLOCK_BYTES", 1001)
+    monkeypatch.setattr("tokentrail.llm.situations.HEAP_BYTES", heap_bytes)
+    observed = context_mixing._rows(context_mixing._observe([pa.record_batch({"text": texts})], 50))
+    added = context_mixing._add_counts([context_mixing._parcels(sorted(observed))])
+    shards = [expand(content).reshape(3, -1) for *_, content in context_mixing._rows(added)]
+    found = sorted(zip(*np.hstack(shards).tolist()))
+    assert found == sorted((*situation, amount) for situation, amount in expected.items())

@@ -14,10 +14,10 @@ not depend on which texts a task happened to see before it.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, count, groupby
+from itertools import chain, count, groupby, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -37,11 +37,13 @@ from tokentrail.llm.situations import (
     byte_stream,
     census,
     contexts_of,
+    count_together,
     deal,
     expand,
     gather,
     places_of,
     scatter,
+    spell_out,
     squeeze,
     symbols_of,
     tally,
@@ -162,49 +164,76 @@ class Counts:
 
     @cached_property
     def opinions(self) -> np.ndarray:
-        return _opinions(self.counts)
+        return _opinions(*self.counts.T)
+
+    @cached_property
+    def opinions_of_others(self) -> np.ndarray:
+        """Each cell's opinion without one of its zeros, and without one of its ones."""
+        (zeros, ones), fewer = self.counts.T, np.maximum(self.counts.T - 1, 0)
+        return np.stack([_opinions(fewer[0], ones), _opinions(zeros, fewer[1])], axis=1)
 
     def rows(self, keys: np.ndarray, owners: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        cells = (_find(self.contexts, keys) * NODES).take(owners) + nodes
-        return _rows_of(self.present, self.before, cells)
+        bounds = run_offsets(keys)
+        firsts = (_find(self.contexts, keys.take(bounds[:-1])) * NODES).repeat(np.diff(bounds))
+        return _rows_of(self.present, self.before, firsts.take(owners) + nodes)
+
+    def counted(self, rows: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return self.counts.take(rows, axis=0)
+
+    def frozen(self, rows: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return self.opinions.take(rows)
+
+    def leaving_out(self, rows: np.ndarray, branches: np.ndarray) -> np.ndarray:
+        return self.opinions_of_others.take(2 * rows + (branches & 1))
 
 
 def _evidence(
-    code: ByteCode, short: Counts, long: Counts, situations: np.ndarray, frozen: bool = False
+    code: ByteCode,
+    short: Counts,
+    long: Counts,
+    situations: np.ndarray,
+    read: Callable[[Counts, np.ndarray, np.ndarray], np.ndarray] = Counts.counted,
 ) -> Iterator:
     """The decisions of a few situations at a time: counts by context, depths, places, branches.
 
-    A `frozen` model gets the counts' opinions instead, which are worked out once per cell.
+    `read` can fetch the counts' opinions instead, which are worked out once per cell.
     """
-    tables = [(table, table.opinions if frozen else table.counts) for table in (short, long)]
     for start in range(0, situations.shape[1], MIXING_SITUATIONS):
         some = situations[:, start : start + MIXING_SITUATIONS]
         owners, depths, branches = code.decisions(symbols_of(some))
-        shape, nodes = (CONTEXTS, len(owners)), branches >> 1
-        found = np.zeros(shape, np.int8) if frozen else np.zeros((*shape, 2))
-        for row, keys, are_short in zip(found, *contexts_of(some), strict=True):
-            for (table, values), needed in zip(tables, (are_short, ~are_short), strict=True):
-                if needed.any():
-                    row += values.take(table.rows(keys, owners, nodes), axis=0)
-        yield found, depths, np.minimum(places_of(some), GATE_PLACES - 1).take(owners), branches
-
-
-def _opinions(counts: np.ndarray) -> np.ndarray:
-    """The logit of a 1, in steps, from pairs of counts of zeros and ones."""
-    logits = np.log((counts[..., 1] + PRIOR_COUNT) / (counts[..., 0] + PRIOR_COUNT))
+        nodes = branches >> 1
+        found = [
+            sum(
+                read(table, table.rows(keys, owners, nodes), branches)
+                for table, needed in ((short, are_short), (long, ~are_short))
+                if needed.any()
+            )
+            for keys, are_short in zip(*contexts_of(some), strict=True)
+        ]
+        places = np.minimum(places_of(some), GATE_PLACES - 1)
+        yield np.array(found), depths, places.take(owners), branches
+
+
+def _opinions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The logit of a 1, in steps, from counts of zeros and ones."""
+    logits = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT))
     return np.rint(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT) * LOGIT_STEPS).astype(np.int8)
 
 
-def _mix(weights: np.ndarray, opinions: np.ndarray, depths: np.ndarray, places: np.ndarray):
-    """The gates, and the mixed logits in steps above the lowest. Contexts are the last axis."""
+def _gates(opinions: np.ndarray, depths: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The gate of each decision. Contexts are the last axis."""
     # A decision's four flags are the bytes of one integer.
     speaking = np.bitwise_count((opinions != 0).view(np.uint32))[..., 0]
     situations = np.minimum(depths, GATE_DEPTHS - 1).astype(np.uint8) * GATE_PLACES + places
-    gates = (situations * (CONTEXTS + 1) + speaking).astype(np.intp)
+    return situations * (CONTEXTS + 1) + speaking
+
+
+def _mix(weights: np.ndarray, opinions: np.ndarray, gates: np.ndarray) -> np.ndarray:
+    """The mixed logits in steps above the lowest. Contexts are the last axis."""
     terms = weights.take(gates, axis=0)
     terms *= opinions.astype(np.float32)
     mixed = terms @ np.ones(CONTEXTS, np.float32) + LOGIT_LIMIT * LOGIT_STEPS
-    return gates, mixed.clip(0.0, 2.0 * LOGIT_LIMIT * LOGIT_STEPS - 1, out=mixed)
+    return mixed.clip(0.0, 2.0 * LOGIT_LIMIT * LOGIT_STEPS - 1, out=mixed)
 
 
 def _parcels(rows: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:
@@ -305,9 +334,10 @@ class Predictor:
         (distinct, order, bounds), spent = gather(situations), []
         ascending = distinct[0].argsort()
         distinct = distinct.take(ascending, axis=1)
-        evidence = _evidence(self.code, self.short, long, distinct, frozen=True)
-        for opinions, depths, places, branches in evidence:
-            _, mixed = _mix(self.weights, np.stack(opinions, axis=1), depths, places)
+        evidence = _evidence(self.code, self.short, long, distinct, Counts.frozen)
+        for found, depths, places, branches in evidence:
+            opinions = np.stack(found, axis=1)
+            mixed = _mix(self.weights, opinions, _gates(opinions, depths, places))
             costs = self.costs.take(branches * self.costs.shape[1] + mixed.astype(np.intp))
             spent.append(np.add.reduceat(costs, np.flatnonzero(depths == 0)))
         return scatter(scatter(np.concatenate(spent), ascending).repeat(np.diff(bounds)), order)
@@ -393,16 +423,17 @@ def _learn_online(code: ByteCode, short: Counts, tallied: np.ndarray) -> pa.Reco
 
     The result has each parameter that was used: its value, and the number of decisions behind it.
     """
-    parts = []
-    for counts, *facts, branches in _evidence(code, short, Counts.of_shard(code, tallied), tallied):
-        counts -= np.eye(2).take(branches & 1, axis=0)
-        parts.append((np.stack(_opinions(counts), axis=1), *facts, branches))
+    parts, long = [], Counts.of_shard(code, tallied)
+    for found, *facts, branches in _evidence(code, short, long, tallied, Counts.leaving_out):
+        opinions = np.stack(found, axis=1)
+        parts.append((opinions, _gates(opinions, *facts), branches.astype(np.int16)))
     decisions = [*map(np.concatenate, zip(*parts, strict=True))]
     lengths = code.lengths[symbols_of(tallied)].astype(np.intp)
     starts, amounts = offsets_of(lengths), tallied[2].astype(np.int64)
 
     # A frequent situation is spread over many turns, each of which stands for part of its amount.
     turns = -(-amounts // max(amounts.sum() // (LEARNING_STEPS * LEARNING_SITUATIONS), 1))
+    portions = amounts / turns
     order = np.random.default_rng(0).permutation(np.arange(len(turns)).repeat(turns))
     steps = min(max(LEARNING_STEPS, len(order) // LEARNING_SITUATIONS), len(order))
 
@@ -410,14 +441,16 @@ def _learn_online(code: ByteCode, short: Counts, tallied: np.ndarray) -> pa.Reco
     knots = _Adaptive(np.zeros((NODES, KNOTS)))
     gate_uses, knot_uses = np.zeros(GATES), np.zeros(NODES * KNOTS)
     for chosen in np.array_split(order, steps):
-        at = ranges(starts[chosen], lengths[chosen])
-        inputs, depths, places, branches = (column.take(at, axis=0) for column in decisions)
-        bits, times = branches & 1, (amounts[chosen] / turns[chosen]).repeat(lengths[chosen])
-        gates, mixed = _mix(weights.values, inputs, depths, places)
+        sizes = lengths.take(chosen)
+        at, times = ranges(starts.take(chosen), sizes), portions.take(chosen).repeat(sizes)
+        inputs, gates, branches = (column.take(at, axis=0) for column in decisions)
+        bits, gates = (branches & 1).astype(float), gates.astype(np.intp)
+        mixed = _mix(weights.values, inputs, gates)
         refined, involved, shares = _refine(knots.values, branches >> 1, mixed)
 
         errors = times * (bits - logistic(mixed / LOGIT_STEPS - LOGIT_LIMIT)) / LOGIT_STEPS
-        weights.step(gates[:, None] * CONTEXTS + np.arange(CONTEXTS), errors[:, None] * inputs)
+        gradients = errors * inputs.T.astype(float, order="C")
+        weights.step(gates * CONTEXTS + np.arange(CONTEXTS)[:, None], gradients)
         knots.step(involved, times * (bits - refined) * shares)
         gate_uses += np.bincount(gates, times, len(gate_uses))
         knot_uses += np.bincount(involved.ravel(), (times * shares).ravel(), len(knot_uses))
@@ -452,24 +485,32 @@ def _fit(code: ByteCode, short: Counts, counts: DataFrame) -> Predictor:
     return Predictor(code, short, weights.reshape(GATES, CONTEXTS), costs)
 
 
-def _count_situations(texts: DataFrame, shards: int) -> DataFrame:
-    def observe(batches: Batches) -> Batches:
-        for chunk in chain.from_iterable(text_chunks(b["text"], GROUP_BYTES) for b in batches):
-            for stretch in windows(byte_stream(Words.of(chunk))[0], BLOCK_BYTES):
-                distinct, amounts, _ = census(stretch)
-                seen = np.vstack([distinct, amounts.view(np.uint64)])
-                yield _parcels(
-                    (shard, COUNTS, squeeze(seen.take(chosen, axis=1)))
-                    for shard, chosen in deal(distinct, shards)
-                )
-
-    def add(batches: Batches) -> Batches:
-        for shard, parcels in groupby(_rows(batches), itemgetter(0)):
-            tallied = tally(expand(content).reshape(3, -1) for *_, content in parcels)
-            yield _parcels([(shard, COUNTS, squeeze(tallied))])
+def _observe(batches: Batches, shards: int) -> Batches:
+    """Parcels of counts. Blocks are added up before they are dealt, so fewer repeats travel."""
+    chunks = chain.from_iterable(text_chunks(batch["text"], GROUP_BYTES) for batch in batches)
+    streams = (byte_stream(Words.of(chunk))[0] for chunk in chunks)
+    stretches = chain.from_iterable(windows(stream, BLOCK_BYTES) for stream in streams)
+
+    def dealt(marks: np.ndarray, late: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+        early_at, late_at = dict(deal(marks[None], shards)), dict(deal(late, shards))
+        for shard in early_at | late_at:
+            own = marks.take(early_at.get(shard, [])), late.take(late_at.get(shard, []), axis=1)
+            yield shard, COUNTS, _bundle(*own)
+
+    return map(_parcels, starmap(dealt, count_together(stretches)))
 
-    observed = map_batches(texts, observe, PARCELS)
-    return map_batches(observed.repartition("shard").sortWithinPartitions("shard"), add, PARCELS)
+
+def _add_counts(batches: Batches) -> Batches:
+    for shard, parcels in groupby(_rows(batches), itemgetter(0)):
+        counted = (_unbundle(content, np.uint64, np.uint64) for *_, content in parcels)
+        tallied = tally(spell_out((marks, late.reshape(3, -1)) for marks, late in counted))
+        yield _parcels([(shard, COUNTS, squeeze(tallied))])
+
+
+def _count_situations(texts: DataFrame, shards: int) -> DataFrame:
+    observed = map_batches(texts, lambda batches: _observe(batches, shards), PARCELS)
+    dealt = observed.repartition("shard").sortWithinPartitions("shard")
+    return map_batches(dealt, _add_counts, PARCELS)
 
 
 def _short_contexts(counts: DataFrame) -> list[np.ndarray]:

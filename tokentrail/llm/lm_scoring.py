@@ -84,7 +84,8 @@ def score_documents(docs: DataFrame, training: DataFrame, common_words: int = 20
         return [sizes, known, lift, rare]
 
     rows = docs.select(other_columns(docs, "text", *RESULTS).alias("carried"), "text")
-    measured = with_text_columns(rows, measure, MEASURES)
+    # Arrow hashes all common words anew for every chunk, so the chunks are long.
+    measured = with_text_columns(rows, measure, MEASURES, 5 * CHUNK_BYTES)
     measured = store(measured.withColumn("row", F.monotonically_increasing_id()))
     looked_up = (
         measured.select("row", F.explode("rare").alias("word"))

@@ -3,11 +3,14 @@
 A situation is a column of two integers. The first holds the last six bytes, the place in the word
 and the byte that follows; the second holds the word's earlier bytes. Situations are dealt into
 shards by their last three bytes, so one shard sees every use of a context of at least that length.
+
+Most situations are early: at most six bytes into their word, so that seven bytes tell all about
+them. Such a one is counted as a mark, a single integer with an amount in its eighth byte.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,9 @@ ORDERS = (2, 4, 6)
 CONTEXTS = len(ORDERS) + 1
 DEALING_BYTES = 3
 
-# White space has become single spaces, so a line feed is free to end a text.
-END = ord("\n")
+# White space has become single spaces, so a line feed is free to end a text, and a tab to name the
+# pile of the bytes that come late in their word.
+END, LATE = ord("\n"), ord("\t")
 HISTORY = 16
 LAST_BYTES = np.array([(1 << 64) - (1 << 64 - 8 * count) for count in range(9)], np.uint64)
 BLANK = np.uint64(0x0101010101010000 * END)
@@ -28,7 +32,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 # So many bytes are read, and about so many situations of a shard are merged, at a time.
 READING_BYTES, MERGING_SITUATIONS = 1 << 15, 1 << 21
-# Beside a situation early in its word, less its last byte, an integer has so many bits to spare.
+# Counts are held back until they take so many bytes, and are then added up.
+HEAP_BYTES = 32 << 20
+# Beside an early situation, less its last byte, an integer has room for a tag of so many bits.
 TAG_BITS = 13
 
 
@@ -44,33 +50,69 @@ def windows(stream: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (stream[at : at + HISTORY + size] for at in range(0, len(stream) - HISTORY, size))
 
 
-def _read(window: np.ndarray) -> np.ndarray:
-    count = len(window) - HISTORY
-    eights = np.ndarray(len(window) - 7, "<u8", window, strides=(1,))
-    recent, earlier = found = np.zeros((2, count), np.uint64)
-    recent[:] = eights[8 : 8 + count] & LAST_BYTES[6]
+def _eights(window: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one integer."""
+    twos = window[1:].astype(np.uint16) << 8 | window[:-1]
+    fours = twos[2:].astype(np.uint32) << 16 | twos[:-2]
+    return np.stack([fours[:-4], fours[4:]], axis=1).view("<u8").ravel()
+
+
+def _are_breaks(data: np.ndarray) -> np.ndarray:
+    return (data == SPACE) | (data == END)
+
+
+def _word_bytes(eights: np.ndarray) -> np.ndarray:
+    """How many of each eight bytes come after the last break between words."""
+    passed = _are_breaks(eights.view(np.uint8)).view(np.uint64)
+    for shift in (8, 16, 32):
+        passed |= passed >> shift
+    return 8 - np.bitwise_count(passed)
+
+
+def _are_late(window: np.ndarray) -> np.ndarray:
+    """Whether each byte after the history is more than six bytes into its word."""
+    broken = _are_breaks(window[HISTORY - 7 : -1])
+    for reach in (1, 2, 3):
+        broken = broken[reach:] | broken[:-reach]
+    return ~broken
+
+
+def _early_situations(recent: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    found = np.zeros((2, len(recent)), np.uint64)
+    places = _word_bytes(recent | SPACE << 8).astype(np.uint16)
+    np.bitwise_or(recent, places << 8 | symbols, out=found[0])
+    return found
+
+
+def _late_situations(eights: np.ndarray, at: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    earlier = eights[2:].take(at)
+    places = _word_bytes(earlier) + np.uint16(6)
+    earlier >>= 112 - 8 * places
+    long = np.flatnonzero(places == 14)
+    earliest = eights.take(at.take(long)) & 0xFFFF
+    places[long] += _word_bytes(earliest << 48 | SPACE << 40)
+    earlier[long] ^= (earliest >> 128 - 8 * places.take(long)) * GOLDEN
+    return np.array([eights[8:].take(at) & LAST_BYTES[6] | (places << 8 | symbols), earlier])
+
+
+def _read(window: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The six bytes before each byte, which bytes come late in their word, and their situations."""
+    eights, symbols = _eights(window), window[HISTORY:]
+    recent = eights[8:-1] & LAST_BYTES[6]
     text_starts = np.flatnonzero(window == END) + 1 - HISTORY
     for seen, own in enumerate(LAST_BYTES[:6]):
         at = text_starts + seen
-        at = at[(at >= 0) & (at < count)]
+        at = at[(at >= 0) & (at < len(recent))]
         recent[at] = recent[at] & own | BLANK & ~own
-
-    positions = np.arange(1, len(window), dtype=np.int32)
-    word_starts = np.maximum.accumulate(positions * ((window == SPACE) | (window == END))[:-1])
-    places = np.minimum(positions - word_starts, HISTORY)[HISTORY - 1 :].astype(np.uint16)
-    recent |= places << 8 | window[HISTORY:]
-    long = np.flatnonzero(places > 6)
-    earlier[long] = eights[long + 2] >> 112 - 8 * np.minimum(places[long], 14)
-    long = long[places[long] > 14]
-    earlier[long] ^= ((eights[long] & 0xFFFF) >> 128 - 8 * places[long]) * GOLDEN
-    return found
+    late = np.flatnonzero(_are_late(window))
+    return recent, late, _late_situations(eights, late, symbols.take(late))
 
 
 def situations_in(stretch: np.ndarray) -> np.ndarray:
     """The situation of each byte after the stretch's history."""
-    found = np.empty((2, len(stretch) - HISTORY), np.uint64)
-    for number, window in enumerate(windows(stretch, READING_BYTES)):
-        found[:, number * READING_BYTES : (number + 1) * READING_BYTES] = _read(window)
+    recent, late, late_found = _read(stretch)
+    found = _early_situations(recent, stretch[HISTORY:])
+    found[:, late] = late_found
     return found
 
 
@@ -93,20 +135,30 @@ def contexts_of(situations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), np.array(np.broadcast_arrays(*ORDERS, places)) < DEALING_BYTES
 
 
+def _order_by_top(keys: np.ndarray) -> np.ndarray:
+    """A stable order by those high bits of `keys` that leave room for an index; uses them up."""
+    bits = len(keys).bit_length()
+    keys &= (1 << 64) - (1 << bits)
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.view(np.int64).sort()
+    keys &= (1 << bits) - 1
+    return keys.view(np.int64)
+
+
 def gather(situations: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bring equal situations into runs: one of each run, the order taken, and the runs' offsets.
 
     A run never mixes situations, but now and then one situation has several runs.
     """
-    bits = situations.shape[1].bit_length()
-    keys = situations[1] * GOLDEN
-    keys += situations[0] ^ situations[0] >> 32
+    keys, endings = situations[1] * GOLDEN, situations[0] >> 32
+    keys += situations[0]
+    keys ^= endings
     keys *= GOLDEN
-    keys &= (1 << 64) - (1 << bits)
-    keys |= np.arange(len(keys), dtype=np.uint64)
-    keys.sort()
-    keys &= (1 << bits) - 1
-    order = keys.view(np.int64)
+    # Neighbours mostly end alike. Keeping those together spares reading all over the memory.
+    keys >>= 10
+    endings *= GOLDEN
+    keys += endings
+    order = _order_by_top(keys)
     ordered = situations[:2].take(order, axis=1)
     bounds = run_offsets(*ordered)
     return ordered.take(bounds[:-1], axis=1), order, bounds
@@ -119,62 +171,135 @@ def scatter(values: np.ndarray, order: np.ndarray) -> np.ndarray:
     return restored
 
 
+def _piles(names: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
+    """The order that sorts the bytes `names`, and where in it each of them lies."""
+    order = names.argsort(kind="stable")
+    ends = names.searchsorted(np.arange(256, dtype=np.uint8), "right", order)
+    spans = enumerate(pairwise([0, *ends.tolist()]))
+    return order, {name: slice(start, end) for name, (start, end) in spans if start < end}
+
+
 def _early_runs(last: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys.sort()
-    tags = keys.astype(np.uint16) & (1 << TAG_BITS) - 1
-    keys >>= TAG_BITS
+    keys.view(np.int64).sort()
+    tags = keys.astype(np.uint16)
+    keys >>= 16
     bounds = run_offsets(keys)
     keys = keys.take(bounds[:-1])
-    distinct = np.zeros((2, len(keys)), np.uint64)
-    distinct[0] = keys >> 11 << 16 | keys & 0x7FF | last << 56
+    distinct = _early_situations(keys >> 8 << 16 | last << 56, keys.astype(np.uint8))
     return distinct, np.diff(bounds), tags
 
 
-def _late_runs(tagged: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    distinct, order, bounds = gather(tagged)
-    ascending = distinct[0].argsort()
-    # Ties keep their order on any processor, so that a repeated task gives the same runs.
-    ties = run_offsets(distinct[0].take(ascending))
-    ascending = np.sort(ties[:-1].repeat(np.diff(ties)) << 32 | ascending) & (1 << 32) - 1
-    amounts = np.diff(bounds).take(ascending)
-    tags = tagged[2].astype(np.uint16).take(order).take(ranges(bounds.take(ascending), amounts))
-    return distinct.take(ascending, axis=1), amounts, tags
-
+def _late_runs(found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each last byte: one situation of each run, the runs' sizes, and their members."""
+    by_last, piles = _piles((found[0] >> 56).astype(np.uint8))
+    for pile in piles.values():
+        some = found.take(by_last[pile], axis=1)
+        # Both orders are stable on any processor, so that a repeated task gives the same runs.
+        order = _order_by_top(some[0] << 48 | some[1] * GOLDEN >> 16)
+        order = order.take(_order_by_top(some[0].take(order) << 8))
+        some = some.take(order, axis=1)
+        bounds = run_offsets(*some)
+        yield some.take(bounds[:-1], axis=1), np.diff(bounds), by_last[pile].take(order)
 
-def _by_last_byte(window: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
-    """The `chosen` places sorted by the byte before them, and which of them follow each byte."""
-    last = window[HISTORY - 1 :].take(chosen)
-    sizes = np.bincount(last)
-    offsets = offsets_of(sizes).tolist()
-    piles = {byte: slice(*offsets[byte : byte + 2]) for byte in np.flatnonzero(sizes).tolist()}
-    return chosen.take(last.argsort(kind="stable")), piles
 
-
-def census(stretch: np.ndarray, tags: np.ndarray | None = None) -> list[np.ndarray]:
+def census(stretch: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
     """A stretch's situations in runs: one of each run, the runs' sizes, and their bytes' `tags`.
 
     Situations are piled by their last byte, which keeps the work within the processor's cache.
-    Most are at most six bytes into their word; with its tag, such a one is sorted as one integer.
+    With its tag, an early one is sorted as one integer; its place is worked out once per run.
     """
-    early, late = defaultdict(list), defaultdict(list)
-    tags = np.zeros(len(stretch), np.uint16) if tags is None else tags
+    early, late, late_tags = defaultdict(list), [], []
     for number, window in enumerate(windows(stretch, READING_BYTES)):
-        found, own_tags = _read(window), tags[number * READING_BYTES :]
-        is_late = places_of(found) > 6
-        chosen, piles = _by_last_byte(window, np.flatnonzero(~is_late))
-        recent = found[0].take(chosen)
-        keys = recent >> 16 << 24 | (recent & 0x7FF) << TAG_BITS | own_tags.take(chosen)
-        for last, pile in piles.items():
-            early[last].append(keys[pile])
-        chosen, piles = _by_last_byte(window, np.flatnonzero(is_late))
-        tagged = np.vstack([found.take(chosen, axis=1), own_tags.take(chosen)])
-        for last, pile in piles.items():
-            late[last].append(tagged[:, pile])
-    runs = [_early_runs(last, np.concatenate(early.pop(last))) for last in sorted(early)]
-    runs += [_late_runs(np.concatenate(late.pop(last), axis=1)) for last in sorted(late)]
+        keys, at, found = _read(window)
+        own_tags = tags[number * READING_BYTES :][: len(keys)]
+        late.append(found)
+        late_tags.append(own_tags.take(at))
+        last = window[HISTORY - 1 : -1].copy()
+        last[at] = LATE
+        order, piles = _piles(last)
+        keys <<= 8
+        keys |= window[HISTORY:].astype(np.uint32) << 16 | own_tags
+        keys = keys.take(order)
+        for byte in piles.keys() - {LATE}:
+            early[byte].append(keys[piles[byte]])
+    runs = [_early_runs(byte, np.concatenate(early.pop(byte))) for byte in sorted(early)]
+    late, late_tags = np.hstack(late), np.hstack(late_tags)
+    runs += [(*run, late_tags.take(members)) for *run, members in _late_runs(late)]
     return [np.hstack(parts) for parts in zip(*runs, strict=True)]
 
 
+def _as_marks(keys: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """Put the amounts into a byte below the keys; a large one is spread over several marks."""
+    marks, large = keys << 8, np.flatnonzero(amounts >= 128)
+    more = (marks.take(large) | 128).repeat(amounts.take(large) >> 7)
+    marks |= amounts.astype(np.uint8) & 127
+    return np.concatenate([marks, more])
+
+
+def _add_marks(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of `marks`, which are used up, and their amounts."""
+    marks.view(np.int64).sort()
+    amounts = marks.astype(np.uint8)
+    marks >>= 8
+    bounds = run_offsets(marks)
+    reached = amounts.cumsum(dtype=np.int64).take(bounds[1:] - 1)
+    return marks.take(bounds[:-1]), np.diff(reached, prepend=0)
+
+
+def _sightings(stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The marks of a stretch's early situations, and each of its late ones."""
+    keys, filled, late = np.empty(len(stretch), np.uint64), 0, []
+    for window in windows(stretch, READING_BYTES):
+        recent, at, found = _read(window)
+        late.append(found)
+        recent >>= 8
+        recent |= window[HISTORY:]
+        early = np.delete(recent, at)
+        keys[filled : filled + len(early)] = early
+        filled += len(early)
+    keys = keys[:filled]
+    keys.view(np.int64).sort()
+    bounds = run_offsets(keys)
+    return _as_marks(keys.take(bounds[:-1]), np.diff(bounds)), np.hstack(late)
+
+
+def _heaps(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Join consecutive tuples of arrays until they take `HEAP_BYTES`."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + sum(array.nbytes for array in part)) >= HEAP_BYTES:
+            yield _joined(held)
+            size = 0
+    if held:
+        yield _joined(held)
+
+
+def _joined(held: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    joined = [np.hstack(arrays) for arrays in zip(*held, strict=True)]
+    held.clear()
+    return joined
+
+
+def _combined(marks: np.ndarray, late: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    runs = (np.vstack([run, amounts.view(np.uint64)]) for run, amounts, _ in _late_runs(late))
+    return _as_marks(*_add_marks(marks)), np.hstack([np.zeros((3, 0), np.uint64), *runs])
+
+
+def count_together(stretches: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For several stretches at a time: early situations as marks, late ones above their amounts."""
+    return starmap(_combined, _heaps(map(_sightings, stretches)))
+
+
+def spell_out(counted: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Parts for a `tally` from those of `count_together`; equal marks are added up first."""
+    for marks, late in _heaps(counted):
+        keys, amounts = _add_marks(marks)
+        early = _early_situations(keys >> 8 << 16, keys.astype(np.uint8))
+        yield np.vstack([early, amounts.view(np.uint64)])
+        yield late
+
+
 def deal(situations: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that gets situations, with their indices; fastest in the order of a `census`."""
     endings = situations[0] >> 64 - 8 * DEALING_BYTES
